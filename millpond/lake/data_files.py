@@ -1,0 +1,76 @@
+"""Writing and reading the Parquet files of one table.
+
+Every write goes to a new folder, ``<table>/_write=<id>/<partition>=<value>/...``, and no file is ever changed.
+"""
+
+from collections.abc import Collection, Iterable, Sequence
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NullType, StructType
+
+from millpond.files import Files
+from millpond.lake.history import FileGroup
+from millpond.operators import evolution
+from millpond.scratch import parquet_writer
+
+# Spelt like a partition, so that Spark can scan the files of many writes together and still prune partitions.
+_WRITE_PREFIX = "_write="
+
+
+class DataFiles:
+    def __init__(self, spark: SparkSession, files: Files, table_path: str):
+        self._spark = spark
+        self._files = files
+        self._table_path = table_path
+
+    def write(self, rows: DataFrame, schema: StructType, partition_by: Sequence[str]) -> FileGroup:
+        """Write rows that conform to the schema, with one file for each task and partition value."""
+        void = [field.name for field in schema if field.dataType == NullType() and field.name not in partition_by]
+        written = evolution.readable(StructType([field for field in schema if field.name not in void]))
+        folder = self._files.new_folder(self._table_path, _WRITE_PREFIX)
+        parquet_writer(rows.drop(*void)).partitionBy(*partition_by).save(folder)
+        uris = self._spark.read.schema(written).parquet(folder).inputFiles()
+        return FileGroup(written, tuple(sorted(map(relative_path, uris))))
+
+    def scan(self, groups: Iterable[FileGroup], schema: StructType) -> DataFrame:
+        """The rows of the files in the given schema, each with the URI of its ``_file``."""
+        scans = []
+        for group in groups:
+            if group.files:
+                reader = self._spark.read.schema(group.schema).option("basePath", self._table_path)
+                rows = reader.parquet(*(f"{self._table_path}/{file}" for file in group.files))
+                scans.append(evolution.conform(rows, schema, "_metadata.file_path AS _file"))
+        if not scans:
+            return evolution.conform(self._spark.range(0).limit(0).drop("id"), schema, "'' AS _file")
+        return reduce(DataFrame.union, scans)
+
+    def remove(self, unused: Collection[str], in_use: Collection[str]) -> list[str]:
+        """Remove those of the unused files that this run wrote, and return the full paths of the others."""
+        folders_in_use = set(map(_write_folder, in_use))
+        targets = {file: file if _write_folder(file) in folders_in_use else _write_folder(file) for file in unused}
+        removed = {target for target in set(targets.values()) if self._files.remove_own(f"{self._table_path}/{target}")}
+        return sorted(f"{self._table_path}/{file}" for file, target in targets.items() if target not in removed)
+
+
+def relative_path(uri: str) -> str:
+    """A data file's path from the table's folder. Partition values never hold a slash or an equals sign."""
+    return unquote(uri[uri.rindex(f"/{_WRITE_PREFIX}") + 1 :])
+
+
+def regroup(groups: Iterable[FileGroup]) -> tuple[FileGroup, ...]:
+    """Join the groups that differ only in which columns they have, and leave out the empty ones."""
+    joined: list[FileGroup] = []
+    for group in groups:
+        if not group.files:
+            continue
+        if joined and not evolution.type_changes(joined[-1].schema, group.schema):
+            last = joined.pop()
+            group = FileGroup(evolution.evolve(last.schema, group.schema), last.files + group.files)
+        joined.append(group)
+    return tuple(joined)
+
+
+def _write_folder(file: str) -> str:
+    return file.partition("/")[0]

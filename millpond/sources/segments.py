@@ -1,0 +1,50 @@
+"""Handing archived messages to a stream in pieces of limited size."""
+
+import time
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
+from millpond.files import Files
+from millpond.model import MESSAGE_KEY, MESSAGES_PER_BATCH
+from millpond.operators.notices import with_batch_numbers
+from millpond.scratch import Scratch, parquet_writer
+from millpond.sources.feeds import FolderFeed, Replay
+
+_SORTABLE_BATCH_NO = "format_string('%019d', batch_no)"
+
+
+def rate_limited(messages: DataFrame, messages_per_batch: int, scratch: Scratch) -> Replay:
+    """One topic's archived messages in feed order, at most ``messages_per_batch`` at a time."""
+    return Replay(with_batch_numbers(messages.distinct(), messages_per_batch, scratch), MESSAGE_KEY, _SORTABLE_BATCH_NO)
+
+
+class SegmentFolders:
+    """A live feed without a broker: a folder per topic, whose files hold at most ``messages_per_batch`` messages."""
+
+    def __init__(self, scratch: Scratch, topics: Iterable[str], messages_per_batch: int = MESSAGES_PER_BATCH):
+        self._scratch = scratch
+        self._messages_per_batch = messages_per_batch
+        self._root = scratch.path("feed")
+        self._files = Files(scratch.spark, self._root)
+        self._published_at = 0
+        self.feeds = {topic: FolderFeed(scratch.spark, f"{self._root}/{topic}") for topic in topics}
+        for feed in self.feeds.values():
+            self._files.make_folder(feed.folder)
+
+    def publish(self, messages: DataFrame) -> None:
+        """Append messages to their topics in feed order. Streams may be reading the folders meanwhile."""
+        folder = self._scratch.path("segments")
+        numbered = with_batch_numbers(messages.distinct(), self._messages_per_batch, self._scratch)
+        segments = numbered.selectExpr(*messages.columns, "topic AS feed", f"{_SORTABLE_BATCH_NO} AS segment")
+        parquet_writer(segments.repartition("feed", "segment")).partitionBy("feed", "segment").save(folder)
+        for topic, feed in self.feeds.items():
+            for segment in self._files.names(f"{folder}/feed={topic}"):
+                self._release(f"{folder}/feed={topic}/{segment}", feed.folder)
+
+    def _release(self, segment: str, feed_folder: str) -> None:
+        for name in self._files.names(segment):
+            # A file stream orders files by their modification time, so no two may share one.
+            self._published_at = max(self._published_at + 1, time.time_ns() // 1_000_000)
+            self._files.set_modified_at(f"{segment}/{name}", self._published_at)
+            self._files.move(f"{segment}/{name}", f"{feed_folder}/{self._published_at}.parquet")
