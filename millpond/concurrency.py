@@ -1,11 +1,16 @@
 """Submitting independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+import logging
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Event
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 _CONCURRENT_JOBS = 16
 
 
@@ -18,3 +23,30 @@ def in_parallel[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+@contextmanager
+def repeating(spark: SparkSession, job: Callable[[], object], pause_seconds: float) -> Iterator[None]:
+    """Run a job in the background after every pause, until the block ends.
+
+    A failure is logged at once and does not stop later runs. The first one is raised when the block ends.
+    """
+    ended = Event()
+    failures: list[Exception] = []
+
+    def loop() -> None:
+        while not ended.wait(pause_seconds):
+            try:
+                job()
+            except Exception as failure:
+                _log.exception("a background job failed")
+                failures[:] = failures or [failure]
+
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(inheritable_thread_target(spark)(loop))
+        try:
+            yield
+        finally:
+            ended.set()
+    if failures:
+        raise failures[0]

@@ -3,9 +3,9 @@
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import asdict
-from functools import partial, reduce
+from functools import partial
 from hashlib import sha256
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,9 @@ from millpond.lake.journal import Journal
 from millpond.lake.table import Cleanup, Table
 from millpond.model import ROUTE_KEY, Route
 from millpond.operators.evolution import field_value
+from millpond.operators.frames import stack
+
+_EMPTY_NAME = "%"
 
 _REJECTED_MESSAGE = {
     "topic": "string",
@@ -34,14 +37,19 @@ class TableNameClash(ValueError):
 
 
 class Lake:
-    """One table per route under ``<base>/<tenant>/<topic>/<record type>``, and the quarantine beside them."""
+    """One table per route under ``<base>/<tenant>/<topic>/<record type>``, and the quarantine beside them.
+
+    A table name belongs to the first route that writes under it. Another route that asks for the same name is refused,
+    or with ``require_names`` off gets a table that can be read by path only.
+    """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, *, require_names: bool = True):
         self.spark = spark
         self.base = base.rstrip("/")
         self.rejected_messages = Journal(spark, f"{self.base}/_quarantine/messages", _REJECTED_MESSAGE)
         self.rejected_records = Journal(spark, f"{self.base}/_quarantine/records", _REJECTED_RECORD)
         self.rejected_lines = Journal(spark, f"{self.base}/_quarantine/lines", _REJECTED_LINE)
+        self._require_names = require_names
         self._files = Files(spark, self.base)
         self._tables: dict[Route, Table] = {}
 
@@ -49,20 +57,26 @@ class Lake:
         """The route's table, which need not exist."""
         if route not in self._tables:
             path = "/".join([self.base, *map(_folder_name, route.parts)])
-            self._tables.setdefault(route, Table(self.spark, path, route.table_name))
+            name = route.table_name if self._holder(route.table_name) == route else None
+            self._tables.setdefault(route, Table(self.spark, path, name))
         return self._tables[route]
 
     def claim(self, route: Route) -> Table:
-        """The route's table, for writing. Fails if another route has its name, whoever wrote that one."""
-        claim = self._claim_path(sha256(route.table_name.encode()).hexdigest())
-        if not self._files.publish(claim, json.dumps(asdict(route))):
-            raise TableNameClash(f"{route} and {self._claimant(claim)} would both be named {route.table_name}")
-        return self.table(route)
+        """The route's table, after reserving its name against all other writers."""
+        table = self.table(route)
+        if self._files.publish(self._claim_path(route.table_name), json.dumps(asdict(route))):
+            table.name = route.table_name
+        elif self._require_names:
+            raise TableNameClash(f"{route} and {self._holder(route.table_name)} would both be named {route.table_name}")
+        return table
 
     def tables(self, topic: str | None = None) -> dict[Route, Table]:
         """Every table that exists, or those of one topic."""
-        routes = (self._claimant(self._claim_path(key)) for key in self._files.names(f"{self.base}/_names"))
-        chosen = {route: self.table(route) for route in sorted(routes) if topic in (None, route.topic)}
+        folders: list[tuple[str, ...]] = [()]
+        for _ in ROUTE_KEY:
+            folders = [(*above, name) for above in folders for name in self._files.names("/".join([self.base, *above]))]
+        routes = sorted(Route(*map(_folder_text, names)) for names in folders)
+        chosen = {route: self.table(route) for route in routes if topic in (None, route.topic)}
         return {route: table for route, table in chosen.items() if table.exists()}
 
     def register_tables(self) -> None:
@@ -72,51 +86,50 @@ class Lake:
     def read_fields(self, fields: Mapping[str, str], topic: str | None = None) -> DataFrame:
         """Some fields, by name and SQL type, of the rows of all tables; null where a row has no such value."""
 
-        def pick(table: Table) -> DataFrame:
+        def pick(route: Route, table: Table) -> DataFrame:
             rows = table.read()
             values = (f"{field_value(name, wanted, rows.schema)} AS {quoted(name)}" for name, wanted in fields.items())
-            return rows.selectExpr("_id", *values)
+            return rows.selectExpr(f"{literal(route.table_name)} AS table_name", "_id", *values)
 
-        return self.read_each(pick, {"_id": "string", **fields}, topic)
+        return self.read_each(pick, {"table_name": "string", "_id": "string", **fields}, topic)
 
     def read_each(
-        self, query: Callable[[Table], DataFrame], columns: Mapping[str, str], topic: str | None = None
+        self, query: Callable[[Route, Table], DataFrame], columns: Mapping[str, str], topic: str | None = None
     ) -> DataFrame:
-        """Stack what a query gives for each table, after the route and ``table_name``. It must give ``columns``."""
-        labels = (*ROUTE_KEY, "table_name")
+        """Stack the ``columns``, by name and SQL type, that a query gives for each table, after the table's route."""
 
         def labelled(route: Route, table: Table) -> DataFrame:
-            values = (f"{literal(text)} AS {label}" for label, text in zip(labels, (*route.parts, route.table_name)))
-            return query(table).selectExpr(*values, *map(quoted, columns))
+            labels = (f"{literal(text)} AS {label}" for label, text in zip(ROUTE_KEY, route.parts))
+            return query(route, table).selectExpr(*labels, *map(quoted, columns))
 
         results = in_parallel(self.spark, (partial(labelled, *entry) for entry in self.tables(topic).items()))
-        return stack(self.spark, results, {**dict.fromkeys(labels, "string"), **columns})
+        return stack(self.spark, results, {**dict.fromkeys(ROUTE_KEY, "string"), **columns})
 
-    def maintain(self, max_files: int | None = None, retention_hours: float = 0) -> dict[Route, Cleanup]:
-        """Compact every table, then drop its old versions."""
+    def maintain(
+        self, max_files: int | None = None, retention_hours: float = 0, topic: str | None = None
+    ) -> dict[Route, Cleanup]:
+        """Compact every table, or those of one topic, and then drop its old versions."""
 
         def upkeep(table: Table) -> Cleanup:
             table.compact(max_files)
             return table.drop_old_versions(retention_hours)
 
-        tables = self.tables()
+        tables = self.tables(topic)
         return dict(zip(tables, in_parallel(self.spark, (partial(upkeep, table) for table in tables.values()))))
 
-    def _claim_path(self, key: str) -> str:
-        return f"{self.base}/_names/{key}/route.json"
-
-    def _claimant(self, claim: str) -> Route:
-        return Route(**json.loads(self._files.read_text(claim)))
+    def _claim_path(self, table_name: str) -> str:
+        return f"{self.base}/_names/{sha256(table_name.encode()).hexdigest()}/route.json"
 
-
-def stack(spark: SparkSession, frames: list[DataFrame], columns: Mapping[str, str]) -> DataFrame:
-    """The union of frames that all have the given columns, of which there may be none."""
-    if frames:
-        return reduce(DataFrame.union, frames)
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items()))
+    def _holder(self, table_name: str) -> Route | None:
+        claim = self._claim_path(table_name)
+        return Route(**json.loads(self._files.read_text(claim))) if self._files.exists(claim) else None
 
 
 def _folder_name(text: str) -> str:
     """Ordinary names stay as they are. Whatever could leave the folder, hide it or upset a file system is escaped."""
     name = quote(text, safe="")
-    return f"%{ord(name[0]):02X}{name[1:]}" if name.startswith((".", "_")) else name or "%"
+    return f"%{ord(name[0]):02X}{name[1:]}" if name.startswith((".", "_")) else name or _EMPTY_NAME
+
+
+def _folder_text(name: str) -> str:
+    return "" if name == _EMPTY_NAME else unquote(name)

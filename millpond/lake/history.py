@@ -23,9 +23,6 @@ class FileGroup:
     schema: StructType
     files: tuple[str, ...]
 
-    def only(self, files: Collection[str]) -> Self:
-        return type(self)(self.schema, tuple(file for file in self.files if file in files))
-
 
 @dataclass(frozen=True)
 class Version:
@@ -42,6 +39,10 @@ class Version:
         """Paths from the table's folder."""
         return {file for group in self.groups for file in group.files}
 
+    def groups_of(self, files: Collection[str]) -> list[FileGroup]:
+        """The groups, cut down to the given files."""
+        return [FileGroup(group.schema, tuple(file for file in group.files if file in files)) for group in self.groups]
+
     def to_json(self) -> str:
         return json.dumps(
             {

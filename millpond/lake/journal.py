@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millpond.files import Files
 from millpond.operators.compaction import for_writing
+from millpond.operators.frames import ddl
 from millpond.scratch import parquet_writer
 
 
@@ -23,5 +24,5 @@ class Journal:
 
     def read(self) -> DataFrame:
         Files(self._spark, self._path).make_folder(self._path)
-        schema = ", ".join(f"{name} {sql_type}" for name, sql_type in self._columns.items())
-        return self._spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self._path).distinct()
+        reader = self._spark.read.schema(ddl(self._columns)).option("recursiveFileLookup", True)
+        return reader.parquet(self._path).distinct()

@@ -263,7 +263,7 @@ class Table:
         layout = current.partition_by if partition_by is None else tuple(partition_by)
         chosen = current.files
         if layout == current.partition_by:
-            candidates = self._scan_only(current, _sharing_a_partition(chosen), current.schema)
+            candidates = self._data.scan(current.groups_of(_sharing_a_partition(chosen)), current.schema)
             fragmented = compaction.fragmented_files(candidates, layout, max_files)
             chosen = {relative_path(uri) for (uri,) in fragmented.collect()}
             if not chosen:
@@ -274,8 +274,7 @@ class Table:
     def _rewritten(self, draft: Version, replaced: set[str], rows: DataFrame) -> Version:
         """Write the rows, and put their files in place of the ``replaced`` ones."""
         written = self._data.write(rows, draft.schema, draft.partition_by)
-        kept = draft.files - replaced
-        return replace(draft, groups=regroup([*(group.only(kept) for group in draft.groups), written]))
+        return replace(draft, groups=regroup([*draft.groups_of(draft.files - replaced), written]))
 
     def _scan(self, version: Version) -> DataFrame:
         cached = self._latest_scan
@@ -284,7 +283,7 @@ class Table:
         return cached[1]
 
     def _scan_only(self, version: Version, files: set[str], schema: StructType) -> DataFrame:
-        return self._data.scan((group.only(files) for group in version.groups), schema).drop("_file")
+        return self._data.scan(version.groups_of(files), schema).drop("_file")
 
 
 def _lacking_columns(stored: StructType, incoming: StructType) -> list[str]:

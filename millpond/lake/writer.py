@@ -37,6 +37,12 @@ class TableWrite:
     version: Version | None
     shape: Shape | None = None
 
+    @property
+    def matched(self) -> int:
+        """The upserts of rows that the table already held."""
+        notes = self.version.notes if self.version else {}
+        return notes.get("updated", 0) + notes.get("unchanged", 0)
+
 
 def write_batch(
     lake: Lake,
@@ -62,9 +68,10 @@ def write_batch(
         targets, shapes = in_parallel(lake.spark, [counts.collect, find_shapes])
 
         # Names are claimed before anything is merged, so a batch with a clash changes no table.
-        for target in sorted(targets, key=_route_of):
-            if target.upserts and not lake.table(_route_of(target)).exists():
-                lake.claim(_route_of(target))
+        targets.sort(key=_route_of)
+        for route in (_route_of(target) for target in targets if target.upserts):
+            if lake.table(route).name is None:
+                lake.claim(route)
 
         def write(target: Row) -> TableWrite:
             route, shape = _route_of(target), shapes.get(target["_route"])
@@ -79,7 +86,7 @@ def write_batch(
                 version = None
             return TableWrite(route, target.upserts, target.deletes, version, shape)
 
-        return in_parallel(lake.spark, (partial(write, target) for target in sorted(targets, key=_route_of)))
+        return in_parallel(lake.spark, (partial(write, target) for target in targets))
 
 
 def delete_batch(lake: Lake, deletes: DataFrame) -> list[TableWrite]:

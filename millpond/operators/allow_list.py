@@ -1,6 +1,6 @@
 """Which tenants and types are ingested. Each list is a ``condition`` on ``tenant``, ``topic`` and ``raw_type``."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -38,16 +38,12 @@ class AllowList:
 
     @property
     def condition(self) -> str:
-        listed = [f"topic = {literal(topic)} AND {one_of('raw_type', types)}" for topic, types in self.types.items()]
-        return f"({self.tenant_condition} AND ({' OR '.join([f'topic = {literal(LOCATION_TOPIC)}', *listed])}))"
+        return self._condition("tenant", "raw_type", str)
 
-    def folded(self) -> Self:
-        """The same lists in lower case and without surrounding spaces, for finding misspelt names."""
-
-        def fold(texts: Collection[str]) -> set[str]:
-            return {text.lower().strip(" ") for text in texts}
-
-        return type(self)(fold(self.tenants), {topic: fold(types) for topic, types in self.types.items()})
+    @property
+    def lenient_condition(self) -> str:
+        """What would be admitted if case and surrounding spaces did not count. It finds misspelt names."""
+        return self._condition("trim(lower(tenant))", "trim(lower(raw_type))", lambda text: text.lower().strip(" "))
 
     def shares(self, topic: str, count: int, prefix: str = "") -> list[Self]:
         """Deal a topic's types out to ``count`` instances.
@@ -62,6 +58,14 @@ class AllowList:
             for hand in dealt
         ]
 
+    def _condition(self, tenant: str, raw_type: str, spelling: Callable[[str], str]) -> str:
+        by_topic = [
+            f"topic = {literal(topic)} AND {one_of(raw_type, map(spelling, listed))}"
+            for topic, listed in self.types.items()
+        ]
+        any_type = " OR ".join([f"topic = '{LOCATION_TOPIC}'", *by_topic])
+        return f"({one_of(tenant, map(spelling, self.tenants))} AND ({any_type}))"
+
 
 @dataclass(frozen=True)
 class RouteList:

@@ -55,9 +55,12 @@ def flatten_structs(rows: DataFrame) -> DataFrame:
     return leaves.toDF(*(SEPARATOR.join(path) for path in paths))
 
 
-def cells(records: DataFrame, *keep: str) -> DataFrame:
-    """One row per leaf of each ``doc``: the columns to ``keep``, ``column_name``, ``kind``, ``text``, ``list_length``."""
-    return records.select(*keep, F.inline(leaf_cells("doc")))
+def cells(records: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
+    """One row per leaf of each ``doc``: the columns to ``keep``, then those of :func:`leaf_cells`.
+
+    With ``outer``, a document without leaves gives one row of nulls.
+    """
+    return records.select(*keep, (F.inline_outer if outer else F.inline)(leaf_cells("doc")))
 
 
 def with_flat(records: DataFrame, docs: Sequence[str]) -> DataFrame:
@@ -77,7 +80,7 @@ def shapes(flat: DataFrame, group: str) -> dict[str, Shape]:
     lists = (
         flat.where("_flat.lists IS NOT NULL")
         .groupBy(group)
-        .agg(*exprs("schema_of_variant_agg(parse_json(_flat.lists)) AS list_types"))
+        .agg(*exprs("schema_of_variant_agg(from_json(_flat.lists, 'variant')) AS list_types"))
     )
     findings = kinds.unionByName(lists, allowMissingColumns=True).take(_MAX_FIELDS + 1)
     if len(findings) > _MAX_FIELDS:

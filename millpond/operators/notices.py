@@ -9,6 +9,7 @@ from millpond.functions.json_fields import Field, with_checked_fields
 from millpond.functions.sql import exprs
 from millpond.functions.times import valid_time
 from millpond.model import LOCATION_TOPIC, MESSAGE_KEY, RECORD_KEY
+from millpond.operators.allow_list import AllowList
 from millpond.operators.ordered import with_running_total
 from millpond.scratch import Scratch
 
@@ -54,11 +55,18 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
-def well_formed(decoded: DataFrame) -> DataFrame:
-    return decoded.where("reason IS NULL").drop("reason", "msg_value")
+def well_formed(messages: DataFrame) -> DataFrame:
+    """The notices of the messages that can be decoded."""
+    return decode(messages).where("reason IS NULL").drop("reason", "msg_value")
+
+
+def accepted(messages: DataFrame, allowed: AllowList) -> DataFrame:
+    """The well-formed notices of listed tenants and types."""
+    return well_formed(messages).where(allowed.condition)
 
 
 def malformed(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that gave no notice, with their reason and their text."""
     return decoded.where("reason IS NOT NULL").selectExpr(*MESSAGE_KEY, "msg_time", "reason", "msg_value")
 
 

@@ -9,16 +9,19 @@ from millpond.functions.json_fields import Field, with_fields
 from millpond.functions.sql import literal
 from millpond.functions.times import partition_month, valid_time
 from millpond.model import FORM_TOPIC
+from millpond.operators.allow_list import AllowList
 from millpond.session import case_doc_type
 
 COMPLETE = "defect IS NULL"
 LATE = "saved_at > record_time + INTERVAL 24 HOURS"
 
+_TYPE_FIELDS = {"_case_type": Field("type"), "_xmlns": Field("xmlns")}
+_RAW_TYPE = f"IF(topic = '{FORM_TOPIC}', _xmlns, _case_type) AS raw_type"
+
 _HEADER = {
+    **_TYPE_FIELDS,
     "doc_type": Field("doc_type"),
     "_deleted": Field("deleted", "boolean"),
-    "_case_type": Field("type"),
-    "_xmlns": Field("xmlns"),
     "_user": Field("user_id"),
     "_meta_user": Field("meta.userID"),
     "_opened": Field("opened_on"),
@@ -31,6 +34,17 @@ _DEFECT = f"""
          WHEN topic = '{FORM_TOPIC}' AND raw_type IS NULL THEN 'missing_xmlns' END"""
 
 
+def author(user_id: str, meta_user_id: str) -> str:
+    """SQL for the first of the two that is not null or empty."""
+    return f"CASE WHEN {user_id} != '' THEN {user_id} WHEN {meta_user_id} != '' THEN {meta_user_id} END"
+
+
+def with_own_type(stored: DataFrame) -> DataFrame:
+    """Add only the ``raw_type`` and ``record_type`` of :func:`describe`."""
+    typed = with_fields(stored, "doc", _TYPE_FIELDS).selectExpr(*stored.columns, _RAW_TYPE)
+    return typed.selectExpr("*", f"{naming.record_type(stored.sparkSession)} AS record_type")
+
+
 def describe(stored: DataFrame, fields: Mapping[str, Field] | None = None) -> DataFrame:
     """Read the header of each ``doc`` of a ``topic``, and any further ``fields``, in one parse.
 
@@ -49,8 +63,8 @@ def describe(stored: DataFrame, fields: Mapping[str, Field] | None = None) -> Da
             *stored.columns,
             *fields,
             "doc_type",
-            f"IF(topic = '{FORM_TOPIC}', _xmlns, _case_type) AS raw_type",
-            "CASE WHEN _user != '' THEN _user WHEN _meta_user != '' THEN _meta_user END AS author_id",
+            _RAW_TYPE,
+            f"{author('_user', '_meta_user')} AS author_id",
             f"IF(doc_type = {literal(case_doc_type(spark))}, _opened, _ended) AS time_text",
             "coalesce(_deleted, false) AS is_flagged",
         )
@@ -59,6 +73,11 @@ def describe(stored: DataFrame, fields: Mapping[str, Field] | None = None) -> Da
     )
 
 
+def allowed_records(stored: DataFrame, allowed: AllowList, fields: Mapping[str, Field] | None = None) -> DataFrame:
+    """The described documents whose own tenant and type are listed. Other tenants' documents are never parsed."""
+    return describe(stored.where(allowed.tenant_condition), fields).where(allowed.condition)
+
+
 def fetch(requests: DataFrame, store: DataFrame, fields: Mapping[str, Field] | None = None) -> DataFrame:
     """Join requests by ``topic``, ``tenant`` and ``_id`` to their current, described documents.
 

@@ -36,6 +36,14 @@ class Scratch:
         parquet_writer(rows).save(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def split(self, rows: DataFrame, label: str) -> dict[str, DataFrame]:
+        """Save the rows in one pass as a table per value of the SQL ``label``, a plain text, in order of the labels."""
+        path = self.path("parts")
+        labelled = rows.selectExpr("*", f"{label} AS part").hint("rebalance", "part")
+        parquet_writer(labelled).partitionBy("part").save(path)
+        reader = self.spark.read.schema(rows.schema)
+        return {name.removeprefix("part="): reader.parquet(f"{path}/{name}") for name in self._files.names(path)}
+
     def close(self) -> None:
         atexit.unregister(self._close_at_exit)
         self._files.remove_own(self._root)

@@ -20,6 +20,7 @@ from millpond.model import (
     ROUTE_KEY,
 )
 from millpond.operators import enrichment, evolution, hierarchy, records
+from millpond.operators.allow_list import AllowList
 from millpond.scratch import Scratch
 from millpond.sources.inputs import Inputs
 
@@ -84,8 +85,13 @@ class Documents:
     def fetch(self, requests: DataFrame) -> DataFrame:
         return records.fetch(requests, self._inputs.records(self.topic))
 
+    def backfill(self, lake: Lake, allowed: AllowList) -> list[TableWrite]:
+        """Store every allowed record that is not marked as deleted, whether or not it was ever announced."""
+        listed = records.allowed_records(self._inputs.records(self.topic), allowed)
+        return self.load(lake, listed.where("NOT is_flagged"))
+
     def load(self, lake: Lake, described: DataFrame) -> list[TableWrite]:
-        """Store described documents under their own tenant and type, without any notice."""
+        """Store described documents under their own tenant and type."""
         return self.store(lake, described.selectExpr("*", "record_type AS own_type"))
 
     def store(self, lake: Lake, fetched: DataFrame, deletes: DataFrame | None = None) -> list[TableWrite]:
@@ -153,6 +159,11 @@ class Centres:
         )
 
 
+def kind_of(inputs: Inputs, topic: str) -> RecordKind:
+    """The standard handling of a topic's records."""
+    return Centres(inputs) if topic == LOCATION_TOPIC else Documents(inputs, topic)
+
+
 def _centre_rows(locations: DataFrame, scratch: Scratch) -> DataFrame:
     unusual = sorted({level for (level,) in locations.select("location_type").distinct().collect()} - set(LEVELS))
     values = hierarchy.level_columns([*LEVELS, *unusual], hierarchy.LEVEL_DETAILS)
