@@ -14,11 +14,11 @@ from millpond.functions.sql import literal, quoted
 
 # What schema_of_variant must say of a value for it to count as each SQL type.
 _VARIANT_TESTS = {
-    "string": "= 'STRING'",
     "boolean": "= 'BOOLEAN'",
     "bigint": "= 'BIGINT'",
     "double": "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
 }
+_OPENS_OBJECT = r"\A\s*\{"
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,9 @@ def strictly(variant: str, sql_type: str) -> str:
     """A variant's value if it has the JSON type that corresponds to ``sql_type``, else null."""
     if sql_type == "variant":
         return variant
+    if sql_type == "string":
+        # Anything can be cast to a string, but only a string can be cast to binary.
+        return f"string(try_cast({variant} AS binary))"
     return f"IF(schema_of_variant({variant}) {_VARIANT_TESTS[sql_type]}, CAST({variant} AS {sql_type}), NULL)"
 
 
@@ -47,31 +50,34 @@ def member(variant: str, key: str, sql_type: str = "string") -> str:
 
 def with_fields(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:
     """Add a column per field, from text that is known to be a JSON object. Undeclared fields are skipped unread."""
-    return _unpack(rows, f"array(from_json({text}, {_schema(fields)}))", fields)
+    variants = (".".join(["_parsed", *map(quoted, field.keys)]) for field in fields.values())
+    return _unpack(rows, f"from_json({text}, {_schema(fields)})", f"struct({_typed(variants, fields)})")
 
 
 def with_checked_fields(rows: DataFrame, text: str, fields: Mapping[str, Field]) -> DataFrame:
-    """Like :func:`with_fields` for text of unknown quality. Also adds ``is_object``: whether it is one whole object."""
+    """Like :func:`with_fields` for text of unknown quality. Also adds ``is_object``, true if it is one whole object."""
     # Spark's parser ignores whatever follows the first value, so the text is parsed in a list with its checksum.
     # The checksum comes out as the second element only if the text was exactly one value.
     pair = f"try_parse_json(concat('[', {text}, ',', crc32({text}), ']'))"
-    is_whole = f"try_variant_get(pair, '$[1]', 'bigint') = crc32({text})"
-    value = f"try_variant_get(pair, '$[0]', {_schema(fields)})"
-    parsed = f"transform(array({pair}), pair -> IF({is_whole}, {value}, NULL))"
-    return _unpack(rows, parsed, fields, "_parsed IS NOT NULL AS is_object")
+    is_whole = f"try_variant_get(_parsed, '$[1]', 'bigint') = crc32({text})"
+    is_object = f"{text} RLIKE {literal(_OPENS_OBJECT)} AND {is_whole}"
+    variants = (f"try_variant_get(_parsed, {literal(f'$[0].{field.path}')})" for field in fields.values())
+    return _unpack(rows, pair, f"IF({is_object}, struct({_typed(variants, fields)}, true AS is_object), NULL)")
 
 
-def _unpack(rows: DataFrame, parsed: str, fields: Mapping[str, Field], *extra: str) -> DataFrame:
-    """Select the fields from ``parsed``, an array of one struct.
+def _unpack(rows: DataFrame, parse: str, values: str) -> DataFrame:
+    """Add the fields of the struct ``values``, which refers to the result of ``parse`` as ``_parsed``.
 
-    Filters are never pushed through ``explode``, which keeps Spark from repeating the parse in each of them.
+    Spark copies an expression into every filter on its result, but never through a generator. Passing both steps
+    through one keeps them to once per row.
     """
-    kept = [quoted(column) for column in rows.columns]
-    values = [
-        f"{strictly('.'.join(['_parsed', *map(quoted, field.keys)]), field.type)} AS {quoted(name)}"
-        for name, field in fields.items()
-    ]
-    return rows.selectExpr("*", f"explode({parsed}) AS _parsed").selectExpr(*kept, *values, *extra)
+    parsed = rows.selectExpr("*", f"explode(array({parse})) AS _parsed")
+    return parsed.selectExpr("* EXCEPT (_parsed)", f"inline(array({values}))")
+
+
+def _typed(variants: Iterable[str], fields: Mapping[str, Field]) -> str:
+    named = zip(variants, fields.items())
+    return ", ".join(f"{strictly(variant, field.type)} AS {quoted(name)}" for variant, (name, field) in named)
 
 
 def _schema(fields: Mapping[str, Field]) -> str:

@@ -64,7 +64,7 @@ class Lake:
     def claim(self, route: Route) -> Table:
         """The route's table, after reserving its name against all other writers."""
         table = self.table(route)
-        if self._files.publish(self._claim_path(route.table_name), json.dumps(asdict(route))):
+        if table.name or self._files.publish(self._claim_path(route.table_name), json.dumps(asdict(route))):
             table.name = route.table_name
         elif self._require_names:
             raise TableNameClash(f"{route} and {self._holder(route.table_name)} would both be named {route.table_name}")

@@ -4,7 +4,6 @@ Every write goes to a new folder, ``<table>/_write=<id>/<partition>=<value>/...`
 """
 
 from collections.abc import Collection, Iterable, Sequence
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,38 +12,41 @@ from pyspark.sql.types import NullType, StructType
 from millpond.files import Files
 from millpond.lake.history import FileGroup
 from millpond.operators import evolution
+from millpond.operators.frames import union_all
 from millpond.scratch import parquet_writer
 
 # Spelt like a partition, so that Spark can scan the files of many writes together and still prune partitions.
 _WRITE_PREFIX = "_write="
 
+FILE_COLUMNS = {"_file": "_metadata.file_path", "_file_bytes": "_metadata.file_size"}
+_NO_ROWS = "SELECT struct('' AS file_path, 0L AS file_size) AS _metadata LIMIT 0"
+
 
 class DataFiles:
+    """The data files under a table's folder, whichever versions use them."""
+
     def __init__(self, spark: SparkSession, files: Files, table_path: str):
         self._spark = spark
         self._files = files
         self._table_path = table_path
 
     def write(self, rows: DataFrame, schema: StructType, partition_by: Sequence[str]) -> FileGroup:
-        """Write rows that conform to the schema, with one file for each task and partition value."""
-        void = [field.name for field in schema if field.dataType == NullType() and field.name not in partition_by]
-        written = evolution.readable(StructType([field for field in schema if field.name not in void]))
+        """Write the schema's columns of the rows, with one file for each task and partition value."""
+        typed = [field for field in schema if field.dataType != NullType() or field.name in partition_by]
+        written = evolution.readable(StructType(typed))
         folder = self._files.new_folder(self._table_path, _WRITE_PREFIX)
-        parquet_writer(rows.drop(*void)).partitionBy(*partition_by).save(folder)
+        parquet_writer(rows.drop(*set(rows.columns) - set(written.names))).partitionBy(*partition_by).save(folder)
         uris = self._spark.read.schema(written).parquet(folder).inputFiles()
         return FileGroup(written, tuple(sorted(map(relative_path, uris))))
 
-    def scan(self, groups: Iterable[FileGroup], schema: StructType) -> DataFrame:
-        """The rows of the files in the given schema, each with the URI of its ``_file``."""
-        scans = []
-        for group in groups:
-            if group.files:
-                reader = self._spark.read.schema(group.schema).option("basePath", self._table_path)
-                rows = reader.parquet(*(f"{self._table_path}/{file}" for file in group.files))
-                scans.append(evolution.conform(rows, schema, "_metadata.file_path AS _file"))
-        if not scans:
-            return evolution.conform(self._spark.range(0).limit(0).drop("id"), schema, "'' AS _file")
-        return reduce(DataFrame.union, scans)
+    def scan(self, groups: Iterable[FileGroup], schema: StructType, *extra: str) -> DataFrame:
+        """The rows of the files in the given schema, followed by any ``extra`` SQL."""
+        scans = [self._read(group) for group in groups if group.files] or [self._spark.sql(_NO_ROWS)]
+        return union_all([evolution.conform(rows, schema, *extra) for rows in scans])
+
+    def scan_with_files(self, groups: Iterable[FileGroup], schema: StructType) -> DataFrame:
+        """The rows, each with the :data:`FILE_COLUMNS`."""
+        return self.scan(groups, schema, *(f"{value} AS {name}" for name, value in FILE_COLUMNS.items()))
 
     def remove(self, unused: Collection[str], in_use: Collection[str]) -> list[str]:
         """Remove those of the unused files that this run wrote, and return the full paths of the others."""
@@ -53,6 +55,10 @@ class DataFiles:
         removed = {target for target in set(targets.values()) if self._files.remove_own(f"{self._table_path}/{target}")}
         return sorted(f"{self._table_path}/{file}" for file, target in targets.items() if target not in removed)
 
+    def _read(self, group: FileGroup) -> DataFrame:
+        reader = self._spark.read.schema(group.schema).option("basePath", self._table_path)
+        return reader.parquet(*(f"{self._table_path}/{file}" for file in group.files))
+
 
 def relative_path(uri: str) -> str:
     """A data file's path from the table's folder. Partition values never hold a slash or an equals sign."""

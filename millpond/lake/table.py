@@ -9,14 +9,17 @@ from itertools import pairwise
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
 from millpond.files import Files
 from millpond.functions.sql import quoted
-from millpond.lake.data_files import DataFiles, regroup, relative_path
+from millpond.lake.data_files import FILE_COLUMNS, DataFiles, regroup, relative_path
 from millpond.lake.history import History, Version, VersionUnavailable
+from millpond.lake.lookup import Keys, Matches, look_up
 from millpond.operators import compaction, evolution, merge
 from millpond.operators.evolution import DIGEST, ORIGINAL_KINDS
+from millpond.scratch import Scratch
 
 _COMMIT_ATTEMPTS = 10
 _NO_TABLE = Version(0, "none", datetime.min, StructType(), (), ())
@@ -71,10 +74,10 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
-        return self.read_with_files(version).drop("_file")
+        return self._scan(self.version(version)).drop(DIGEST, *FILE_COLUMNS)
 
     def read_with_files(self, version: int | None = None) -> DataFrame:
-        """The rows, each with the ``_file`` that holds it."""
+        """The rows, each with the ``_file`` that holds it and that file's size in ``_file_bytes``."""
         return self._scan(self.version(version)).drop(DIGEST)
 
     def read_changed_files(self, older: int, newer: int) -> tuple[DataFrame, DataFrame]:
@@ -88,14 +91,18 @@ class Table:
         come = self._scan_only(after, after.files - before.files, schema)
         return gone.drop(DIGEST), come.drop(DIGEST)
 
+    def keys(self, version: int, newer_by: str | None = None) -> Keys:
+        """What :func:`look_up` needs to know about a version."""
+        return Keys(version, merge.stored_keys(self._scan(self.version(version)), newer_by))
+
     @contextmanager
-    def pinned(self) -> Iterator[DataFrame]:
-        """The current rows, which :meth:`drop_old_versions` on this object leaves readable until the block ends."""
+    def pinned(self) -> Iterator[int]:
+        """The current version's number. :meth:`drop_old_versions` on this object spares it until the block ends."""
         with self._pinning:
             number = self.version().number
             self._pins[number] += 1
         try:
-            yield self.read(number)
+            yield number
         finally:
             with self._pinning:
                 self._pins -= Counter([number])
@@ -110,13 +117,15 @@ class Table:
 
         Like all writes it takes the ``details`` ``committed_at``, by default now, and ``notes`` to keep on record.
         """
-        return self._commit(lambda _: self._created(rows, partition_by), **details)
+        return self._commit(lambda _: self._created(compaction.for_writing(rows, partition_by), partition_by), **details)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **details) -> Version:
         """Add rows that are known to be new. ``partition_by`` applies if that creates the table."""
 
         def change(current: Version) -> Version:
-            return self._created(rows, partition_by) if current is _NO_TABLE else self._appended(current, rows)
+            if current is _NO_TABLE:
+                return self._created(compaction.for_writing(rows, partition_by), partition_by)
+            return self._appended(current, compaction.for_writing(rows, current.partition_by))
 
         return self._commit(change, **details)
 
@@ -136,6 +145,8 @@ class Table:
         *,
         replace_rows: bool = False,
         newer_by: str | None = None,
+        matches: Matches | None = None,
+        arranged: bool = False,
         **details,
     ) -> Version:
         """Apply upserts and deletes in one version, creating the table with ``partition_by`` if there is none.
@@ -145,15 +156,25 @@ class Table:
         their values in updated rows, unless ``replace_rows`` is set. With ``newer_by``, a row is only replaced by
         one with a greater value in that column.
 
+        A caller can save the merge work by passing the ``matches`` of the changes, which are used unless the table has
+        changed since, and by saying that the changes are ``arranged``: already grouped by ``partition_by``.
+
         The version's notes count the stored rows that were ``updated``, ``unchanged`` and ``deleted``, and list the
         ``type_changes``.
         """
 
         def change(current: Version) -> Version:
             if current is _NO_TABLE:
-                return self._created(changes.where("NOT _delete").drop("_delete"), partition_by)
-            return self._merged(current, changes, replace_rows, newer_by)
-
+                return self._created(upserts if arranged else compaction.for_writing(upserts, partition_by), partition_by)
+            with Scratch(self.spark) as scratch:
+                found = matches
+                if found is None or found.version != current.number:
+                    found = self._look_up(current, digested, newer_by, scratch)
+                in_place = arranged and tuple(partition_by) == current.partition_by
+                return self._merged(current, upserts, found, replace_rows, in_place)
+
+        digested = merge.with_digest(changes)
+        upserts = digested.where("NOT _delete").drop("_delete")
         return self._commit(change, **details)
 
     def compact(self, max_files: int | None = None, partition_by: Sequence[str] | None = None) -> Version:
@@ -226,44 +247,41 @@ class Table:
     def _appended(self, current: Version, rows: DataFrame) -> Version:
         rows = merge.with_digest(rows)
         draft = replace(current, operation="append", schema=evolution.evolve(current.schema, rows.schema), notes={})
-        conformed = evolution.conform(rows, draft.schema)
-        return self._rewritten(draft, set(), compaction.for_writing(conformed, draft.partition_by))
+        return self._rewritten(draft, set(), evolution.conform(rows, draft.schema))
 
-    def _merged(self, current: Version, changes: DataFrame, replace_rows: bool, newer_by: str | None) -> Version:
-        changes = merge.with_digest(changes)
-        upserts = changes.where("NOT _delete").drop("_delete")
+    def _look_up(self, current: Version, changes: DataFrame, newer_by: str | None, scratch: Scratch) -> Matches:
+        stored = {"this": self.keys(current.number, newer_by)}
+        labelled = changes.selectExpr("*", "'this' AS _table")
+        return look_up(stored, labelled, changes.count(), newer_by, scratch)["this"]
+
+    def _merged(
+        self, current: Version, upserts: DataFrame, matches: Matches, replace_rows: bool, arranged: bool
+    ) -> Version:
         incoming = upserts.schema
         schema = evolution.evolve(current.schema, incoming)
-        matches = merge.find_matches(self._scan(current), changes, newer_by).persist()
-        try:
-            effects: Counter[str] = Counter()
-            touched = set()
-            for uri, effect, count in matches.groupBy("_file", "effect").count().collect():
-                effects[effect] += count
-                if effect != "unchanged":
-                    touched.add(relative_path(uri))
-
-            if effects["unchanged"]:
-                upserts = merge.effective_upserts(upserts, matches)
-            rows = evolution.conform(upserts, schema)
-            if touched:
-                stored = self._scan_only(current, touched, schema)
-                lacking = [] if replace_rows else _lacking_columns(current.schema, incoming)
-                if lacking and effects["updated"]:
-                    rows = merge.keep_old_values(rows, stored, lacking)
-                rows = rows.unionByName(merge.surviving_rows(stored, matches))
-
-            notes = {**effects, "type_changes": evolution.type_changes(current.schema, incoming)}
-            draft = replace(current, operation="merge", schema=schema, notes=notes)
-            return self._rewritten(draft, touched, compaction.for_writing(rows, draft.partition_by))
-        finally:
-            matches.unpersist()
+        kept_columns = _lacking_columns(current.schema, incoming) if matches.effects["updated"] and not replace_rows else []
+        replaced = set(matches.changed_files)
+
+        rows = evolution.conform(upserts, schema, "false AS _stored")
+        if replaced:
+            stored = self._scan_only(current, replaced, schema, "true AS _stored")
+            if kept_columns:
+                rows = merge.keep_old_values(rows, stored, kept_columns)
+            rows = rows.unionByName(stored.coalesce(compaction.tasks_to_rewrite(matches.changed_files.values())))
+        if matches.effects:
+            rows = merge.winners(rows, F.broadcast(matches.rows) if matches.can_be_broadcast else matches.rows)
+        # Stored files and arranged upserts are grouped by partition. They stay so unless a join has to shuffle them.
+        if kept_columns or not (arranged and matches.can_be_broadcast):
+            rows = compaction.for_writing(rows, current.partition_by)
+
+        notes = {**matches.effects, "type_changes": evolution.type_changes(current.schema, incoming)}
+        return self._rewritten(replace(current, operation="merge", schema=schema, notes=notes), replaced, rows)
 
     def _compacted(self, current: Version, max_files: int | None, partition_by: Sequence[str] | None) -> Version:
         layout = current.partition_by if partition_by is None else tuple(partition_by)
         chosen = current.files
         if layout == current.partition_by:
-            candidates = self._data.scan(current.groups_of(_sharing_a_partition(chosen)), current.schema)
+            candidates = self._data.scan_with_files(current.groups_of(_sharing_a_partition(chosen)), current.schema)
             fragmented = compaction.fragmented_files(candidates, layout, max_files)
             chosen = {relative_path(uri) for (uri,) in fragmented.collect()}
             if not chosen:
@@ -279,11 +297,11 @@ class Table:
     def _scan(self, version: Version) -> DataFrame:
         cached = self._latest_scan
         if cached is None or cached[0] != version.number:
-            cached = self._latest_scan = version.number, self._data.scan(version.groups, version.schema)
+            cached = self._latest_scan = version.number, self._data.scan_with_files(version.groups, version.schema)
         return cached[1]
 
-    def _scan_only(self, version: Version, files: set[str], schema: StructType) -> DataFrame:
-        return self._data.scan(version.groups_of(files), schema).drop("_file")
+    def _scan_only(self, version: Version, files: set[str], schema: StructType, *extra: str) -> DataFrame:
+        return self._data.scan(version.groups_of(files), schema, *extra)
 
 
 def _lacking_columns(stored: StructType, incoming: StructType) -> list[str]:

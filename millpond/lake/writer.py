@@ -1,31 +1,41 @@
 """Writing one batch of upserts and deletes to all the tables it concerns.
 
-The batch is prepared once and staged in a folder per table. The tables are then merged side by side, each from its
-own folder and each in one version.
+All that can be shared is done once for the whole batch: it is computed, shuffled by table and partition, staged in
+a folder per table, and matched against the stored keys. Only the last write runs per table, since each has a schema
+of its own. Those writes run side by side, and each makes one version.
 """
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from millpond.concurrency import in_parallel
 from millpond.functions.sql import exprs
 from millpond.lake.catalog import Lake
 from millpond.lake.history import Version
+from millpond.lake.lookup import Matches, look_up
 from millpond.lake.table import Table
 from millpond.model import RECORD_KEY, ROUTE_KEY, Route
-from millpond.operators import flatten
+from millpond.operators import flatten, merge
 from millpond.operators.compaction import for_writing
+from millpond.operators.evolution import DIGEST
 from millpond.operators.flatten import Shape
-from millpond.scratch import Scratch, parquet_writer
+from millpond.scratch import Scratch
 
 type Step = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
 
+# A staged row is an 'upsert', a 'delete', a record that is 'rejected', or an upsert that is 'overruled' by a delete.
+# The last is not written, but it creates its table and columns as if it had been.
+_IS_CHANGE = "_action IN ('upsert', 'delete')"
+_IS_RECORD = "_action IN ('upsert', 'overruled')"
+_STAGING_COLUMNS = ("_table", "_action", "_rejected", *ROUTE_KEY)
+
 
 @dataclass(frozen=True)
 class TableWrite:
@@ -44,6 +54,17 @@ class TableWrite:
         return notes.get("updated", 0) + notes.get("unchanged", 0)
 
 
+@dataclass(frozen=True, order=True)
+class _Target:
+    """One table's part of a staged batch, found there by its ``label`` in the column ``_table``."""
+
+    route: Route
+    label: str
+    upserts: int
+    deletes: int
+    rejected: int
+
+
 def write_batch(
     lake: Lake,
     upserts: DataFrame,
@@ -52,41 +73,49 @@ def write_batch(
     partition_by: Sequence[str] = (),
     documents: Sequence[str] = (),
     steps: Sequence[Step] = (),
-    **merge_options,
+    replace_rows: bool = False,
+    newer_by: str | None = None,
 ) -> list[TableWrite]:
     """Apply the upserts and then the deletes, creating each table when it gets its first upsert.
 
-    Both have at most one row per ``tenant``, ``topic``, ``record_type`` and ``_id``. The JSON columns named in
+    Both have at most one row per ``tenant``, ``topic``, ``record_type`` and ``_id``. If the upserts have a column
+    ``defect``, those with a value in it go to the quarantine with their ``doc``. The JSON columns named in
     ``documents`` are flattened, each table's by their own shape. ``steps`` then see one table's rows at a time.
+    See :meth:`Table.merge` for ``replace_rows`` and ``newer_by``.
     """
     with Scratch(lake.spark) as scratch:
-        staged = _stage(flatten.with_flat(upserts, documents) if documents else upserts, deletes, scratch)
-        counts = staged.groupBy("_route", *ROUTE_KEY).agg(
-            *exprs("count_if(_action != 'delete') AS upserts", "count_if(_action = 'delete') AS deletes")
-        )
-        find_shapes = partial(flatten.shapes, staged, "_route") if documents else dict
-        targets, shapes = in_parallel(lake.spark, [counts.collect, find_shapes])
-
+        staged = _stage(_prepared(upserts, documents), deletes, partition_by, scratch)
+
+        def find_targets() -> tuple[list[_Target], dict[str, Matches]]:
+            found = _targets(staged)
+            # Steps may change or drop rows, so after them each table has to look for itself.
+            return found, {} if steps else _look_up(lake, found, staged.where(_IS_CHANGE), newer_by, scratch)
+
+        def find_shapes() -> dict[str, Shape]:
+            return flatten.shapes(staged.where(_IS_RECORD), "_table") if documents else {}
+
+        def write(target: _Target) -> TableWrite:
+            table, shape = lake.table(target.route), shapes.get(target.label)
+            if not target.upserts and not table.exists():
+                _log.warning("ignored %d deletes for the unknown table %r", target.deletes, target.route.table_path)
+                return TableWrite(target.route, 0, target.deletes, None)
+            changes = _changes(staged, target, table, shape, steps)
+            options = {"replace_rows": replace_rows, "newer_by": newer_by} if target.upserts else {}
+            version = table.merge(changes, partition_by, matches=matches.get(target.label), arranged=not steps, **options)
+            return TableWrite(target.route, target.upserts, target.deletes, version, shape)
+
+        def quarantine() -> None:
+            if any(target.rejected for target in targets):
+                lake.rejected_records.add(staged.where("_action = 'rejected'").select(*RECORD_KEY, "_rejected.*"))
+
+        (targets, matches), shapes = in_parallel(lake.spark, [find_targets, find_shapes])
         # Names are claimed before anything is merged, so a batch with a clash changes no table.
-        targets.sort(key=_route_of)
-        for route in (_route_of(target) for target in targets if target.upserts):
-            if lake.table(route).name is None:
-                lake.claim(route)
-
-        def write(target: Row) -> TableWrite:
-            route, shape = _route_of(target), shapes.get(target["_route"])
-            table = lake.table(route)
-            rows = staged.where(f"_route = '{target['_route']}'").drop("_route", *ROUTE_KEY)
+        for target in targets:
             if target.upserts:
-                version = table.merge(_changes(rows, table, shape, steps), partition_by, **merge_options)
-            elif table.exists():
-                version = table.delete(rows)
-            else:
-                _log.warning("ignored %d deletes for the unknown table %r", target.deletes, route.table_path)
-                version = None
-            return TableWrite(route, target.upserts, target.deletes, version, shape)
-
-        return in_parallel(lake.spark, (partial(write, target) for target in targets))
+                lake.claim(target.route)
+        writes = (partial(write, target) for target in targets if target.upserts or target.deletes)
+        _, *written = in_parallel(lake.spark, [quarantine, *writes])
+        return written
 
 
 def delete_batch(lake: Lake, deletes: DataFrame) -> list[TableWrite]:
@@ -96,33 +125,60 @@ def delete_batch(lake: Lake, deletes: DataFrame) -> list[TableWrite]:
 
 
 def run_steps(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    return reduce(lambda result, step: step(result), steps, rows)
+    """Pass the rows through each of the steps in turn."""
+    return reduce(DataFrame.transform, steps, rows)
 
 
-def _stage(upserts: DataFrame, deletes: DataFrame | None, scratch: Scratch) -> DataFrame:
-    """Save the batch by ``_route``, with each row's ``_action``.
-
-    An upsert that is 'overruled' by a delete is not written, but it creates its table and columns as if it had been.
-    """
-    if deletes is None:
-        rows = upserts.selectExpr("*", "'upsert' AS _action")
+def _prepared(upserts: DataFrame, documents: Sequence[str]) -> DataFrame:
+    rows = merge.with_digest(upserts)
+    if "defect" in rows.columns:
+        action = "IF(defect IS NULL, 'upsert', 'rejected') AS _action"
+        rejected = "IF(defect IS NULL, NULL, struct(defect AS reason, doc)) AS _rejected"
+        rows = rows.selectExpr("* EXCEPT (defect)", action, rejected)
     else:
-        overruled = deletes.selectExpr(*RECORD_KEY, "'overruled' AS _action")
-        marked = upserts.join(overruled, list(RECORD_KEY), "left").fillna("upsert", "_action")
-        rows = marked.unionByName(deletes.selectExpr(*RECORD_KEY, "'delete' AS _action"), allowMissingColumns=True)
-    rows = rows.selectExpr("*", f"md5(to_json(array({', '.join(ROUTE_KEY)}))) AS _route")
-    folder = scratch.path("batch")
-    parquet_writer(for_writing(rows, ["_route"])).partitionBy("_route").save(folder)
-    return scratch.spark.read.schema(rows.schema).parquet(folder)
+        rows = rows.selectExpr("*", "'upsert' AS _action")
+    return flatten.with_flat(rows, documents) if documents else rows
 
 
-def _changes(rows: DataFrame, table: Table, shape: Shape | None, steps: Sequence[Step]) -> DataFrame:
-    upserts = rows.where("_action = 'upsert'").drop("_action")
+def _stage(rows: DataFrame, deletes: DataFrame | None, partition_by: Sequence[str], scratch: Scratch) -> DataFrame:
+    if deletes is not None:
+        action = "IF(_delete AND _action = 'upsert', 'overruled', _action) AS _action"
+        rows = (
+            rows.join(deletes.selectExpr(*RECORD_KEY, "true AS _delete"), list(RECORD_KEY), "left")
+            .selectExpr("* EXCEPT (_action, _delete)", action)
+            .unionByName(deletes.selectExpr(*RECORD_KEY, "'delete' AS _action"), allowMissingColumns=True)
+        )
+    label = f"md5(to_json(array({', '.join(ROUTE_KEY)}))) AS _table"
+    labelled = rows.selectExpr("*", "_action = 'delete' AS _delete", label)
+    known_partitions = [column for column in partition_by if column in labelled.columns]
+    return scratch.save(for_writing(labelled, ["_table", *known_partitions]), ["_table"])
+
+
+def _targets(staged: DataFrame) -> list[_Target]:
+    counts = exprs(f"count_if({_IS_RECORD})", "count_if(_action = 'delete')", "count_if(_action = 'rejected')")
+    per_table = staged.groupBy(*ROUTE_KEY, "_table").agg(*counts).collect()
+    return sorted(_Target(Route(tenant, topic, record_type), *rest) for tenant, topic, record_type, *rest in per_table)
+
+
+def _look_up(
+    lake: Lake, targets: list[_Target], changes: DataFrame, newer_by: str | None, scratch: Scratch
+) -> dict[str, Matches]:
+    tables = {target.label: lake.table(target.route) for target in targets if target.upserts or target.deletes}
+    with ExitStack() as pins:
+        versions = {label: pins.enter_context(table.pinned()) for label, table in tables.items() if table.exists()}
+        keys = in_parallel(lake.spark, (partial(tables[label].keys, versions[label], newer_by) for label in versions))
+        change_count = sum(target.upserts + target.deletes for target in targets)
+        return look_up(dict(zip(versions, keys)), changes, change_count, newer_by, scratch)
+
+
+def _changes(staged: DataFrame, target: _Target, table: Table, shape: Shape | None, steps: Sequence[Step]) -> DataFrame:
+    rows = staged.where(f"_table = '{target.label}' AND {_IS_CHANGE}")
+    if not target.upserts:
+        return rows.select("_id", "_delete")
+    rows = rows.drop(*_STAGING_COLUMNS)
     if shape is not None:
-        upserts = flatten.to_columns(upserts, shape, table.version().schema.names if table.exists() else ())
-    deletes = rows.where("_action = 'delete'").selectExpr("_id", "true AS _delete")
-    return run_steps(upserts, steps).selectExpr("*", "false AS _delete").unionByName(deletes, allowMissingColumns=True)
-
-
-def _route_of(target: Row) -> Route:
-    return Route(target.tenant, target.topic, target.record_type)
+        rows = flatten.to_columns(rows, shape, table.version().schema.names if table.exists() else ())
+    if not steps:
+        return rows
+    upserts = run_steps(rows.where("NOT _delete").drop("_delete", DIGEST), steps).selectExpr("*", "false AS _delete")
+    return upserts.unionByName(rows.where("_delete").select("_id", "_delete"), allowMissingColumns=True)

@@ -23,7 +23,8 @@ JSON_OPTIONS = """map('timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                       'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
 
 _INTEGERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), WIDE_INTEGER]
-_RESERVED = {"", ORIGINAL_KINDS, DIGEST, "_delete", "_file", "_metadata", "_stored", "_write"}
+_WORKING_NAMES = {"_delete", "_effect", "_file", "_file_bytes", "_metadata", "_old", "_stored", "_table", "_write"}
+_RESERVED = {"", ORIGINAL_KINDS, DIGEST, *_WORKING_NAMES}
 
 
 def widen(left: T.DataType, right: T.DataType) -> T.DataType:

@@ -21,12 +21,15 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: Mapping[str
     return spark.createDataFrame(table, schema)
 
 
-def stack(spark: SparkSession, frames: Sequence[DataFrame], columns: Mapping[str, str]) -> DataFrame:
-    """The union of any number of frames that have the given columns."""
-    if len(frames) <= 1:
-        return frames[0] if frames else small_frame(spark, [], columns)
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """The union of one or more frames. Joining them by halves keeps the plan shallow when there are many."""
     half = len(frames) // 2
-    return stack(spark, frames[:half], columns).union(stack(spark, frames[half:], columns))
+    return union_all(frames[:half]).union(union_all(frames[half:])) if half else frames[0]
+
+
+def stack(spark: SparkSession, frames: Sequence[DataFrame], columns: Mapping[str, str]) -> DataFrame:
+    """The union of any number of frames that have the given columns, even of none."""
+    return union_all(frames) if frames else small_frame(spark, [], columns)
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -12,45 +12,50 @@ from millpond.operators.evolution import DIGEST, JSON_OPTIONS, ORIGINAL_KINDS
 
 
 def with_digest(rows: DataFrame) -> DataFrame:
-    """Add a hash of each row's non-null values and their names."""
+    """Add a hash of each row's non-null values and their names, unless the rows have one already."""
+    if DIGEST in rows.columns:
+        return rows
     values = ", ".join(quoted(column) for column in sorted(rows.columns) if column != "_delete")
     return rows.selectExpr("*", f"xxhash64(to_json(struct({values}), {JSON_OPTIONS})) AS {DIGEST}")
 
 
-def find_matches(stored: DataFrame, changes: DataFrame, newer_by: str | None = None) -> DataFrame:
-    """The ``_id`` and ``_file`` of each stored row that a change names, with the ``effect`` on it.
+def stored_keys(stored: DataFrame, newer_by: str | None) -> DataFrame:
+    """The few columns of the stored rows that :func:`find_matches` needs. No others are read."""
+    return stored.selectExpr("_id", "_file", "_file_bytes", f"{quoted(newer_by or DIGEST)} AS ours")
+
+
+def find_matches(keys: DataFrame, changes: DataFrame, newer_by: str | None) -> DataFrame:
+    """The keys that a change names by ``_table`` and ``_id``, with the ``effect`` on their rows.
 
     The effect is 'deleted', 'updated', or 'unchanged' if the row came again as it is or is not newer by the column
-    ``newer_by``. Only these few columns of the stored rows are read.
+    ``newer_by``.
     """
-    compared = quoted(newer_by or DIGEST)
-    ours = stored.selectExpr("_id", "_file", f"{compared} AS ours")
-    theirs = changes.selectExpr("_id", "_delete", f"{compared} AS theirs")
+    theirs = changes.selectExpr("_table", "_id", "_delete", f"{quoted(newer_by or DIGEST)} AS theirs")
     stays = "ours >= theirs" if newer_by else "ours = theirs"
-    effect = f"CASE WHEN _delete THEN 'deleted' WHEN {stays} THEN 'unchanged' ELSE 'updated' END"
-    return ours.join(theirs, "_id").selectExpr("_id", "_file", f"{effect} AS effect")
+    effect = f"CASE WHEN _delete THEN 'deleted' WHEN {stays} THEN 'unchanged' ELSE 'updated' END AS effect"
+    return keys.join(theirs, ["_table", "_id"]).selectExpr("_table", "_id", "_file", "_file_bytes", effect)
 
 
-def surviving_rows(stored: DataFrame, matches: DataFrame) -> DataFrame:
-    """The stored rows that are neither replaced nor deleted."""
-    return stored.join(matches.where("effect != 'unchanged'"), "_id", "left_anti")
+def winners(candidates: DataFrame, matches: DataFrame) -> DataFrame:
+    """Choose among stored rows and upserts, told apart by ``_stored``.
 
-
-def effective_upserts(upserts: DataFrame, matches: DataFrame) -> DataFrame:
-    """The upserts that insert a row or make a difference to one."""
-    return upserts.join(matches.where("effect = 'unchanged'"), "_id", "left_anti")
+    A row without a match wins. Otherwise the stored row wins if it is unchanged, and the upsert, if any, if it is not.
+    """
+    matched = candidates.join(matches.withColumnRenamed("effect", "_effect"), "_id", "left")
+    return matched.where("_effect IS NULL OR _stored = (_effect = 'unchanged')").drop("_effect")
 
 
 def keep_old_values(upserts: DataFrame, stored: DataFrame, columns: Collection[str]) -> DataFrame:
     """Fill the given columns of the upserts from the stored rows that they replace. Both have the same schema."""
-    values = {name: f"_stored.{quoted(name)}" if name in columns else quoted(name) for name in upserts.columns}
+    values = {name: f"_old.{quoted(name)}" if name in columns else quoted(name) for name in upserts.columns}
     taken = list(columns)
     if ORIGINAL_KINDS in values:
         taken.append(ORIGINAL_KINDS)
-        old_kinds = f"map_filter(_stored.{ORIGINAL_KINDS}, (name, kind) -> {one_of('name', columns)})"
+        old_kinds = f"map_filter(_old.{ORIGINAL_KINDS}, (name, kind) -> {one_of('name', columns)})"
         values[ORIGINAL_KINDS] = f"map_concat(coalesce({ORIGINAL_KINDS}, map()), coalesce({old_kinds}, map()))"
     # A row that keeps an old value is no longer the row that arrived, so it must not be recognised as that.
     filled = ", ".join(f"{values[name]} IS NOT NULL" for name in columns)
     values[DIGEST] = f"IF(array_contains(array({filled}), true), NULL, {DIGEST})"
-    old = stored.selectExpr("_id", f"struct({', '.join(map(quoted, taken))}) AS _stored")
-    return upserts.join(old, "_id", "left").selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
+    old = stored.selectExpr("_id", f"struct({', '.join(map(quoted, taken))}) AS _old")
+    joined = upserts.join(old, "_id", "left")
+    return joined.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))

@@ -28,7 +28,7 @@ _POSITION = f"struct({', '.join(FEED_ORDER)}, is_deletion)"
 
 _REJECT_REASON = """
     CASE WHEN msg_value IS NULL OR msg_value = '' THEN 'no_payload'
-         WHEN NOT is_object THEN 'not_object'
+         WHEN is_object IS NOT TRUE THEN 'not_object'
          WHEN tenant IS NULL THEN 'bad_domain'
          WHEN raw_type IS NULL THEN 'bad_type'
          WHEN _id IS NULL THEN 'bad_id'

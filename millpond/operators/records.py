@@ -9,6 +9,7 @@ from millpond.functions.json_fields import Field, with_fields
 from millpond.functions.sql import literal
 from millpond.functions.times import partition_month, valid_time
 from millpond.model import FORM_TOPIC
+from millpond.operators import narrowing
 from millpond.operators.allow_list import AllowList
 from millpond.session import case_doc_type
 
@@ -82,7 +83,9 @@ def fetch(requests: DataFrame, store: DataFrame, fields: Mapping[str, Field] | N
     """Join requests by ``topic``, ``tenant`` and ``_id`` to their current, described documents.
 
     Requests without a document of their own tenant give no row. ``record_type`` remains the requested one, and the
-    document's is ``own_type``. Only the requested documents are parsed.
+    document's is ``own_type``. Only the requested documents are shuffled or parsed. ``requests`` is read more than
+    once, so it should be saved or cached.
     """
-    found = requests.withColumnRenamed("record_type", "_requested").join(store, ["topic", "tenant", "_id"])
+    likely = narrowing.by_listed_ids(store, requests, requests.count())
+    found = requests.withColumnRenamed("record_type", "_requested").join(likely, ["topic", "tenant", "_id"])
     return describe(found, fields).withColumnsRenamed({"record_type": "own_type", "_requested": "record_type"})

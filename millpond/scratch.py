@@ -2,6 +2,7 @@
 
 import atexit
 import tempfile
+from collections.abc import Sequence
 from contextlib import suppress
 from typing import Self
 from uuid import uuid4
@@ -12,6 +13,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from millpond.files import Files
 from millpond.session import is_local
 
+_WRITE_OPTIONS = {
+    # Nothing reads a folder before its write has returned, so it needs no marker.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # Parquet has checksums of its own. On a mounted disk, Hadoop would add a second file of them to each.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Scratch:
     """A new folder under ``spark.checkpoint.dir``. It lasts until it is closed or the application exits."""
@@ -27,13 +36,13 @@ class Scratch:
         """An unused path in this folder."""
         return f"{self._root}/{label}-{uuid4().hex[:12]}"
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the rows and read them back.
 
         That cuts their lineage and shows Spark their true size, by which it decides whether a join may broadcast them.
         """
         path = self.path("rows")
-        parquet_writer(rows).save(path)
+        parquet_writer(rows).partitionBy(*partition_by).save(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def split(self, rows: DataFrame, label: str) -> dict[str, DataFrame]:
@@ -60,8 +69,8 @@ class Scratch:
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer for a new folder. It needs no success marker, since nothing reads the folder before it is done."""
-    return rows.write.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    """A writer for a new folder."""
+    return rows.write.format("parquet").options(**_WRITE_OPTIONS)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -12,7 +12,7 @@ _IDENTITY = {"_id": Field("_id"), "tenant": Field("domain"), "record_type": Fiel
 
 _REJECT_REASON = """
     CASE WHEN trim(line_text) = '' THEN 'blank'
-         WHEN NOT is_object THEN 'not_object'
+         WHEN is_object IS NOT TRUE THEN 'not_object'
          WHEN _id IS NULL THEN 'bad_id'
          WHEN tenant IS NULL THEN 'bad_domain'
          WHEN record_type IS NULL THEN 'bad_type' END"""

@@ -100,11 +100,17 @@ class Ingestion:
             seen = Observation()
             totals = exprs("count(*) AS messages", "count(reason) AS rejected", "string(max(msg_time)) AS last_time")
             decoded = scratch.save(batch.observe(seen, *totals))
-            if rejected := seen.get["rejected"]:
-                self.lake.rejected_messages.add(notices.malformed(decoded))
-                if self._strict:
-                    raise MalformedNotices(f"batch {batch_id} of {self.name} has {rejected} malformed notices")
-            tables = self._apply_and_count(run_steps(decoded.where("is_accepted"), self._routing))
+            rejected = seen.get["rejected"]
+
+            def quarantine() -> None:
+                if rejected:
+                    self.lake.rejected_messages.add(notices.malformed(decoded))
+
+            if rejected and self._strict:
+                quarantine()
+                raise MalformedNotices(f"batch {batch_id} of {self.name} has {rejected} malformed notices")
+            accepted = run_steps(decoded.where("is_accepted"), self._routing)
+            tables, _ = in_parallel(self.lake.spark, [lambda: self._apply_and_count(accepted), quarantine])
         generation = self._checkpoints.generation(self.name)
         report = BatchReport(self.name, generation, batch_id, self.kind.topic, **seen.get, tables=tables)
         self.batch_log.add(report)
@@ -114,13 +120,12 @@ class Ingestion:
     def _apply_and_count(self, accepted: DataFrame) -> list[TableCounts]:
         actions = notices.net_actions(accepted).persist()
         try:
-            # Counting first also fills the cache. Spark then knows whether the ids are few enough to broadcast,
-            # which spares the record store a shuffle.
-            requested = sorted(actions.groupBy(*ROUTE_KEY).sum("upsert_count", "delete_count").collect())
-            written = {write.route: write.upserts for write in self.apply(accepted, actions)} if requested else {}
+            per_table = actions.groupBy(*ROUTE_KEY).sum("upsert_count", "delete_count")
+            writes, requested = in_parallel(self.lake.spark, [lambda: self.apply(accepted, actions), per_table.collect])
         finally:
             actions.unpersist()
+        written = {write.route: write.upserts for write in writes}
         return [
             TableCounts(tenant, record_type, upserts, deletes, written.get(Route(tenant, topic, record_type), 0))
-            for tenant, topic, record_type, upserts, deletes in requested
+            for tenant, topic, record_type, upserts, deletes in sorted(requested)
         ]

@@ -27,7 +27,7 @@ from millpond.sources.inputs import Inputs
 # What a document brings along on its way to the table, which steps may use but which is not stored.
 _WORKING_COLUMNS = (
     *("upsert_count", "delete_count", "notice", "saved_at", "doc_type", "raw_type", "own_type", "author_id"),
-    *("time_text", "record_time", "is_flagged", "defect", "levels"),
+    *("time_text", "record_time", "is_flagged", "levels"),
 )
 
 
@@ -96,22 +96,7 @@ class Documents:
 
     def store(self, lake: Lake, fetched: DataFrame, deletes: DataFrame | None = None) -> list[TableWrite]:
         """Write the complete ones of the fetched documents and quarantine the others."""
-        fetched = fetched.persist()
-        incomplete = fetched.where(f"NOT {records.COMPLETE}").withColumnRenamed("defect", "reason")
-        try:
-            writes, _ = in_parallel(
-                lake.spark,
-                [
-                    lambda: self._write(lake, fetched.where(records.COMPLETE), deletes),
-                    lambda: lake.rejected_records.add(incomplete),
-                ],
-            )
-        finally:
-            fetched.unpersist()
-        return writes
-
-    def _write(self, lake: Lake, rows: DataFrame, deletes: DataFrame | None) -> list[TableWrite]:
-        documents = ["doc"]
+        rows, documents = fetched, ["doc"]
         if self.topic == FORM_TOPIC:
             rows = rows.selectExpr("*", "own_type AS type")
         rows = run_steps(rows, self._steps.before_enrichment)
