@@ -4,25 +4,25 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
-from millpond import operations
+from millpond import operations, session
 from millpond.model import MESSAGES_PER_BATCH, TOPICS
 from millpond.sources.inputs import Inputs
 
+_REPORT_ROWS = 1000
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("millpond").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"millpond {options['operation']}").getOrCreate()
+    spark = session.start(f"millpond {options['operation']}")
     try:
         report = operations.run(Inputs(spark, options.pop("inputs")), **options)
     except operations.InvalidRequest as mistake:
         parser.error(str(mistake))
     if report is not None:
-        report.show(truncate=60)
+        report.show(_REPORT_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -53,6 +53,9 @@ def _parser() -> argparse.ArgumentParser:
     maintenance = parser.add_argument_group("maintenance")
     maintenance.add_argument("--max-files", type=int, metavar="N", help="per partition; by default its size decides")
     maintenance.add_argument("--retention-hours", type=float, default=0, metavar="HOURS", help="for old versions")
+
+    publication = parser.add_argument_group("publication")
+    publication.add_argument("--database", default="default", metavar="NAME", help="an existing catalog database")
     return parser
 
 

@@ -17,12 +17,14 @@ _CONCURRENT_JOBS = 16
 def in_parallel[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run the jobs at once and return their results in order.
 
-    They inherit the caller's job group, so stopping a stream cancels them too. If one fails, the others
-    finish before its error is raised.
+    The first runs in the caller's thread, where it can be interrupted. The others inherit the caller's job group, so
+    stopping a stream cancels them too. If one fails, the rest finish before its error is raised.
     """
+    jobs = list(jobs)
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [job.result() for job in running]
+        others = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs[1:]]
+        first = [job() for job in jobs[:1]]
+    return first + [job.result() for job in others]
 
 
 @contextmanager

@@ -4,6 +4,7 @@ Every write goes to a new folder, ``<table>/_write=<id>/<partition>=<value>/...`
 """
 
 from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,24 @@ from millpond.scratch import parquet_writer
 # Spelt like a partition, so that Spark can scan the files of many writes together and still prune partitions.
 _WRITE_PREFIX = "_write="
 
-FILE_COLUMNS = {"_file": "_metadata.file_path", "_file_bytes": "_metadata.file_size"}
 _NO_ROWS = "SELECT struct('' AS file_path, 0L AS file_size) AS _metadata LIMIT 0"
 
 
+@dataclass(frozen=True)
+class Scan:
+    """Opened data files, as one DataFrame for each group of them."""
+
+    groups: Sequence[DataFrame]
+
+    def rows(self, schema: StructType, *extra: str) -> DataFrame:
+        """The rows in the given schema, followed by any ``extra`` SQL."""
+        return union_all([evolution.conform(group, schema, *extra) for group in self.groups])
+
+    def rows_with_files(self, schema: StructType) -> DataFrame:
+        """The rows, each with the URI of its ``_file`` and that file's size in ``_file_bytes``."""
+        return self.rows(schema, "_metadata.file_path AS _file", "_metadata.file_size AS _file_bytes")
+
+
 class DataFiles:
     """The data files under a table's folder, whichever versions use them."""
 
@@ -39,14 +54,9 @@ class DataFiles:
         uris = self._spark.read.schema(written).parquet(folder).inputFiles()
         return FileGroup(written, tuple(sorted(map(relative_path, uris))))
 
-    def scan(self, groups: Iterable[FileGroup], schema: StructType, *extra: str) -> DataFrame:
-        """The rows of the files in the given schema, followed by any ``extra`` SQL."""
-        scans = [self._read(group) for group in groups if group.files] or [self._spark.sql(_NO_ROWS)]
-        return union_all([evolution.conform(rows, schema, *extra) for rows in scans])
-
-    def scan_with_files(self, groups: Iterable[FileGroup], schema: StructType) -> DataFrame:
-        """The rows, each with the :data:`FILE_COLUMNS`."""
-        return self.scan(groups, schema, *(f"{value} AS {name}" for name, value in FILE_COLUMNS.items()))
+    def open(self, groups: Iterable[FileGroup]) -> Scan:
+        """Look the files up on storage, once for any number of reads."""
+        return Scan([self._read(group) for group in groups if group.files] or [self._spark.sql(_NO_ROWS)])
 
     def remove(self, unused: Collection[str], in_use: Collection[str]) -> list[str]:
         """Remove those of the unused files that this run wrote, and return the full paths of the others."""

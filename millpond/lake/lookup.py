@@ -20,7 +20,7 @@ _BYTES_PER_MATCH = 64
 
 @dataclass(frozen=True)
 class Keys:
-    """The rows of one ``version`` of a table, cut down by :func:`millpond.operators.merge.stored_keys`."""
+    """The ``_id``, the compared column, the ``_file`` and the ``_file_bytes`` of each row of a table ``version``."""
 
     version: int
     rows: DataFrame

@@ -14,7 +14,7 @@ from pyspark.sql.types import NullType, StructType
 
 from millpond.files import Files
 from millpond.functions.sql import quoted
-from millpond.lake.data_files import FILE_COLUMNS, DataFiles, regroup, relative_path
+from millpond.lake.data_files import DataFiles, Scan, regroup, relative_path
 from millpond.lake.history import History, Version, VersionUnavailable
 from millpond.lake.lookup import Keys, Matches, look_up
 from millpond.operators import compaction, evolution, merge
@@ -55,17 +55,17 @@ class Table:
         self._pinning = RLock()
         self._pins: Counter[int] = Counter()
         self._latest = _NO_TABLE
-        self._latest_scan: tuple[int, DataFrame] | None = None
+        self._latest_scan: tuple[int, Scan] | None = None
 
     def exists(self) -> bool:
+        """Whether any writer has committed a version by now."""
         return self._current() is not _NO_TABLE
 
     def version(self, number: int | None = None) -> Version:
         """The record of a version, by default the current one."""
         if number is not None:
             return self._history.get(number)
-        if not self.exists():
-            raise VersionUnavailable(f"there is no table at {self.path}")
+        self._require_table()
         return self._latest
 
     def version_numbers(self) -> range:
@@ -74,11 +74,13 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
-        return self._scan(self.version(version)).drop(DIGEST, *FILE_COLUMNS)
+        wanted = self.version(version)
+        return self._scan(wanted).rows(_visible(wanted.schema))
 
     def read_with_files(self, version: int | None = None) -> DataFrame:
         """The rows, each with the ``_file`` that holds it and that file's size in ``_file_bytes``."""
-        return self._scan(self.version(version)).drop(DIGEST)
+        wanted = self.version(version)
+        return self._scan(wanted).rows_with_files(_visible(wanted.schema))
 
     def read_changed_files(self, older: int, newer: int) -> tuple[DataFrame, DataFrame]:
         """The rows of the files that only the older version uses, and of those that only the newer one does.
@@ -86,14 +88,15 @@ class Table:
         Every difference between the two lies in these rows. Version 0 stands for the time before the table.
         """
         before, after = self.version(older) if older else _NO_TABLE, self.version(newer)
-        schema = evolution.evolve(before.schema, after.schema)
-        gone = self._scan_only(before, before.files - after.files, schema)
-        come = self._scan_only(after, after.files - before.files, schema)
-        return gone.drop(DIGEST), come.drop(DIGEST)
+        schema = _visible(evolution.evolve(before.schema, after.schema))
+        gone = self._scan_only(before, before.files - after.files)
+        come = self._scan_only(after, after.files - before.files)
+        return gone.rows(schema), come.rows(schema)
 
     def keys(self, version: int, newer_by: str | None = None) -> Keys:
         """What :func:`look_up` needs to know about a version."""
-        return Keys(version, merge.stored_keys(self._scan(self.version(version)), newer_by))
+        wanted = self.version(version)
+        return Keys(version, self._scan(wanted).rows_with_files(_only(wanted.schema, "_id", newer_by or DIGEST)))
 
     @contextmanager
     def pinned(self) -> Iterator[int]:
@@ -117,15 +120,13 @@ class Table:
 
         Like all writes it takes the ``details`` ``committed_at``, by default now, and ``notes`` to keep on record.
         """
-        return self._commit(lambda _: self._created(compaction.for_writing(rows, partition_by), partition_by), **details)
+        return self._commit(lambda _: self._created(rows, partition_by), **details)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **details) -> Version:
         """Add rows that are known to be new. ``partition_by`` applies if that creates the table."""
 
         def change(current: Version) -> Version:
-            if current is _NO_TABLE:
-                return self._created(compaction.for_writing(rows, partition_by), partition_by)
-            return self._appended(current, compaction.for_writing(rows, current.partition_by))
+            return self._created(rows, partition_by) if current is _NO_TABLE else self._appended(current, rows)
 
         return self._commit(change, **details)
 
@@ -135,8 +136,8 @@ class Table:
 
     def delete(self, ids: DataFrame, **details) -> Version:
         """Remove the rows with the given ``_id`` from an existing table. Unknown and repeated ids do no harm."""
-        partition_by = self.version().partition_by
-        return self.merge(ids.selectExpr("_id", "true AS _delete").distinct(), partition_by, **details)
+        self._require_table()
+        return self.merge(ids.selectExpr("_id", "true AS _delete").distinct(), **details)
 
     def merge(
         self,
@@ -162,19 +163,19 @@ class Table:
         The version's notes count the stored rows that were ``updated``, ``unchanged`` and ``deleted``, and list the
         ``type_changes``.
         """
+        changes = merge.with_digest(changes)
+        upserts = changes.where("NOT _delete").drop("_delete")
 
         def change(current: Version) -> Version:
             if current is _NO_TABLE:
-                return self._created(upserts if arranged else compaction.for_writing(upserts, partition_by), partition_by)
+                return self._created(upserts, partition_by, arranged)
+            suits_layout = arranged and tuple(partition_by) == current.partition_by
+            if matches is not None and matches.version == current.number:
+                return self._merged(current, upserts, matches, replace_rows, suits_layout)
             with Scratch(self.spark) as scratch:
-                found = matches
-                if found is None or found.version != current.number:
-                    found = self._look_up(current, digested, newer_by, scratch)
-                in_place = arranged and tuple(partition_by) == current.partition_by
-                return self._merged(current, upserts, found, replace_rows, in_place)
-
-        digested = merge.with_digest(changes)
-        upserts = digested.where("NOT _delete").drop("_delete")
+                found = self._look_up(current, changes, newer_by, scratch)
+                return self._merged(current, upserts, found, replace_rows, suits_layout)
+
         return self._commit(change, **details)
 
     def compact(self, max_files: int | None = None, partition_by: Sequence[str] | None = None) -> Version:
@@ -185,7 +186,7 @@ class Table:
         """
         if max_files is not None and max_files < 1:
             raise ValueError(f"a partition needs at least one file, not {max_files}")
-        self.version()
+        self._require_table()
         return self._commit(lambda current: self._compacted(current, max_files, partition_by))
 
     def drop_old_versions(self, retention_hours: float = 0, now: datetime | None = None) -> Cleanup:
@@ -211,6 +212,10 @@ class Table:
                 cleanup.left_behind += left_behind
         return cleanup
 
+    def _require_table(self) -> None:
+        if not self.exists():
+            raise VersionUnavailable(f"there is no table at {self.path}")
+
     def _current(self) -> Version:
         known = self._latest
         number = self._history.latest_number(known.number)
@@ -241,11 +246,12 @@ class Table:
                 self._data.remove(version.files - current.files, current.files)
         raise RuntimeError(f"other writers changed {self.path} during each of {_COMMIT_ATTEMPTS} attempts")
 
-    def _created(self, rows: DataFrame, partition_by: Sequence[str]) -> Version:
-        return replace(self._appended(replace(_NO_TABLE, partition_by=tuple(partition_by)), rows), operation="create")
+    def _created(self, rows: DataFrame, partition_by: Sequence[str], arranged: bool = False) -> Version:
+        empty = replace(_NO_TABLE, partition_by=tuple(partition_by))
+        return replace(self._appended(empty, rows, arranged), operation="create")
 
-    def _appended(self, current: Version, rows: DataFrame) -> Version:
-        rows = merge.with_digest(rows)
+    def _appended(self, current: Version, rows: DataFrame, arranged: bool = False) -> Version:
+        rows = merge.with_digest(rows if arranged else compaction.for_writing(rows, current.partition_by))
         draft = replace(current, operation="append", schema=evolution.evolve(current.schema, rows.schema), notes={})
         return self._rewritten(draft, set(), evolution.conform(rows, draft.schema))
 
@@ -259,12 +265,13 @@ class Table:
     ) -> Version:
         incoming = upserts.schema
         schema = evolution.evolve(current.schema, incoming)
-        kept_columns = _lacking_columns(current.schema, incoming) if matches.effects["updated"] and not replace_rows else []
+        keeps_old_values = matches.effects["updated"] > 0 and not replace_rows
+        kept_columns = _lacking_columns(current.schema, incoming) if keeps_old_values else []
         replaced = set(matches.changed_files)
 
         rows = evolution.conform(upserts, schema, "false AS _stored")
         if replaced:
-            stored = self._scan_only(current, replaced, schema, "true AS _stored")
+            stored = self._scan_only(current, replaced).rows(schema, "true AS _stored")
             if kept_columns:
                 rows = merge.keep_old_values(rows, stored, kept_columns)
             rows = rows.unionByName(stored.coalesce(compaction.tasks_to_rewrite(matches.changed_files.values())))
@@ -281,12 +288,12 @@ class Table:
         layout = current.partition_by if partition_by is None else tuple(partition_by)
         chosen = current.files
         if layout == current.partition_by:
-            candidates = self._data.scan_with_files(current.groups_of(_sharing_a_partition(chosen)), current.schema)
+            candidates = self._scan_only(current, _sharing_a_partition(chosen)).rows_with_files(current.schema)
             fragmented = compaction.fragmented_files(candidates, layout, max_files)
             chosen = {relative_path(uri) for (uri,) in fragmented.collect()}
             if not chosen:
                 return current
-        rows = compaction.compacted(self._scan_only(current, chosen, current.schema), layout, max_files)
+        rows = compaction.compacted(self._scan_only(current, chosen).rows(current.schema), layout, max_files)
         return self._rewritten(replace(current, operation="compact", partition_by=layout, notes={}), chosen, rows)
 
     def _rewritten(self, draft: Version, replaced: set[str], rows: DataFrame) -> Version:
@@ -294,14 +301,22 @@ class Table:
         written = self._data.write(rows, draft.schema, draft.partition_by)
         return replace(draft, groups=regroup([*draft.groups_of(draft.files - replaced), written]))
 
-    def _scan(self, version: Version) -> DataFrame:
+    def _scan(self, version: Version) -> Scan:
         cached = self._latest_scan
         if cached is None or cached[0] != version.number:
-            cached = self._latest_scan = version.number, self._data.scan_with_files(version.groups, version.schema)
+            cached = self._latest_scan = version.number, self._data.open(version.groups)
         return cached[1]
 
-    def _scan_only(self, version: Version, files: set[str], schema: StructType, *extra: str) -> DataFrame:
-        return self._data.scan(version.groups_of(files), schema, *extra)
+    def _scan_only(self, version: Version, files: set[str]) -> Scan:
+        return self._data.open(version.groups_of(files))
+
+
+def _only(schema: StructType, *columns: str) -> StructType:
+    return StructType([schema[column] for column in columns])
+
+
+def _visible(schema: StructType) -> StructType:
+    return StructType([column for column in schema if column.name != DIGEST])
 
 
 def _lacking_columns(stored: StructType, incoming: StructType) -> list[str]:

@@ -101,7 +101,8 @@ def write_batch(
                 return TableWrite(target.route, 0, target.deletes, None)
             changes = _changes(staged, target, table, shape, steps)
             options = {"replace_rows": replace_rows, "newer_by": newer_by} if target.upserts else {}
-            version = table.merge(changes, partition_by, matches=matches.get(target.label), arranged=not steps, **options)
+            found = matches.get(target.label)
+            version = table.merge(changes, partition_by, matches=found, arranged=not steps, **options)
             return TableWrite(target.route, target.upserts, target.deletes, version, shape)
 
         def quarantine() -> None:

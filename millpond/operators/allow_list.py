@@ -7,12 +7,24 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from millpond.functions.sql import literal, one_of
-from millpond.model import LOCATION_TOPIC, Route
+from millpond.model import FORM_TOPIC, LOCATION_TOPIC, Route
 
 # The lists are settings kept by hand. A table longer than this was passed by mistake.
 _MAX_ENTRIES = 100_000
 
 
+@dataclass(frozen=True)
+class RouteList:
+    """Admits exactly the given routes."""
+
+    routes: Collection[Route]
+
+    @property
+    def condition(self) -> str:
+        listed = ", ".join(f"array({', '.join(map(literal, route.parts))})" for route in sorted(self.routes))
+        return f"array(tenant, topic, record_type) IN ({listed})" if listed else "false"
+
+
 @dataclass(frozen=True)
 class AllowList:
     """Admits the listed raw types of each topic, and every location, for the listed tenants. Text matches exactly."""
@@ -45,19 +57,24 @@ class AllowList:
         """What would be admitted if case and surrounding spaces did not count. It finds misspelt names."""
         return self._condition("trim(lower(tenant))", "trim(lower(raw_type))", lambda text: text.lower().strip(" "))
 
-    def shares(self, topic: str, count: int, prefix: str = "") -> list[Self]:
-        """Deal a topic's types out to ``count`` instances.
+    def routes(self, topic: str, prefix: str = "") -> RouteList:
+        """Every route that the listed tenants and types of a topic can take. ``prefix`` is that of form namespaces."""
+        record_types = set(self._record_types(topic, prefix).values())
+        return RouteList([Route(tenant, topic, name) for tenant in self.tenants for name in record_types])
 
-        Raw types that are equal without the namespace ``prefix`` fill the same table and stay together.
-        """
-        raw_types = self.types.get(topic, ())
-        record_types = sorted({raw_type.replace(prefix, "") for raw_type in raw_types})
-        dealt = (set(record_types[share::count]) for share in range(count))
+    def shares(self, topic: str, count: int, prefix: str = "") -> list[Self]:
+        """Deal a topic's types out to ``count`` instances. Raw types that fill the same table stay together."""
+        record_types = self._record_types(topic, prefix)
+        share_of = {name: position % count for position, name in enumerate(sorted(set(record_types.values())))}
         return [
-            replace(self, types={topic: {raw_type for raw_type in raw_types if raw_type.replace(prefix, "") in hand}})
-            for hand in dealt
+            replace(self, types={topic: {raw for raw, name in record_types.items() if share_of[name] == share}})
+            for share in range(count)
         ]
 
+    def _record_types(self, topic: str, prefix: str) -> dict[str, str]:
+        removed = prefix if topic == FORM_TOPIC else ""
+        return {raw_type: raw_type.replace(removed, "") for raw_type in self.types.get(topic, ())}
+
     def _condition(self, tenant: str, raw_type: str, spelling: Callable[[str], str]) -> str:
         by_topic = [
             f"topic = {literal(topic)} AND {one_of(raw_type, map(spelling, listed))}"
@@ -65,15 +82,3 @@ class AllowList:
         ]
         any_type = " OR ".join([f"topic = '{LOCATION_TOPIC}'", *by_topic])
         return f"({one_of(tenant, map(spelling, self.tenants))} AND ({any_type}))"
-
-
-@dataclass(frozen=True)
-class RouteList:
-    """Admits exactly the given routes."""
-
-    routes: Collection[Route]
-
-    @property
-    def condition(self) -> str:
-        listed = ", ".join(f"array({', '.join(map(literal, route.parts))})" for route in sorted(self.routes))
-        return f"array(tenant, topic, record_type) IN ({listed})" if listed else "false"

@@ -7,10 +7,11 @@ from millpond.model import CASE_TOPIC, FORM_TOPIC, LEVELS
 from millpond.operators import hierarchy
 from millpond.scratch import Scratch
 
-# The ids of levels beyond the usual ones, as a JSON object to be laid over the document.
+_UNUSUAL_LEVELS = f"map_filter(levels, (level, found) -> NOT {one_of('level', LEVELS)})"
+# The ids of the levels beyond the usual ones, as a JSON object to be laid over the document.
 UNUSUAL_LEVEL_IDS = f"""
     to_json(transform_keys(
-        transform_values(map_filter(levels, (level, found) -> NOT {one_of("level", LEVELS)}), (level, found) -> found.id),
+        transform_values({_UNUSUAL_LEVELS}, (level, found) -> found.id),
         (level, id) -> concat(level, '_id')))"""
 
 

@@ -68,7 +68,7 @@ def type_changes(stored: T.StructType, incoming: T.StructType) -> dict[str, list
 
 
 def conform(rows: DataFrame, schema: T.StructType, *extra: str) -> DataFrame:
-    """Give the rows exactly the columns of ``schema``, which is at least as wide as theirs, and any ``extra`` SQL."""
+    """Give the rows exactly the columns of ``schema``, whose types hold their values, and any ``extra`` SQL."""
     have, want = types_of(nullable(rows.schema)), types_of(readable(schema))
     values = {name: _convert(quoted(name), have.get(name, T.NullType()), target) for name, target in want.items()}
     converted = [
@@ -76,7 +76,7 @@ def conform(rows: DataFrame, schema: T.StructType, *extra: str) -> DataFrame:
         for name, source in have.items()
         if name in want and _becomes_text(source, want[name])
     ]
-    if converted:
+    if converted and ORIGINAL_KINDS in values:
         values[ORIGINAL_KINDS] = f"map_concat(coalesce({values[ORIGINAL_KINDS]}, map()), {', '.join(converted)})"
     return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()), *extra)
 

@@ -24,6 +24,16 @@ LEVEL_DETAILS = {
 }
 _ID_ONLY = {"id": "location_id"}
 
+# Each way in which a location can change, and what holds if it did not.
+_SAME_UNLESS = {
+    "moved": "old.parent_id <=> new.parent_id AND old.tenant = new.tenant",
+    "retyped": "old.location_type = new.location_type",
+    "renamed": "old.location_name <=> new.location_name AND old.site_code = new.site_code",
+    "repositioned": "old.latitude <=> new.latitude AND old.longitude <=> new.longitude",
+    "archived": "old.is_archived OR NOT new.is_archived",
+    "restored": "new.is_archived OR NOT old.is_archived",
+}
+
 IS_CENTRE = f"location_type = '{CENTRE_LEVEL}'"
 
 
@@ -69,6 +79,28 @@ def level_columns(levels: Iterable[str], suffixes: Iterable[str] = ("id",)) -> d
     return {f"{level}_{suffix}": f"levels[{literal(level)}].{suffix}" for level in levels for suffix in suffixes}
 
 
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The locations that differ between two states of the tree, with the names of their ``changes`` as an array.
+
+    ``tenant`` and ``location_type`` are the later ones, unless the location was removed.
+    """
+    kinds = (f"IF({same}, NULL, '{name}')" for name, same in _SAME_UNLESS.items())
+    found = f"""
+        CASE WHEN old IS NULL THEN array('added') WHEN new IS NULL THEN array('removed')
+             ELSE array_compact(array({", ".join(kinds)})) END"""
+    return (
+        before.selectExpr("location_id", "struct(*) AS old")
+        .join(after.selectExpr("location_id", "struct(*) AS new"), "location_id", "full")
+        .selectExpr(
+            "location_id",
+            "coalesce(new.tenant, old.tenant) AS tenant",
+            "coalesce(new.location_type, old.location_type) AS location_type",
+            f"{found} AS changes",
+        )
+        .where("size(changes) > 0")
+    )
+
+
 def audit(locations: DataFrame, scratch: Scratch) -> DataFrame:
     """Describe each location's chain: how long it is, how it ends, and what is irregular about it."""
     members = locations.selectExpr("location_id AS ancestor_id", "parent_id", "location_type", "tenant")

@@ -19,19 +19,15 @@ def with_digest(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"xxhash64(to_json(struct({values}), {JSON_OPTIONS})) AS {DIGEST}")
 
 
-def stored_keys(stored: DataFrame, newer_by: str | None) -> DataFrame:
-    """The few columns of the stored rows that :func:`find_matches` needs. No others are read."""
-    return stored.selectExpr("_id", "_file", "_file_bytes", f"{quoted(newer_by or DIGEST)} AS ours")
-
-
 def find_matches(keys: DataFrame, changes: DataFrame, newer_by: str | None) -> DataFrame:
     """The keys that a change names by ``_table`` and ``_id``, with the ``effect`` on their rows.
 
     The effect is 'deleted', 'updated', or 'unchanged' if the row came again as it is or is not newer by the column
     ``newer_by``.
     """
-    theirs = changes.selectExpr("_table", "_id", "_delete", f"{quoted(newer_by or DIGEST)} AS theirs")
-    stays = "ours >= theirs" if newer_by else "ours = theirs"
+    compared = quoted(newer_by or DIGEST)
+    theirs = changes.selectExpr("_table", "_id", "_delete", f"{compared} AS _theirs")
+    stays = f"{compared} >= _theirs" if newer_by else f"{compared} = _theirs"
     effect = f"CASE WHEN _delete THEN 'deleted' WHEN {stays} THEN 'unchanged' ELSE 'updated' END AS effect"
     return keys.join(theirs, ["_table", "_id"]).selectExpr("_table", "_id", "_file", "_file_bytes", effect)
 

@@ -5,7 +5,8 @@ from millpond.plans.shared_sql import TERMS, tally
 # ``side_cell`` has the cells of both sides. ``is_replaced`` marks those of a dumped row that an update matches.
 _SIDES = f"""{TERMS},
     updated AS (
-        SELECT tenant, own_type AS record_type, _id, true AS has_update FROM record WHERE topic = 'case-sql' AND listed),
+        SELECT tenant, own_type AS record_type, _id, true AS has_update
+        FROM record WHERE topic = 'case-sql' AND listed),
     side_cell AS (
         SELECT *, is_dumped AND has_update IS NOT NULL AS is_replaced
         FROM any_cell LEFT JOIN updated USING (tenant, record_type, _id) WHERE topic = 'case-sql' AND listed)"""

@@ -148,6 +148,16 @@ def misrouted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unannounced_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that were saved after their last upsert notice arrived, and so need republishing to be current."""
+    work = Workspace(spark, data_dir)
+    record = ["topic", "tenant", "_id"]
+    upserts = work.accepted(*DOCUMENT_TOPICS).where("NOT is_deletion")
+    announced = upserts.groupBy(*record).agg(*exprs("max(msg_time) AS announced_at"))
+    both = work.inputs.records().join(announced, record)
+    return both.where("saved_at > announced_at").select(*record, "announced_at", "saved_at")
+
+
 def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every row by which a lake fed in monthly batches differs from the record stores."""
     work = Workspace(spark, data_dir)
@@ -177,7 +187,10 @@ def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _announced_types(accepted: DataFrame) -> DataFrame:
     """The listed types under which each record was upserted, and those under which no later batch deleted it."""
     batch = month_label("msg_time")
-    last_batches = exprs(f"max(IF(is_deletion, NULL, {batch})) AS upserted", f"max(IF(is_deletion, {batch}, '')) AS deleted")
+    last_batches = exprs(
+        f"max(IF(is_deletion, NULL, {batch})) AS upserted",
+        f"max(IF(is_deletion, {batch}, '')) AS deleted",
+    )
     types = exprs(
         "collect_list(IF(upserted IS NULL, NULL, record_type)) AS announced_as",
         "collect_list(IF(upserted > deleted, record_type, NULL)) AS surviving_as",

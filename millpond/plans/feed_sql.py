@@ -77,6 +77,11 @@ MISROUTED_RECORDS = f"""{TERMS},
                   AS also_in_own_table
     FROM announced QUALIFY record_type IS DISTINCT FROM own_type"""
 
+UNANNOUNCED_CHANGES = f"""{TERMS}
+    SELECT topic, tenant, _id, max(msg_time) AS announced_at, saved_at
+    FROM accepted JOIN record USING (topic, tenant, _id) WHERE NOT is_deletion
+    GROUP BY topic, tenant, _id, saved_at HAVING saved_at > announced_at"""
+
 RECONCILIATION = f"""{TERMS},
     live AS (SELECT topic, tenant, own_type AS record_type, _id, complete FROM record WHERE listed AND NOT flagged),
     upserted AS (SELECT DISTINCT topic, tenant, record_type, _id, true AS announced FROM accepted WHERE NOT is_deletion)

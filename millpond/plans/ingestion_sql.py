@@ -108,6 +108,15 @@ BACKFILL = f"""{TERMS}
     SELECT topic, _id, tenant, own_type AS record_type, {TABLE_NAME} AS table_name, month, {LEVEL_IDS}
     FROM placed WHERE listed AND complete AND NOT flagged"""
 
+RESYNC_EXPORTED_CASES = f"""{TERMS}
+    SELECT tenant, record_type, {tally("was_stored")} AS rows_before, {tally("NOT was_stored")} AS added,
+           {tally("NOT is_stored")} AS removed, {tally("is_stored")} AS rows_after
+    FROM (
+        SELECT tenant, own_type AS record_type, bool_or(is_dumped AND complete) AS was_stored,
+               bool_or(NOT is_dumped AND NOT flagged) AND bool_or(complete) AS is_stored
+        FROM any_record WHERE topic = 'case-sql' AND listed GROUP BY tenant, own_type, _id)
+    WHERE was_stored OR is_stored GROUP BY tenant, record_type"""
+
 BATCH_METRICS = f"""{TERMS}
     SELECT *, (sum(if(rows_written > 0, upsert_ids, 0)) OVER (PARTITION BY topic, batch))::BIGINT AS batch_total
     FROM (

@@ -63,6 +63,20 @@ def tree_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.audit(work.inputs.table("locations"), work.scratch)
 
 
+def tree_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each location changed while the feed ran, and whether it was announced. If not, the lake is out of date."""
+    work = Workspace(spark, data_dir)
+    changed = hierarchy.changes(work.inputs.table("locations_before"), work.inputs.table("locations"))
+    announced = work.accepted(LOCATION_TOPIC).selectExpr("_id AS location_id", "true AS announced").distinct()
+    return changed.join(announced, "location_id", "left").selectExpr(
+        "location_id",
+        "tenant",
+        "location_type",
+        "array_join(changes, ',') AS changes",
+        "announced IS TRUE AS announced",
+    )
+
+
 def changed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field centres that each monthly batch of location upserts makes out of date."""
     work = Workspace(spark, data_dir)

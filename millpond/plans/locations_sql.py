@@ -31,6 +31,22 @@ TREE_AUDIT = f"""{TERMS}
            bool_or(level = 'supervisor') AS has_supervisor
     FROM chain GROUP BY location_id"""
 
+TREE_CHANGES = f"""{TERMS}
+    SELECT * FROM (
+        SELECT location_id, coalesce(n.tenant, o.tenant) AS tenant,
+               coalesce(n.location_type, o.location_type) AS location_type,
+               CASE WHEN o.tenant IS NULL THEN 'added' WHEN n.tenant IS NULL THEN 'removed' ELSE concat_ws(',',
+                   if(n.parent_id IS DISTINCT FROM o.parent_id OR n.tenant <> o.tenant, 'moved', NULL),
+                   if(n.location_type <> o.location_type, 'retyped', NULL),
+                   if(n.location_name IS DISTINCT FROM o.location_name OR n.site_code <> o.site_code, 'renamed', NULL),
+                   if(n.latitude IS DISTINCT FROM o.latitude OR n.longitude IS DISTINCT FROM o.longitude,
+                      'repositioned', NULL),
+                   if(n.is_archived > o.is_archived, 'archived', NULL),
+                   if(n.is_archived < o.is_archived, 'restored', NULL)) END AS changes,
+               location_id IN (SELECT _id FROM accepted WHERE topic = 'location') AS announced
+        FROM locations_before o FULL JOIN locations n USING (location_id))
+    WHERE changes <> ''"""
+
 CHANGED_CENTRES = f"""{TERMS}
     SELECT batch, a.tenant, location_id, count(DISTINCT _id) AS changed_count,
            arg_min(_id, distance) AS nearest_changed_id

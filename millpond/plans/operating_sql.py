@@ -34,7 +34,8 @@ CATCH_UP_NEW_TYPES = f"""{TERMS},
            if(status = 'loaded', found, NULL) AS row_count
     FROM (SELECT tenant, record_type, table_name, count(_id) AS found,
                  table_name IN (SELECT {TABLE_NAME} FROM listed_route) AS is_taken
-          FROM new_route LEFT JOIN loaded USING (topic, tenant, record_type) GROUP BY tenant, record_type, table_name)"""
+          FROM new_route LEFT JOIN loaded USING (topic, tenant, record_type)
+          GROUP BY tenant, record_type, table_name)"""
 
 LIVE_SERVICE = f"""{TERMS}, {CENTRE_EVENTS},
     any_event AS (

@@ -114,7 +114,8 @@ _RECORDS = f"""
         UNION ALL SELECT true, 'case-sql', tenant, _id, NULL, doc FROM dumped),
     header AS (
         SELECT *,
-               CASE WHEN topic = 'form-sql' THEN {text_at("doc", "xmlns")} ELSE {text_at("doc", "type")} END AS raw_type,
+               CASE WHEN topic = 'form-sql' THEN {text_at("doc", "xmlns")}
+                    ELSE {text_at("doc", "type")} END AS raw_type,
                coalesce(nullif({text_at("doc", "user_id")}, ''), nullif({text_at("doc", "meta.userID")}, ''))
                    AS author_id,
                CASE WHEN {text_at("doc", "doc_type")} = '{DEFAULT_CASE_DOC_TYPE}' THEN {text_at("doc", "opened_on")}

@@ -1,7 +1,18 @@
 """Spark settings that the jobs rely on, and settings that describe the source platform."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+# These take effect only when a session starts.
+_STARTUP = {
+    # A stream repeats the same few plans per table in every batch. These two let it compile each of them once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The web UI would show record ids in query plans to anyone who can reach its port.
+    "spark.ui.enabled": "false",
+}
+
 _DEFAULTS = {
     # Authors, parents and busy cases are hot join keys: split them even if that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +33,11 @@ DEFAULT_NAMESPACE_PREFIX = "http://forms.example/formdesigner/"
 DEFAULT_CASE_DOC_TYPE = "CaseRecord"
 
 
+def start(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session that suits the library's jobs, with any further ``settings``. Any other session works too."""
+    return apply_defaults(SparkSession.builder.appName(name).config(map={**_STARTUP, **(settings or {})}).getOrCreate())
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the library's settings wherever the session has no value of its own."""
     defaults = dict(_DEFAULTS)

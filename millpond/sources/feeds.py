@@ -19,6 +19,8 @@ type Sink = Callable[[DataFrame], DataStreamWriter]
 
 
 class Feed(ABC):
+    """A source of rows in batches."""
+
     @abstractmethod
     def run(self, sink: Sink, checkpoint: str) -> None:
         """Stream into the sink whatever the checkpoint has not seen, and return when the feed ends."""
@@ -28,13 +30,19 @@ class LiveFeed(Feed):
     """A feed without an end."""
 
     @abstractmethod
-    def stream(self) -> DataFrame: ...
+    def stream(self) -> DataFrame:
+        """The messages as a streaming DataFrame."""
 
     def start(self, sink: Sink, checkpoint: str) -> StreamingQuery:
+        """Stream into the sink in the background."""
         return _start(sink(self.stream()), checkpoint)
 
     def run(self, sink: Sink, checkpoint: str) -> None:
-        self.start(sink, checkpoint).awaitTermination()
+        query = self.start(sink, checkpoint)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,8 @@ SCHEMAS = {
     "case_revisions": """
         case_id string, revision_no bigint, tenant string, case_type string, arrived_at timestamp_ntz,
         owner_id string, is_closed boolean,
-        details struct<age int, weight_kg double, contact struct<phone string, address struct<village string, ward int>>>,
+        details struct<age int, weight_kg double,
+                       contact struct<phone string, address struct<village string, ward int>>>,
         tag_list array<string>, links array<struct<identifier string, referenced_id string>>""",
     "field_users": "user_id string, tenant string, username string, location_id string, is_active boolean",
     "locations": _LOCATION_SCHEMA,

@@ -15,7 +15,8 @@ _log = logging.getLogger(__name__)
 _SCHEMA = """
     stream string, generation int, batch_id bigint, topic string, messages bigint, rejected bigint,
     last_time timestamp_ntz,
-    tables array<struct<tenant string, record_type string, upsert_ids bigint, delete_ids bigint, rows_written bigint>>"""
+    tables array<struct<tenant string, record_type string, upsert_ids bigint, delete_ids bigint, rows_written bigint>>
+"""
 
 
 @dataclass(frozen=True)

@@ -20,8 +20,11 @@ from millpond.streaming.kinds import RecordKind
 
 
 class Admission(Protocol):
+    """Decides which notices are ingested."""
+
     @property
-    def condition(self) -> str: ...
+    def condition(self) -> str:
+        """SQL over a notice's ``tenant``, ``topic``, ``raw_type`` and ``record_type``."""
 
 
 class MalformedNotices(ValueError):
@@ -66,7 +69,7 @@ class Ingestion:
     def run(self, feed: Feed) -> None:
         """Ingest the feed until it ends, which a live one does not."""
         checkpoint = self._checkpoints.location(self.name)
-        in_parallel(self.lake.spark, [self.kind.prepare, lambda: feed.run(self._sink, checkpoint)])
+        in_parallel(self.lake.spark, [lambda: feed.run(self._sink, checkpoint), self.kind.prepare])
 
     def start(self, feed: LiveFeed) -> StreamingQuery:
         """Ingest a live feed in the background, until the returned query is stopped."""

@@ -22,12 +22,23 @@ from millpond.model import (
 from millpond.operators import enrichment, evolution, hierarchy, records
 from millpond.operators.allow_list import AllowList
 from millpond.scratch import Scratch
+from millpond.session import namespace_prefix
 from millpond.sources.inputs import Inputs
 
 # What a document brings along on its way to the table, which steps may use but which is not stored.
 _WORKING_COLUMNS = (
-    *("upsert_count", "delete_count", "notice", "saved_at", "doc_type", "raw_type", "own_type", "author_id"),
-    *("time_text", "record_time", "is_flagged", "levels"),
+    "upsert_count",
+    "delete_count",
+    "notice",
+    "saved_at",
+    "doc_type",
+    "raw_type",
+    "own_type",
+    "author_id",
+    "time_text",
+    "record_time",
+    "is_flagged",
+    "levels",
 )
 
 
@@ -37,7 +48,8 @@ class Steps:
 
     Before flattening, a step sees the records of all tables: the JSON text ``doc``, the ``notice`` that asked for it
     and the columns of :func:`millpond.operators.records.describe`, and after enrichment the level ids as well.
-    Columns that it adds are stored. After flattening, a step sees the final rows of one table.
+    Columns that it adds are stored, and records that still have a ``defect`` afterwards are quarantined. After
+    flattening, a step sees the final rows of one table.
     """
 
     before_enrichment: Sequence[Step] = ()
@@ -46,6 +58,8 @@ class Steps:
 
 
 class RecordKind(Protocol):
+    """How the records of one topic are looked up and stored."""
+
     topic: str
 
     def prepare(self) -> object:
@@ -73,26 +87,38 @@ class Documents:
         self.topic = topic
         self._inputs = inputs
         self._steps = steps
-        self._authors = tree and inputs.derived(["field_users", tree], enrichment.author_levels)
-        self._partition_by = partition_by if partition_by is not None else DOCUMENT_PARTITIONS if tree else ("month",)
+        self._authors = inputs.derived(["field_users", tree], enrichment.author_levels) if tree else None
+        usual_partitions = DOCUMENT_PARTITIONS if tree else ("month",)
+        self._partition_by = usual_partitions if partition_by is None else partition_by
 
     def prepare(self) -> DataFrame | None:
-        return self._authors and self._authors.current()
+        return self._authors.current() if self._authors else None
 
     def apply(self, lake: Lake, actions: DataFrame) -> list[TableWrite]:
         return self.store(lake, self.fetch(actions.where("upsert_count > 0")), actions.where("delete_count > 0"))
 
     def fetch(self, requests: DataFrame) -> DataFrame:
+        """The current documents of the requested records."""
         return records.fetch(requests, self._inputs.records(self.topic))
 
     def backfill(self, lake: Lake, allowed: AllowList) -> list[TableWrite]:
         """Store every allowed record that is not marked as deleted, whether or not it was ever announced."""
-        listed = records.allowed_records(self._inputs.records(self.topic), allowed)
-        return self.load(lake, listed.where("NOT is_flagged"))
+        return self.load(lake, self._live_records(allowed))
+
+    def resync(self, lake: Lake, allowed: AllowList) -> list[TableWrite]:
+        """Backfill, and also remove the rows whose record is gone, marked as deleted or of another type.
+
+        Rows that are right already are not rewritten. Tables of tenants and types that are not listed are left alone.
+        """
+        prefix = namespace_prefix(lake.spark)
+        stored = lake.read_fields({}, self.topic).where(allowed.routes(self.topic, prefix).condition)
+        live = self._live_records(allowed)
+        with Scratch(lake.spark) as scratch:
+            return self.load(lake, live, scratch.save(stored.join(live, list(RECORD_KEY), "left_anti")))
 
-    def load(self, lake: Lake, described: DataFrame) -> list[TableWrite]:
+    def load(self, lake: Lake, described: DataFrame, deletes: DataFrame | None = None) -> list[TableWrite]:
         """Store described documents under their own tenant and type."""
-        return self.store(lake, described.selectExpr("*", "record_type AS own_type"))
+        return self.store(lake, described.selectExpr("*", "record_type AS own_type"), deletes)
 
     def store(self, lake: Lake, fetched: DataFrame, deletes: DataFrame | None = None) -> list[TableWrite]:
         """Write the complete ones of the fetched documents and quarantine the others."""
@@ -105,14 +131,23 @@ class Documents:
             documents.append("_unusual")
         rows = run_steps(rows, self._steps.after_enrichment).drop(*_WORKING_COLUMNS)
         return write_batch(
-            lake, rows, deletes, partition_by=self._partition_by, documents=documents, steps=self._steps.after_flattening
+            lake,
+            rows,
+            deletes,
+            partition_by=self._partition_by,
+            documents=documents,
+            steps=self._steps.after_flattening,
         )
 
+    def _live_records(self, allowed: AllowList) -> DataFrame:
+        return records.allowed_records(self._inputs.records(self.topic), allowed).where("NOT is_flagged")
+
 
 class Centres:
     """Field centres, each with the details of every level above it.
 
     An upsert of any location rewrites the centres below it, whole. A delete removes only the row that it names.
+    ``steps`` see the centres' wide rows before they are stored.
     """
 
     topic = LOCATION_TOPIC
@@ -136,10 +171,9 @@ class Centres:
         below = changed.join(closure, "ancestor_id").selectExpr(*ROUTE_KEY, "location_id AS _id").distinct()
         return write_batch(
             lake,
-            below.join(rows, "_id"),
+            below.join(run_steps(rows, self._steps), "_id"),
             actions.where("delete_count > 0").select(*RECORD_KEY),
             partition_by=LOCATION_PARTITIONS,
-            steps=self._steps,
             replace_rows=True,
         )
 

@@ -1,10 +1,9 @@
-"""Running DuckDB SQL over a folder of input tables, and comparing its result with a DataFrame."""
+"""Running DuckDB SQL over a folder of input tables, and comparing its result with a job's."""
 
 from collections import Counter
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from millpond.sources.inputs import SCHEMAS
@@ -17,12 +16,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns, in the same order and of the same types, and the same rows equally often."""
-    assert_same_table(result.toArrow(), run_sql(sql, data_dir))
-
-
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The same columns, in the same order and of the same types, and the same rows equally often."""
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} is not {_columns(expected)}"
     got, wanted = Counter(map(repr, actual.to_pylist())), Counter(map(repr, expected.to_pylist()))
     surplus, missing = sorted(got - wanted), sorted(wanted - got)

@@ -4,8 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from millpond import session
 from millpond.scratch import Scratch
-from millpond.session import apply_defaults
 from tests import made_up
 
 
@@ -13,8 +13,11 @@ from tests import made_up
 def spark(tmp_path_factory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.master": "local[*]",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.driver.memory": "4g",
+        # The tests run many tiny jobs, which end before optimising compilation would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Far from UTC, so that any result that depends on the session's zone comes out wrong.
@@ -22,7 +25,19 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    return apply_defaults(SparkSession.builder.master("local[*]").config(map=settings).getOrCreate())
+    return session.start("millpond tests", settings)
+
+
+@pytest.fixture
+def unbroadcast(spark) -> SparkSession:
+    """A session that treats every table as too large to broadcast, and a few kilobytes as a task's fill."""
+    other = spark.newSession()
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    other.conf.set("spark.sql.shuffle.partitions", "32")
+    other.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    other.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    other.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
+    return session.apply_defaults(other)
 
 
 @pytest.fixture

@@ -99,6 +99,11 @@ def frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     return spark.createDataFrame(arrow_table([dict(zip(schema.names, row)) for row in rows], ddl), schema)
 
 
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or the given expressions of them, as tuples in a fixed order."""
+    return sorted(map(tuple, result.selectExpr(*columns or "*").collect()), key=repr)
+
+
 def write_inputs(folder: Path, **tables: list[dict]) -> str:
     """Write a folder of input tables: the given ones, the usual tree, users and lists, and the rest empty."""
     folder.mkdir(exist_ok=True)
