@@ -12,6 +12,7 @@ _REPORT_ROWS = 1000
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one operation and print its report."""
     parser = _parser()
     options = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

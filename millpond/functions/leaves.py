@@ -7,7 +7,7 @@ forgets the order of keys and how numbers were written, and SQL cannot recurse w
 
 import json
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,7 +21,9 @@ _KINDS = {type(None): "null", bool: "boolean", int: "integer", float: "fraction"
 _CELLS = pa.list_(
     pa.struct({"column_name": pa.string(), "kind": pa.string(), "text": pa.string(), "list_length": pa.int64()})
 )
-_PATHS = pa.list_(pa.list_(pa.string()))
+_PATHS = pa.list_(
+    pa.struct({"folded_name": pa.string(), "name": pa.string(), "path": pa.string(), "occurrence": pa.int32()})
+)
 _FLAT = pa.struct({"fields": pa.string(), "kinds": pa.string(), "lists": pa.string()})
 
 # Ship these few functions with the job, so that executors need not have the package installed.
@@ -37,7 +39,11 @@ def leaf_cells(doc: str) -> Column:
 
 
 def leaf_paths(doc: str) -> Column:
-    """An array with the keys that lead to each leaf, including leaves that lose their name to a later one."""
+    """An array that describes how each leaf is named, including leaves that lose their name to a later one.
+
+    ``path`` tells apart leaves with the same ``name``. ``folded_name`` is that name in lower case, and ``occurrence``
+    numbers the document's leaves that share it, from 1.
+    """
     return _per_document(_paths, _PATHS, doc)
 
 
@@ -72,30 +78,41 @@ def _collect(node: dict, prefix: str, leaves: dict) -> dict:
     return leaves
 
 
-def _paths(node: dict) -> list[list[str]]:
+def _walk(node: dict, prefix: str = "", path: str = "") -> Iterator[tuple[str, str]]:
+    for key, value in node.items():
+        if isinstance(value, dict):
+            yield from _walk(value, f"{prefix}{key}{SEPARATOR}", f"{path}[{key!r}]")
+        else:
+            yield prefix + key, f"{path}[{key!r}]"
+
+
+def _paths(document: dict) -> list[tuple]:
+    paths, seen = [], {}
+    for name, path in _walk(document):
+        folded = name.lower()
+        seen[folded] = seen.get(folded, 0) + 1
+        paths.append((folded, name, path, seen[folded]))
+    return paths
+
+
+def _cells(document: dict) -> list[tuple]:
     return [
-        [key, *rest] for key, value in node.items() for rest in (_paths(value) if isinstance(value, dict) else [[]])
+        (name, "string", value, None) if type(value) is str else _other_cell(name, value)
+        for name, value in _collect(document, "", {}).items()
     ]
 
 
-def _cells(document: dict) -> list[dict]:
-    cells = []
-    for name, value in _collect(document, "", {}).items():
-        kind = _KINDS[type(value)]
-        cell = {"column_name": name, "kind": kind}
-        if kind == "list":
-            cell["list_length"] = len(value)
-        elif kind != "null":
-            cell["text"] = value if kind == "string" else repr(value).lower()
-        cells.append(cell)
-    return cells
+def _other_cell(name: str, value) -> tuple:
+    kind = _KINDS[type(value)]
+    text = None if kind in ("null", "list") else repr(value).lower()
+    return name, kind, text, len(value) if kind == "list" else None
 
 
 def _flat(*documents: dict) -> dict:
     leaves = {}
     for document in documents:
         _collect(document, "", leaves)
-    kinds = {name: _storage_kind(value) for name, value in leaves.items()}
+    kinds = {name: "string" if type(value) is str else _storage_kind(value) for name, value in leaves.items()}
     lists = {name: leaves[name] for name, kind in kinds.items() if kind == "list"}
     return {"fields": json.dumps(leaves), "kinds": json.dumps(kinds), "lists": json.dumps(lists) if lists else None}
 

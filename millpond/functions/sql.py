@@ -10,6 +10,7 @@ _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
 
 def literal(text: str) -> str:
+    """A string literal for any text."""
     return f"'{text.translate(_ESCAPES)}'"
 
 

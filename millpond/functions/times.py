@@ -27,12 +27,15 @@ def partition_month(time: str) -> str:
 
 
 def hour_start(time: str) -> str:
+    """The time cut down to its hour. ``date_trunc`` would pass through the session's zone."""
     return f"make_timestamp_ntz(year({time}), month({time}), day({time}), hour({time}), 0, 0)"
 
 
 def micros_between(start: str, end: str) -> str:
+    """The exact microseconds from ``start`` to ``end``."""
     return f"CAST(CAST({end} - {start} AS decimal(19, 6)) * 1000000 AS bigint)"
 
 
 def epoch_micros(time: str) -> str:
+    """Microseconds since 1970."""
     return micros_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", time)

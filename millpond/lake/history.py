@@ -26,6 +26,8 @@ class FileGroup:
 
 @dataclass(frozen=True)
 class Version:
+    """A table as one ``operation`` left it: create, append, merge or compact."""
+
     number: int
     operation: str
     committed_at: datetime
@@ -86,10 +88,12 @@ class History:
         return at_least + bisect_left(between, True, key=lambda number: not self._files.exists(self._record(number)))
 
     def retained_numbers(self) -> range:
+        """The versions that have not been dropped."""
         numbers = range(1, self.latest_number() + 1)
         return numbers[bisect_left(numbers, True, key=lambda number: not self._is_dropped(number)) :]
 
     def get(self, number: int) -> Version:
+        """The record of a version that can still be read."""
         if not self._files.exists(self._record(number)):
             raise VersionUnavailable(f"{self._table_path} has no version {number}")
         if self._is_dropped(number):

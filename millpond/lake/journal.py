@@ -20,9 +20,11 @@ class Journal:
         self._columns = columns
 
     def add(self, rows: DataFrame) -> None:
+        """Append the journal's columns of the rows."""
         parquet_writer(for_writing(rows.selectExpr(*self._columns), ())).save(Files.new_folder(self._path))
 
     def read(self) -> DataFrame:
+        """Every distinct row added so far."""
         Files(self._spark, self._path).make_folder(self._path)
         reader = self._spark.read.schema(ddl(self._columns)).option("recursiveFileLookup", True)
         return reader.parquet(self._path).distinct()

@@ -42,6 +42,7 @@ class Matches:
 
     @property
     def can_be_broadcast(self) -> bool:
+        """Judged by the measured size of the rows, not by an estimate."""
         return self.id_bytes + _BYTES_PER_MATCH * self.effects.total() <= _BROADCAST_BYTES
 
 

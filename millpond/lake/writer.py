@@ -20,7 +20,7 @@ from millpond.lake.history import Version
 from millpond.lake.lookup import Matches, look_up
 from millpond.lake.table import Table
 from millpond.model import RECORD_KEY, ROUTE_KEY, Route
-from millpond.operators import flatten, merge
+from millpond.operators import evolution, flatten, merge
 from millpond.operators.compaction import for_writing
 from millpond.operators.evolution import DIGEST
 from millpond.operators.flatten import Shape
@@ -176,9 +176,8 @@ def _changes(staged: DataFrame, target: _Target, table: Table, shape: Shape | No
     rows = staged.where(f"_table = '{target.label}' AND {_IS_CHANGE}")
     if not target.upserts:
         return rows.select("_id", "_delete")
-    rows = rows.drop(*_STAGING_COLUMNS)
-    if shape is not None:
-        rows = flatten.to_columns(rows, shape, table.version().schema.names if table.exists() else ())
+    rows, taken = rows.drop(*_STAGING_COLUMNS), table.version().schema.names if table.exists() else ()
+    rows = evolution.beside(rows, taken) if shape is None else flatten.to_columns(rows, shape, taken)
     if not steps:
         return rows
     upserts = run_steps(rows.where("NOT _delete").drop("_delete", DIGEST), steps).selectExpr("*", "false AS _delete")

@@ -43,6 +43,7 @@ class Route:
 
     @property
     def table_path(self) -> str:
+        """Where the table lies below the lake's base."""
         return "/".join(self.parts)
 
     @property

@@ -46,6 +46,7 @@ class AllowList:
 
     @property
     def tenant_condition(self) -> str:
+        """The part of the condition that can be tested without parsing a document."""
         return one_of("tenant", self.tenants)
 
     @property

@@ -23,8 +23,10 @@ JSON_OPTIONS = """map('timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                       'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
 
 _INTEGERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), WIDE_INTEGER]
-_WORKING_NAMES = {"_delete", "_effect", "_file", "_file_bytes", "_metadata", "_old", "_stored", "_table", "_write"}
-_RESERVED = {"", ORIGINAL_KINDS, DIGEST, *_WORKING_NAMES}
+# No field may take the name of a column that tables use for themselves, or in passing while they merge.
+_TABLE_COLUMNS = {ORIGINAL_KINDS, DIGEST, "_file", "_file_bytes", "_metadata", "_write"}
+_WORKING_COLUMNS = {"_delete", "_effect", "_flat", "_old", "_stored", "_table"}
+_RESERVED = {"", *_TABLE_COLUMNS, *_WORKING_COLUMNS}
 
 
 def widen(left: T.DataType, right: T.DataType) -> T.DataType:
@@ -95,6 +97,13 @@ def column_names(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
     return names
 
 
+def beside(rows: DataFrame, taken: Iterable[str]) -> DataFrame:
+    """Give a suffix to each column that differs only by case from one of the columns already ``taken``."""
+    holders = {_fold(column): column for column in taken}
+    names = [column if holders.get(_fold(column), column) == column else _suffixed(column) for column in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
+
+
 def column_of(field: str, schema: T.StructType) -> str | None:
     """The column in which a table keeps a field, if it has one."""
     return next((name for name in (_suffixed(field), field) if name in schema.names), None)
@@ -130,10 +139,12 @@ def readable(schema: T.StructType) -> T.StructType:
 
 
 def types_of(schema: T.StructType) -> dict[str, T.DataType]:
+    """The type of each column, by name."""
     return {field.name: field.dataType for field in schema}
 
 
 def clash_by_case(names: set[str]) -> bool:
+    """Whether Spark would take two of the names for the same."""
     return len({_fold(name) for name in names}) < len(names)
 
 

@@ -38,13 +38,16 @@ class Shape:
     list_types: dict[str, T.DataType] = field(default_factory=dict)
 
     def type_of(self, name: str) -> T.DataType:
+        """The narrowest column type that holds all of the field's values."""
         types = (_TYPE_OF_KIND[kind] for kind in self.kinds[name])
         return reduce(evolution.widen, types, self.list_types.get(name, T.NullType()))
 
     def is_always_empty(self, name: str) -> bool:
+        """Whether the field's only value, nulls aside, is the empty list."""
         return self.kinds[name] - {"null"} == {"empty_list"}
 
     def is_mixed_text(self, name: str) -> bool:
+        """Whether the field becomes text although some of its values are not."""
         return self.type_of(name) == T.StringType() and not self.kinds[name] <= {"string", "null"}
 
 

@@ -11,6 +11,7 @@ from millpond.functions.sql import quoted
 
 
 def ddl(columns: Mapping[str, str]) -> str:
+    """The columns as a schema string."""
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())
 
 

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millpond.functions.leaves import SEPARATOR, leaf_paths
+from millpond.functions.leaves import leaf_paths
 from millpond.functions.sql import exprs
 from millpond.operators.flatten import cells
 from millpond.operators.sketches import distinct_sketch
@@ -60,21 +61,10 @@ def text_cardinality(records: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def name_clashes(records: DataFrame, group: Sequence[str]) -> DataFrame:
     """The lower-case column names that several paths would share, and how many records that concerns."""
-    name = f"array_join(path, '{SEPARATOR}')"
-    # Sorting a record's paths by name makes those that collide neighbours, so records need no shuffle to be counted.
-    entries = f"array_sort(transform(paths, path -> struct(lower({name}) AS folded_name, {name} AS name, path)))"
-    ranked = """
-        transform(entries, (entry, at) -> struct(
-            entry.folded_name, entry.name, entry.path,
-            CASE WHEN get(entries, at - 2).folded_name = entry.folded_name THEN 'later'
-                 WHEN get(entries, at - 1).folded_name = entry.folded_name THEN 'second'
-                 ELSE 'first' END AS in_record))"""
     per_path = (
-        records.withColumn("paths", leaf_paths("doc"))
-        .selectExpr(*group, f"{entries} AS entries")
-        .selectExpr(*group, f"inline({ranked})")
+        records.select(*group, F.inline(leaf_paths("doc")))
         .groupBy(*group, "folded_name", "name", "path")
-        .agg(*exprs("count_if(in_record = 'first') AS firsts", "count_if(in_record = 'second') AS seconds"))
+        .agg(*exprs("count_if(occurrence = 1) AS firsts", "count_if(occurrence = 2) AS seconds"))
     )
     counts = exprs(
         "count(*) AS path_count",

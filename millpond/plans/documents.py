@@ -100,7 +100,14 @@ def load_case_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = work.scratch.save(parsed.withColumn("line_text", *exprs("IF(reason IS NULL, NULL, line_text)")))
     work.lake.rejected_lines.add(lines.where("reason IS NOT NULL"))
     cases = dump.last_copies(lines, "line_no", "tenant", "record_type", *_DUMP_FIELDS).selectExpr(
-        *("_id", "line_no", "copies", "tenant", "record_type", "name", "owner_id", "closed"),
+        "_id",
+        "line_no",
+        "copies",
+        "tenant",
+        "record_type",
+        "name",
+        "owner_id",
+        "closed",
         f"{valid_time('opened_on')} AS opened_at",
     )
     table = work.new_table()

@@ -38,8 +38,13 @@ def feed_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("topic", "period")
         .agg(*exprs("count(*) AS n", "percentile_approx(lag, array(0.5, 0.95, 0.99)) AS lags", "max(lag) AS max_lag"))
         .selectExpr(
-            *("topic", "period", "n AS message_count"),
-            *("lags[0] AS p50_lag", "lags[1] AS p95_lag", "lags[2] AS p99_lag", "max_lag"),
+            "topic",
+            "period",
+            "n AS message_count",
+            "lags[0] AS p50_lag",
+            "lags[1] AS p95_lag",
+            "lags[2] AS p99_lag",
+            "max_lag",
         )
     )
 

@@ -142,7 +142,12 @@ def misrouted_records(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("*", "explode(announced) AS (record_type, message_count)")
         .where("NOT (record_type <=> own_type)")
         .selectExpr(
-            *("topic", "tenant", "record_type", "_id", "own_type", "message_count"),
+            "topic",
+            "tenant",
+            "record_type",
+            "_id",
+            "own_type",
+            "message_count",
             "map_contains_key(announced, own_type) IS TRUE AS also_in_own_table",
         )
     )

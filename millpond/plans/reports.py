@@ -36,8 +36,13 @@ def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     totals = partitions.groupBy(*table).agg(*sizes)
     return totals.join(exact_median(partitions, table, "count", work.scratch), table).selectExpr(
-        *(*table, "row_count", "partition_count", "largest_rows"),
-        *("median AS median_rows", "single_row_partitions", "unplaced_rows"),
+        *table,
+        "row_count",
+        "partition_count",
+        "largest_rows",
+        "median AS median_rows",
+        "single_row_partitions",
+        "unplaced_rows",
     )
 
 

@@ -21,14 +21,17 @@ LEVEL_DETAILS = ", ".join(f"{level}_{detail}" for level in _LEVELS for detail in
 
 
 def text_at(doc: str, path: str) -> str:
+    """The value at a JSON path if it is a string."""
     return f"(CASE WHEN json_type({doc}, '$.{path}') = 'VARCHAR' THEN json_extract_string({doc}, '$.{path}') END)"
 
 
 def flag_at(doc: str, path: str) -> str:
+    """The value at a JSON path if it is a boolean."""
     return f"(CASE WHEN json_type({doc}, '$.{path}') = 'BOOLEAN' THEN json_extract({doc}, '$.{path}')::BOOLEAN END)"
 
 
 def time_of(text: str) -> str:
+    """The timestamp that the text spells, if it is a valid time."""
     pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{1,6}Z"
     is_valid = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
     return f"(CASE WHEN {is_valid} THEN TRY_CAST(rtrim({text}, 'Z') AS TIMESTAMP) END)"

@@ -53,7 +53,13 @@ def latest_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Replay(revisions, ("_id", "revision_no"), month_label("arrived_at"))
     feed.run(partial(sinks.keep_latest, table, "revision_no"), work.checkpoints.location("revisions"))
     return (table.read() if table.exists() else revisions.limit(0)).selectExpr(
-        *("_id AS case_id", "revision_no", "tenant", "case_type", "arrived_at", "owner_id", "is_closed"),
+        "_id AS case_id",
+        "revision_no",
+        "tenant",
+        "case_type",
+        "arrived_at",
+        "owner_id",
+        "is_closed",
         "details.contact.phone",
     )
 

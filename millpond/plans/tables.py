@@ -33,7 +33,13 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work.new_table("latest_case_revisions")
     table.create(latest_per_key(_revisions(work), ["_id"], "revision_no"), OWNER_PARTITIONS)
     return spark.table(table.name).selectExpr(
-        *("_id", "revision_no", "tenant", "case_type", "arrived_at", "owner_id", "is_closed"),
+        "_id",
+        "revision_no",
+        "tenant",
+        "case_type",
+        "arrived_at",
+        "owner_id",
+        "is_closed",
         "details.contact.address.village",
         "tag_list",
     )
@@ -69,8 +75,13 @@ def create_or_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = work.lake.read_each(lambda _, table: _all_versions(table, {}), {"version": "int"})
     sizes = stored.groupBy(*ROUTE_KEY, "version").count()
     return sizes.join(small_frame(spark, reports, columns), [*ROUTE_KEY, "version"]).selectExpr(
-        *("tenant", "record_type AS case_type", "batch", "action"),
-        *("upserts - updated AS inserted", "updated", "count AS rows_after"),
+        "tenant",
+        "record_type AS case_type",
+        "batch",
+        "action",
+        "upserts - updated AS inserted",
+        "updated",
+        "count AS rows_after",
     )
 
 

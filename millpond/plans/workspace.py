@@ -32,6 +32,7 @@ class Workspace:
 
     @cached_property
     def lake(self) -> Lake:
+        """These jobs read their tables by path, so two types that want the same name need not stop them."""
         return Lake(self.spark, self.scratch.path("lake"), require_names=False)
 
     @cached_property
@@ -47,12 +48,15 @@ class Workspace:
         return notices.accepted(self.inputs.messages(*topics), self.allowed)
 
     def authors(self, tree: str = "locations") -> DataFrame:
+        """Each author's levels in the given table of locations."""
         return self.inputs.derived(["field_users", tree], enrichment.author_levels).current()
 
     def new_table(self, name: str | None = None) -> Table:
+        """A table outside the lake, not yet created."""
         return Table(self.spark, self.scratch.path("table"), name)
 
     def ingestion(self, kind: RecordKind, job_type: type[Ingestion] = Ingestion, **options) -> Ingestion:
+        """A job that writes to this lake, by default whatever the allow lists admit."""
         return job_type(self.lake, kind, options.pop("allowed", self.allowed), self.checkpoints, **options)
 
     def ingest_monthly(self, job: Ingestion) -> None:
@@ -66,6 +70,7 @@ def adding(*expressions: str) -> Step:
 
 
 def strings(*names: str) -> dict[str, str]:
+    """Declare columns of type string."""
     return dict.fromkeys(names, "string")
 
 

@@ -54,6 +54,7 @@ class Scratch:
         return {name.removeprefix("part="): reader.parquet(f"{path}/{name}") for name in self._files.names(path)}
 
     def close(self) -> None:
+        """Remove the folder. DataFrames that were saved in it can no longer be read."""
         atexit.unregister(self._close_at_exit)
         self._files.remove_own(self._root)
 

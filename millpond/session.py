@@ -40,12 +40,7 @@ def start(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the library's settings wherever the session has no value of its own."""
-    defaults = dict(_DEFAULTS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        # Listing a local disk is quicker than starting a job to do it.
-        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "100000"
-    for key, value in defaults.items():
+    for key, value in (_DEFAULTS | _sizing(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -64,3 +59,17 @@ def namespace_prefix(spark: SparkSession) -> str:
 def case_doc_type(spark: SparkSession) -> str:
     """The ``doc_type`` of documents that are dated by when they were opened."""
     return spark.conf.get("spark.millpond.caseDocType", DEFAULT_CASE_DOC_TYPE)
+
+
+def _sizing(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return {
+            "spark.sql.shuffle.partitions": str(cores),
+            # Listing a local disk is quicker than starting a job to do it.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+        }
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is not None:
+        return {}
+    # Adaptive execution joins small partitions but does not divide an aggregation, so start with plenty.
+    return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(2000, 4 * cores))}

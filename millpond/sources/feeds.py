@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from millpond.files import Files
 from millpond.functions.times import month_label
 from millpond.model import MESSAGE_KEY, MESSAGES_PER_BATCH
-from millpond.operators.compaction import for_writing
 from millpond.scratch import parquet_writer
 from millpond.sources.inputs import MESSAGE_SCHEMA
 
@@ -97,7 +96,7 @@ class FolderFeed(LiveFeed):
 class Replay(Feed):
     """Stored rows played as a stream, with one batch for each value of the SQL ``batch_by``, in text order.
 
-    One job sorts the rows into a folder per batch, of any number of files. The folders are then moved, one at a time,
+    One job, without a shuffle, sorts the rows into a folder per batch. The folders are then moved, one at a time,
     into an inbox that the stream watches. The inbox lives with the checkpoint, so a later run finishes an interrupted
     batch and then plays only the rows whose ``key`` it has not delivered yet.
     """
@@ -130,8 +129,7 @@ class Replay(Feed):
         if delivered is not None:
             reader = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True)
             rows = rows.join(reader.parquet(delivered), list(self.key), "left_anti")
-        batches = for_writing(rows.selectExpr("*", f"{self.batch_by} AS batch"), ["batch"])
-        parquet_writer(batches).partitionBy("batch").save(folder)
+        parquet_writer(rows.selectExpr("*", f"{self.batch_by} AS batch")).partitionBy("batch").save(folder)
 
 
 def monthly(messages: DataFrame) -> Replay:

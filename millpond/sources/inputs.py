@@ -53,6 +53,7 @@ class Inputs:
         self._derived: dict[tuple, Derived] = {}
 
     def table(self, name: str) -> DataFrame:
+        """One of the tables in :data:`SCHEMAS`."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def messages(self, *topics: str) -> DataFrame:
@@ -70,6 +71,7 @@ class Inputs:
         return stores[0] if len(stores) == 1 else stores[0].union(stores[1])
 
     def allow_list(self) -> AllowList:
+        """The allow lists as they are now. A running stream keeps those it started with."""
         return AllowList.load(self.table("allowed_tenants"), self.table("allowed_types"))
 
     def derived[T](self, tables: Sequence[str], build: Callable[..., T]) -> "Derived[T]":
@@ -96,6 +98,7 @@ class Derived[T]:
         self._scratches: list[Scratch] = []
 
     def current(self) -> T:
+        """The result for the tables as they are now."""
         with self._lock:
             fingerprints = [self._inputs.fingerprint(name) for name in self._tables]
             if self._built is None or self._built[0] != fingerprints:

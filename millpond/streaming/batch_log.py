@@ -32,6 +32,8 @@ class TableCounts:
 
 @dataclass(frozen=True)
 class BatchReport:
+    """One batch. ``generation`` counts the resets of its checkpoint; ``last_time`` is that of its latest message."""
+
     stream: str
     generation: int
     batch_id: int
@@ -51,6 +53,7 @@ class BatchLog:
         self._files = Files(lake.spark, self._folder)
 
     def add(self, report: BatchReport) -> None:
+        """Store a finished batch's report and log its totals."""
         entry = f"{self._folder}/{quote(report.stream, safe='')}-{report.generation}/{report.batch_id}/report.json"
         self._files.publish(entry, json.dumps(asdict(report)))
         _log.info(

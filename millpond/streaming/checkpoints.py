@@ -17,6 +17,7 @@ class Checkpoints:
         return max((int(entry) for entry in self._files.names(f"{self._base}/{name}") if entry.isdigit()), default=0)
 
     def location(self, name: str) -> str:
+        """The folder of the stream's current checkpoint."""
         return f"{self._base}/{name}/{self.generation(name)}"
 
     def reset(self, name: str) -> None:

@@ -36,6 +36,7 @@ class FormCaseMatch:
         self._reach = tolerance // timedelta(microseconds=1)
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
+        """The writer for a stream that carries both topics."""
         form_upsert = f"topic = '{FORM_TOPIC}' AND NOT is_deletion AND {self._allowed.condition}"
         relevant = notices.well_formed(messages).where(f"topic = '{CASE_TOPIC}' OR {form_upsert}")
         timed = relevant.selectExpr(*MESSAGE_KEY, "msg_time", "tenant", "_id", f"{epoch_micros('msg_time')} AS micros")

@@ -32,6 +32,7 @@ class SupervisorTotals:
         self._authors = inputs.derived(["field_users", "locations"], enrichment.author_levels)
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
+        """The writer for a stream of messages. Each case's last notice is kept as state."""
         accepted = notices.accepted(messages.where(f"topic = '{CASE_TOPIC}'"), self._allowed)
         return for_each_saved_batch(self._inputs.spark, notices.last_notices(accepted), self._process)
 

@@ -54,7 +54,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Generated tables with enough rows to judge an estimate by."""
+    """Generated tables with enough rows to measure an estimate's error."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -36,7 +36,9 @@ def test_a_batch_reaches_each_table_and_deletes_come_last(spark, lake):
         ("well", "merge", 0),
     ]
     assert contents(lake) == [("home", "a", "blue")]
-    assert rows_of(spark.table("north_case_sql_home")) == [("a", "blue")]
+    reader = spark.newSession()
+    Lake(reader, lake.base).register_tables()
+    assert [rows_of(session.table("north_case_sql_home")) for session in (spark, reader)] == [[("a", "blue")]] * 2
 
 
 def test_a_table_that_changes_after_the_lookup_is_looked_up_again(spark, lake, monkeypatch):
@@ -53,6 +55,13 @@ def test_a_table_that_changes_after_the_lookup_is_looked_up_again(spark, lake, m
     assert contents(lake) == [("home", "a", "blue"), ("home", "b", "red")]
 
 
+def test_a_column_that_comes_back_in_another_case_is_kept_apart(spark, lake):
+    write_batch(lake, records(spark, ("home", "a", "red")))
+    write_batch(lake, records(spark, ("home", "b", "blue")).withColumnRenamed("owner", "Owner"))
+    assert contents(lake) == [("home", "a", "red"), ("home", "b", None)]
+    assert rows_of(lake.read_fields({"Owner": "string"}), "_id", "Owner") == [("a", None), ("b", "blue")]
+
+
 def test_deletes_for_an_unknown_table_are_reported_and_create_nothing(spark, lake, caplog):
     (write,) = delete_batch(lake, records(spark, ("home", "a", None), ("home", "a", None)))
     assert (write.deletes, write.version, lake.tables()) == (1, None, {})

@@ -48,7 +48,8 @@ def test_a_merge_too_large_to_broadcast_gives_the_same_rows(unbroadcast, table,
 
 @pytest.mark.parametrize(("replace_rows", "size"), [(False, 1), (True, None)])
 def test_a_column_that_the_updates_lack_is_kept_or_cleared(spark, table, replace_rows, size):
-    table.upsert(frame(spark, [("a", "red", "new")], "_id string, owner string, note string"), replace_rows=replace_rows)
+    updates = frame(spark, [("a", "red", "new")], "_id string, owner string, note string")
+    table.upsert(updates, replace_rows=replace_rows)
     assert rows_of(table.read()) == [("a", "red", size, "new"), ("b", "red", 2, None), ("c", "blue", 3, None)]
 
 
@@ -74,6 +75,7 @@ def test_a_table_can_be_emptied_and_filled_again(spark, table):
 
 def test_any_text_can_be_a_partition_value(spark, tmp_path):
     owners = ["007", "a/b=c d", "50%", "%41", "a+b", "{x,y}", "}", "[*?]", "back\\slash", "_hidden", "_write=1", None]
+    owners += ["é😀", " padded ", "a:b#c", "line\nbreak", ".."]
     rows = [(f"{number}{copy}", owner, 0) for number, owner in enumerate(owners) for copy in "xy"]
     table = Table(spark, str(tmp_path))
     table.create(frame(spark, rows, COLUMNS), ["owner"])
@@ -88,7 +90,8 @@ def test_creating_again_replaces_rows_schema_and_view(spark, table):
 
 
 def test_a_failed_merge_changes_nothing(spark, table):
-    failing = frame(spark, [("a", "green", 5)], COLUMNS).selectExpr("*", "raise_error('lost') = 0 AS x", "0L AS _digest")
+    # With a digest of its own, the row gets through the lookup and fails only while it is being written.
+    failing = frame(spark, START[:1], COLUMNS).selectExpr("*", "raise_error('lost') = 0 AS x", "0L AS _digest")
     with pytest.raises(PySparkException, match="lost"):
         table.upsert(failing)
     assert (list(table.version_numbers()), rows_of(table.read())) == ([1], START)
