@@ -10,7 +10,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from millpond.functions.sql import literal, quoted
+from millpond.functions.sql import literal, named, quoted
 
 # What schema_of_variant must say of a value for it to count as each SQL type.
 _VARIANT_TESTS = {
@@ -76,8 +76,8 @@ def _unpack(rows: DataFrame, parse: str, values: str) -> DataFrame:
 
 
 def _typed(variants: Iterable[str], fields: Mapping[str, Field]) -> str:
-    named = zip(variants, fields.items())
-    return ", ".join(f"{strictly(variant, field.type)} AS {quoted(name)}" for variant, (name, field) in named)
+    values = (strictly(variant, field.type) for variant, field in zip(variants, fields.values()))
+    return ", ".join(named(dict(zip(fields, values))))
 
 
 def _schema(fields: Mapping[str, Field]) -> str:

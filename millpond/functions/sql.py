@@ -1,6 +1,6 @@
 """Putting names and values into SQL expressions safely. Both often come from the data."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def named(values: Mapping[str, str]) -> list[str]:
+    """A select list from the SQL for each column name.
+
+    A column that stays as it is gets no alias. Spark restates what it knows about an expression for every combination
+    of aliases of the columns in it, which for a wide row never ends.
+    """
+    return [value if value == quoted(name) else f"{value} AS {quoted(name)}" for name, value in values.items()]
+
+
 def one_of(expression: str, texts: Iterable[str]) -> str:
     """A membership test, false for an empty collection."""
     listed = ", ".join(literal(text) for text in sorted(set(texts)))

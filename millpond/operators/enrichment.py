@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from millpond.functions.sql import exprs, one_of
+from millpond.functions.sql import exprs, named, one_of
 from millpond.model import CASE_TOPIC, FORM_TOPIC, LEVELS
 from millpond.operators import hierarchy
 from millpond.scratch import Scratch
@@ -32,8 +32,7 @@ def with_levels(records: DataFrame, authors: DataFrame) -> DataFrame:
     Spark broadcasts ``authors`` while its saved size allows. Beyond that, adaptive execution splits the records of
     a busy author among several tasks.
     """
-    ids = [f"{value} AS {name}" for name, value in hierarchy.level_columns(LEVELS).items()]
-    return records.join(authors, "author_id", "left").selectExpr("*", *ids)
+    return records.join(authors, "author_id", "left").selectExpr("*", *named(hierarchy.level_columns(LEVELS)))
 
 
 def totals_by_location(records: DataFrame, users: DataFrame, locations: DataFrame, scratch: Scratch) -> DataFrame:

@@ -11,7 +11,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from millpond.functions.sql import literal, quoted
+from millpond.functions.sql import literal, named, quoted
 
 # Maps each text column whose value in this row was no string at the source to the kind it was.
 ORIGINAL_KINDS = "_original_kinds"
@@ -23,10 +23,11 @@ JSON_OPTIONS = """map('timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                       'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
 
 _INTEGERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), WIDE_INTEGER]
-# No field may take the name of a column that tables use for themselves, or in passing while they merge.
-_TABLE_COLUMNS = {ORIGINAL_KINDS, DIGEST, "_file", "_file_bytes", "_metadata", "_write"}
-_WORKING_COLUMNS = {"_delete", "_effect", "_flat", "_old", "_stored", "_table"}
-_RESERVED = {"", *_TABLE_COLUMNS, *_WORKING_COLUMNS}
+# No field may take the name of a column that tables use for themselves, or in passing while they are rewritten.
+_TABLE_COLUMNS = {ORIGINAL_KINDS, DIGEST, "_file", "_file_bytes", "_metadata", "_tmp_metadata_row_index", "_write"}
+_MERGE_COLUMNS = {"_delete", "_effect", "_filled", "_flat", "_old", "_stored", "_table"}
+_COMPACTION_COLUMNS = {"_files_needed", "_partition"}
+_RESERVED = {"", *_TABLE_COLUMNS, *_MERGE_COLUMNS, *_COMPACTION_COLUMNS}
 
 
 def widen(left: T.DataType, right: T.DataType) -> T.DataType:
@@ -80,7 +81,7 @@ def conform(rows: DataFrame, schema: T.StructType, *extra: str) -> DataFrame:
     ]
     if converted and ORIGINAL_KINDS in values:
         values[ORIGINAL_KINDS] = f"map_concat(coalesce({values[ORIGINAL_KINDS]}, map()), {', '.join(converted)})"
-    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()), *extra)
+    return rows.selectExpr(*named(values), *extra)
 
 
 def column_names(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
@@ -178,7 +179,8 @@ def _kind_of(sql_type: str) -> str:
 
 
 def _fold(name: str) -> str:
-    return name.upper().lower()
+    # Spark compares names letter by letter, and so also takes the dotted capital I for a plain one.
+    return name.replace("İ", "I").upper().lower()
 
 
 def _suffixed(field: str) -> str:

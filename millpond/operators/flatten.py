@@ -114,7 +114,9 @@ def to_columns(flat: DataFrame, shape: Shape, table_columns: Collection[str] = (
     selected = [quoted(column) for column in own]
     if columns:
         names = ", ".join(map(quoted, columns.values()))
-        selected.append(f"inline(array(from_json(_flat.fields, {literal(schema.json())}))) AS ({names})")
+        # Spark's JSON reader keeps one field name for its own use, so it is given one that is longer than all.
+        options = f"map('columnNameOfCorruptRecord', {literal(max(columns, key=len) + '_')})"
+        selected.append(f"inline(array(from_json(_flat.fields, {literal(schema.json())}, {options}))) AS ({names})")
     if mixed := {name: column for name, column in columns.items() if shape.is_mixed_text(name)}:
         selected.append(f"{_original_kinds(mixed)} AS {ORIGINAL_KINDS}")
     return flat.selectExpr(*selected)

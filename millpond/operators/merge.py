@@ -7,7 +7,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from millpond.functions.sql import one_of, quoted
+from millpond.functions.sql import named, one_of, quoted
 from millpond.operators.evolution import DIGEST, JSON_OPTIONS, ORIGINAL_KINDS
 
 
@@ -50,8 +50,7 @@ def keep_old_values(upserts: DataFrame, stored: DataFrame, columns: Collection[s
         old_kinds = f"map_filter(_old.{ORIGINAL_KINDS}, (name, kind) -> {one_of('name', columns)})"
         values[ORIGINAL_KINDS] = f"map_concat(coalesce({ORIGINAL_KINDS}, map()), coalesce({old_kinds}, map()))"
     # A row that keeps an old value is no longer the row that arrived, so it must not be recognised as that.
-    filled = ", ".join(f"{values[name]} IS NOT NULL" for name in columns)
-    values[DIGEST] = f"IF(array_contains(array({filled}), true), NULL, {DIGEST})"
-    old = stored.selectExpr("_id", f"struct({', '.join(map(quoted, taken))}) AS _old")
-    joined = upserts.join(old, "_id", "left")
-    return joined.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
+    filled = ", ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
+    values[DIGEST] = f"IF(_old._filled, NULL, {DIGEST})"
+    old_values = f"struct({', '.join(map(quoted, taken))}, array_contains(array({filled}), true) AS _filled)"
+    return upserts.join(stored.selectExpr("_id", f"{old_values} AS _old"), "_id", "left").selectExpr(*named(values))

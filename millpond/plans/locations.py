@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millpond.functions.sql import exprs
+from millpond.functions.sql import exprs, named
 from millpond.functions.times import month_label
 from millpond.lake import relocation
 from millpond.lake.diff import diff
@@ -53,7 +53,7 @@ def wide_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per location, with the details of each usual level at or above it."""
     work = Workspace(spark, data_dir)
     nearest = hierarchy.nearest_levels(work.inputs.table("locations"), work.scratch, hierarchy.LEVEL_DETAILS)
-    details = (f"{sql} AS {name}" for name, sql in hierarchy.level_columns(LEVELS, hierarchy.LEVEL_DETAILS).items())
+    details = named(hierarchy.level_columns(LEVELS, hierarchy.LEVEL_DETAILS))
     return nearest.selectExpr("location_id AS _id", "location_type", *details)
 
 

@@ -13,7 +13,7 @@ from millpond.plans import documents
 from tests import made_up
 from tests.made_up import frame, rows_of
 
-_KEYS = ["a", "A", "b", "a__b", "c.d", "e f", "@g", "`", "é", "_file"]
+_KEYS = ["a", "A", "b", "a__b", "c.d", "e f", "@g", "`", "i", "İ", "_file", "_corrupt_record"]
 _VALUES = [None, True, False, 0, -7, 2**63, 1.5, "", "7", "x: []\n😀", ["x", "y"], {}]
 
 

@@ -53,6 +53,17 @@ def test_a_column_that_the_updates_lack_is_kept_or_cleared(spark, table, replace
     assert rows_of(table.read()) == [("a", "red", size, "new"), ("b", "red", 2, None), ("c", "blue", 3, None)]
 
 
+def test_a_wide_table_can_be_merged_whole_in_part_and_retyped(spark, scratch, tmp_path):
+    def wide(value: int | str, sql_type: str, width: int):
+        columns = ", ".join(f"c{number} {sql_type}" for number in range(width))
+        return scratch.save(frame(spark, [("a", *[value] * width)], f"_id string, {columns}"))
+
+    table = Table(spark, str(tmp_path))
+    for rows in (wide(0, "bigint", 300), wide(1, "bigint", 300), wide("2", "string", 150)):
+        table.upsert(rows)
+    assert rows_of(table.read(), "c149", "c150") == [("2", 1)]
+
+
 def test_widening_keeps_the_values_of_files_that_are_not_rewritten(spark, table):
     version = table.upsert(frame(spark, [("a", "red", "7")], "_id string, owner string, size string"))
     assert version.notes["type_changes"] == {"size": ["bigint", "string", "string"]}
