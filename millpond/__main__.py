@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--kafka", dest="kafka_servers", metavar="HOST:PORT", help="follow the topic on these brokers")
     source.add_argument("--feed-folder", metavar="FOLDER", help="follow Parquet files of messages, one per batch")
     ingestion.add_argument("--messages-per-batch", type=int, default=MESSAGES_PER_BATCH, metavar="N", help="from Kafka")
+    ingestion.add_argument("--buffered", action="store_true", help="merge all waiting batches of a live feed at once")
     ingestion.add_argument("--ordering", choices=operations.ORDERINGS, default="deletes-last")
     ingestion.add_argument("--strict", action="store_true", help="stop at a malformed notice")
     ingestion.add_argument("--instances", type=int, default=1, metavar="N", help="how many instances share the types")

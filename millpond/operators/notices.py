@@ -26,6 +26,10 @@ NOTICE_SCHEMA = {
 FEED_ORDER = ("msg_time", "msg_partition", "msg_offset")
 _POSITION = f"struct({', '.join(FEED_ORDER)}, is_deletion)"
 
+# Conditions on net actions. A delete stands unless a later batch has an upsert.
+IS_UPSERTED = "upserted_in IS NOT NULL"
+IS_DELETED = "deleted_in >= coalesce(upserted_in, deleted_in)"
+
 _REJECT_REASON = """
     CASE WHEN msg_value IS NULL OR msg_value = '' THEN 'no_payload'
          WHEN is_object IS NOT TRUE THEN 'not_object'
@@ -35,8 +39,8 @@ _REJECT_REASON = """
          WHEN is_deletion IS NULL THEN 'bad_flag' END"""
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Decode every message of a table or stream. ``reason`` says why one is malformed, and is null otherwise."""
+def decode(messages: DataFrame, *keep: str) -> DataFrame:
+    """Decode every message of a table or stream, and ``keep`` any further SQL. ``reason`` says why one is malformed."""
     return (
         with_checked_fields(messages, "msg_value", NOTICE_SCHEMA)
         .selectExpr("*", f"IF(topic = '{LOCATION_TOPIC}', document_type, document_subtype) AS raw_type")
@@ -51,6 +55,7 @@ def decode(messages: DataFrame) -> DataFrame:
             "is_deletion",
             f"{valid_time('published_text')} AS published_at",
             f"{_REJECT_REASON} AS reason",
+            *keep,
         )
     )
 
@@ -75,18 +80,21 @@ def once_each(messages: DataFrame, *columns: str) -> DataFrame:
     return messages.selectExpr(*dict.fromkeys((*MESSAGE_KEY, *columns))).distinct()
 
 
-def net_actions(notices: DataFrame, per: Sequence[str] = RECORD_KEY) -> DataFrame:
+def net_actions(notices: DataFrame, per: Sequence[str] = RECORD_KEY, batch_no: str = "0L") -> DataFrame:
     """Sum up the notices of each record: ``upsert_count``, ``delete_count`` and the last ``notice`` in feed order.
 
+    ``upserted_in`` and ``deleted_in`` are the highest ``batch_no`` with a notice of that kind, or null.
     These are plain aggregates, so the notices of a busy record are reduced before they are brought together.
     """
     return (
-        once_each(notices, *per, "msg_time", "is_deletion")
+        once_each(notices, *per, "msg_time", "is_deletion", f"{batch_no} AS batch_no")
         .groupBy(*per)
         .agg(
             *exprs(
                 "count_if(NOT is_deletion) AS upsert_count",
                 "count_if(is_deletion) AS delete_count",
+                "max(IF(is_deletion, NULL, batch_no)) AS upserted_in",
+                "max(IF(is_deletion, batch_no, NULL)) AS deleted_in",
                 f"max({_POSITION}) AS notice",
             )
         )

@@ -1,0 +1,80 @@
+"""Pulling a live feed in small batches without paying for a merge after each of them."""
+
+from collections import deque
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from millpond.files import Files
+from millpond.scratch import parquet_writer
+from millpond.sources.feeds import LiveFeed, Sink, start_stream
+from millpond.sources.inputs import MESSAGE_SCHEMA
+
+_METRIC = "buffer"
+
+
+@dataclass(frozen=True)
+class BufferedFeed(LiveFeed):
+    """One stream pulls the ``source`` within its limit into a buffer, and a second hands the sink all that is waiting.
+
+    A merge costs much the same for one pull as for a hundred, so this works off a backlog many times faster. While
+    the sink keeps up, it gets one pull at a time. Every message carries the ``batch_no`` of its pull, by which
+    ingestion orders upserts and deletes as if it had merged the pulls one by one.
+    """
+
+    source: LiveFeed
+
+    def stream(self) -> DataFrame:
+        return self.source.stream()
+
+    def start(self, sink: Sink, checkpoint: str) -> list[StreamingQuery]:
+        pulls = self.stream()
+        buffer = _Buffer(pulls.sparkSession, f"{checkpoint}/buffer")
+        merging = start_stream(sink(buffer.stream()), f"{checkpoint}/buffer")
+
+        def keep(pull: DataFrame, batch_no: int) -> None:
+            buffer.add(pull, batch_no)
+            buffer.release_read_by(merging)
+
+        return [start_stream(pulls.writeStream.foreachBatch(keep), checkpoint), merging]
+
+
+class _Buffer:
+    """A file per pull. One that is redone after a failure is added again, and merging it twice does no harm."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._files = Files(spark, folder)
+        self._this_run = self._files.new_folder(f"{folder}/pulls")
+        self._files.make_folder(self._this_run)
+        self._waiting: deque[tuple[int, str]] = deque()
+
+    def stream(self) -> DataFrame:
+        reader = self._spark.readStream.schema(f"{MESSAGE_SCHEMA}, batch_no bigint").option("recursiveFileLookup", True)
+        return reader.parquet(f"{self._folder}/pulls").observe(_METRIC, F.expr("coalesce(max(batch_no), -1) AS last"))
+
+    def add(self, pull: DataFrame, batch_no: int) -> None:
+        # The source limits a pull's size, and as a single file it can only be seen whole.
+        draft = self._files.new_folder(self._folder, "draft-")
+        parquet_writer(pull.selectExpr("*", f"{batch_no}L AS batch_no").coalesce(1)).save(draft)
+        for name in self._files.names(draft):
+            self._files.move(f"{draft}/{name}", f"{self._this_run}/{name}")
+            self._waiting.append((batch_no, f"{self._this_run}/{name}"))
+        self._files.remove_own(draft)
+
+    def release_read_by(self, query: StreamingQuery) -> None:
+        """Remove the pulls of this run that the query has committed."""
+        committed = _last_committed_pull(query)
+        while self._waiting and self._waiting[0][0] <= committed:
+            self._files.remove_own(self._waiting.popleft()[1])
+
+
+def _last_committed_pull(query: StreamingQuery) -> int:
+    latest = query.lastProgress
+    # An idle query reports progress without metrics. Only then is the longer history worth fetching.
+    reports = [latest] if latest and _METRIC in latest.observedMetrics else query.recentProgress
+    metrics = (report.observedMetrics.get(_METRIC) for report in reports)
+    return max((metric["last"] for metric in metrics if metric), default=-1)

@@ -32,16 +32,18 @@ class LiveFeed(Feed):
     def stream(self) -> DataFrame:
         """The messages as a streaming DataFrame."""
 
-    def start(self, sink: Sink, checkpoint: str) -> StreamingQuery:
-        """Stream into the sink in the background."""
-        return _start(sink(self.stream()), checkpoint)
+    def start(self, sink: Sink, checkpoint: str) -> list[StreamingQuery]:
+        """Stream into the sink in the background. Returns the queries that this takes, from source to sink."""
+        return [start_stream(sink(self.stream()), checkpoint)]
 
     def run(self, sink: Sink, checkpoint: str) -> None:
-        query = self.start(sink, checkpoint)
+        queries = self.start(sink, checkpoint)
         try:
-            query.awaitTermination()
+            while not any(query.awaitTermination(timeout=1) for query in queries):
+                continue
         finally:
-            query.stop()
+            for query in queries:
+                query.stop()
 
 
 @dataclass(frozen=True)
@@ -113,7 +115,7 @@ class Replay(Feed):
         stream = spark.readStream.schema(self.rows.schema).option("recursiveFileLookup", True).parquet(inbox)
         try:
             self._sort_into_batches(waiting, inbox if files.names(inbox) else None)
-            query = _start(sink(stream), checkpoint)
+            query = start_stream(sink(stream), checkpoint)
             try:
                 drain(query)
                 for batch in files.names(waiting):
@@ -144,5 +146,6 @@ def drain(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
-def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+def start_stream(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a query that keeps its progress within the ``checkpoint`` folder."""
     return writer.option("checkpointLocation", f"{checkpoint}/stream").start()

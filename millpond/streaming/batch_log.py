@@ -14,7 +14,7 @@ _log = logging.getLogger(__name__)
 
 _SCHEMA = """
     stream string, generation int, batch_id bigint, topic string, messages bigint, rejected bigint,
-    last_time timestamp_ntz,
+    last_time timestamp_ntz, pulls bigint, largest_pull bigint,
     tables array<struct<tenant string, record_type string, upsert_ids bigint, delete_ids bigint, rows_written bigint>>
 """
 
@@ -32,7 +32,10 @@ class TableCounts:
 
 @dataclass(frozen=True)
 class BatchReport:
-    """One batch. ``generation`` counts the resets of its checkpoint; ``last_time`` is that of its latest message."""
+    """One batch. ``generation`` counts the resets of its checkpoint; ``last_time`` is that of its latest message.
+
+    A batch is one pull from the feed, unless a buffer has let several gather.
+    """
 
     stream: str
     generation: int
@@ -41,6 +44,8 @@ class BatchReport:
     messages: int
     rejected: int
     last_time: str | None
+    pulls: int
+    largest_pull: int
     tables: list[TableCounts]
 
 

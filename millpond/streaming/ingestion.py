@@ -18,6 +18,13 @@ from millpond.streaming.batch_log import BatchLog, BatchReport, TableCounts
 from millpond.streaming.checkpoints import Checkpoints
 from millpond.streaming.kinds import RecordKind
 
+_BATCH_TOTALS = (
+    "count(*) AS messages",
+    "count(reason) AS rejected",
+    "string(max(msg_time)) AS last_time",
+    "coalesce(max(batch_no) - min(batch_no) + 1, 0) AS pulls",
+)
+
 
 class Admission(Protocol):
     """Decides which notices are ingested."""
@@ -71,8 +78,8 @@ class Ingestion:
         checkpoint = self._checkpoints.location(self.name)
         in_parallel(self.lake.spark, [lambda: feed.run(self._sink, checkpoint), self.kind.prepare])
 
-    def start(self, feed: LiveFeed) -> StreamingQuery:
-        """Ingest a live feed in the background, until the returned query is stopped."""
+    def start(self, feed: LiveFeed) -> list[StreamingQuery]:
+        """Ingest a live feed in the background, until the returned queries are stopped."""
         return feed.start(self._sink, self._checkpoints.location(self.name))
 
     def reset_checkpoint(self) -> None:
@@ -81,10 +88,12 @@ class Ingestion:
 
     def decode(self, messages: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself, and so may keep state between batches."""
-        return notices.decode(messages.where(f"topic = {literal(self.kind.topic)}")).selectExpr(
+        batch_no = "batch_no" if "batch_no" in messages.columns else "0L AS batch_no"
+        return notices.decode(messages.where(f"topic = {literal(self.kind.topic)}"), batch_no).selectExpr(
             *ROUTE_KEY,
             "_id",
             *notices.FEED_ORDER,
+            "batch_no",
             "is_deletion",
             f"{self._accepted} AS is_accepted",
             "reason",
@@ -100,28 +109,30 @@ class Ingestion:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.lake.spark) as scratch:
-            seen = Observation()
-            totals = exprs("count(*) AS messages", "count(reason) AS rejected", "string(max(msg_time)) AS last_time")
-            decoded = scratch.save(batch.observe(seen, *totals))
-            rejected = seen.get["rejected"]
-
-            def quarantine() -> None:
-                if rejected:
-                    self.lake.rejected_messages.add(notices.malformed(decoded))
-
-            if rejected and self._strict:
-                quarantine()
-                raise MalformedNotices(f"batch {batch_id} of {self.name} has {rejected} malformed notices")
-            accepted = run_steps(decoded.where("is_accepted"), self._routing)
-            tables, _ = in_parallel(self.lake.spark, [lambda: self._apply_and_count(accepted), quarantine])
-        generation = self._checkpoints.generation(self.name)
-        report = BatchReport(self.name, generation, batch_id, self.kind.topic, **seen.get, tables=tables)
+            observation = Observation()
+            decoded = scratch.save(batch.observe(observation, *exprs(*_BATCH_TOTALS)))
+            totals = observation.get
+            if self._strict and totals["rejected"]:
+                self._quarantine(decoded, totals["rejected"])
+                raise MalformedNotices(f"batch {batch_id} of {self.name} has {totals['rejected']} malformed notices")
+            work = [
+                lambda: self._apply_and_count(run_steps(decoded.where("is_accepted"), self._routing)),
+                lambda: _largest_pull(decoded) if totals["pulls"] > 1 else totals["messages"],
+                lambda: self._quarantine(decoded, totals["rejected"]),
+            ]
+            tables, largest_pull, _ = in_parallel(self.lake.spark, work)
+        position = self.name, self._checkpoints.generation(self.name), batch_id
+        report = BatchReport(*position, self.kind.topic, **totals, largest_pull=largest_pull, tables=tables)
         self.batch_log.add(report)
         if self._on_batch is not None:
             self._on_batch(report)
 
+    def _quarantine(self, decoded: DataFrame, rejected: int) -> None:
+        if rejected:
+            self.lake.rejected_messages.add(notices.malformed(decoded))
+
     def _apply_and_count(self, accepted: DataFrame) -> list[TableCounts]:
-        actions = notices.net_actions(accepted).persist()
+        actions = notices.net_actions(accepted, batch_no="batch_no").persist()
         try:
             per_table = actions.groupBy(*ROUTE_KEY).sum("upsert_count", "delete_count")
             writes, requested = in_parallel(self.lake.spark, [lambda: self.apply(accepted, actions), per_table.collect])
@@ -132,3 +143,7 @@ class Ingestion:
             TableCounts(tenant, record_type, upserts, deletes, written.get(Route(tenant, topic, record_type), 0))
             for tenant, topic, record_type, upserts, deletes in sorted(requested)
         ]
+
+
+def _largest_pull(decoded: DataFrame) -> int:
+    return decoded.groupBy("batch_no").count().selectExpr("max(count)").first()[0]

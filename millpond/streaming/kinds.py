@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from millpond.concurrency import in_parallel
-from millpond.functions.sql import quoted
+from millpond.functions.sql import exprs, quoted
 from millpond.lake.catalog import Lake
 from millpond.lake.writer import Step, TableWrite, run_steps, write_batch
 from millpond.model import (
@@ -21,6 +21,7 @@ from millpond.model import (
 )
 from millpond.operators import enrichment, evolution, hierarchy, records
 from millpond.operators.allow_list import AllowList
+from millpond.operators.notices import IS_DELETED, IS_UPSERTED
 from millpond.scratch import Scratch
 from millpond.session import namespace_prefix
 from millpond.sources.inputs import Inputs
@@ -29,6 +30,8 @@ from millpond.sources.inputs import Inputs
 _WORKING_COLUMNS = (
     "upsert_count",
     "delete_count",
+    "upserted_in",
+    "deleted_in",
     "notice",
     "saved_at",
     "doc_type",
@@ -95,7 +98,7 @@ class Documents:
         return self._authors.current() if self._authors else None
 
     def apply(self, lake: Lake, actions: DataFrame) -> list[TableWrite]:
-        return self.store(lake, self.fetch(actions.where("upsert_count > 0")), actions.where("delete_count > 0"))
+        return self.store(lake, self.fetch(actions.where(IS_UPSERTED)), actions.where(IS_DELETED))
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """The current documents of the requested records."""
@@ -167,12 +170,16 @@ class Centres:
 
     def apply(self, lake: Lake, actions: DataFrame) -> list[TableWrite]:
         rows, closure = self.prepare()
-        changed = actions.where("upsert_count > 0").selectExpr(*ROUTE_KEY, "_id AS ancestor_id")
-        below = changed.join(closure, "ancestor_id").selectExpr(*ROUTE_KEY, "location_id AS _id").distinct()
+        changed = actions.where(IS_UPSERTED).selectExpr(*ROUTE_KEY, "_id AS ancestor_id", "upserted_in")
+        below = (
+            changed.join(closure, "ancestor_id")
+            .groupBy(*exprs(*ROUTE_KEY, "location_id AS _id"))
+            .agg(*exprs("max(upserted_in) AS upserted_in"))
+        )
         return write_batch(
             lake,
-            below.join(run_steps(rows, self._steps), "_id"),
-            actions.where("delete_count > 0").select(*RECORD_KEY),
+            below.drop("upserted_in").join(run_steps(rows, self._steps), "_id"),
+            actions.drop("upserted_in").join(below, list(RECORD_KEY), "left").where(IS_DELETED),
             partition_by=LOCATION_PARTITIONS,
             replace_rows=True,
         )

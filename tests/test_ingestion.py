@@ -1,6 +1,8 @@
 """What a running ingestion does besides filling tables: quarantine, restarts, steps, orderings and live feeds."""
 
 from datetime import datetime
+from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +11,7 @@ from millpond.model import CASE_TOPIC, MESSAGE_KEY, Route
 from millpond.plans.operating import CrashingIngestion
 from millpond.plans.workspace import Workspace, adding
 from millpond.sources import feeds
+from millpond.sources.buffer import BufferedFeed
 from millpond.sources.segments import SegmentFolders
 from millpond.streaming import service
 from millpond.streaming.kinds import Centres, Documents, Steps
@@ -114,6 +117,42 @@ def test_a_live_service_keeps_its_limit_and_sees_changed_inputs(workspace):
     assert homes(work, "name", "supervisor_id") == [("a", "New", "west"), ("b", "Other", "east")]
 
 
+def test_buffered_pulls_are_merged_together_in_their_order(workspace):
+    pairs = [("a", False), ("a", True), ("b", True), ("c", False), ("b", False), ("d", False), ("c", True)]
+    feed = [message(offset, "01-01", name, delete=delete) for offset, (name, delete) in enumerate(pairs)]
+    work = workspace(change_feed=feed, case_docs=[case(name) for name in "abcd"])
+    live, reports, may_go_on = SegmentFolders(work.scratch, [CASE_TOPIC], messages_per_batch=2), [], Event()
+
+    def report_and_wait(report) -> None:
+        reports.append(report)
+        may_go_on.wait(timeout=120)
+
+    job = work.ingestion(Documents(work.inputs, CASE_TOPIC, tree=None), on_batch=report_and_wait)
+    with service.running({job: BufferedFeed(live.feeds[CASE_TOPIC])}) as (pulling, merging):
+        live.publish(work.inputs.messages())
+        feeds.drain(pulling)
+        may_go_on.set()
+        feeds.drain(merging)
+        assert len(reports) <= 2
+        assert (sum(report.pulls for report in reports), max(report.largest_pull for report in reports)) == (4, 2)
+        assert homes(work) == [("b",), ("d",)]
+
+        live.publish(work.inputs.messages().where("msg_offset = 0"))
+        feeds.drain(pulling)
+        feeds.drain(merging)
+    assert homes(work) == [("a",), ("b",), ("d",)]
+    assert len(list(Path(work.checkpoints.location(job.name)).rglob("*.parquet"))) == 1
+
+
+def test_a_later_pull_brings_back_a_centre_through_its_ancestor(workspace):
+    changes = [("mill", True), ("top", False), ("ford", True)]
+    feed = [message(1 + at, "01-01", name, "location", delete=delete) for at, (name, delete) in enumerate(changes)]
+    work = workspace(change_feed=feed)
+    pulls = work.inputs.messages().selectExpr("*", "msg_offset DIV 2 AS batch_no")
+    work.ingestion(Centres(work.inputs)).run(feeds.monthly(pulls))
+    assert rows_of(work.lake.read_fields({}), "_id") == [("mill",)]
+
+
 def test_kafka_rows_become_messages(spark):
     rows = spark.sql(
         """SELECT binary('k') AS key, binary('é') AS value, 'case-sql' AS topic, 2 AS partition, 7L AS offset,
