@@ -1,6 +1,7 @@
 """Small conveniences for building DataFrames. ``columns`` always maps names to SQL types."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,15 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: Mapping[str
     return spark.createDataFrame(table, schema)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors until the block ends. Spark computes again any that are lost with one."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """The union of one or more frames. Joining them by halves keeps the plan shallow when there are many."""
     half = len(frames) // 2

@@ -1,5 +1,6 @@
 """Feeds: what a streaming job reads, and how it is cut into batches."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -39,11 +40,14 @@ class LiveFeed(Feed):
     def run(self, sink: Sink, checkpoint: str) -> None:
         queries = self.start(sink, checkpoint)
         try:
-            while not any(query.awaitTermination(timeout=1) for query in queries):
-                continue
+            while all(query.isActive for query in queries):
+                time.sleep(1)
         finally:
             for query in queries:
                 query.stop()
+        for query in queries:
+            if failure := query.exception():
+                raise failure
 
 
 @dataclass(frozen=True)

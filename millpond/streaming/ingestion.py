@@ -12,6 +12,7 @@ from millpond.lake.catalog import Lake
 from millpond.lake.writer import Step, TableWrite, run_steps
 from millpond.model import ROUTE_KEY, Route
 from millpond.operators import notices
+from millpond.operators.frames import cached
 from millpond.scratch import Scratch
 from millpond.sources.feeds import Feed, LiveFeed
 from millpond.streaming.batch_log import BatchLog, BatchReport, TableCounts
@@ -132,12 +133,9 @@ class Ingestion:
             self.lake.rejected_messages.add(notices.malformed(decoded))
 
     def _apply_and_count(self, accepted: DataFrame) -> list[TableCounts]:
-        actions = notices.net_actions(accepted, batch_no="batch_no").persist()
-        try:
+        with cached(notices.net_actions(accepted, batch_no="batch_no")) as actions:
             per_table = actions.groupBy(*ROUTE_KEY).sum("upsert_count", "delete_count")
             writes, requested = in_parallel(self.lake.spark, [lambda: self.apply(accepted, actions), per_table.collect])
-        finally:
-            actions.unpersist()
         written = {write.route: write.upserts for write in writes}
         return [
             TableCounts(tenant, record_type, upserts, deletes, written.get(Route(tenant, topic, record_type), 0))

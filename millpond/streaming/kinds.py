@@ -21,6 +21,7 @@ from millpond.model import (
 )
 from millpond.operators import enrichment, evolution, hierarchy, records
 from millpond.operators.allow_list import AllowList
+from millpond.operators.frames import cached
 from millpond.operators.notices import IS_DELETED, IS_UPSERTED
 from millpond.scratch import Scratch
 from millpond.session import namespace_prefix
@@ -176,13 +177,10 @@ class Centres:
             .groupBy(*exprs(*ROUTE_KEY, "location_id AS _id"))
             .agg(*exprs("max(upserted_in) AS upserted_in"))
         )
-        return write_batch(
-            lake,
-            below.drop("upserted_in").join(run_steps(rows, self._steps), "_id"),
-            actions.drop("upserted_in").join(below, list(RECORD_KEY), "left").where(IS_DELETED),
-            partition_by=LOCATION_PARTITIONS,
-            replace_rows=True,
-        )
+        with cached(below):
+            upserts = below.drop("upserted_in").join(run_steps(rows, self._steps), "_id")
+            deletes = actions.drop("upserted_in").join(below, list(RECORD_KEY), "left").where(IS_DELETED)
+            return write_batch(lake, upserts, deletes, partition_by=LOCATION_PARTITIONS, replace_rows=True)
 
 
 def kind_of(inputs: Inputs, topic: str) -> RecordKind:

@@ -51,8 +51,12 @@ def test_what_cannot_be_stored_is_quarantined_and_counted(workspace):
 
 def test_strict_ingestion_stops_before_it_writes(workspace):
     work = workspace(change_feed=[message(1, "01-02", "good"), BROKEN], case_docs=[case("good")])
+    live = SegmentFolders(work.scratch, [CASE_TOPIC])
+    live.publish(work.inputs.messages())
+    job = work.ingestion(Documents(work.inputs, CASE_TOPIC, tree=None), strict=True)
     with pytest.raises(StreamingQueryException, match="1 malformed notices"):
-        work.ingest_monthly(work.ingestion(Documents(work.inputs, CASE_TOPIC, tree=None), strict=True))
+        job.run(BufferedFeed(live.feeds[CASE_TOPIC]))
+    assert work.spark.streams.active == []
     assert (work.lake.tables(), work.lake.rejected_messages.read().count()) == ({}, 1)
 
 
