@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from millpond.functions.sql import exprs, literal
+from millpond.functions.sql import literal
 from millpond.model import CENTRE_LEVEL
 from millpond.operators.links import follow_links
 from millpond.scratch import Scratch
@@ -39,11 +39,8 @@ IS_CENTRE = f"location_type = '{CENTRE_LEVEL}'"
 
 def chains(locations: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``location_id`` with its ``location_type`` and its ``chain`` as an array of ids."""
-    nodes = locations.selectExpr(
-        "location_id AS node", "parent_id AS link", "struct(location_type, array(location_id) AS chain) AS trail"
-    )
-    extend = "struct(trail.location_type, array_union(trail.chain, next_trail.chain) AS chain)"
-    return follow_links(nodes, extend, "size(trail.chain)", scratch).selectExpr("node AS location_id", "trail.*")
+    walked = _follow_parents(locations, "array(location_id)", "array_union(trail, next_trail)", scratch)
+    return walked.withColumnRenamed("trail", "chain")
 
 
 def closure(location_chains: DataFrame) -> DataFrame:
@@ -63,15 +60,11 @@ def nearest_levels(locations: DataFrame, scratch: Scratch, details: Mapping[str,
     small however deep the tree is.
     """
     own = ", ".join(f"{column} AS {suffix}" for suffix, column in details.items())
-    nodes = locations.selectExpr(
-        "location_id AS node", "parent_id AS link", f"map(location_type, struct(0L AS distance, {own})) AS trail"
-    )
+    start = f"map(location_type, struct(0L AS distance, {own}))"
     unseen = "map_filter(next_trail, (level, found) -> NOT map_contains_key(trail, level))"
     moved_up = f"struct(found.distance + steps AS distance, {', '.join(f'found.{suffix}' for suffix in details)})"
     extend = f"map_concat(trail, transform_values({unseen}, (level, found) -> {moved_up}))"
-    return follow_links(nodes, extend, "size(trail)", scratch).selectExpr(
-        "node AS location_id", "map_keys(trail)[0] AS location_type", "trail AS levels"
-    )
+    return _follow_parents(locations, start, extend, scratch).withColumnRenamed("trail", "levels")
 
 
 def level_columns(levels: Iterable[str], suffixes: Iterable[str] = ("id",)) -> dict[str, str]:
@@ -103,28 +96,24 @@ def changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def audit(locations: DataFrame, scratch: Scratch) -> DataFrame:
     """Describe each location's chain: how long it is, how it ends, and what is irregular about it."""
-    members = locations.selectExpr("location_id AS ancestor_id", "parent_id", "location_type", "tenant")
-    return (
-        closure(chains(locations, scratch))
-        .join(members, "ancestor_id")
-        .groupBy("location_id")
-        .agg(
-            *exprs(
-                "collect_list(ancestor_id) AS ids",
-                "collect_set(location_type) AS levels",
-                "max_by(struct(ancestor_id, parent_id), distance) AS top",
-                "min(tenant) != max(tenant) AS mixes_tenants",
-            )
-        )
-        .selectExpr(
-            "location_id",
-            "size(ids) AS chain_length",
-            "top.ancestor_id AS top_id",
-            """CASE WHEN top.parent_id IS NULL THEN 'root'
-                    WHEN array_contains(ids, top.parent_id) THEN 'loop'
-                    ELSE 'unknown_parent' END AS ending""",
-            "size(levels) < size(ids) AS repeats_level",
-            "mixes_tenants",
-            "array_contains(levels, 'supervisor') AS has_supervisor",
-        )
+    start = """
+        struct(array(location_id) AS ids, array(location_type) AS levels, array(tenant) AS tenants,
+               IF(parent_id IS NULL, 'root', 'unknown_parent') AS ending)"""
+    gathered = (f"array_union(trail.{name}, next_trail.{name}) AS {name}" for name in ("ids", "levels", "tenants"))
+    extend = f"struct({', '.join(gathered)}, next_trail.ending)"
+    nodes = locations.selectExpr("location_id AS node", "parent_id AS link", f"{start} AS trail")
+    return follow_links(nodes, extend, "size(trail.ids)", scratch).selectExpr(
+        "node AS location_id",
+        "size(trail.ids) AS chain_length",
+        "element_at(trail.ids, -1) AS top_id",
+        "IF(link IS NULL, trail.ending, 'loop') AS ending",
+        "size(trail.levels) < size(trail.ids) AS repeats_level",
+        "size(trail.tenants) > 1 AS mixes_tenants",
+        "array_contains(trail.levels, 'supervisor') AS has_supervisor",
     )
+
+
+def _follow_parents(locations: DataFrame, start: str, extend: str, scratch: Scratch) -> DataFrame:
+    nodes = locations.selectExpr("location_id AS node", "parent_id AS link", f"{start} AS trail", "location_type")
+    walked = follow_links(nodes, extend, "size(trail)", scratch)
+    return walked.selectExpr("node AS location_id", "location_type", "trail")

@@ -17,12 +17,19 @@ def follow_links(nodes: DataFrame, extend: str, progress: str, scratch: Scratch)
     ``extend`` is the SQL that continues a ``trail`` of ``steps`` nodes with the ``next_trail``. ``progress`` is SQL
     over ``trail`` and ``link`` that stops changing once a trail is complete, which is what ends the walk in a loop.
 
-    Each hop takes over all that the next node had found by the end of the previous pass, so the passes grow with the
-    logarithm of the depth. Popular parents are hot keys of plain left joins, which adaptive execution splits.
+    Most nodes of a tree are leaves, so only the nodes that are linked to are walked, and one last join continues every
+    trail with theirs. A popular parent is a hot key of that left join, which adaptive execution splits.
     """
-    state = nodes.selectExpr("node", "link", "trail", "1L AS steps")
+    start = nodes.selectExpr("*", "1L AS steps")
+    inner = start.join(nodes.selectExpr("link AS node").distinct(), "node", "left_semi")
+    walked = _walk(scratch.save(inner.select("node", "link", "trail", "steps")), extend, progress, scratch)
+    return _hop(start, _as_targets(walked), extend, progress).select(*start.columns)
+
+
+def _walk(state: DataFrame, extend: str, progress: str, scratch: Scratch) -> DataFrame:
+    """Each hop takes over all that the next node found in earlier passes, so passes grow with the log of the depth."""
     while True:
-        targets = state.toDF("next_node", "next_link", "next_trail", "next_steps")
+        targets = _as_targets(state)
         walking = state.where("link IS NOT NULL")
         for _ in range(_HOPS_PER_PASS):
             walking = _hop(walking, targets, extend, progress)
@@ -37,12 +44,16 @@ def follow_links(nodes: DataFrame, extend: str, progress: str, scratch: Scratch)
             return state
 
 
+def _as_targets(state: DataFrame) -> DataFrame:
+    return state.toDF("next_node", "next_link", "next_trail", "next_steps")
+
+
 def _hop(walking: DataFrame, targets: DataFrame, extend: str, progress: str) -> DataFrame:
     # A finished walk looks up its own node and ignores it. With a null key, all of them would meet in one task.
     joined = walking.join(targets, F.expr("coalesce(link, node) = next_node"), "left")
     found = "link IS NOT NULL AND next_node IS NOT NULL"
     return joined.selectExpr(
-        "node",
+        *(column for column in walking.columns if column not in ("link", "trail", "steps", "progress_before")),
         f"IF({found}, next_link, NULL) AS link",
         f"IF({found}, {extend}, trail) AS trail",
         f"IF({found}, steps + next_steps, steps) AS steps",

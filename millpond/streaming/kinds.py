@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from millpond.concurrency import in_parallel
-from millpond.functions.sql import exprs, quoted
+from millpond.functions.sql import exprs, named
 from millpond.lake.catalog import Lake
 from millpond.lake.writer import Step, TableWrite, run_steps, write_batch
 from millpond.model import (
@@ -194,4 +194,4 @@ def _centre_rows(locations: DataFrame, scratch: Scratch) -> DataFrame:
     values["_id"] = "location_id"
     names = evolution.column_names(values, ())
     centres = hierarchy.nearest_levels(locations, scratch, hierarchy.LEVEL_DETAILS).where(hierarchy.IS_CENTRE)
-    return centres.selectExpr(*(f"{value} AS {quoted(names[field])}" for field, value in values.items()))
+    return scratch.save(centres.selectExpr(*named({names[field]: value for field, value in values.items()})))
