@@ -21,6 +21,8 @@ _DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sketches are small, so a task can hold many before it falls back to sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Each batch for Python exists several times over outside the heap, so its size decides how much memory is left.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streaming state has an entry per record or message, which would not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
