@@ -135,7 +135,8 @@ def _segments(data: bytes, window: int, places: int) -> tuple[np.ndarray, np.nda
     starts = np.flatnonzero(starts_run(chosen))
     anchors = np.array([xxh3_64_intdigest(data[at : at + length]) for at in chosen[starts].tolist()], np.uint64)
     if not (is_new := starts_run(anchors)).all():
-        # In periodic text the anchor moves on all the time but stays the same, so these windows can stay together.
+        # In periodic text the anchor keeps moving but stays the same. Two segments are enough to show that it repeats.
+        is_new[1:] |= is_new[:-1].copy()
         anchors, starts = anchors[is_new], starts[is_new]
         parts = -(-np.diff(starts, append=n_windows) // places)
         anchors, starts = np.repeat(anchors, parts), np.repeat(starts, parts) + places * ranges(0 * parts, parts)
