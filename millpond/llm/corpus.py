@@ -6,19 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millpond.session import apply_defaults
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "pages": "page_id bigint, url string, html string",
-}
+TABLES = ("documents", "labels", "embeddings", "pages")
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``, with at least the columns in :data:`SCHEMAS` that a job uses.
+    """One of the :data:`TABLES`, from the file or folder ``<data_dir>/<name>.parquet``.
 
     Reading gives the session the library's default settings, such as those that split hot join keys.
     """

@@ -79,7 +79,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule counts, and whether they and the record of its source let it stay."""
     verdicts = host_rules.judge(read_table(spark, data_dir, "documents"), Staging(spark))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", "rule_failed", "host_rate")
+    return verdicts.selectExpr("doc_id", *counts, "base_failed", "kept", "rule_failed", "round(host_rate, 6) host_rate")
 
 
 def without_repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
