@@ -3,9 +3,10 @@
 A *word* is a stretch of normalised text that no piece reaches out of. The substrings of each distinct word are joined
 to the table of pieces, the resulting edges are grouped by word, and ``aggregate`` folds them into the Viterbi path.
 
-For a unigram model that path has the highest score. A BPE model's scores are merge priorities, whose sum means nothing.
-Its encoding is instead the one path on which no merge would have joined two neighbours first (Berglund and van der
-Merwe, "Formalizing BPE Tokenization", 2023), so the same fold runs with all other transitions forbidden.
+The fold goes through the edges by their end, and each may take over as the last edge of the best path to there. For a
+unigram model it does so if that path scores higher. A BPE model's scores are merge priorities, whose sum means nothing;
+there an edge takes over if both its halves are standing when its merge comes up. Either way the path is then read
+backwards from the word's end, and is exactly what SentencePiece gives.
 
 Word occurrences never become rows. Texts are taken in large blocks; each block lists its distinct words, gets their
 ids back as one lexicon, and spells its texts out from that.
@@ -14,6 +15,7 @@ ids back as one lexicon, and spells its texts out from that.
 from collections.abc import Iterator
 from functools import partial
 from math import ceil
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +34,23 @@ from millpond.llm.staging import Staging
 
 # A frequent word is folded once for the blocks of this many input files, so that no row lists all blocks.
 _FILES_PER_FOLD = 256
+# A word's edges take several times the room of its rows in the shuffle, so the lattices need that many more tasks.
+_EDGE_GROWTH = 4
 _DECODED_AT_ONCE = 256
 _IDS = pa.list_(pa.int32())
 
+# The fields of an edge, in the order they are sorted by, and the fold's step. ``best`` lists the edges that have taken
+# over, the latest first. The right half of a merge is the latest, and the left one ends at its joint by its rank.
+_BPE_FOLD = (
+    "stop, coalesce(rank, -1) AS rank, stop - start AS width, start, start + joint AS joint, id",
+    """IF(edge.rank < 0 OR (best[0].start = edge.joint AND edge.start =
+              filter(best, before -> before.stop = edge.joint AND before.rank <= edge.rank)[0].start),
+          concat(array(edge), best), best)""",
+)
+
 
 def encode(
-    docs: DataFrame, model: PieceModel, staging: Staging, *, block_bytes: int = 32 << 20, max_word_bytes: int = 256
+    docs: DataFrame, model: PieceModel, staging: Staging, *, block_bytes: int = 18 << 20, max_word_bytes: int = 256
 ) -> DataFrame:
     """Replace the ``text`` of every row by its ``ids``, as SentencePiece gives them without begin and end tokens.
 
@@ -49,14 +62,14 @@ def encode(
     named ``ids``. An empty table gives an empty result.
     """
     carried = docs.drop("text", "ids")
-    texts = docs.select(*map(quoted, carried.columns), F.expr("binary(coalesce(text, '')) AS text"))
+    texts = docs.select(*map(quoted, carried.columns), F.expr("binary(make_valid_utf8(coalesce(text, ''))) AS text"))
     blocks = partial(_blocks, block_bytes)
 
     listed = texts.mapInArrow(
         partial(_list_words, model.spelling, blocks, max_word_bytes), "block bigint, entry int, word string"
     )
     fold = F.pmod("block", max(1, ceil(len(docs.inputFiles()) / _FILES_PER_FOLD))).cast("int")
-    words = staging.spread(listed.withColumn("fold", fold), "word", "fold").groupBy("word", "fold")
+    words = staging.spread(listed.withColumn("fold", fold), "word", "fold", finer=_EDGE_GROWTH).groupBy("word", "fold")
     encoded = best_paths(words.agg(F.expr("collect_list(struct(block, entry)) AS uses")), model)
     entries = encoded.selectExpr("inline(uses)", "ids").groupBy("block")
     lexicons = staging.save(entries.agg(F.expr("collect_list(struct(entry, ids)) AS lexicon")))
@@ -103,40 +116,28 @@ def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
     edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR stop = start + 1")
 
-    if model.is_bpe:
-        details = "rank, start + joint AS joint, heads, tails"
-        # An edge may follow the path to its start unless a merge across that point comes before both sides are whole.
-        is_better = """size(best) = edge.stop - 1 AND (edge.start = 0 OR NOT exists(merges,
-                           merge -> merge.joint = edge.start AND coalesce(
-                               merge.rank < get(best[edge.start - 1].tails, edge.start - merge.start - 1)
-                               AND merge.rank <= get(edge.heads, merge.stop - edge.start - 1), false)))"""
-        start, step = "slice(merges, 1, 0)", "array_append(best, edge)"
-    else:
-        details = f"coalesce(score, {model.unknown_score}D) AS score"
-        total = "coalesce(get(best, edge.start - 1).score, 0) + edge.score"
-        is_better = f"size(best) < edge.stop OR {total} > best[edge.stop - 1].score"
-        reached = f"struct(edge.stop AS stop, edge.start AS start, edge.id AS id, {total} AS score)"
-        start, step = "slice(edges, 1, 0)", f"array_append(slice(best, 1, edge.stop - 1), {reached})"
-
+    fields, step = _BPE_FOLD if model.is_bpe else _unigram_fold(model.unknown_score)
     lattices = edges.groupBy("word", "fold").agg(
-        F.expr(f"sort_array(collect_list(struct(stop, start, id, {details}))) AS edges"),
+        F.expr(f"sort_array(collect_list(struct({fields}))) AS edges"),
         F.expr("first(IF(stop = 1, uses, NULL), true) AS uses"),
     )
     character = "binary(substring(word, edge.stop, 1))"
     edge_ids = f"""IF(edge.id IS NOT NULL, array(edge.id), transform(sequence(1, length({character})),
                       at -> {model.first_byte_id} + int(conv(hex(substring({character}, at, 1)), 16, 10))))"""
-    # best[i] is the last edge of the best path through the first i + 1 characters.
-    return (
-        lattices.withColumn("merges", F.expr("filter(edges, edge -> edge.stop > edge.start + 1)"))
-        .withColumn("best", F.expr(f"aggregate(edges, {start}, (best, edge) -> IF({is_better}, {step}, best))"))
-        .selectExpr(
-            "uses",
-            f"""aggregate(reverse(best), struct(size(best) AS stop, CAST(array() AS array<int>) AS ids),
-                    (path, edge) -> IF(edge.stop = path.stop,
-                                       struct(edge.start AS stop, concat({edge_ids}, path.ids) AS ids), path),
-                    path -> path.ids) AS ids""",
-        )
-    )
+    forwards = f"aggregate(edges, slice(edges, 1, 0), (best, edge) -> {step})"
+    backwards = f"""aggregate({forwards}, struct(length(word) AS stop, CAST(array() AS array<int>) AS ids),
+                        (path, edge) -> IF(edge.stop = path.stop,
+                                           struct(edge.start AS stop, concat({edge_ids}, path.ids) AS ids), path))"""
+    return lattices.selectExpr("uses", f"{backwards}.ids AS ids")
+
+
+def _unigram_fold(unknown_score: float) -> tuple[str, str]:
+    """As :data:`_BPE_FOLD`. An edge in ``best`` has the score of its whole path."""
+    total = "edge.score + coalesce(get(filter(best, before -> before.stop = edge.start), 0).score, 0)"
+    reached = f"struct(edge.stop AS stop, edge.start AS start, edge.id AS id, {total} AS score)"
+    is_no_better = f"get(best, 0).stop = edge.stop AND get(best, 0).score >= {total}"
+    fields = f"stop, start, id, coalesce(score, {unknown_score}D) AS score"
+    return fields, f"IF({is_no_better}, best, concat(array({reached}), best))"
 
 
 def _blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.RecordBatch]]]:
@@ -157,10 +158,13 @@ def _blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int,
 
 def _split(spelling: Spelling, parts: list[pa.RecordBatch]) -> tuple[pa.BinaryArray, list[pa.ListArray]]:
     """A block's distinct words, and for each of its parts the words of each text as positions among those."""
-    normalise, mark = SentencePieceProcessor(model_proto=spelling.model).normalize, SPACE_MARK.encode()
+    if spelling.keeps_text:
+        normalise = partial(add, spelling.prefix)
+    else:
+        normalise = SentencePieceProcessor(model_proto=spelling.model).normalize
     coded, offsets = [], []
     for rows in parts:
-        texts = [normalise(text).replace(mark, b" ") if text else text for text in rows["text"].to_pylist()]
+        texts = [normalise(text).replace(SPACE_MARK.encode(), b" ") if text else text for text in rows["text"].to_pylist()]
         words = cut_words(*joined_bytes(texts), spelling.cuts)
         coded.append(words.values.dictionary_encode())
         offsets.append(words.offsets.to_numpy())

@@ -18,16 +18,7 @@ _UNKNOWN_PENALTY = 10.0
 
 _Kind = ModelProto.SentencePiece.Type
 _UNIGRAM_PIECES = pa.schema({"piece": pa.string(), "id": pa.int32(), "score": pa.float64()})
-_BPE_PIECES = pa.schema(
-    {
-        "piece": pa.string(),
-        "id": pa.int32(),
-        "rank": pa.int32(),
-        "joint": pa.int32(),
-        "heads": pa.list_(pa.int32()),
-        "tails": pa.list_(pa.int32()),
-    }
-)
+_BPE_PIECES = pa.schema({"piece": pa.string(), "id": pa.int32(), "rank": pa.int32(), "joint": pa.int32()})
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,15 +26,17 @@ class Spelling:
     """What tasks need of a model.
 
     - ``model`` is the model itself, and ``verbatim_model`` the same for text that has been normalised already.
+    - ``keeps_text`` tells that normalising only puts the ``prefix`` before a text.
     - ``cuts[a, b]`` tells that no piece has a character starting with byte ``b`` after byte ``a``.
-    - ``surfaces`` has the bytes that each id stands for, and ``prefix`` those put before every text.
+    - ``surfaces`` has the bytes that each id stands for.
     """
 
     model: bytes
     verbatim_model: bytes
+    keeps_text: bool
+    prefix: bytes
     cuts: np.ndarray
     surfaces: pa.BinaryArray
-    prefix: bytes
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,8 +44,7 @@ class PieceModel:
     """A unigram or BPE model with byte fallback.
 
     ``pieces`` has each ``piece`` and its ``id``. A unigram piece has its ``score``. A BPE piece has the ``rank`` of the
-    merge that makes it and the ``joint`` of its halves. ``heads[n]`` and ``tails[n]`` are the ranks at which its first
-    and its last ``n + 1`` characters stop being a symbol of their own on the way there, or -1 if they never are one.
+    merge that makes it, -1 for a single character, and as ``joint`` the length of its left half.
     """
 
     is_bpe: bool
@@ -95,21 +87,17 @@ def _merge_table(scored: dict[str, tuple[int, float]]) -> pa.Table:
     ranks = {piece: rank_of_score[score] for piece, (_, score) in scored.items()}
     rows = []
     for piece, (number, _) in scored.items():
-        symbols, heads, tails = list(piece), [-1] * len(piece), [-1] * len(piece)
-        history, joint = [-1], 0
+        symbols, history, joint = list(piece), [-1], 0
         while len(symbols) > 1:
             rank, at = min((ranks.get(left + right, _NEVER), at) for at, (left, right) in enumerate(pairwise(symbols)))
             if rank == _NEVER:
                 break
-            # The entry of a symbol at either end is overwritten until that symbol itself is merged.
-            heads[len(symbols[0]) - 1] = tails[len(symbols[-1]) - 1] = rank
             history, joint = [*history, rank], len(symbols[0])
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         else:
             if history != sorted(history):
                 raise ValueError(f"the piece {piece!r} needs a merge that outranks one of its own parts")
-            heads[-1] = tails[-1] = _NEVER
-            rows.append((piece, number, history[-1], joint, heads, tails))
+            rows.append((piece, number, history[-1], joint))
     return pa.table(list(zip(*rows)), _BPE_PIECES)
 
 
@@ -132,7 +120,8 @@ def _spelling(model: ModelProto, pieces: list[str]) -> Spelling:
     return Spelling(
         model.SerializeToString(),
         verbatim.SerializeToString(),
+        not (model.normalizer_spec.precompiled_charsmap or model.normalizer_spec.remove_extra_whitespaces),
+        b" " if model.normalizer_spec.add_dummy_prefix else b"",
         cuts,
         pa.array([surface(piece) for piece in model.pieces], pa.binary()),
-        b" " if model.normalizer_spec.add_dummy_prefix else b"",
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millpond.scratch import Scratch
@@ -35,16 +35,16 @@ class Staging(Scratch):
         joined = rows.join(self.save(counts.where("n_slices > 1")), list(keys), "left").fillna({"n_slices": 1})
         return joined.withColumn("slice", F.pmod(F.xxhash64(spread_by), "n_slices").cast("int"))
 
-    def spread(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """Deal small rows that each cause much work to all shuffle partitions, which Spark will not merge again."""
-        partitions = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.cores)
-        return rows.repartition(partitions, *keys)
-
-    @property
-    def cores(self) -> int:
-        """How many tasks the cluster runs at once."""
-        return self.spark.sparkContext.defaultParallelism
+    def spread(self, rows: DataFrame, *keys: str, finer: int = 1) -> DataFrame:
+        """Deal small rows that each cause much work to ``finer`` times the shuffle partitions, which then stay apart."""
+        return rows.repartition(finer * _shuffle_partitions(self.spark), *keys)
 
     def _configure(self, settings: dict[str, str]) -> None:
         for key, value in settings.items():
             self.spark.conf.set(key, value)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
