@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
-from tokenizers import Tokenizer
 
 from millpond.llm.arrays import small_slices
 from millpond.llm.staging import Staging
+from millpond.llm.word_encoder import open_tokenizer
 
 # Tokens this near to a cut may be artefacts of it: a prefix space, half a special string, a lost accent.
 _GUARD_CHARS = 8
@@ -55,9 +55,7 @@ class _PieceEncoder:
 
 class _JsonEncoder:
     def __init__(self, definition: bytes):
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = open_tokenizer(definition)
         added = self._tokenizer.get_added_tokens_decoder().values()
         self.guard = _GUARD_CHARS + max((len(token.content) for token in added), default=0)
 

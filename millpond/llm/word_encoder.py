@@ -1,6 +1,7 @@
 """Encoding many texts with a tokenizers ``.json``, asking the tokenizer about each distinct word only once."""
 
 import json
+import os
 import string
 
 import numpy as np
@@ -28,10 +29,27 @@ _WORDWISE_SPLITTERS = [
 ]
 # The lowest first byte of a combining mark. A capital may compose with one differently than its small letter does.
 _FIRST_MARK_BYTE = 0xCC
+# Latin letters end here. They are composed already, and have been letters in every version of Unicode.
+_LAST_LATIN_LETTER = "ƿ"
+# Byte-level models spell a printable byte as itself, and the others with the characters from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SPELLINGS = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
 _REMEMBERED_WORDS = 1_000_000
 _IDS = pa.list_(pa.uint32())
 
 
+def open_tokenizer(definition: bytes) -> Tokenizer:
+    """A tokenizer for one task: on one core, without truncation or padding."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # A model's cache belongs to the thread and outlives the model, so a worker would gain one with every task.
+    if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+        resize_cache(0)
+    return tokenizer
+
+
 class WordEncoder:
     """Gives the ids that the tokenizer gives, without added special tokens, truncation or padding.
 
@@ -39,9 +57,8 @@ class WordEncoder:
     """
 
     def __init__(self, definition: bytes):
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = open_tokenizer(definition)
+        self._model = self._tokenizer.model
         parsed = json.loads(definition)
         self._special = [token["content"].encode() for token in parsed["added_tokens"]]
         self._is_wordwise = (
@@ -60,8 +77,8 @@ class WordEncoder:
         by_word = self._encode_by_word([b"" if whole else text for text, whole in zip(texts, is_whole)])
         if not any(is_whole):
             return by_word
-        asked = self._ask([text if whole else b"" for text, whole in zip(texts, is_whole)])
-        return pc.if_else(is_whole, asked, by_word)
+        asked = [self._ask(text.decode(errors="replace")) if whole else [] for text, whole in zip(texts, is_whole)]
+        return pc.if_else(is_whole, pa.array(asked, _IDS), by_word)
 
     def _encode_by_word(self, texts: list[bytes]) -> pa.ListArray:
         if len(self._words) > _REMEMBERED_WORDS:
@@ -76,15 +93,19 @@ class WordEncoder:
         new = coded.dictionary.filter(entries < 0)
         entries[entries < 0] = np.arange(len(self._words), len(self._words) + len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._ask([word.lstrip() for word in new.to_numpy(False)])])
+        self._ids = pa.concat_arrays([self._ids, pa.array([*map(self._encode_word, new.to_numpy(False))], _IDS)])
         return spell_out(self._ids, entries[coded.indices.to_numpy()], words.offsets)
 
-    def _ask(self, texts: list[bytes]) -> pa.ListArray:
-        ids = []
-        for start in range(0, len(texts), 1024):
-            decoded = [text.decode(errors="replace") for text in texts[start : start + 1024]]
-            ids += [encoded.ids for encoded in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        return pa.array(ids, _IDS)
+    def _encode_word(self, word: bytes) -> list[int]:
+        """A run of Latin letters needs only lowering, so it goes straight to the model, at a fifth of the cost."""
+        text = word.lstrip().decode(errors="replace")
+        if not ((lowered := text.lower()).isalpha() and (text.isascii() or max(text) <= _LAST_LATIN_LETTER)):
+            return self._ask(text)
+        spelt = lowered if text.isascii() else lowered.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
+        return [token.id for token in self._model.tokenize(spelt)]
+
+    def _ask(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)

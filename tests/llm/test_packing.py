@@ -62,8 +62,9 @@ def test_encoding_by_word_equals_encoding_whole_texts(name):
     chance = random.Random(1)
     scraps = [*AWKWARD[1:], *"aZsSJH'.<=> \ṉ̸̌KΣ하", "'re", "'LL"]
     tokenizer, encoder = Tokenizer.from_file(tokenizer_file(name)), WordEncoder(Path(tokenizer_file(name)).read_bytes())
-    for size in (0, 1, 3, 8, 30):
-        texts = ["".join(chance.choices(scraps, k=size)) for _ in range(500)]
+    every_character = [f"{chr(code)} Ab{chr(code)}c" for code in range(0x600)]
+    jumbles = (["".join(chance.choices(scraps, k=size)) for _ in range(500)] for size in (0, 1, 3, 8, 30))
+    for texts in (every_character, *jumbles):
         expected = [encoded.ids for encoded in tokenizer.encode_batch(texts, add_special_tokens=False)]
         assert encoder.encode([text.encode() for text in texts]).to_pylist() == expected
 
