@@ -10,7 +10,8 @@ Match = tuple[int, int]
 
 # After a difference, the texts are back in step if this many words agree, having skipped a few on either side.
 _WORDS_IN_STEP = 3
-_SKIPS = sorted(product(range(5), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))[1:]
+_MAX_SKIP = 4
+_SKIPS = sorted(product(range(_MAX_SKIP + 1), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))[1:]
 # A passage ends where about this many edits pile up, so that a long copy does not swallow a new paragraph.
 _MAX_DROP = 12
 
@@ -115,6 +116,8 @@ def _follow(ours: list[bytes], theirs: list[bytes]) -> list[Step]:
             run += 1
         steps.append(Step(run, run, 0))
         here, there = here + run, there + run
+        if set(ours[here : here + _MAX_SKIP + 1]).isdisjoint(theirs[there : there + _MAX_SKIP + 1]):
+            return steps
         for skip_ours, skip_theirs in _SKIPS:
             ahead = ours[here + skip_ours : here + skip_ours + _WORDS_IN_STEP]
             if len(ahead) == _WORDS_IN_STEP and ahead == theirs[there + skip_theirs : there + skip_theirs + len(ahead)]:

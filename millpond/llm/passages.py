@@ -92,22 +92,32 @@ def remove_passages(docs: DataFrame, staging: Staging, search: PassageSearch = P
 
 
 def _matches(seeds: DataFrame, search: PassageSearch, staging: Staging) -> DataFrame:
-    """Rows of ``doc_id``, an earlier ``source_id``, and a seed's positions in them, ``ours`` and ``theirs``."""
+    """Rows of ``doc_id``, an earlier ``source_id``, and a seed's positions in them, ``ours`` and ``theirs``.
+
+    A seed that recurs within the documents is paired up in order, so that a copy of repetitive text is one chain.
+    Occurrences beyond the source's last go with its first.
+    """
     holders = seeds.groupBy("seed").agg(
         F.count("*").alias("n_docs"),
         F.min("doc_id").alias("first_id"),
-        F.expr("min_by(positions[0], doc_id) AS first_position"),
+        F.expr("min_by(positions[0], doc_id) AS position"),
     )
-    shared = seeds.join(staging.save(holders.where("n_docs > 1")), "seed")
+    recurring = seeds.where("size(positions) > 1").withColumnRenamed("doc_id", "first_id")
+    firsts = holders.where("n_docs > 1").join(recurring, ["seed", "first_id"], "left")
+    first = "struct(first_id AS source_id, coalesce(positions, array(position)) AS found_at) AS first"
+    shared = seeds.join(staging.save(firsts.selectExpr("seed", "n_docs", first)), "seed")
+
     # The first holder of a seed may have no more than a scrap of the passage, hence the second source.
     group = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_docs") / search.group_rows))
-    recent = F.lag(F.expr("struct(doc_id AS source_id, positions[0] AS theirs)"))
+    recent = F.lag(F.expr("struct(doc_id AS source_id, positions AS found_at)"))
+    sources = "inline(IF(recent.source_id > first.source_id, array(first, recent), array(first)))"
     return (
-        shared.withColumn("recent", recent.over(Window.partitionBy("seed", group).orderBy("doc_id")))
-        .withColumn("first", F.expr("struct(first_id AS source_id, first_position AS theirs)"))
-        .selectExpr("doc_id", "positions", "inline(IF(recent.source_id > first_id, array(first, recent), array(first)))")
+        shared.withColumn("first", F.col("first").withField("found_at", F.expr("slice(first.found_at, 1, size(positions))")))
+        .withColumn("recent", recent.over(Window.partitionBy("seed", group).orderBy("doc_id")))
+        .selectExpr("doc_id", "positions", sources)
         .where("source_id < doc_id")
-        .selectExpr("doc_id", "source_id", "explode(positions) AS ours", "theirs")
+        .selectExpr("doc_id", "source_id", "found_at", "posexplode(positions) AS (nth, ours)")
+        .selectExpr("doc_id", "source_id", "ours", "coalesce(get(found_at, nth), found_at[0]) AS theirs")
     )
 
 
