@@ -8,23 +8,22 @@ from pyspark.sql import DataFrame
 from millpond.functions.sql import exprs
 from millpond.operators.frames import join_with_nulls
 
-_WEEKS_OF_HISTORY = 6
-
 
 def forecast_week(daily: DataFrame, family: str, member: str, first_day: date, start: date) -> DataFrame:
-    """Predict the ``count`` of each series for the seven ``feed_day``s from ``start``, from the days before alone.
+    """Predict the ``count`` of each series for the seven ``feed_day``s from ``start``, from all the days before.
 
     A series is one ``member`` of a ``family``, such as a partition of a topic; ``daily`` leaves out its silent days
     since ``first_day``. The forecast is the family's level in the last week, times the weekday's usual ratio to the
     level, times the member's share of the family. Level and ratios are medians, so a burst does not carry over.
     """
-    oldest = 7 * min((start - first_day).days // 7, _WEEKS_OF_HISTORY) - 1
+    oldest = (start - first_day).days - 1
     age = f"datediff(DATE '{start}', feed_day) - 1"
     history = daily.selectExpr(family, member, f"{age} AS age", "count").where(f"age BETWEEN 0 AND {oldest}")
     silence = history.select(family).distinct().selectExpr(family, f"explode(sequence(0, {oldest})) AS age", "0L")
     family_days = history.drop(member).union(silence).groupBy(family, "age").agg(*exprs("sum(count) AS count"))
 
-    week_mean = f"avg(count) OVER (PARTITION BY {family}, age DIV 7)"
+    # Days that do not fill a week of their own join the oldest full one.
+    week_mean = f"avg(count) OVER (PARTITION BY {family}, least(age DIV 7, {(oldest + 1) // 7 - 1}))"
     weekdays = (
         family_days.selectExpr("*", f"try_divide(count, {week_mean}) AS ratio")
         .groupBy(*exprs(family, f"date_add(DATE '{start}', 6 - age % 7) AS feed_day"))

@@ -111,6 +111,19 @@ def test_forecast_follows_the_weekly_pattern_and_ignores_the_week_it_predicts(sp
     assert {row.feed_day: row.predicted_count for row in forecast} == pytest.approx(expected)
 
 
+def test_the_oldest_day_counts_for_the_forecast(spark):
+    first, start = date(2024, 1, 1), date(2024, 3, 14)
+    steady = [("t", part, first + timedelta(days=number), 10) for number in range(1, 73) for part in (0, 1)]
+
+    def forecast(first_count: int) -> float:
+        rows = [("t", 0, first, first_count), *steady]
+        daily = made_up.frame(spark, rows, "topic string, part int, feed_day date, count bigint")
+        week = learning.forecast_week(daily, "topic", "part", first, start).where("part = 0")
+        return sum(row.predicted_count for row in week.collect())
+
+    assert forecast(10_000) > forecast(10)
+
+
 def test_a_short_feed_gives_no_forecast(spark, tmp_path):
     feed = [made_up.message(1, "01-01", "a"), made_up.message(2, "01-13", "a")]
     assert estimates.feed_volume_forecast(spark, made_up.write_inputs(tmp_path, change_feed=feed)).isEmpty()
