@@ -1,29 +1,34 @@
 """The command line: ``python -m millpond OPERATION [TOPIC] --inputs FOLDER --lake PATH --checkpoints PATH``."""
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Sequence
 
 from millpond import operations, session
 from millpond.model import MESSAGES_PER_BATCH, TOPICS
 from millpond.sources.inputs import Inputs
 
-_REPORT_ROWS = 1000
-
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one operation and print its report."""
+    """Run one operation, and write or print its whole report."""
     parser = _parser()
     options = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("millpond").setLevel(logging.INFO)
     spark = session.start(f"millpond {options['operation']}")
+    report_path = options.pop("report")
     try:
         report = operations.run(Inputs(spark, options.pop("inputs")), **options)
     except operations.InvalidRequest as mistake:
         parser.error(str(mistake))
-    if report is not None:
-        report.show(_REPORT_ROWS, truncate=False)
+    if report is not None and report_path:
+        report.write.parquet(report_path)
+    elif report is not None:
+        lines = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+        lines.writerow(report.columns)
+        lines.writerows(report.toLocalIterator())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,13 +44,18 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--inputs", required=True, metavar="FOLDER", help="the folder of the input tables")
     parser.add_argument("--lake", dest="lake_base", metavar="PATH", help="the base path of the lake")
     parser.add_argument("--checkpoints", dest="checkpoint_base", metavar="PATH", help="the base path of checkpoints")
+    parser.add_argument("--database", default="default", metavar="NAME", help="where the catalog names the tables")
+    parser.add_argument("--report", metavar="PATH", help="write the report to this new Parquet folder, not the screen")
 
     ingestion = parser.add_argument_group("ingestion")
     source = ingestion.add_mutually_exclusive_group()
     source.add_argument("--kafka", dest="kafka_servers", metavar="HOST:PORT", help="follow the topic on these brokers")
     source.add_argument("--feed-folder", metavar="FOLDER", help="follow Parquet files of messages, one per batch")
-    ingestion.add_argument("--messages-per-batch", type=int, default=MESSAGES_PER_BATCH, metavar="N", help="from Kafka")
-    ingestion.add_argument("--buffered", action="store_true", help="merge all waiting batches of a live feed at once")
+    source.add_argument("--follow", action="store_true", help="follow the archived feed as it grows")
+    ingestion.add_argument("--messages-per-batch", type=int, default=MESSAGES_PER_BATCH, metavar="N")
+    ingestion.add_argument("--partition-by", nargs="*", metavar="COLUMN", help="for new tables of cases or forms")
+    ingestion.add_argument("--replace-rows", action="store_true", help="clear the fields that a record has lost")
+    ingestion.add_argument("--retryable", action="store_true", help="keep a waiting list for the operation retry")
     ingestion.add_argument("--ordering", choices=operations.ORDERINGS, default="deletes-last")
     ingestion.add_argument("--strict", action="store_true", help="stop at a malformed notice")
     ingestion.add_argument("--instances", type=int, default=1, metavar="N", help="how many instances share the types")
@@ -54,10 +64,8 @@ def _parser() -> argparse.ArgumentParser:
 
     maintenance = parser.add_argument_group("maintenance")
     maintenance.add_argument("--max-files", type=int, metavar="N", help="per partition; by default its size decides")
-    maintenance.add_argument("--retention-hours", type=float, default=0, metavar="HOURS", help="for old versions")
-
-    publication = parser.add_argument_group("publication")
-    publication.add_argument("--database", default="default", metavar="NAME", help="an existing catalog database")
+    retention = f"for old versions; by default 0, or {operations.LIVE_RETENTION_HOURS} during ingestion"
+    maintenance.add_argument("--retention-hours", type=float, metavar="HOURS", help=retention)
     return parser
 
 

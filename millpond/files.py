@@ -2,11 +2,13 @@
 
 import posixpath
 from contextlib import closing
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_own_folders: set[str] = set()
+_own_paths: set[str] = set()
+_creating = Lock()
 
 
 class Files:
@@ -27,15 +29,12 @@ class Files:
         if not self.exists(folder):
             return []
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in found if not name.startswith((".", "_")))
+        return sorted(name for name in found if not name.startswith(".") and (name[0] != "_" or "=" in name))
 
     def modified_at(self, path: str) -> int:
         """Milliseconds since the epoch."""
         return self._fs.getFileStatus(self._path(path)).getModificationTime()
 
-    def set_modified_at(self, path: str, millis: int) -> None:
-        self._fs.setTimes(self._path(path), millis, -1)
-
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -43,42 +42,35 @@ class Files:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a new file. It is an error if the path is taken."""
-        with closing(self._fs.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
-
     def move(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def publish(self, path: str, text: str) -> bool:
-        """Create a file together with its folder in one step, and tell whether it now holds ``text``.
-
-        Among writers that race for the same folder exactly one wins, because moving a folder never replaces another.
-        """
-        folder, name = posixpath.split(path)
-        if self.exists(folder):
-            return self.read_text(path) == text
-        pending = self.new_folder(posixpath.dirname(folder), ".pending-")
-        self.write_text(f"{pending}/{name}", text)
-        self._fs.rename(self._path(pending), self._path(folder))
+    def create(self, path: str, text: str) -> bool:
+        """Write a small file that appears whole or not at all. Leave it and return False if the path is taken."""
+        pending = self.new_folder(posixpath.dirname(path), ".pending-")
+        with closing(self._fs.create(self._path(pending), False)) as stream:
+            stream.write(text.encode())
+        with _creating:
+            is_new = not self.exists(path) and self._fs.rename(self._path(pending), self._path(path))
         self.remove_own(pending)
-        return self.read_text(path) == text
+        if is_new:
+            _own_paths.add(path)
+        return is_new
 
     @staticmethod
     def new_folder(parent: str, prefix: str = "") -> str:
         """Reserve a path under ``parent`` that nobody else uses, and that this run may remove again."""
         folder = f"{parent.rstrip('/')}/{prefix}{uuid4().hex}"
-        _own_folders.add(folder)
+        _own_paths.add(folder)
         return folder
 
     def remove_own(self, path: str) -> bool:
-        """Remove a folder from :meth:`new_folder`, or something in it. Leave any other path alone and return False."""
+        """Remove what this run made by :meth:`create` or in a :meth:`new_folder`. For any other path, return False."""
         steps = path.split("/")
         enclosing = ("/".join(steps[: depth + 1]) for depth in range(len(steps)))
-        if ".." in steps or not any(folder in _own_folders for folder in enclosing):
+        if ".." in steps or not any(folder in _own_paths for folder in enclosing):
             return False
         self._fs.delete(self._path(path), True)
-        _own_folders.discard(path)
+        _own_paths.discard(path)
         return True

@@ -6,7 +6,13 @@ from millpond.functions.sql import literal
 from millpond.model import FORM_TOPIC
 from millpond.session import namespace_prefix
 
-TABLE_NAME = "lower(replace(concat_ws('_', tenant, topic, record_type), '-', '_'))"
+
+def folded(text: str) -> str:
+    """The text as it is spelt in a table name."""
+    return f"lower(replace({text}, '-', '_'))"
+
+
+TABLE_NAME = folded("concat_ws('_', tenant, topic, record_type)")
 TABLE_PATH = "concat_ws('/', tenant, topic, record_type)"
 
 

@@ -26,6 +26,11 @@ def partition_month(time: str) -> str:
     return f"concat({month_label(time)}, '-1')"
 
 
+def month_end(time: str) -> str:
+    """The last microsecond of the time's month."""
+    return f"make_timestamp_ntz(year({time}), month({time}), day(last_day({time})), 23, 59, 59.999999)"
+
+
 def hour_start(time: str) -> str:
     """The time cut down to its hour. ``date_trunc`` would pass through the session's zone."""
     return f"make_timestamp_ntz(year({time}), month({time}), day({time}), hour({time}), 0, 0)"

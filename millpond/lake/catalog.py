@@ -1,10 +1,7 @@
 """The tables of one lake, by route and by name."""
 
-import json
-from collections.abc import Callable, Mapping
-from dataclasses import asdict
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
-from hashlib import sha256
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +10,7 @@ from millpond.concurrency import in_parallel
 from millpond.files import Files
 from millpond.functions.sql import literal, quoted
 from millpond.lake.journal import Journal
+from millpond.lake.publishing import CatalogName, Database, TableNameClash, is_catalog_name
 from millpond.lake.table import Cleanup, Table
 from millpond.model import ROUTE_KEY, Route
 from millpond.operators.evolution import field_value
@@ -32,24 +30,20 @@ _REJECTED_RECORD = dict.fromkeys(("topic", "tenant", "record_type", "_id", "reas
 _REJECTED_LINE = {"line_no": "bigint", "reason": "string", "line_text": "string"}
 
 
-class TableNameClash(ValueError):
-    """Two routes would share one table name."""
-
-
 class Lake:
     """One table per route under ``<base>/<tenant>/<topic>/<record type>``, and the quarantine beside them.
 
-    A table name belongs to the first route that writes under it. Another route that asks for the same name is refused,
-    or with ``require_names`` off gets a table that can be read by path only.
+    With a ``database``, each table is kept readable there under its name, and a route whose name another one has is
+    refused. A table whose name a metastore would not take, and any table of a lake without one, is read by path.
     """
 
-    def __init__(self, spark: SparkSession, base: str, *, require_names: bool = True):
+    def __init__(self, spark: SparkSession, base: str, database: str | None = "default"):
         self.spark = spark
         self.base = base.rstrip("/")
         self.rejected_messages = Journal(spark, f"{self.base}/_quarantine/messages", _REJECTED_MESSAGE)
         self.rejected_records = Journal(spark, f"{self.base}/_quarantine/records", _REJECTED_RECORD)
         self.rejected_lines = Journal(spark, f"{self.base}/_quarantine/lines", _REJECTED_LINE)
-        self._require_names = require_names
+        self._database = Database(spark, database) if database else None
         self._files = Files(spark, self.base)
         self._tables: dict[Route, Table] = {}
 
@@ -57,18 +51,21 @@ class Lake:
         """The route's table, which need not exist."""
         if route not in self._tables:
             path = "/".join([self.base, *map(_folder_name, route.parts)])
-            name = route.table_name if self._holder(route.table_name) == route else None
+            is_named = self._database is not None and is_catalog_name(route.table_name)
+            name = CatalogName(self._database, route.table_name) if is_named else None
             self._tables.setdefault(route, Table(self.spark, path, name))
         return self._tables[route]
 
-    def claim(self, route: Route) -> Table:
-        """The route's table, after reserving its name against all other writers."""
-        table = self.table(route)
-        if table.name or self._files.publish(self._claim_path(route.table_name), json.dumps(asdict(route))):
-            table.name = route.table_name
-        elif self._require_names:
-            raise TableNameClash(f"{route} and {self._holder(route.table_name)} would both be named {route.table_name}")
-        return table
+    def claim(self, routes: Iterable[Route]) -> None:
+        """Raise :class:`TableNameClash` unless each of the routes can have its name to itself."""
+        if self._database is None or not (new := [route for route in routes if not self.table(route).exists()]):
+            return
+        holders = {route.table_name: route for route in self.tables()}
+        for route in new:
+            if (holder := holders.setdefault(route.table_name, route)) != route:
+                raise TableNameClash(f"{route} and {holder} would both be named {route.table_name}")
+            if (table := self.table(route)).name is not None:
+                table.name.claim(table.path)
 
     def tables(self, topic: str | None = None) -> dict[Route, Table]:
         """Every table that exists, or those of one topic."""
@@ -79,10 +76,6 @@ class Lake:
         chosen = {route: self.table(route) for route in routes if topic in (None, route.topic)}
         return {route: table for route, table in chosen.items() if table.exists()}
 
-    def register_tables(self) -> None:
-        """Offer the current version of every table to SQL under its name, as writing to it does."""
-        in_parallel(self.spark, (table.register for table in self.tables().values()))
-
     def read_fields(self, fields: Mapping[str, str], topic: str | None = None) -> DataFrame:
         """Some fields, by name and SQL type, of the rows of all tables; null where a row has no such value."""
 
@@ -106,24 +99,17 @@ class Lake:
         return stack(self.spark, results, {**dict.fromkeys(ROUTE_KEY, "string"), **columns})
 
     def maintain(
-        self, max_files: int | None = None, retention_hours: float = 0, topic: str | None = None
+        self, max_files: int | None = None, retention_hours: float = 0, owns: Callable[[Route], bool] | None = None
     ) -> dict[Route, Cleanup]:
-        """Compact every table, or those of one topic, and then drop its old versions."""
+        """Compact every table, or those whose route the caller ``owns``, and then drop its old versions."""
 
         def upkeep(table: Table) -> Cleanup:
             table.compact(max_files)
             return table.drop_old_versions(retention_hours)
 
-        tables = self.tables(topic)
+        tables = {route: table for route, table in self.tables().items() if owns is None or owns(route)}
         return dict(zip(tables, in_parallel(self.spark, (partial(upkeep, table) for table in tables.values()))))
 
-    def _claim_path(self, table_name: str) -> str:
-        return f"{self.base}/_names/{sha256(table_name.encode()).hexdigest()}/route.json"
-
-    def _holder(self, table_name: str) -> Route | None:
-        claim = self._claim_path(table_name)
-        return Route(**json.loads(self._files.read_text(claim))) if self._files.exists(claim) else None
-
 
 def _folder_name(text: str) -> str:
     """Ordinary names stay as they are. Whatever could leave the folder, hide it or upset a file system is escaped."""

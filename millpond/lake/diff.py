@@ -11,10 +11,10 @@ from millpond.lake.table import Table
 def diff(table: Table, older: int, newer: int, columns: Sequence[str]) -> DataFrame:
     """One row per ``_id`` that differs in the given columns, with their ``old`` and ``new`` values as structs.
 
-    ``change`` is 'insert', 'update' or 'delete'. Files that both versions share are not read.
+    ``change`` is 'insert', 'update' or 'delete'. Only the rows that the two do not share are compared.
     """
     values = f"struct({', '.join(map(quoted, columns))})"
-    gone, come = table.read_changed_files(older, newer)
+    gone, come = table.read_changes(older, newer)
     change = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
     return (
         gone.selectExpr("_id", f"{values} AS old")

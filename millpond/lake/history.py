@@ -1,8 +1,7 @@
-"""A table's versions. Each is one small JSON record that names the schema and the Parquet files in use."""
+"""A table's versions. Each is one small JSON note that names the schema and the few folders that hold the rows."""
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Self
@@ -16,103 +15,97 @@ class VersionUnavailable(LookupError):
     """The version was never written, or has been dropped."""
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another application changed the table in the meantime, so this change was not made."""
+
+
 @dataclass(frozen=True)
-class FileGroup:
-    """Data files that agree on the types of their columns, so that one scan can read them all."""
+class Write:
+    """The ``folder`` that one Spark job wrote: so many ``rows``, and so many earlier ones that it ``outdates``."""
 
+    folder: str
     schema: StructType
-    files: tuple[str, ...]
+    rows: int
+    outdates: int
 
 
 @dataclass(frozen=True)
 class Version:
-    """A table as one ``operation`` left it: create, append, merge or compact."""
+    """A table as one ``operation`` left it: create, append, merge or compact.
+
+    The first of the ``writes`` is a snapshot, and the others are increments to it.
+    """
 
     number: int
     operation: str
     committed_at: datetime
     schema: StructType
     partition_by: tuple[str, ...]
-    groups: tuple[FileGroup, ...]
+    writes: tuple[Write, ...]
     notes: dict = field(default_factory=dict)
 
-    @property
-    def files(self) -> set[str]:
-        """Paths from the table's folder."""
-        return {file for group in self.groups for file in group.files}
-
-    def groups_of(self, files: Collection[str]) -> list[FileGroup]:
-        """The groups, cut down to the given files."""
-        return [FileGroup(group.schema, tuple(file for file in group.files if file in files)) for group in self.groups]
-
     def to_json(self) -> str:
-        return json.dumps(
-            {
-                "number": self.number,
-                "operation": self.operation,
-                "committed_at": self.committed_at.isoformat(),
-                "schema": self.schema.jsonValue(),
-                "partition_by": self.partition_by,
-                "groups": [{"schema": group.schema.jsonValue(), "files": group.files} for group in self.groups],
-                "notes": self.notes,
-            }
-        )
+        writes = [vars(write) | {"schema": write.schema.jsonValue()} for write in self.writes]
+        spelt = {"committed_at": self.committed_at.isoformat(), "schema": self.schema.jsonValue(), "writes": writes}
+        return json.dumps(vars(self) | spelt)
 
     @classmethod
     def from_json(cls, text: str) -> Self:
-        record = json.loads(text)
-        return cls(
-            record["number"],
-            record["operation"],
-            datetime.fromisoformat(record["committed_at"]),
-            StructType.fromJson(record["schema"]),
-            tuple(record["partition_by"]),
-            tuple(FileGroup(StructType.fromJson(group["schema"]), tuple(group["files"])) for group in record["groups"]),
-            record["notes"],
-        )
+        note = json.loads(text)
+        writes = (write | {"schema": StructType.fromJson(write["schema"])} for write in note["writes"])
+        parsed = {
+            "committed_at": datetime.fromisoformat(note["committed_at"]),
+            "schema": StructType.fromJson(note["schema"]),
+            "partition_by": tuple(note["partition_by"]),
+            "writes": tuple(Write(**write) for write in writes),
+        }
+        return cls(**note | parsed)
 
 
 class History:
-    """The version records under a table's folder, numbered from 1 without gaps. The oldest are dropped first."""
+    """The notes under ``<table>/_versions``, numbered from 1 without gaps. The oldest are dropped first."""
 
     def __init__(self, files: Files, table_path: str):
         self._files = files
         self._table_path = table_path
-
-    def latest_number(self, at_least: int = 0) -> int:
-        """0 if there is no version. Searches from a known number, since a busy table has too many to list."""
-        step = 1
-        while self._files.exists(self._record(at_least + step)):
-            at_least, step = at_least + step, step * 2
-        between = range(at_least + 1, at_least + step)
-        return at_least + bisect_left(between, True, key=lambda number: not self._files.exists(self._record(number)))
+        self._marks = f"{table_path}/_versions/oldest"
 
     def retained_numbers(self) -> range:
-        """The versions that have not been dropped."""
-        numbers = range(1, self.latest_number() + 1)
-        return numbers[bisect_left(numbers, True, key=lambda number: not self._is_dropped(number)) :]
+        """The versions that can be read. The last is found by doubling, since a busy table has too many to list."""
+        oldest, count = self._oldest(), 1
+        while self._has(oldest + count - 1):
+            count *= 2
+        candidates = range(oldest, oldest + count)
+        return candidates[: bisect_left(candidates, True, count // 2, key=lambda number: not self._has(number))]
+
+    def is_latest(self, number: int) -> bool:
+        """Whether this version is still the current one."""
+        return not self._has(number + 1) and number >= self._oldest()
 
     def get(self, number: int) -> Version:
-        """The record of a version that can still be read."""
-        if not self._files.exists(self._record(number)):
-            raise VersionUnavailable(f"{self._table_path} has no version {number}")
-        if self._is_dropped(number):
+        """A version that can still be read."""
+        if 0 < number < self._oldest():
             raise VersionUnavailable(f"version {number} of {self._table_path} has been dropped")
-        return Version.from_json(self._files.read_text(self._record(number)))
+        if not self._has(number):
+            raise VersionUnavailable(f"{self._table_path} has no version {number}")
+        return Version.from_json(self._files.read_text(self._note(number)))
 
-    def publish(self, version: Version) -> bool:
-        """Make the version current, unless another writer has taken its number."""
-        return self._files.publish(self._record(version.number), version.to_json())
+    def add(self, version: Version) -> None:
+        """Make the version current."""
+        if version.number < self._oldest() or not self._files.create(self._note(version.number), version.to_json()):
+            raise ConcurrentWrite(f"{self._table_path} already has a version {version.number}")
 
-    def drop(self, number: int, unused_files: Collection[str]) -> None:
-        """Close a version to readers, and put on record which files no later one needs."""
-        self._files.publish(self._drop_record(number), json.dumps(sorted(unused_files)))
+    def drop(self, numbers: range) -> None:
+        """Close the oldest versions to readers."""
+        self._files.create(f"{self._marks}/{numbers.stop}", "")
+        for path in (f"{self._marks}/{numbers.start}", *map(self._note, numbers)):
+            self._files.remove_own(path)
 
-    def _is_dropped(self, number: int) -> bool:
-        return self._files.exists(self._drop_record(number))
+    def _oldest(self) -> int:
+        return max(map(int, self._files.names(self._marks)), default=1)
 
-    def _record(self, number: int) -> str:
-        return f"{self._table_path}/_versions/{number:010d}/version.json"
+    def _has(self, number: int) -> bool:
+        return self._files.exists(self._note(number))
 
-    def _drop_record(self, number: int) -> str:
-        return f"{self._table_path}/_dropped/{number:010d}/unused-files.json"
+    def _note(self, number: int) -> str:
+        return f"{self._table_path}/_versions/{number:010d}.json"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millpond.files import Files
 from millpond.operators.compaction import for_writing
-from millpond.operators.frames import ddl
+from millpond.operators.frames import FEW_ROWS, ddl
 from millpond.scratch import parquet_writer
 
 
@@ -19,9 +19,11 @@ class Journal:
         self._path = path
         self._columns = columns
 
-    def add(self, rows: DataFrame) -> None:
-        """Append the journal's columns of the rows."""
-        parquet_writer(for_writing(rows.selectExpr(*self._columns), ())).save(Files.new_folder(self._path))
+    def add(self, rows: DataFrame, source_rows: int | None = None) -> None:
+        """Append the journal's columns of the rows. Those picked from few ``source_rows`` need no shuffle."""
+        rows = rows.selectExpr(*self._columns)
+        is_small = source_rows is not None and source_rows <= FEW_ROWS
+        parquet_writer(rows.coalesce(1) if is_small else for_writing(rows, ())).save(Files.new_folder(self._path))
 
     def read(self) -> DataFrame:
         """Every distinct row added so far."""

@@ -1,70 +1,75 @@
-"""Finding the stored rows that changes name, in one pass over the keys of any number of tables."""
+"""Finding what changes do to the stored rows, in one scan of the key columns of any number of tables."""
 
-from collections import Counter
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from millpond.functions.sql import exprs
-from millpond.lake.data_files import relative_path
-from millpond.operators import merge, narrowing
-from millpond.operators.compaction import for_writing
+from millpond.functions.sql import exprs, literal, quoted
+from millpond.lake.folders import WRITE_FOLDER, Folders
+from millpond.lake.history import Version
+from millpond.operators.evolution import DIGEST
 from millpond.operators.frames import union_all
-from millpond.scratch import Scratch
 
-# The most memory that the matches of one table may take to be broadcast, and what each needs beside its id.
-_BROADCAST_BYTES = 32 * 2**20
-_BYTES_PER_MATCH = 64
+# A row is 'unchanged' if it came again as it is, or is not newer than the stored one.
+EFFECTS = ("inserted", "updated", "unchanged", "deleted")
+EFFECT_COUNTS = tuple(f"count_if(_effect = '{effect}') AS {effect}" for effect in EFFECTS)
 
 
 @dataclass(frozen=True)
-class Keys:
-    """The ``_id``, the compared column, the ``_file`` and the ``_file_bytes`` of each row of a table ``version``."""
+class Matches:
+    """How many changes have each of the :data:`EFFECTS` on one ``version`` of a table."""
 
     version: int
-    rows: DataFrame
+    effects: Mapping[str, int]
 
 
-@dataclass
-class Matches:
-    """What changes meet in one ``version`` of a table.
+def with_effects(
+    changes: DataFrame,
+    tables: Mapping[str, tuple[Folders, Version]],
+    newer_by: str | None,
+    narrow: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Add each change's ``_effect`` on the table that its ``_table`` labels; null if it deletes what is not there.
 
-    ``rows`` has the ``_id`` of each stored row that they name and the ``effect`` on it, and ``effects`` counts those.
-    ``changed_files`` gives the size in bytes of every file that has to be rewritten.
+    ``narrow`` drops stored keys that no change names, before they are shuffled.
     """
-
-    version: int
-    rows: DataFrame
-    effects: Counter[str] = field(default_factory=Counter)
-    changed_files: dict[str, int] = field(default_factory=dict)
-    id_bytes: int = 0
-
-    @property
-    def can_be_broadcast(self) -> bool:
-        """Judged by the measured size of the rows, not by an estimate."""
-        return self.id_bytes + _BYTES_PER_MATCH * self.effects.total() <= _BROADCAST_BYTES
+    compared = newer_by or DIGEST
+    entries = _entries(changes.sparkSession, tables, compared)
+    if not entries:
+        return changes.selectExpr("*", "IF(_delete, NULL, 'inserted') AS _effect")
+    latest = exprs("max_by(compared, _version) AS _stored", "max(_version) >= coalesce(max(_before), 0) AS _is_stored")
+    stored = narrow(union_all(entries)).groupBy("_table", "_id").agg(*latest).where("_is_stored")
+    effect = f"""CASE WHEN _delete THEN IF(_is_stored, 'deleted', NULL)
+                      WHEN _is_stored IS NULL THEN 'inserted'
+                      WHEN _stored {">=" if newer_by else "="} {quoted(compared)} THEN 'unchanged'
+                      ELSE 'updated' END AS _effect"""
+    return changes.join(stored, ["_table", "_id"], "left").selectExpr(*map(quoted, changes.columns), effect)
 
 
-def look_up(
-    stored: Mapping[str, Keys], changes: DataFrame, change_count: int, newer_by: str | None, scratch: Scratch
-) -> dict[str, Matches]:
-    """Match each change against the keys of the table whose label is in its column ``_table``."""
-    if not stored:
-        return {}
-    labelled = union_all([keys.rows.selectExpr("*", f"'{label}' AS _table") for label, keys in stored.items()])
-    likely = narrowing.by_hashed_ids(labelled, changes, change_count)
-    matched = scratch.save(for_writing(merge.find_matches(likely, changes, newer_by), ["_table"]), ["_table"])
-    found = {
-        label: Matches(keys.version, matched.where(f"_table = '{label}'").selectExpr("_id", "effect"))
-        for label, keys in stored.items()
-    }
-    sizes = exprs("count(*)", "sum(octet_length(_id))")
-    per_file = matched.groupBy("_table", "_file", "_file_bytes", "effect").agg(*sizes)
-    for label, uri, file_bytes, effect, count, id_bytes in per_file.collect():
-        matches = found[label]
-        matches.effects[effect] += count
-        matches.id_bytes += id_bytes
-        if effect != "unchanged":
-            matches.changed_files[relative_path(uri)] = file_bytes
-    return found
+def _entries(spark: SparkSession, tables: Mapping[str, tuple[Folders, Version]], compared: str) -> list[DataFrame]:
+    """The keys of stored and of outdated rows, with one scan for all folders whose key columns have the same types."""
+    labels, paths = {}, defaultdict(list)
+    for label, (folders, version) in tables.items():
+        for write in version.writes:
+            labels[write.folder] = label
+            key_columns = tuple(write.schema[name] for name in ("_id", compared) if name in write.schema.names)
+            paths[key_columns].append(folders.path(write.folder))
+    by_folder = ", ".join(f"'{folder}', '{label}'" for folder, label in labels.items())
+    scans = []
+    for columns, found in paths.items():
+        schema = Folders.row_schema(StructType(list(columns))).add("_before", "long")
+        scans.append(
+            spark.read.schema(schema)
+            .parquet(*found, recursiveFileLookup=True)
+            .selectExpr(
+                f"map({by_folder})[regexp_extract(_metadata.file_path, {literal(WRITE_FOLDER)}, 0)] AS _table",
+                "_id",
+                f"{quoted(compared) if compared in schema.names else 'NULL'} AS compared",
+                "_version",
+                "_before",
+            )
+        )
+    return scans

@@ -1,58 +1,118 @@
-"""Offering tables through Spark's catalog, for SQL users and tools that do not have this library.
+"""Lasting names in Spark's catalog, by which any application reads a table in plain SQL without this library.
 
-A lake table's folder holds the files of all its versions, so such tools cannot read it directly. Publishing copies
-the current version to a plain partitioned Parquet folder, and points an external table at that.
+Each folder of a table is an external table in the database ``<database>_folders``. The table's name is a view over
+those of its current version, so nothing is copied and one statement switches from version to version.
 """
 
 import re
+from collections.abc import Iterable
+from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from millpond.files import Files
 from millpond.functions.sql import literal, quoted
-from millpond.lake.table import Table
-from millpond.operators.compaction import for_writing
-from millpond.scratch import parquet_writer
-
-# The table properties that say which table a copy was made from, and from which version.
-_SOURCE = "source_table"
-_VERSION = "source_version"
-
-
-def has_catalog_name(table: Table) -> bool:
-    """Whether a metastore would take the table's name. It allows only letters, digits and underscores."""
-    return re.fullmatch(r"\w+", table.name or "", re.ASCII) is not None
-
-
-def publish(table: Table, database: str) -> str:
-    """Make ``<database>.<table name>`` a copy of the current version, unless it is already, and return that name.
-
-    The earlier copy stays under ``<table>/_published``, since queries may still be reading it. A catalog table that
-    was not published from this table is never replaced.
-    """
-    spark, name = table.spark, f"{quoted(database)}.{quoted(table.name)}"
-    published = _properties(spark, name) if spark.catalog.tableExists(name) else None
-    if published is not None and published.get(_SOURCE) != table.path:
-        raise ValueError(f"{name} exists and is not a copy of {table.path}")
-    with table.pinned() as number:
-        if published is not None and published.get(_VERSION) == str(number):
-            return name
-        rows, partition_by = table.read(number), table.version(number).partition_by
-        folder = Files.new_folder(f"{table.path}/_published")
-        parquet_writer(for_writing(rows, partition_by)).partitionBy(*partition_by).save(folder)
-
-    partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"""CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet {partitioning}
-            LOCATION {literal(folder)} TBLPROPERTIES ({_SOURCE} = {literal(table.path)})"""
-    )
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
-    # The version is noted last, so that a publication that was interrupted is done again.
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_VERSION} = '{number}')")
-    return name
-
-
-def _properties(spark: SparkSession, name: str) -> dict[str, str]:
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+from millpond.lake.folders import IS_OUTDATED, Folders
+from millpond.lake.history import Version
+from millpond.operators import evolution
+from millpond.operators.evolution import DIGEST
+
+# The view property that says which table a name stands for.
+_SOURCE = "table_path"
+_PARTS = ("rows", "outdated")
+_creating_databases = Lock()
+
+
+class TableNameClash(ValueError):
+    """Two tables would share one name."""
+
+
+def is_catalog_name(name: str) -> bool:
+    """Whether a metastore would take the name as it is."""
+    return re.fullmatch("[a-z0-9_]+", name) is not None
+
+
+class Database:
+    """A database of the catalog. It is created when the first table is published in it."""
+
+    def __init__(self, spark: SparkSession, name: str = "default"):
+        self.name = name
+        self._spark = spark
+
+    @cached_property
+    def session(self) -> SparkSession:
+        """The session for the statements. Folders never change, so the metastore need not list their partitions."""
+        session = self._spark.newSession()
+        for key, value in self._spark.conf.getAll.items():
+            if key.startswith("spark.sql.sources.") and session.conf.isModifiable(key):
+                session.conf.set(key, value)
+        session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+        with _creating_databases:
+            for name in (self.name, f"{self.name}_folders"):
+                session.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}")
+        return session
+
+
+class CatalogName:
+    """The view ``<database>.<name>``."""
+
+    def __init__(self, database: Database, name: str):
+        self._database = database
+        self._name = name
+        self._declared: set[str] = set()
+        self._is_claimed = False
+
+    def __str__(self) -> str:
+        return f"{quoted(self._database.name)}.{quoted(self._name)}"
+
+    def claim(self, table_path: str) -> None:
+        """Raise :class:`TableNameClash` if the name stands for anything but this table or one that no longer exists."""
+        session = self._database.session
+        if not self._is_claimed and session.catalog.tableExists(str(self)):
+            source = dict(session.sql(f"SHOW TBLPROPERTIES {self}").collect()).get(_SOURCE)
+            if source != table_path and (source is None or Files(session, source).exists(source)):
+                raise TableNameClash(f"{self} exists and does not stand for {table_path}")
+        self._is_claimed = True
+
+    def point_at(self, table_path: str, folders: Folders, version: Version) -> None:
+        """Make the name show this version, with all its columns."""
+        self.claim(table_path)
+        selects, lists = [], []
+        for write in version.writes:
+            if write.rows:
+                table = self._declare(folders, write.folder, "rows", folders.row_schema(write.schema), version)
+                values = evolution.conforming(write.schema, version.schema)
+                selects.append(f"SELECT {', '.join(values)}, _version FROM {table}")
+            if write.outdates:
+                table = self._declare(folders, write.folder, "outdated", folders.outdated_schema(write), version)
+                lists.append(f"SELECT _id, _before FROM {table}")
+        no_rows = f"SELECT {', '.join(evolution.conforming(StructType(), version.schema))}, 0L AS _version LIMIT 0"
+        columns = ", ".join(quoted(name) for name in version.schema.names if name != DIGEST)
+        query = f"SELECT {columns} FROM ({' UNION ALL '.join(selects) or no_rows}) stored"
+        if lists:
+            query += f" ANTI JOIN ({' UNION ALL '.join(lists)}) outdated ON {IS_OUTDATED}"
+        properties = f"TBLPROPERTIES ({_SOURCE} = {literal(table_path)})"
+        self._database.session.sql(f"CREATE OR REPLACE VIEW {self} {properties} AS {query}")
+
+    def forget(self, folders: Iterable[str]) -> None:
+        """Take folders that no version uses out of the catalog, which leaves their files as they are."""
+        for table in (self._table_of(folder, part) for folder in folders for part in _PARTS):
+            self._database.session.sql(f"DROP TABLE IF EXISTS {table}")
+            self._declared.discard(table)
+
+    def _declare(self, folders: Folders, folder: str, part: str, schema: StructType, version: Version) -> str:
+        table = self._table_of(folder, part)
+        if table not in self._declared:
+            layout = ", ".join(map(quoted, version.partition_by)) if part == "rows" else ""
+            self._database.session.sql(
+                f"""CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet
+                    {f"PARTITIONED BY ({layout})" if layout else "OPTIONS (recursiveFileLookup true)"}
+                    LOCATION {literal(folders.path(folder, part))}"""
+            )
+            self._declared.add(table)
+        return table
+
+    def _table_of(self, folder: str, part: str) -> str:
+        return f"{quoted(f'{self._database.name}_folders')}.{part}_{folder.rpartition('-')[2]}"

@@ -1,72 +1,79 @@
 """A partitioned, versioned Parquet table with one row per ``_id``."""
 
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime, timedelta
-from itertools import pairwise
+from itertools import takewhile
 from threading import RLock
+from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
 from millpond.files import Files
-from millpond.functions.sql import quoted
-from millpond.lake.data_files import DataFiles, Scan, regroup, relative_path
-from millpond.lake.history import History, Version, VersionUnavailable
-from millpond.lake.lookup import Keys, Matches, look_up
-from millpond.operators import compaction, evolution, merge
+from millpond.lake.folders import Folders
+from millpond.lake.history import History, Version, VersionUnavailable, Write
+from millpond.lake.lookup import EFFECT_COUNTS, EFFECTS, Matches, with_effects
+from millpond.lake.publishing import CatalogName
+from millpond.operators import compaction, evolution, merge, narrowing
 from millpond.operators.evolution import DIGEST, ORIGINAL_KINDS
+from millpond.operators.frames import union_all
 from millpond.scratch import Scratch
 
-_COMMIT_ATTEMPTS = 10
+# A change that finds this many folders rewrites the smaller ones along with its own rows.
+_MAX_WRITES = 12
+# A folder is spared that while it is this many times as large as all later ones together.
+_LARGE = 4
+# A merge writes a new snapshot once this share of the stored rows is outdated.
+_MAX_OUTDATED_SHARE = 0.25
+
+_FILE = "_metadata.file_path AS _file"
 _NO_TABLE = Version(0, "none", datetime.min, StructType(), (), ())
+_locks: WeakValueDictionary[str, RLock] = WeakValueDictionary()
+_finding_lock = RLock()
 
 
 @dataclass
 class Cleanup:
-    """What dropping old versions did. ``left_behind`` lists unused files of earlier runs, which are safe to delete."""
+    """What dropping old versions did. ``left_behind`` has the unused folders of earlier runs, safe to delete."""
 
     dropped_versions: list[int] = field(default_factory=list)
-    removed_files: int = 0
+    removed_folders: int = 0
     left_behind: list[str] = field(default_factory=list)
 
 
 class Table:
-    """The table at ``path``, also offered to SQL as the view ``name`` if one is given.
+    """The table at ``path``. With a ``name``, every change also points that view of the catalog at the new version.
 
-    Every change writes new files and then publishes a version that lists the files in use, so readers see all of a
-    change or none of it. A merge rewrites only the files that hold a changed row. A writer that loses the race for a
-    version number starts again from the winner's version.
+    A version is a snapshot folder and a few increments. A merge adds one folder with just the changed rows and the ids
+    that they outdate, and readers leave those out by an anti join, so they see all of a change or none of it.
 
-    An empty partition value reads back as null, as in any partitioned Spark table.
+    Threads of one application take turns at writing. A change that is overtaken by another application's fails with
+    :class:`ConcurrentWrite`. An empty partition value reads back as null, as in any partitioned Spark table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, name: CatalogName | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = name
         files = Files(spark, self.path)
+        self.folders = Folders(spark, files, self.path)
         self._history = History(files, self.path)
-        self._data = DataFiles(spark, files, self.path)
-        self._writing = RLock()
-        self._pinning = RLock()
-        self._pins: Counter[int] = Counter()
         self._latest = _NO_TABLE
-        self._latest_scan: tuple[int, Scan] | None = None
+        with _finding_lock:
+            self._writing = _locks.setdefault(self.path, RLock())
 
     def exists(self) -> bool:
         """Whether any writer has committed a version by now."""
         return self._current() is not _NO_TABLE
 
     def version(self, number: int | None = None) -> Version:
-        """The record of a version, by default the current one."""
+        """The note of a version, by default the current one."""
         if number is not None:
             return self._history.get(number)
-        self._require_table()
-        return self._latest
+        if (current := self._current()) is _NO_TABLE:
+            raise VersionUnavailable(f"there is no table at {self.path}")
+        return current
 
     def version_numbers(self) -> range:
         """The versions that can still be read."""
@@ -75,58 +82,49 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
         wanted = self.version(version)
-        return self._scan(wanted).rows(_visible(wanted.schema))
+        return self.folders.rows(wanted.writes, wanted.schema).drop(DIGEST, "_version")
 
-    def read_with_files(self, version: int | None = None) -> DataFrame:
-        """The rows, each with the ``_file`` that holds it and that file's size in ``_file_bytes``."""
-        wanted = self.version(version)
-        return self._scan(wanted).rows_with_files(_visible(wanted.schema))
+    def read_with_files(self) -> DataFrame:
+        """The current rows, each with the ``_file`` that holds it."""
+        current = self.version()
+        return self.folders.rows(current.writes, current.schema, _FILE).drop(DIGEST, "_version")
 
-    def read_changed_files(self, older: int, newer: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files that only the older version uses, and of those that only the newer one does.
+    def read_changes(self, older: int, newer: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that only the older version has, and those that only the newer one has.
 
-        Every difference between the two lies in these rows. Version 0 stands for the time before the table.
+        Version 0 stands for the time before the table. Between versions of one snapshot, the outdated ids tell which
+        rows went and only the increments are read for those that came.
         """
         before, after = self.version(older) if older else _NO_TABLE, self.version(newer)
-        schema = _visible(evolution.evolve(before.schema, after.schema))
-        gone = self._scan_only(before, before.files - after.files)
-        come = self._scan_only(after, after.files - before.files)
-        return gone.rows(schema), come.rows(schema)
-
-    def keys(self, version: int, newer_by: str | None = None) -> Keys:
-        """What :func:`look_up` needs to know about a version."""
-        wanted = self.version(version)
-        return Keys(version, self._scan(wanted).rows_with_files(_only(wanted.schema, "_id", newer_by or DIGEST)))
-
-    @contextmanager
-    def pinned(self) -> Iterator[int]:
-        """The current version's number. :meth:`drop_old_versions` on this object spares it until the block ends."""
-        with self._pinning:
-            number = self.version().number
-            self._pins[number] += 1
-        try:
-            yield number
-        finally:
-            with self._pinning:
-                self._pins -= Counter([number])
-
-    def register(self) -> None:
-        """Point the view ``name`` at the current version. Every commit through this object does so."""
+        schema = evolution.evolve(before.schema, after.schema)
+        added = [write for write in after.writes if write not in before.writes]
+        old, new = self.folders.rows(before.writes, schema), self.folders.rows(added, schema)
+        if len(added) == len(after.writes):
+            gone = old.join(new.select("_id", "_version"), ["_id", "_version"], "left_anti")
+        elif (outdated := self.folders.outdated(added)) is not None:
+            gone = old.join(outdated.where(f"_before > {older}"), "_id", "left_semi")
+        else:
+            gone = old.limit(0)
+        return gone.drop(DIGEST, "_version"), new.where(f"_version > {older}").drop(DIGEST, "_version")
+
+    def publish(self) -> None:
+        """Point the table's name at the current version. Every change does so; a new catalog needs it once."""
         if self.name is not None:
-            self.read().createOrReplaceTempView(quoted(self.name))
+            with self._writing:
+                self.name.point_at(self.path, self.folders, self.version())
 
     def create(self, rows: DataFrame, partition_by: Sequence[str] = (), **details) -> Version:
         """Make the rows the whole table, in place of any rows, schema and partitioning that it had.
 
         Like all writes it takes the ``details`` ``committed_at``, by default now, and ``notes`` to keep on record.
         """
-        return self._commit(lambda _: self._created(rows, partition_by), **details)
+        return self._commit(lambda draft: self._created(draft, rows, partition_by), **details)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **details) -> Version:
         """Add rows that are known to be new. ``partition_by`` applies if that creates the table."""
 
-        def change(current: Version) -> Version:
-            return self._created(rows, partition_by) if current is _NO_TABLE else self._appended(current, rows)
+        def change(draft: Version) -> Version:
+            return self._created(draft, rows, partition_by) if draft.number == 1 else self._appended(draft, rows)
 
         return self._commit(change, **details)
 
@@ -136,7 +134,7 @@ class Table:
 
     def delete(self, ids: DataFrame, **details) -> Version:
         """Remove the rows with the given ``_id`` from an existing table. Unknown and repeated ids do no harm."""
-        self._require_table()
+        self.version()
         return self.merge(ids.selectExpr("_id", "true AS _delete").distinct(), **details)
 
     def merge(
@@ -147,7 +145,6 @@ class Table:
         replace_rows: bool = False,
         newer_by: str | None = None,
         matches: Matches | None = None,
-        arranged: bool = False,
         **details,
     ) -> Version:
         """Apply upserts and deletes in one version, creating the table with ``partition_by`` if there is none.
@@ -155,168 +152,174 @@ class Table:
         ``changes`` has one row per ``_id`` and the flag ``_delete``. It is read more than once, so it should be saved
         or cached. New columns are added, and columns of another type are widened. Columns that the changes lack keep
         their values in updated rows, unless ``replace_rows`` is set. With ``newer_by``, a row is only replaced by
-        one with a greater value in that column.
+        one with a greater value in that column, which must not be a partition column.
 
-        A caller can save the merge work by passing the ``matches`` of the changes, which are used unless the table has
-        changed since, and by saying that the changes are ``arranged``: already grouped by ``partition_by``.
+        A caller that has grouped the changes by ``partition_by`` and given them their ``_effect`` passes the
+        ``matches``, which spares the merge both steps unless the table has changed since.
 
-        The version's notes count the stored rows that were ``updated``, ``unchanged`` and ``deleted``, and list the
+        The version's notes count the rows ``inserted``, ``updated``, ``unchanged`` and ``deleted``, and list the
         ``type_changes``.
         """
         changes = merge.with_digest(changes)
-        upserts = changes.where("NOT _delete").drop("_delete")
-
-        def change(current: Version) -> Version:
-            if current is _NO_TABLE:
-                return self._created(upserts, partition_by, arranged)
-            suits_layout = arranged and tuple(partition_by) == current.partition_by
-            if matches is not None and matches.version == current.number:
-                return self._merged(current, upserts, matches, replace_rows, suits_layout)
+
+        def change(draft: Version) -> Version:
+            if draft.number == 1:
+                upserts = changes.where("NOT _delete").drop("_delete", "_effect")
+                return self._created(draft, upserts, partition_by, matches is not None)
+            if newer_by in draft.partition_by:
+                raise ValueError(f"rows cannot be compared by their partition column {newer_by}")
+            if matches is not None and matches.version == draft.number - 1:
+                return self._merged(draft, changes, matches, replace_rows, tuple(partition_by) == draft.partition_by)
             with Scratch(self.spark) as scratch:
-                found = self._look_up(current, changes, newer_by, scratch)
-                return self._merged(current, upserts, found, replace_rows, suits_layout)
+                return self._merged(draft, *self._look_up(draft, changes, newer_by, scratch), replace_rows, False)
 
         return self._commit(change, **details)
 
     def compact(self, max_files: int | None = None, partition_by: Sequence[str] | None = None) -> Version:
-        """Rewrite the partitions that have more files than their size needs, or than ``max_files``.
+        """Rewrite the increments into few files, and the snapshot with them unless it is much larger.
 
-        With another ``partition_by`` than the table's own, all of it is rewritten. If there is nothing to do, no
-        version is added.
+        With ``max_files`` per partition or another ``partition_by``, the result is always a single snapshot. If there
+        is nothing to do, no version is added.
         """
         if max_files is not None and max_files < 1:
             raise ValueError(f"a partition needs at least one file, not {max_files}")
-        self._require_table()
-        return self._commit(lambda current: self._compacted(current, max_files, partition_by))
+        with self._writing:
+            current = self.version()
+            layout = current.partition_by if partition_by is None else tuple(partition_by)
+            n_kept = _count_large(current.writes) if max_files is None and layout == current.partition_by else 0
+            if layout == current.partition_by and len(current.writes) <= n_kept + 1:
+                stored = self.folders.rows(current.writes[n_kept:], current.schema, _FILE)
+                if not compaction.is_fragmented(stored, layout, max_files):
+                    return current
+
+            def change(draft: Version) -> Version:
+                compacted = replace(draft, operation="compact", partition_by=layout)
+                return self._written(compacted, n_kept, lambda rows: compaction.compacted(rows, layout, max_files))
+
+            return self._commit(change)
 
     def drop_old_versions(self, retention_hours: float = 0, now: datetime | None = None) -> Cleanup:
-        """Drop the versions that were replaced at least ``retention_hours`` ago, and the files that only they need.
+        """Drop the versions that were replaced at least ``retention_hours`` ago, and the folders that only they need.
 
-        Only files that this run wrote are removed; the others are reported. Readers in other applications need a
-        retention longer than their longest query.
+        Readers need a retention longer than their longest query. Only folders that this run wrote are removed; the
+        others are reported, by this call and by every later one.
         """
         if retention_hours < 0:
             raise ValueError(f"the retention cannot be negative: {retention_hours}")
-        cleanup = Cleanup()
         with self._writing:
+            if not (numbers := self.version_numbers()):
+                return Cleanup()
             cutoff = (now or _utc_now()) - timedelta(hours=retention_hours)
-            for old, successor in pairwise(map(self._history.get, self.version_numbers())):
-                unused = old.files - successor.files
-                with self._pinning:
-                    if successor.committed_at > cutoff or self._pins[old.number]:
-                        break
-                    self._history.drop(old.number, unused)
-                left_behind = self._data.remove(unused, successor.files)
-                cleanup.dropped_versions.append(old.number)
-                cleanup.removed_files += len(unused) - len(left_behind)
-                cleanup.left_behind += left_behind
-        return cleanup
-
-    def _require_table(self) -> None:
-        if not self.exists():
-            raise VersionUnavailable(f"there is no table at {self.path}")
+            n_dropped = len([*takewhile(lambda number: self.version(number).committed_at <= cutoff, numbers[1:])])
+            if n_dropped:
+                # A change may have been cut off before it switched the view, which must not be left on old folders.
+                self.publish()
+                self._history.drop(numbers[:n_dropped])
+            in_use = {write.folder for number in numbers[n_dropped:] for write in self.version(number).writes}
+            unused = self.folders.unused(in_use, numbers[-1])
+            if self.name is not None:
+                self.name.forget(unused)
+            left_behind = [self.folders.path(folder) for folder in unused if not self.folders.remove(folder)]
+        return Cleanup(list(numbers[:n_dropped]), len(unused) - len(left_behind), left_behind)
 
     def _current(self) -> Version:
         known = self._latest
-        number = self._history.latest_number(known.number)
-        if number != known.number:
-            known = self._latest = self._history.get(number)
+        if not self._history.is_latest(known.number) and (numbers := self.version_numbers()):
+            known = self._latest = self._history.get(numbers[-1])
         return known
 
     def _commit(
         self, change: Callable[[Version], Version], committed_at: datetime | None = None, notes: dict | None = None
     ) -> Version:
-        """Publish what ``change`` makes of the current version as the next one."""
+        """Add what ``change`` makes of a draft of the next version, which starts out like the current one."""
         with self._writing:
-            for _ in range(_COMMIT_ATTEMPTS):
-                current = self._current()
-                changed = change(current)
-                if changed is current:
-                    return current
-                version = replace(
-                    changed,
-                    number=current.number + 1,
-                    committed_at=committed_at or _utc_now(),
-                    notes={**changed.notes, **(notes or {})},
-                )
-                if self._history.publish(version):
-                    self._latest = version
-                    self.register()
-                    return version
-                self._data.remove(version.files - current.files, current.files)
-        raise RuntimeError(f"other writers changed {self.path} during each of {_COMMIT_ATTEMPTS} attempts")
-
-    def _created(self, rows: DataFrame, partition_by: Sequence[str], arranged: bool = False) -> Version:
-        empty = replace(_NO_TABLE, partition_by=tuple(partition_by))
+            current = self._current()
+            changed = change(replace(current, number=current.number + 1, notes={}))
+            version = replace(changed, committed_at=committed_at or _utc_now(), notes=changed.notes | (notes or {}))
+            self._history.add(version)
+            self._latest = version
+            self.publish()
+            return version
+
+    def _created(self, draft: Version, rows: DataFrame, partition_by: Sequence[str], arranged: bool = False) -> Version:
+        empty = replace(_NO_TABLE, number=draft.number, partition_by=tuple(partition_by))
         return replace(self._appended(empty, rows, arranged), operation="create")
 
-    def _appended(self, current: Version, rows: DataFrame, arranged: bool = False) -> Version:
-        rows = merge.with_digest(rows if arranged else compaction.for_writing(rows, current.partition_by))
-        draft = replace(current, operation="append", schema=evolution.evolve(current.schema, rows.schema), notes={})
-        return self._rewritten(draft, set(), evolution.conform(rows, draft.schema))
-
-    def _look_up(self, current: Version, changes: DataFrame, newer_by: str | None, scratch: Scratch) -> Matches:
-        stored = {"this": self.keys(current.number, newer_by)}
-        labelled = changes.selectExpr("*", "'this' AS _table")
-        return look_up(stored, labelled, changes.count(), newer_by, scratch)["this"]
+    def _appended(self, draft: Version, rows: DataFrame, arranged: bool = False) -> Version:
+        rows = merge.with_digest(rows)
+        draft = replace(draft, operation="append", schema=evolution.evolve(draft.schema, rows.schema))
+        return self._with_rows(draft, evolution.conform(rows, draft.schema), None, 0, arranged)
+
+    def _look_up(
+        self, draft: Version, changes: DataFrame, newer_by: str | None, scratch: Scratch
+    ) -> tuple[DataFrame, Matches]:
+        labelled = changes.drop("_effect").selectExpr("*", "'this' AS _table")
+        is_small = sum(write.rows for write in draft.writes) <= narrowing.MIN_NARROWED_ROWS
+        narrow = narrowing.keep_all if is_small else narrowing.to_ids(changes, changes.count())
+        matched = with_effects(labelled, {"this": (self.folders, draft)}, newer_by, narrow)
+        saved, counts = scratch.save_measured(matched.drop("_table"), EFFECT_COUNTS)
+        return saved, Matches(draft.number - 1, {effect: counts[effect] for effect in EFFECTS})
 
     def _merged(
-        self, current: Version, upserts: DataFrame, matches: Matches, replace_rows: bool, arranged: bool
+        self, draft: Version, changes: DataFrame, matches: Matches, replace_rows: bool, arranged: bool
+    ) -> Version:
+        effects = matches.effects
+        upserts = changes.where("_effect IN ('inserted', 'updated')").drop("_delete", "_effect")
+        schema = evolution.evolve(draft.schema, upserts.schema)
+        notes = {**effects, "type_changes": evolution.type_changes(draft.schema, upserts.schema)}
+        merged = replace(draft, operation="merge", schema=schema, notes=notes)
+        n_outdated = effects["updated"] + effects["deleted"]
+        if not n_outdated and not effects["inserted"]:
+            return merged
+
+        rows = evolution.conform(upserts, schema)
+        outdated = changes.where("_effect IN ('updated', 'deleted')").selectExpr("_id", f"{draft.number}L AS _before")
+        if effects["updated"] and not replace_rows and (lacking := _lacking_columns(draft.schema, upserts.schema)):
+            stored = narrowing.to_hashed_ids(outdated, n_outdated)(self.folders.rows(draft.writes, schema))
+            rows, arranged = merge.keep_old_values(rows, stored, lacking), False
+        return self._with_rows(merged, rows, outdated if n_outdated else None, n_outdated, arranged)
+
+    def _with_rows(
+        self, draft: Version, rows: DataFrame, outdated: DataFrame | None, n_outdated: int, arranged: bool
+    ) -> Version:
+        """Write new rows and the ids that they outdate: as an increment, unless it is time to rewrite more."""
+        writes = draft.writes
+        n_kept = len(writes) if len(writes) < _MAX_WRITES else _count_large(writes)
+        if n_outdated + sum(write.outdates for write in writes) > _MAX_OUTDATED_SHARE * sum(w.rows for w in writes):
+            n_kept = 0
+
+        def arrange(written: DataFrame) -> DataFrame:
+            stays_arranged = arranged and n_kept == len(writes)
+            return written if stays_arranged else compaction.for_writing(written, draft.partition_by)
+
+        return self._written(draft, n_kept, arrange, rows.selectExpr("*", f"{draft.number}L AS _version"), outdated)
+
+    def _written(
+        self,
+        draft: Version,
+        n_kept: int,
+        arrange: Callable[[DataFrame], DataFrame],
+        rows: DataFrame | None = None,
+        outdated: DataFrame | None = None,
     ) -> Version:
-        incoming = upserts.schema
-        schema = evolution.evolve(current.schema, incoming)
-        keeps_old_values = matches.effects["updated"] > 0 and not replace_rows
-        kept_columns = _lacking_columns(current.schema, incoming) if keeps_old_values else []
-        replaced = set(matches.changed_files)
-
-        rows = evolution.conform(upserts, schema, "false AS _stored")
-        if replaced:
-            stored = self._scan_only(current, replaced).rows(schema, "true AS _stored")
-            if kept_columns:
-                rows = merge.keep_old_values(rows, stored, kept_columns)
-            rows = rows.unionByName(stored.coalesce(compaction.tasks_to_rewrite(matches.changed_files.values())))
-        if matches.effects:
-            rows = merge.winners(rows, F.broadcast(matches.rows) if matches.can_be_broadcast else matches.rows)
-        # Stored files and arranged upserts are grouped by partition. They stay so unless a join has to shuffle them.
-        if kept_columns or not (arranged and matches.can_be_broadcast):
-            rows = compaction.for_writing(rows, current.partition_by)
-
-        notes = {**matches.effects, "type_changes": evolution.type_changes(current.schema, incoming)}
-        return self._rewritten(replace(current, operation="merge", schema=schema, notes=notes), replaced, rows)
-
-    def _compacted(self, current: Version, max_files: int | None, partition_by: Sequence[str] | None) -> Version:
-        layout = current.partition_by if partition_by is None else tuple(partition_by)
-        chosen = current.files
-        if layout == current.partition_by:
-            candidates = self._scan_only(current, _sharing_a_partition(chosen)).rows_with_files(current.schema)
-            fragmented = compaction.fragmented_files(candidates, layout, max_files)
-            chosen = {relative_path(uri) for (uri,) in fragmented.collect()}
-            if not chosen:
-                return current
-        rows = compaction.compacted(self._scan_only(current, chosen).rows(current.schema), layout, max_files)
-        return self._rewritten(replace(current, operation="compact", partition_by=layout, notes={}), chosen, rows)
-
-    def _rewritten(self, draft: Version, replaced: set[str], rows: DataFrame) -> Version:
-        """Write the rows, and put their files in place of the ``replaced`` ones."""
-        written = self._data.write(rows, draft.schema, draft.partition_by)
-        return replace(draft, groups=regroup([*draft.groups_of(draft.files - replaced), written]))
-
-    def _scan(self, version: Version) -> Scan:
-        cached = self._latest_scan
-        if cached is None or cached[0] != version.number:
-            cached = self._latest_scan = version.number, self._data.open(version.groups)
-        return cached[1]
-
-    def _scan_only(self, version: Version, files: set[str]) -> Scan:
-        return self._data.open(version.groups_of(files))
-
-
-def _only(schema: StructType, *columns: str) -> StructType:
-    return StructType([schema[column] for column in columns])
-
-
-def _visible(schema: StructType) -> StructType:
-    return StructType([column for column in schema if column.name != DIGEST])
+        """Keep the first folders, and write one with what the others hold and with any new rows and outdated ids."""
+        kept, rewritten = draft.writes[:n_kept], draft.writes[n_kept:]
+        if rewritten or rows is None:
+            carried = self.folders.rows(rewritten, draft.schema)
+            carried = carried if outdated is None else carried.join(outdated, "_id", "left_anti")
+            rows = carried if rows is None else rows.unionByName(carried)
+        lists = [ids for ids in (self.folders.outdated(rewritten), outdated) if ids is not None] if kept else []
+        write = self.folders.write(draft, arrange(rows), union_all(lists) if lists else None)
+        if not write.rows and not write.outdates:
+            self.folders.remove(write.folder)
+            return replace(draft, writes=kept)
+        return replace(draft, writes=(*kept, write))
+
+
+def _count_large(writes: Sequence[Write]) -> int:
+    """How many of the first writes, never all, are each much larger than everything after them."""
+    sizes = [write.rows + write.outdates for write in writes]
+    return len([*takewhile(lambda at: sizes[at] > _LARGE * sum(sizes[at + 1 :]), range(len(sizes) - 1))])
 
 
 def _lacking_columns(stored: StructType, incoming: StructType) -> list[str]:
@@ -324,11 +327,5 @@ def _lacking_columns(stored: StructType, incoming: StructType) -> list[str]:
     return [column.name for column in stored if column.name not in present and column.dataType != NullType()]
 
 
-def _sharing_a_partition(files: set[str]) -> set[str]:
-    partition_of = {file: tuple(file.split("/")[1:-1]) for file in files}
-    sizes = Counter(partition_of.values())
-    return {file for file, partition in partition_of.items() if sizes[partition] > 1}
-
-
 def _utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)

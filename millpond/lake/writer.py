@@ -1,15 +1,15 @@
 """Writing one batch of upserts and deletes to all the tables it concerns.
 
-All that can be shared is done once for the whole batch: it is computed, shuffled by table and partition, staged in
-a folder per table, and matched against the stored keys. Only the last write runs per table, since each has a schema
-of its own. Those writes run side by side, and each makes one version.
+All that can be shared is done once for the whole batch: it is computed, matched against the stored keys, shuffled by
+table and partition, and staged in a folder per table. Only the last write runs per table, since each has a schema of
+its own. Those writes run side by side, and each makes one version.
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
 from functools import partial, reduce
+from hashlib import md5
 
 from pyspark.sql import DataFrame
 
@@ -17,13 +17,14 @@ from millpond.concurrency import in_parallel
 from millpond.functions.sql import exprs
 from millpond.lake.catalog import Lake
 from millpond.lake.history import Version
-from millpond.lake.lookup import Matches, look_up
+from millpond.lake.lookup import EFFECT_COUNTS, EFFECTS, Matches, with_effects
 from millpond.lake.table import Table
 from millpond.model import RECORD_KEY, ROUTE_KEY, Route
-from millpond.operators import evolution, flatten, merge
+from millpond.operators import evolution, flatten, merge, narrowing
 from millpond.operators.compaction import for_writing
 from millpond.operators.evolution import DIGEST
 from millpond.operators.flatten import Shape
+from millpond.operators.frames import together_if_few
 from millpond.scratch import Scratch
 
 type Step = Callable[[DataFrame], DataFrame]
@@ -35,6 +36,15 @@ _log = logging.getLogger(__name__)
 _IS_CHANGE = "_action IN ('upsert', 'delete')"
 _IS_RECORD = "_action IN ('upsert', 'overruled')"
 _STAGING_COLUMNS = ("_table", "_action", "_rejected", *ROUTE_KEY)
+_LABEL = f"md5(concat_ws(',', {', '.join(f'hex({column})' for column in ROUTE_KEY)}))"
+
+
+@dataclass(frozen=True)
+class Scope:
+    """What is known of a batch beforehand: the ``routes`` it can touch, and how to ``narrow`` a table to its ids."""
+
+    routes: Collection[Route]
+    narrow: Step = narrowing.keep_all
 
 
 @dataclass(frozen=True)
@@ -47,22 +57,26 @@ class TableWrite:
     version: Version | None
     shape: Shape | None = None
 
+    @property
+    def updated(self) -> int:
+        """The upserts that changed a stored row."""
+        return self.version.notes.get("updated", 0) if self.version else 0
+
     @property
     def matched(self) -> int:
         """The upserts of rows that the table already held."""
-        notes = self.version.notes if self.version else {}
-        return notes.get("updated", 0) + notes.get("unchanged", 0)
+        return self.updated + self.version.notes.get("unchanged", 0) if self.version else 0
 
 
 @dataclass(frozen=True, order=True)
 class _Target:
-    """One table's part of a staged batch, found there by its ``label`` in the column ``_table``."""
+    """One table's part of a staged batch."""
 
     route: Route
-    label: str
     upserts: int
     deletes: int
     rejected: int
+    effects: dict[str, int] = field(compare=False)
 
 
 def write_batch(
@@ -70,6 +84,7 @@ def write_batch(
     upserts: DataFrame,
     deletes: DataFrame | None = None,
     *,
+    scope: Scope | None = None,
     partition_by: Sequence[str] = (),
     documents: Sequence[str] = (),
     steps: Sequence[Step] = (),
@@ -81,39 +96,43 @@ def write_batch(
     Both have at most one row per ``tenant``, ``topic``, ``record_type`` and ``_id``. If the upserts have a column
     ``defect``, those with a value in it go to the quarantine with their ``doc``. The JSON columns named in
     ``documents`` are flattened, each table's by their own shape. ``steps`` then see one table's rows at a time.
-    See :meth:`Table.merge` for ``replace_rows`` and ``newer_by``.
+    Without a ``scope``, the keys of all tables are read. See :meth:`Table.merge` for ``replace_rows`` and ``newer_by``.
     """
-    with Scratch(lake.spark) as scratch:
-        staged = _stage(_prepared(upserts, documents), deletes, partition_by, scratch)
+    scope = scope or Scope(lake.tables())
+    # Steps may change or drop rows, so after them each table has to look for its matches itself.
+    tables = {} if steps else {_label(route): lake.table(route) for route in scope.routes}
+    stored = {label: (table.folders, table.version()) for label, table in tables.items() if table.exists()}
+    rows = with_effects(_labelled(_prepared(upserts, documents), deletes), stored, newer_by, scope.narrow)
+    layout = ["_table", *(column for column in partition_by if column in rows.columns)]
+    is_arranged = not steps and len(layout) > len(partition_by)
 
-        def find_targets() -> tuple[list[_Target], dict[str, Matches]]:
-            found = _targets(staged)
-            # Steps may change or drop rows, so after them each table has to look for itself.
-            return found, {} if steps else _look_up(lake, found, staged.where(_IS_CHANGE), newer_by, scratch)
+    with Scratch(lake.spark) as scratch:
+        staged, size = scratch.save_measured(for_writing(rows, layout), ["count(*) AS rows"], ["_table"])
+        count = size["rows"]
 
         def find_shapes() -> dict[str, Shape]:
-            return flatten.shapes(staged.where(_IS_RECORD), "_table") if documents else {}
+            return flatten.shapes(staged.where(_IS_RECORD), "_table", count) if documents else {}
 
         def write(target: _Target) -> TableWrite:
-            table, shape = lake.table(target.route), shapes.get(target.label)
+            table, label = lake.table(target.route), _label(target.route)
             if not target.upserts and not table.exists():
                 _log.warning("ignored %d deletes for the unknown table %r", target.deletes, target.route.table_path)
                 return TableWrite(target.route, 0, target.deletes, None)
-            changes = _changes(staged, target, table, shape, steps)
+            changes = _changes(staged, target, table, shapes.get(label), steps)
             options = {"replace_rows": replace_rows, "newer_by": newer_by} if target.upserts else {}
-            found = matches.get(target.label)
-            version = table.merge(changes, partition_by, matches=found, arranged=not steps, **options)
-            return TableWrite(target.route, target.upserts, target.deletes, version, shape)
+            if is_arranged:
+                options["matches"] = Matches(stored[label][1].number if label in stored else 0, target.effects)
+            version = table.merge(changes, partition_by, **options)
+            return TableWrite(target.route, target.upserts, target.deletes, version, shapes.get(label))
 
         def quarantine() -> None:
             if any(target.rejected for target in targets):
-                lake.rejected_records.add(staged.where("_action = 'rejected'").select(*RECORD_KEY, "_rejected.*"))
+                rejected = staged.where("_action = 'rejected'").select(*RECORD_KEY, "_rejected.*")
+                lake.rejected_records.add(rejected, count)
 
-        (targets, matches), shapes = in_parallel(lake.spark, [find_targets, find_shapes])
-        # Names are claimed before anything is merged, so a batch with a clash changes no table.
-        for target in targets:
-            if target.upserts:
-                lake.claim(target.route)
+        targets, shapes = in_parallel(lake.spark, [partial(_targets, together_if_few(staged, count)), find_shapes])
+        # Names are checked before anything is merged, so a batch with a clash changes no table.
+        lake.claim(target.route for target in targets if target.upserts)
         writes = (partial(write, target) for target in targets if target.upserts or target.deletes)
         _, *written = in_parallel(lake.spark, [quarantine, *writes])
         return written
@@ -130,6 +149,11 @@ def run_steps(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     return reduce(DataFrame.transform, steps, rows)
 
 
+def _label(route: Route) -> str:
+    """The value of :data:`_LABEL` for a route, which can name a folder whatever the route's texts are."""
+    return md5(",".join(part.encode().hex().upper() for part in route.parts).encode()).hexdigest()
+
+
 def _prepared(upserts: DataFrame, documents: Sequence[str]) -> DataFrame:
     rows = merge.with_digest(upserts)
     if "defect" in rows.columns:
@@ -141,7 +165,7 @@ def _prepared(upserts: DataFrame, documents: Sequence[str]) -> DataFrame:
     return flatten.with_flat(rows, documents) if documents else rows
 
 
-def _stage(rows: DataFrame, deletes: DataFrame | None, partition_by: Sequence[str], scratch: Scratch) -> DataFrame:
+def _labelled(rows: DataFrame, deletes: DataFrame | None) -> DataFrame:
     if deletes is not None:
         action = "IF(_delete AND _action = 'upsert', 'overruled', _action) AS _action"
         rows = (
@@ -149,36 +173,24 @@ def _stage(rows: DataFrame, deletes: DataFrame | None, partition_by: Sequence[st
             .selectExpr("* EXCEPT (_action, _delete)", action)
             .unionByName(deletes.selectExpr(*RECORD_KEY, "'delete' AS _action"), allowMissingColumns=True)
         )
-    label = f"md5(to_json(array({', '.join(ROUTE_KEY)}))) AS _table"
-    labelled = rows.selectExpr("*", "_action = 'delete' AS _delete", label)
-    known_partitions = [column for column in partition_by if column in labelled.columns]
-    return scratch.save(for_writing(labelled, ["_table", *known_partitions]), ["_table"])
+    return rows.selectExpr("*", "_action = 'delete' AS _delete", f"{_LABEL} AS _table")
 
 
 def _targets(staged: DataFrame) -> list[_Target]:
-    counts = exprs(f"count_if({_IS_RECORD})", "count_if(_action = 'delete')", "count_if(_action = 'rejected')")
-    per_table = staged.groupBy(*ROUTE_KEY, "_table").agg(*counts).collect()
-    return sorted(_Target(Route(tenant, topic, record_type), *rest) for tenant, topic, record_type, *rest in per_table)
-
-
-def _look_up(
-    lake: Lake, targets: list[_Target], changes: DataFrame, newer_by: str | None, scratch: Scratch
-) -> dict[str, Matches]:
-    tables = {target.label: lake.table(target.route) for target in targets if target.upserts or target.deletes}
-    with ExitStack() as pins:
-        versions = {label: pins.enter_context(table.pinned()) for label, table in tables.items() if table.exists()}
-        keys = in_parallel(lake.spark, (partial(tables[label].keys, versions[label], newer_by) for label in versions))
-        change_count = sum(target.upserts + target.deletes for target in targets)
-        return look_up(dict(zip(versions, keys)), changes, change_count, newer_by, scratch)
+    actions = (f"count_if({_IS_RECORD})", "count_if(_action = 'delete')", "count_if(_action = 'rejected')")
+    counted = staged.selectExpr(*ROUTE_KEY, "_action", f"IF({_IS_CHANGE}, _effect, NULL) AS _effect")
+    per_table = counted.groupBy(*ROUTE_KEY).agg(*exprs(*actions, *EFFECT_COUNTS)).collect()
+    return sorted(_Target(Route(*row[:3]), *row[3:6], dict(zip(EFFECTS, row[6:]))) for row in per_table)
 
 
 def _changes(staged: DataFrame, target: _Target, table: Table, shape: Shape | None, steps: Sequence[Step]) -> DataFrame:
-    rows = staged.where(f"_table = '{target.label}' AND {_IS_CHANGE}")
+    rows = staged.where(f"_table = '{_label(target.route)}' AND {_IS_CHANGE}")
     if not target.upserts:
-        return rows.select("_id", "_delete")
+        return rows.select("_id", "_delete", "_effect")
     rows, taken = rows.drop(*_STAGING_COLUMNS), table.version().schema.names if table.exists() else ()
     rows = evolution.beside(rows, taken) if shape is None else flatten.to_columns(rows, shape, taken)
     if not steps:
         return rows
-    upserts = run_steps(rows.where("NOT _delete").drop("_delete", DIGEST), steps).selectExpr("*", "false AS _delete")
-    return upserts.unionByName(rows.where("_delete").select("_id", "_delete"), allowMissingColumns=True)
+    upserts = run_steps(rows.where("NOT _delete").drop("_delete", "_effect", DIGEST), steps)
+    deleted = rows.where("_delete").select("_id", "_delete")
+    return upserts.selectExpr("*", "false AS _delete").unionByName(deleted, allowMissingColumns=True)

@@ -1,85 +1,90 @@
-"""Which tenants and types are ingested. Each list is a ``condition`` on ``tenant``, ``topic`` and ``raw_type``."""
+"""Which tenants and types are ingested, as SQL conditions on ``tenant``, ``topic`` and ``raw_type``.
 
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, replace
+Short lists are written into the conditions, where they reach the scan. Long ones are semi-joined, as subqueries.
+"""
+
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
 
+from millpond.functions import naming
 from millpond.functions.sql import literal, one_of
-from millpond.model import FORM_TOPIC, LOCATION_TOPIC, Route
+from millpond.model import LOCATION_TOPIC, ROUTE_KEY
+from millpond.operators.frames import shared_view
 
-# The lists are settings kept by hand. A table longer than this was passed by mistake.
-_MAX_ENTRIES = 100_000
+MAX_WRITTEN_ENTRIES = 1_000
 
 
 @dataclass(frozen=True)
-class RouteList:
-    """Admits exactly the given routes."""
+class Admitted:
+    """Admits the notices that meet a ``condition`` on ``tenant``, ``topic``, ``raw_type`` and ``record_type``."""
 
-    routes: Collection[Route]
+    condition: str
 
-    @property
-    def condition(self) -> str:
-        listed = ", ".join(f"array({', '.join(map(literal, route.parts))})" for route in sorted(self.routes))
-        return f"array(tenant, topic, record_type) IN ({listed})" if listed else "false"
+    @classmethod
+    def routes(cls, routes: DataFrame) -> Self:
+        """Admit exactly the routes in a saved table."""
+        route = f"array({', '.join(ROUTE_KEY)})"
+        return cls(f"{route} IN (SELECT {route} FROM {shared_view(routes)})")
 
 
-@dataclass(frozen=True)
 class AllowList:
-    """Admits the listed raw types of each topic, and every location, for the listed tenants. Text matches exactly."""
+    """Admits the listed raw types of each topic, and every location, for the listed tenants. Text matches exactly.
 
-    tenants: Collection[str]
-    types: Mapping[str, Collection[str]]
+    The lists are a table of ``tenant`` and one of ``topic`` and ``raw_type``, of any length and with any repeats.
+    """
 
-    @classmethod
-    def load(cls, tenants: DataFrame, types: DataFrame) -> Self:
-        """Read the lists from a table of ``tenant`` and one of ``topic`` and ``raw_type``."""
-        entries = tenants.unionByName(types, allowMissingColumns=True).coalesce(1).take(_MAX_ENTRIES + 1)
-        if len(entries) > _MAX_ENTRIES:
-            raise ValueError(f"the allow lists have more than {_MAX_ENTRIES} entries")
-        by_topic: dict[str, set[str]] = {}
-        for entry in entries:
-            if entry.raw_type is not None:
-                by_topic.setdefault(entry.topic, set()).add(entry.raw_type)
-        return cls({entry.tenant for entry in entries if entry.tenant is not None}, by_topic)
+    def __init__(self, tenants: DataFrame, types: DataFrame):
+        listed = tenants.selectExpr("string(NULL) AS topic", "tenant AS exact", "tenant AS stored").union(
+            types.where("topic IS NOT NULL").selectExpr("topic", "raw_type", naming.record_type(types.sparkSession))
+        )
+        entries = listed.where("exact IS NOT NULL")
+        self._entries = entries.selectExpr("*", "trim(lower(exact)) AS loose", f"{naming.folded('stored')} AS named")
+        self._first_entries = self._entries.coalesce(1).take(MAX_WRITTEN_ENTRIES + 1)
+        is_long = len(self._first_entries) > MAX_WRITTEN_ENTRIES
+        self._view = shared_view(self._entries.distinct()) if is_long else None
 
     @property
     def tenant_condition(self) -> str:
         """The part of the condition that can be tested without parsing a document."""
-        return one_of("tenant", self.tenants)
+        return self._has_tenant("tenant", "exact")
 
     @property
     def condition(self) -> str:
-        return self._condition("tenant", "raw_type", str)
+        return self._admits("tenant", "raw_type", "exact")
 
     @property
     def lenient_condition(self) -> str:
         """What would be admitted if case and surrounding spaces did not count. It finds misspelt names."""
-        return self._condition("trim(lower(tenant))", "trim(lower(raw_type))", lambda text: text.lower().strip(" "))
-
-    def routes(self, topic: str, prefix: str = "") -> RouteList:
-        """Every route that the listed tenants and types of a topic can take. ``prefix`` is that of form namespaces."""
-        record_types = set(self._record_types(topic, prefix).values())
-        return RouteList([Route(tenant, topic, name) for tenant in self.tenants for name in record_types])
-
-    def shares(self, topic: str, count: int, prefix: str = "") -> list[Self]:
-        """Deal a topic's types out to ``count`` instances. Raw types that fill the same table stay together."""
-        record_types = self._record_types(topic, prefix)
-        share_of = {name: position % count for position, name in enumerate(sorted(set(record_types.values())))}
-        return [
-            replace(self, types={topic: {raw for raw, name in record_types.items() if share_of[name] == share}})
-            for share in range(count)
-        ]
-
-    def _record_types(self, topic: str, prefix: str) -> dict[str, str]:
-        removed = prefix if topic == FORM_TOPIC else ""
-        return {raw_type: raw_type.replace(removed, "") for raw_type in self.types.get(topic, ())}
-
-    def _condition(self, tenant: str, raw_type: str, spelling: Callable[[str], str]) -> str:
-        by_topic = [
-            f"topic = {literal(topic)} AND {one_of(raw_type, map(spelling, listed))}"
-            for topic, listed in self.types.items()
-        ]
-        any_type = " OR ".join([f"topic = '{LOCATION_TOPIC}'", *by_topic])
-        return f"({one_of(tenant, map(spelling, self.tenants))} AND ({any_type}))"
+        return self._admits("trim(lower(tenant))", "trim(lower(raw_type))", "loose")
+
+    @property
+    def route_condition(self) -> str:
+        """Whether listed notices can lead to the table of a ``tenant``, ``topic`` and ``record_type``."""
+        return self._admits("tenant", "record_type", "stored")
+
+    def name_condition(self, tenant: str, record_type: str) -> str:
+        """Whether these parts of a table name of the ``topic`` are those of a listed tenant and type."""
+        return self._admits(tenant, record_type, "named")
+
+    def record_types(self, topic: str) -> list[str]:
+        """The distinct record types of a topic, in order."""
+        types = self._entries.where(f"topic = {literal(topic)}").select("stored").distinct()
+        return sorted(name for (name,) in types.collect())
+
+    def _admits(self, tenant: str, type_name: str, spelling: str) -> str:
+        if self._view:
+            listed = [f"(topic, {type_name}) IN (SELECT topic, {spelling} FROM {self._view} WHERE topic IS NOT NULL)"]
+        else:
+            by_topic: dict[str, list[str]] = {}
+            for entry in (entry for entry in self._first_entries if entry.topic is not None):
+                by_topic.setdefault(entry.topic, []).append(entry[spelling])
+            listed = [f"topic = {literal(topic)} AND {one_of(type_name, names)}" for topic, names in by_topic.items()]
+        any_type = " OR ".join([f"topic = '{LOCATION_TOPIC}'", *listed])
+        return f"({self._has_tenant(tenant, spelling)} AND ({any_type}))"
+
+    def _has_tenant(self, tenant: str, spelling: str) -> str:
+        if self._view:
+            return f"{tenant} IN (SELECT {spelling} FROM {self._view} WHERE topic IS NULL)"
+        return one_of(tenant, (entry[spelling] for entry in self._first_entries if entry.topic is None))

@@ -1,7 +1,6 @@
 """Arranging rows so that they are written as few, well-filled files."""
 
-from collections.abc import Iterable, Sequence
-from math import ceil
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,27 +9,18 @@ from millpond.functions.sql import exprs, quoted
 
 ROWS_PER_FILE = 1_000_000
 
-# How much one task rewrites, and what opening a file counts for. These are Spark's own defaults for scans.
-_BYTES_PER_TASK = 128 * 2**20
-_BYTES_PER_OPEN = 4 * 2**20
-
 
 def for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together. Adaptive execution splits a large partition among several tasks."""
     return rows.hint("rebalance", *map(quoted, partition_by))
 
 
-def tasks_to_rewrite(file_sizes: Iterable[int]) -> int:
-    """How many tasks the files are worth. Spark would give even the smallest ones a task each while cores are free."""
-    return ceil(sum(size + _BYTES_PER_OPEN for size in file_sizes) / _BYTES_PER_TASK)
-
-
-def fragmented_files(stored: DataFrame, partition_by: Sequence[str], max_files: int | None) -> DataFrame:
-    """The ``_file`` of every data file in a partition that has more files than its rows need."""
-    per_file = stored.groupBy(*exprs(_partition(partition_by), "_file")).count()
-    in_partition = "OVER (PARTITION BY _partition)"
-    surplus = f"count(*) {in_partition} - {_files_needed(f'sum(count) {in_partition}', max_files)}"
-    return per_file.selectExpr("_file", f"{surplus} AS surplus").where("surplus > 0").select("_file")
+def is_fragmented(stored: DataFrame, partition_by: Sequence[str], max_files: int | None) -> bool:
+    """Whether the rows of some partition lie in more of their ``_file`` than they need."""
+    per_partition = stored.groupBy(*exprs(_partition(partition_by))).agg(
+        *exprs(f"count(DISTINCT _file) > {_files_needed('count(*)', max_files)} AS is_fragmented")
+    )
+    return not per_partition.where("is_fragmented").isEmpty()
 
 
 def compacted(rows: DataFrame, partition_by: Sequence[str], max_files: int | None) -> DataFrame:

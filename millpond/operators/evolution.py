@@ -17,6 +17,8 @@ from millpond.functions.sql import literal, named, quoted
 ORIGINAL_KINDS = "_original_kinds"
 # A hash of the row as it arrived, by which a merge recognises it if it comes again unchanged.
 DIGEST = "_digest"
+# All the leaves of a document as one JSON object, in a table whose documents have too many fields for a column each.
+ALL_FIELDS = "_all_fields"
 
 WIDE_INTEGER = T.DecimalType(38, 0)
 JSON_OPTIONS = """map('timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -24,10 +26,11 @@ JSON_OPTIONS = """map('timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 
 _INTEGERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), WIDE_INTEGER]
 # No field may take the name of a column that tables use for themselves, or in passing while they are rewritten.
-_TABLE_COLUMNS = {ORIGINAL_KINDS, DIGEST, "_file", "_file_bytes", "_metadata", "_tmp_metadata_row_index", "_write"}
-_MERGE_COLUMNS = {"_delete", "_effect", "_filled", "_flat", "_old", "_stored", "_table"}
+_TABLE_COLUMNS = {ORIGINAL_KINDS, DIGEST, "_file", "_metadata", "_tmp_metadata_row_index", ALL_FIELDS}
+_FOLDER_COLUMNS = {"_before", "_part", "_version", "_write"}
+_MERGE_COLUMNS = {"_delete", "_effect", "_filled", "_flat", "_id_hash", "_is_stored", "_old", "_stored", "_table"}
 _COMPACTION_COLUMNS = {"_files_needed", "_partition"}
-_RESERVED = {"", *_TABLE_COLUMNS, *_MERGE_COLUMNS, *_COMPACTION_COLUMNS}
+_RESERVED = {"", *_TABLE_COLUMNS, *_FOLDER_COLUMNS, *_MERGE_COLUMNS, *_COMPACTION_COLUMNS}
 
 
 def widen(left: T.DataType, right: T.DataType) -> T.DataType:
@@ -72,16 +75,21 @@ def type_changes(stored: T.StructType, incoming: T.StructType) -> dict[str, list
 
 def conform(rows: DataFrame, schema: T.StructType, *extra: str) -> DataFrame:
     """Give the rows exactly the columns of ``schema``, whose types hold their values, and any ``extra`` SQL."""
-    have, want = types_of(nullable(rows.schema)), types_of(readable(schema))
+    return rows.selectExpr(*conforming(rows.schema, schema), *extra)
+
+
+def conforming(source: T.StructType, schema: T.StructType) -> list[str]:
+    """The select list that turns rows of ``source`` into rows of ``schema``."""
+    have, want = types_of(nullable(source)), types_of(readable(schema))
     values = {name: _convert(quoted(name), have.get(name, T.NullType()), target) for name, target in want.items()}
     converted = [
-        f"IF({quoted(name)} IS NULL, map(), map({literal(name)}, '{_kind_of(source.simpleString())}'))"
-        for name, source in have.items()
-        if name in want and _becomes_text(source, want[name])
+        f"IF({quoted(name)} IS NULL, map(), map({literal(name)}, '{_kind_of(had.simpleString())}'))"
+        for name, had in have.items()
+        if name in want and _becomes_text(had, want[name])
     ]
     if converted and ORIGINAL_KINDS in values:
         values[ORIGINAL_KINDS] = f"map_concat(coalesce({values[ORIGINAL_KINDS]}, map()), {', '.join(converted)})"
-    return rows.selectExpr(*named(values), *extra)
+    return named(values)
 
 
 def column_names(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]:

@@ -4,7 +4,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,11 @@ from pyspark.sql import types as T
 from millpond.functions.leaves import SEPARATOR, flat_document, leaf_cells
 from millpond.functions.sql import exprs, literal, quoted
 from millpond.operators import evolution
-from millpond.operators.evolution import ORIGINAL_KINDS, WIDE_INTEGER
+from millpond.operators.evolution import ALL_FIELDS, ORIGINAL_KINDS, WIDE_INTEGER
+from millpond.operators.frames import together_if_few
 
-# Schemas are brought into the application. Documents that use data as keys would give them no end.
-_MAX_FIELDS = 1_000_000
+# Documents that use data as keys have no end of fields. Beyond this many columns, a table keeps them as JSON.
+MAX_COLUMNS = 4_096
 
 _TYPE_OF_KIND = {
     "null": T.NullType(),
@@ -32,7 +33,10 @@ _TYPE_OF_KIND = {
 
 @dataclass
 class Shape:
-    """What a group of documents holds: the kinds of value in each field, and the types of the lists among them."""
+    """What a group of documents holds: the kinds of value in each field, and the types of the lists among them.
+
+    If there are more than :data:`MAX_COLUMNS` fields, it has the most frequent ones and one more.
+    """
 
     kinds: dict[str, set[str]] = field(default_factory=dict)
     list_types: dict[str, T.DataType] = field(default_factory=dict)
@@ -71,29 +75,25 @@ def with_flat(records: DataFrame, docs: Sequence[str]) -> DataFrame:
     return records.withColumn("_flat", flat_document(*docs)).drop(*docs)
 
 
-def shapes(flat: DataFrame, group: str) -> dict[str, Shape]:
-    """Find the shape of each group of flattened documents, from every one of them."""
-    # Most documents of a type have the same fields, so few remain to be taken apart after the first distinct.
+def shapes(flat: DataFrame, group: str, count: int) -> dict[str, Shape]:
+    """Find the shape of each group of flattened documents, from every one of them. There are ``count`` at most."""
+    flat = together_if_few(flat, count)
+    # Most documents of a type have the same fields, so few remain to be taken apart after the first grouping.
     kinds = (
-        flat.selectExpr(group, "_flat.kinds")
-        .distinct()
-        .selectExpr(group, "explode(from_json(kinds, 'map<string, string>')) AS (name, kind)")
-        .distinct()
-    )
-    lists = (
-        flat.where("_flat.lists IS NOT NULL")
-        .groupBy(group)
-        .agg(*exprs("schema_of_variant_agg(from_json(_flat.lists, 'variant')) AS list_types"))
+        flat.groupBy(group, "_flat.kinds")
+        .count()
+        .selectExpr(group, "count", "explode(from_json(kinds, 'map<string, string>')) AS (name, kind)")
     )
-    findings = kinds.unionByName(lists, allowMissingColumns=True).take(_MAX_FIELDS + 1)
-    if len(findings) > _MAX_FIELDS:
-        raise ValueError(f"the documents have more than {_MAX_FIELDS} distinct fields")
+    lists = flat.selectExpr(group, "explode(from_json(_flat.lists, 'map<string, variant>')) AS (name, list)")
+    findings = exprs("collect_set(kind) AS kinds", "schema_of_variant_agg(list) AS list_type", "sum(count) AS count")
+    fields = together_if_few(kinds.unionByName(lists, allowMissingColumns=True), count).groupBy(group, "name")
+    rank = f"row_number() OVER (PARTITION BY {group} ORDER BY count DESC, name) AS rank"
+    ranked = fields.agg(*findings).selectExpr(group, "name", "kinds", "list_type", rank)
     found: dict[str, Shape] = defaultdict(Shape)
-    for key, name, kind, list_types in findings:
-        if list_types is None:
-            found[key].kinds.setdefault(name, set()).add(kind)
-        else:
-            found[key].list_types = _parse_list_types(list_types)
+    for key, name, seen, list_type, _ in ranked.where(f"rank <= {MAX_COLUMNS + 1}").collect():
+        found[key].kinds[name] = set(seen)
+        if "list" in seen:
+            found[key].list_types[name] = _parse_list_type(list_type)
     return found
 
 
@@ -101,17 +101,23 @@ def to_columns(flat: DataFrame, shape: Shape, table_columns: Collection[str] = (
     """Replace ``_flat`` by a typed column per field, named so that they fit beside the ``table_columns``.
 
     The rows' other columns replace fields of the same name. A list that is always empty gets no column unless the
-    table has one, since it says nothing about the type of its elements.
+    table has one, since it says nothing about the type of its elements. If not all fields can have a column, the most
+    frequent get one, and every row also has all of its fields in :data:`ALL_FIELDS`.
     """
-    own = [column for column in flat.columns if column != "_flat"]
+    own, table_columns = [column for column in flat.columns if column != "_flat"], dict.fromkeys(table_columns)
     chosen = evolution.column_names(shape.kinds, [*table_columns, *own])
     columns = {
         name: column
         for name, column in sorted(chosen.items())
         if column not in own and (column in table_columns or not shape.is_always_empty(name))
     }
-    schema = T.StructType([T.StructField(name, shape.type_of(name)) for name in columns])
     selected = [quoted(column) for column in own]
+    new = [name for name in shape.kinds if name in columns and columns[name] not in table_columns]
+    surplus = set(new[max(0, MAX_COLUMNS - len(table_columns)) :])
+    if surplus or len(shape.kinds) > MAX_COLUMNS or ALL_FIELDS in table_columns:
+        columns = {name: column for name, column in columns.items() if name not in surplus}
+        selected.append(f"_flat.fields AS {ALL_FIELDS}")
+    schema = T.StructType([T.StructField(name, shape.type_of(name)) for name in columns])
     if columns:
         names = ", ".join(map(quoted, columns.values()))
         # Spark's JSON reader keeps one field name for its own use, so it is given one that is longer than all.
@@ -136,9 +142,10 @@ def _struct_leaves(struct: T.StructType) -> Iterator[tuple[str, ...]]:
             yield (member.name,)
 
 
-def _parse_list_types(variant_schema: str) -> dict[str, T.DataType]:
+@lru_cache(maxsize=1024)
+def _parse_list_type(variant_schema: str) -> T.DataType:
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT< ", variant_schema)
-    return {member.name: _storable(member.dataType) for member in T.DataType.fromDDL(ddl)}
+    return _storable(T.DataType.fromDDL(ddl))
 
 
 def _storable(inferred: T.DataType) -> T.DataType:

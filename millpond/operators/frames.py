@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql.types import DataType
 
 from millpond.functions.sql import quoted
 
+# One task gets through this many rows in about the time that Spark needs to set up a shuffle.
+FEW_ROWS = 50_000
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The columns as a schema string."""
@@ -32,6 +36,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def together_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Give rows that were counted and found few to one task, so that grouping them takes no shuffle."""
+    return rows.coalesce(1) if count <= FEW_ROWS else rows
+
+
+def shared_view(rows: DataFrame) -> str:
+    """A new name by which SQL in any session of this application, a stream's too, can read the rows."""
+    name = f"rows_{uuid4().hex}"
+    rows.createGlobalTempView(name)
+    return f"{rows.sparkSession.conf.get('spark.sql.globalTempDatabase')}.{name}"
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The rows of a stream's batch in ``spark``, with the adaptive execution that a stateful stream turns off."""
+    view = shared_view(rows)
+    try:
+        return spark.table(view)
+    finally:
+        spark.catalog.dropGlobalTempView(view.rpartition(".")[2])
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """The union of one or more frames. Joining them by halves keeps the plan shallow when there are many."""
     half = len(frames) // 2

@@ -1,4 +1,4 @@
-"""The joins behind merging changes into stored rows by ``_id``.
+"""Steps of merging changes into stored rows by ``_id``.
 
 Changes have one row per ``_id``, and a flag ``_delete`` that is true to remove the row and false to write it.
 """
@@ -15,32 +15,10 @@ def with_digest(rows: DataFrame) -> DataFrame:
     """Add a hash of each row's non-null values and their names, unless the rows have one already."""
     if DIGEST in rows.columns:
         return rows
-    values = ", ".join(quoted(column) for column in sorted(rows.columns) if column != "_delete")
+    values = ", ".join(quoted(column) for column in sorted(rows.columns) if column not in ("_delete", "_effect"))
     return rows.selectExpr("*", f"xxhash64(to_json(struct({values}), {JSON_OPTIONS})) AS {DIGEST}")
 
 
-def find_matches(keys: DataFrame, changes: DataFrame, newer_by: str | None) -> DataFrame:
-    """The keys that a change names by ``_table`` and ``_id``, with the ``effect`` on their rows.
-
-    The effect is 'deleted', 'updated', or 'unchanged' if the row came again as it is or is not newer by the column
-    ``newer_by``.
-    """
-    compared = quoted(newer_by or DIGEST)
-    theirs = changes.selectExpr("_table", "_id", "_delete", f"{compared} AS _theirs")
-    stays = f"{compared} >= _theirs" if newer_by else f"{compared} = _theirs"
-    effect = f"CASE WHEN _delete THEN 'deleted' WHEN {stays} THEN 'unchanged' ELSE 'updated' END AS effect"
-    return keys.join(theirs, ["_table", "_id"]).selectExpr("_table", "_id", "_file", "_file_bytes", effect)
-
-
-def winners(candidates: DataFrame, matches: DataFrame) -> DataFrame:
-    """Choose among stored rows and upserts, told apart by ``_stored``.
-
-    A row without a match wins. Otherwise the stored row wins if it is unchanged, and the upsert, if any, if it is not.
-    """
-    matched = candidates.join(matches.withColumnRenamed("effect", "_effect"), "_id", "left")
-    return matched.where("_effect IS NULL OR _stored = (_effect = 'unchanged')").drop("_effect")
-
-
 def keep_old_values(upserts: DataFrame, stored: DataFrame, columns: Collection[str]) -> DataFrame:
     """Fill the given columns of the upserts from the stored rows that they replace. Both have the same schema."""
     values = {name: f"_old.{quoted(name)}" if name in columns else quoted(name) for name in upserts.columns}

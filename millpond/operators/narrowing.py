@@ -1,30 +1,42 @@
 """Cutting a large table down to about the rows that a batch asks for by ``_id``, before the two are joined.
 
 Spark broadcasts a batch only while it expects it to be a few megabytes, and beyond that it shuffles the whole table.
-Each function here checks the ``count`` of wanted rows first. It keeps every wanted row and may keep others, so the
+The filters here are chosen by the ``count`` of wanted rows. They keep every wanted row and may keep others, so the
 join that follows still decides the result.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millpond.functions.sql import one_of
 
+type Filter = Callable[[DataFrame], DataFrame]
+
 MAX_LISTED_IDS = 1_000
 # A hash is eight bytes however long its id is, so this bounds the broadcast too.
 MAX_HASHED_IDS = 5_000_000
+# Shuffling the keys of a table this small costs less than counting the wanted rows.
+MIN_NARROWED_ROWS = 1_000_000
 
 
-def by_listed_ids(table: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+def to_ids(wanted: DataFrame, count: int) -> Filter:
     """Push a few ids into the scan, which then skips nearly all of a table that is sorted or indexed by id."""
     if count > MAX_LISTED_IDS:
-        return by_hashed_ids(table, wanted, count)
-    return table.where(one_of("_id", (record_id for (record_id,) in wanted.select("_id").collect())))
+        return to_hashed_ids(wanted, count)
+    condition = one_of("_id", (record_id for (record_id,) in wanted.select("_id").collect()))
+    return lambda table: table.where(condition)
 
 
-def by_hashed_ids(table: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+def to_hashed_ids(wanted: DataFrame, count: int) -> Filter:
     """Drop the rows whose id has no wanted hash, in the tasks that read them."""
     if count > MAX_HASHED_IDS:
-        return table
+        return keep_all
     hashes = F.broadcast(wanted.selectExpr("xxhash64(_id) AS _id_hash"))
-    return table.join(hashes, F.expr("xxhash64(_id) = _id_hash"), "left_semi")
+    return lambda table: table.join(hashes, F.expr("xxhash64(_id) = _id_hash"), "left_semi")
+
+
+def keep_all(table: DataFrame) -> DataFrame:
+    """The filter for a batch that is too large, or not known well enough, for any other."""
+    return table

@@ -26,9 +26,9 @@ NOTICE_SCHEMA = {
 FEED_ORDER = ("msg_time", "msg_partition", "msg_offset")
 _POSITION = f"struct({', '.join(FEED_ORDER)}, is_deletion)"
 
-# Conditions on net actions. A delete stands unless a later batch has an upsert.
-IS_UPSERTED = "upserted_in IS NOT NULL"
-IS_DELETED = "deleted_in >= coalesce(upserted_in, deleted_in)"
+# Conditions on net actions. A record may meet both, and is then deleted.
+IS_UPSERTED = "upsert_count > 0"
+IS_DELETED = "delete_count > 0"
 
 _REJECT_REASON = """
     CASE WHEN msg_value IS NULL OR msg_value = '' THEN 'no_payload'
@@ -80,21 +80,18 @@ def once_each(messages: DataFrame, *columns: str) -> DataFrame:
     return messages.selectExpr(*dict.fromkeys((*MESSAGE_KEY, *columns))).distinct()
 
 
-def net_actions(notices: DataFrame, per: Sequence[str] = RECORD_KEY, batch_no: str = "0L") -> DataFrame:
+def net_actions(notices: DataFrame, per: Sequence[str] = RECORD_KEY) -> DataFrame:
     """Sum up the notices of each record: ``upsert_count``, ``delete_count`` and the last ``notice`` in feed order.
 
-    ``upserted_in`` and ``deleted_in`` are the highest ``batch_no`` with a notice of that kind, or null.
     These are plain aggregates, so the notices of a busy record are reduced before they are brought together.
     """
     return (
-        once_each(notices, *per, "msg_time", "is_deletion", f"{batch_no} AS batch_no")
+        once_each(notices, *per, "msg_time", "is_deletion")
         .groupBy(*per)
         .agg(
             *exprs(
                 "count_if(NOT is_deletion) AS upsert_count",
                 "count_if(is_deletion) AS delete_count",
-                "max(IF(is_deletion, NULL, batch_no)) AS upserted_in",
-                "max(IF(is_deletion, batch_no, NULL)) AS deleted_in",
                 f"max({_POSITION}) AS notice",
             )
         )

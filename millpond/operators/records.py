@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 
 from millpond.functions import naming
 from millpond.functions.json_fields import Field, with_fields
-from millpond.functions.sql import literal
+from millpond.functions.sql import exprs, literal
 from millpond.functions.times import partition_month, valid_time
 from millpond.model import FORM_TOPIC
-from millpond.operators import narrowing
 from millpond.operators.allow_list import AllowList
+from millpond.operators.narrowing import Filter
 from millpond.session import case_doc_type
 
 COMPLETE = "defect IS NULL"
 LATE = "saved_at > record_time + INTERVAL 24 HOURS"
 
+_STORE_KEY = ["topic", "tenant", "_id"]
 _TYPE_FIELDS = {"_case_type": Field("type"), "_xmlns": Field("xmlns")}
 _RAW_TYPE = f"IF(topic = '{FORM_TOPIC}', _xmlns, _case_type) AS raw_type"
 
@@ -79,13 +80,32 @@ def allowed_records(stored: DataFrame, allowed: AllowList, fields: Mapping[str,
     return describe(stored.where(allowed.tenant_condition), fields).where(allowed.condition)
 
 
-def fetch(requests: DataFrame, store: DataFrame, fields: Mapping[str, Field] | None = None) -> DataFrame:
+def fetch(
+    requests: DataFrame, store: DataFrame, narrow: Filter, fields: Mapping[str, Field] | None = None
+) -> DataFrame:
     """Join requests by ``topic``, ``tenant`` and ``_id`` to their current, described documents.
 
     Requests without a document of their own tenant give no row. ``record_type`` remains the requested one, and the
-    document's is ``own_type``. Only the requested documents are shuffled or parsed. ``requests`` is read more than
-    once, so it should be saved or cached.
+    document's is ``own_type``. Only documents that pass ``narrow`` are shuffled, and only requested ones parsed.
     """
-    likely = narrowing.by_listed_ids(store, requests, requests.count())
-    found = requests.withColumnRenamed("record_type", "_requested").join(likely, ["topic", "tenant", "_id"])
-    return describe(found, fields).withColumnsRenamed({"record_type": "own_type", "_requested": "record_type"})
+    return _described_as_requested(requests.join(narrow(store), _STORE_KEY), fields)
+
+
+def fetch_as_of(requests: DataFrame, store: DataFrame, states: DataFrame, time: str, narrow: Filter) -> DataFrame:
+    """Like :func:`fetch`, but each document as it was at the request's SQL ``time``.
+
+    That is the last of the record's ``states`` that was saved by then, by ``saved_at`` and ``state_no``. The row in the
+    ``store`` counts only for a record without any. A busy record's states are reduced before they are brought together.
+    """
+    known = narrow(states).unionByName(narrow(store), allowMissingColumns=True)
+    last_by_then = f"IF(saved_at <= {time}, struct(state_no IS NOT NULL, saved_at, state_no), NULL)"
+    chosen = requests.join(known, _STORE_KEY).groupBy(*requests.columns).agg(
+        *exprs(f"max_by(struct(state_no, saved_at, doc), {last_by_then}) AS state", "count(state_no) AS state_count")
+    )
+    existing = chosen.where("state.doc IS NOT NULL AND (state.state_no IS NOT NULL OR state_count = 0)")
+    return _described_as_requested(existing.select(*requests.columns, "state.saved_at", "state.doc"))
+
+
+def _described_as_requested(found: DataFrame, fields: Mapping[str, Field] | None = None) -> DataFrame:
+    described = describe(found.withColumnRenamed("record_type", "_requested"), fields)
+    return described.withColumnsRenamed({"record_type": "own_type", "_requested": "record_type"})

@@ -6,7 +6,7 @@ from millpond.functions.naming import TABLE_NAME, TABLE_PATH
 from millpond.functions.sql import exprs
 from millpond.functions.times import month_label
 from millpond.model import DOCUMENT_TOPICS, MESSAGES_PER_BATCH, TOPICS
-from millpond.operators import notices, records
+from millpond.operators import narrowing, notices, records
 from millpond.operators.ordered import sequence_gaps
 from millpond.plans.workspace import Workspace
 
@@ -112,7 +112,8 @@ def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current document of every upserted id, or why there is none. No tenant is given another's document."""
     work = Workspace(spark, data_dir)
     requests = work.accepted(*DOCUMENT_TOPICS).where("NOT is_deletion").select("topic", "tenant", "_id").distinct()
-    store = work.inputs.records().withColumnRenamed("tenant", "owner")
+    requests, size = work.scratch.save_measured(requests, ["count(*) AS rows"])
+    store = narrowing.to_ids(requests, size["rows"])(work.inputs.records()).withColumnRenamed("tenant", "owner")
     return requests.join(store, ["topic", "_id"], "left").selectExpr(
         "topic",
         "tenant",

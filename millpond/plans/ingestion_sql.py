@@ -59,6 +59,12 @@ INGEST_ALL_TOPICS = f"""{TERMS}, {CENTRE_EVENTS},
            {tally("stays")} AS row_count, count(DISTINCT folder) FILTER (WHERE stays) AS partition_count
     FROM written GROUP BY ALL"""
 
+INGEST_BY_OWNER = f"""{TERMS}
+    SELECT tenant, record_type, _id, nullif({text_at("doc", "owner_id")}, '') AS owner_id, {_texts("modified_on")},
+           month, supervisor_id, coalesce({text_at("doc", "properties.phone")} <> '', false) AS has_phone,
+           right({text_at("doc", "properties.phone")}, 4) AS properties__phone
+    FROM lake_then LEFT JOIN wide USING (location_id) WHERE topic = 'case-sql'"""
+
 _KEPT_FIELDS = ", ".join(
     f"any_value(content) FILTER (WHERE v.column_name = '{name}') AS {name}"
     for name in ("name", "properties__phone", "properties__ration_card", "properties__risk_level")
@@ -75,10 +81,8 @@ INGEST_INTO_EXISTING_TABLES = f"""{TERMS},
     batch_column AS (
         SELECT DISTINCT w.tenant, w.record_type, batch, column_name
         FROM any_write w JOIN any_cell USING (is_dumped, topic, _id)),
-    last_delete AS (
-        SELECT topic, tenant, record_type, _id, max(batch) AS deleted_in FROM accepted WHERE is_deletion GROUP BY ALL),
     lasting_write AS (
-        SELECT * FROM any_write LEFT JOIN last_delete USING (topic, tenant, record_type, _id)
+        SELECT * FROM any_write LEFT JOIN deletion USING (topic, tenant, record_type, _id)
         WHERE batch > coalesce(deleted_in, '')),
     supplier_of AS (
         SELECT topic, tenant, record_type, _id, column_name, arg_max(is_dumped, batch) AS is_dumped
@@ -110,10 +114,11 @@ BACKFILL = f"""{TERMS}
 
 RESYNC_EXPORTED_CASES = f"""{TERMS}
     SELECT tenant, record_type, {tally("was_stored")} AS rows_before, {tally("NOT was_stored")} AS added,
-           {tally("NOT is_stored")} AS removed, {tally("is_stored")} AS rows_after
+           {tally("NOT is_stored")} AS removed, {tally("is_stored")} AS rows_after,
+           {tally("was_stored AND is_stored AND has_changed")} AS updated
     FROM (
         SELECT tenant, own_type AS record_type, bool_or(is_dumped AND complete) AS was_stored,
-               bool_or(NOT is_dumped AND NOT flagged) AND bool_or(complete) AS is_stored
+               bool_or(NOT is_dumped AND NOT flagged AND complete) AS is_stored, count(DISTINCT doc) > 1 AS has_changed
         FROM any_record WHERE topic = 'case-sql' AND listed GROUP BY tenant, own_type, _id)
     WHERE was_stored OR is_stored GROUP BY tenant, record_type"""
 

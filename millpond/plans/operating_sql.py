@@ -1,7 +1,7 @@
 """The results of :mod:`millpond.plans.operating` in DuckDB SQL."""
 
 from millpond.plans.ingestion_sql import CENTRE_EVENTS
-from millpond.plans.shared_sql import TABLE_NAME, TERMS
+from millpond.plans.shared_sql import TABLE_NAME, TERMS, tally
 
 RESUME_AFTER_CRASH = f"""{TERMS}
     SELECT tenant, record_type, _id, month, supervisor_id, last_batch FROM lake WHERE topic = 'form-sql'"""
@@ -51,5 +51,39 @@ LIVE_SERVICE = f"""{TERMS}, {CENTRE_EVENTS},
     FROM any_event JOIN numbered USING (topic, msg_partition, msg_offset) JOIN pace USING (topic)
     GROUP BY ALL HAVING max(if(is_deletion, -1, batch_no)) > max(if(is_deletion, batch_no, -1))"""
 
+READ_BY_NAME_AFTER_EACH_BATCH = f"""{TERMS}, {CENTRE_EVENTS},
+    any_event AS (
+        SELECT topic, tenant, record_type, _id, batch AS since, is_deletion, [month, supervisor_id] AS folder
+        FROM accepted JOIN placed USING (topic, tenant, _id) WHERE complete
+        UNION ALL
+        SELECT topic, tenant, record_type, _id, batch, is_deletion, [supervisor_id]
+        FROM centre_event JOIN wide ON location_id = _id),
+    written AS (
+        SELECT topic, tenant, record_type, batch, {TABLE_NAME} AS table_name, _id, folder,
+               max(if(is_deletion, '', since)) > max(if(is_deletion, since, '')) AS stays
+        FROM any_event JOIN (SELECT DISTINCT topic, batch FROM accepted) USING (topic) WHERE since <= batch
+        GROUP BY ALL HAVING NOT bool_and(is_deletion))
+    SELECT topic, tenant, record_type, batch, table_name,
+           if(table_name ~ '[a-z0-9_]+', {tally("stays")}, NULL) AS row_count,
+           if(table_name ~ '[a-z0-9_]+', count(DISTINCT folder) FILTER (WHERE stays), NULL) AS partition_count
+    FROM written GROUP BY topic, tenant, record_type, batch, table_name"""
+
+RETRY_QUARANTINED = f"""{TERMS},
+    quarantined AS (
+        SELECT topic, tenant, record_type, _id, max(batch) FILTER (WHERE NOT complete) AS failed_in,
+               max(batch) FILTER (WHERE complete) AS merged_in
+        FROM attempt GROUP BY ALL HAVING failed_in IS NOT NULL),
+    retried AS (
+        SELECT topic, tenant, record_type, _id, failed_in,
+               CASE WHEN d.deleted_in >= failed_in OR merged_in > failed_in THEN 'superseded'
+                    WHEN r.doc IS NULL THEN 'gone' WHEN r.complete THEN 'loaded' ELSE 'incomplete' END AS outcome,
+               if(outcome = 'loaded', r.month, t.month) AS month,
+               if(outcome = 'loaded', r.location_id, t.location_id) AS location_id
+        FROM quarantined LEFT JOIN deletion d USING (topic, tenant, record_type, _id)
+        LEFT JOIN lake_then t USING (topic, tenant, record_type, _id) LEFT JOIN record r USING (topic, tenant, _id))
+    SELECT topic, tenant, record_type, _id, failed_in AS batch, outcome, month IS NOT NULL AS in_table, month,
+           supervisor_id
+    FROM retried LEFT JOIN wide USING (location_id)"""
+
 MAINTAIN_WHILE_INGESTING = f"""{TERMS}
     SELECT tenant, record_type, _id, month, supervisor_id FROM lake WHERE topic = 'case-sql'"""

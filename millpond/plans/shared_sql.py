@@ -102,6 +102,28 @@ _FEED = f"""
                    AS batch_no
         FROM message)"""
 
+
+def _described(documents: str, name: str) -> str:
+    """``name``: the documents with their own type, author, record time, month and location."""
+    return f"""
+    {name}_header AS (
+        SELECT *,
+               CASE WHEN topic = 'form-sql' THEN {text_at("doc", "xmlns")}
+                    ELSE {text_at("doc", "type")} END AS raw_type,
+               coalesce(nullif({text_at("doc", "user_id")}, ''), nullif({text_at("doc", "meta.userID")}, ''))
+                   AS author_id,
+               CASE WHEN {text_at("doc", "doc_type")} = '{DEFAULT_CASE_DOC_TYPE}' THEN {text_at("doc", "opened_on")}
+                    ELSE {text_at("doc", "form.meta.timeEnd")} END AS time_text,
+               coalesce({flag_at("doc", "deleted")}, false) AS flagged
+        FROM {documents}),
+    {name} AS (
+        SELECT x.*, {RECORD_TYPE} AS own_type, {_ALLOWED} AS listed, {time_of("time_text")} AS record_time,
+               CASE WHEN record_time IS NOT NULL THEN left(time_text, 7) || '-1' END AS month,
+               record_time IS NOT NULL AND (topic = 'case-sql' OR raw_type IS NOT NULL) AS complete,
+               u.user_id, nullif(u.location_id, '') AS location_id
+        FROM {name}_header x LEFT JOIN field_users u ON u.user_id = x.author_id)"""
+
+
 _RECORDS = f"""
     dump_line AS (
         SELECT line_no, doc, {text_at("doc", "_id")} AS _id, {text_at("doc", "domain")} AS tenant
@@ -115,24 +137,32 @@ _RECORDS = f"""
         FROM case_docs
         UNION ALL SELECT false, 'form-sql', tenant, form_id, received_at, doc FROM form_docs
         UNION ALL SELECT true, 'case-sql', tenant, _id, NULL, doc FROM dumped),
-    header AS (
-        SELECT *,
-               CASE WHEN topic = 'form-sql' THEN {text_at("doc", "xmlns")}
-                    ELSE {text_at("doc", "type")} END AS raw_type,
-               coalesce(nullif({text_at("doc", "user_id")}, ''), nullif({text_at("doc", "meta.userID")}, ''))
-                   AS author_id,
-               CASE WHEN {text_at("doc", "doc_type")} = '{DEFAULT_CASE_DOC_TYPE}' THEN {text_at("doc", "opened_on")}
-                    ELSE {text_at("doc", "form.meta.timeEnd")} END AS time_text,
-               coalesce({flag_at("doc", "deleted")}, false) AS flagged
-        FROM any_doc),
-    any_record AS (
-        SELECT x.*, {RECORD_TYPE} AS own_type, {_ALLOWED} AS listed, {time_of("time_text")} AS record_time,
-               CASE WHEN record_time IS NOT NULL THEN left(time_text, 7) || '-1' END AS month,
-               record_time IS NOT NULL AND (topic = 'case-sql' OR raw_type IS NOT NULL) AS complete,
-               u.user_id, nullif(u.location_id, '') AS location_id
-        FROM header x LEFT JOIN field_users u ON u.user_id = x.author_id),
+    {_described("any_doc", "any_record")},
     record AS (SELECT * FROM any_record WHERE NOT is_dumped)"""
 
+# Each month's upserts, with the record as it was at the end of that month. ``doc`` is null if it did not exist.
+_ATTEMPTS = f"""
+    state AS (
+        SELECT topic, tenant, record_id AS _id, valid_from, state_no, doc FROM record_states
+        UNION ALL
+        SELECT topic, tenant, _id, saved_at, 0, doc FROM any_doc d WHERE NOT is_dumped AND NOT EXISTS (
+            SELECT 1 FROM record_states s WHERE (s.topic, s.tenant, s.record_id) = (d.topic, d.tenant, d._id))),
+    state_then AS (
+        SELECT u.*, doc
+        FROM (SELECT DISTINCT topic, tenant, record_type, _id, batch FROM accepted
+              WHERE NOT is_deletion AND topic IN ('case-sql', 'form-sql')) u
+        LEFT JOIN state s ON s.topic = u.topic AND s.tenant = u.tenant AND s._id = u._id
+                             AND strftime(valid_from, '%Y-%m') <= batch
+        QUALIFY row_number() OVER (
+            PARTITION BY u.topic, u.tenant, record_type, u._id, batch ORDER BY valid_from DESC, state_no DESC) = 1),
+    {_described("state_then", "attempt")},
+    deletion AS (
+        SELECT topic, tenant, record_type, _id, max(batch) AS deleted_in FROM accepted WHERE is_deletion GROUP BY ALL),
+    lake_then AS (
+        SELECT * FROM attempt LEFT JOIN deletion USING (topic, tenant, record_type, _id)
+        WHERE complete AND batch > coalesce(deleted_in, '')
+        QUALIFY batch = max(batch) OVER (PARTITION BY topic, tenant, record_type, _id))"""
+
 _LEAVES = """
     node AS (
         SELECT is_dumped, topic, _id, []::VARCHAR[] AS keys, []::UBIGINT[] AS place, doc::JSON AS val, 'OBJECT' AS tag
@@ -155,5 +185,6 @@ _LEAVES = """
 
 TERMS = f"""
     WITH RECURSIVE {_FEED}, {_RECORDS}, {_tree("locations", "")}, {_tree("locations_before", "_before")}, {_LEAVES},
+    {_ATTEMPTS},
     lake AS (SELECT * FROM survivor JOIN placed USING (topic, tenant, _id) WHERE complete),
     centre_chain AS (SELECT c.* FROM chain c JOIN locations USING (location_id) WHERE location_type = 'flwc')"""

@@ -9,8 +9,8 @@ from millpond.functions.times import month_label
 from millpond.model import CASE_TOPIC, DOCUMENT_PARTITIONS, DOCUMENT_TOPICS, RECORD_KEY
 from millpond.plans.workspace import Workspace, adding, read_or_empty, strings
 from millpond.sources.feeds import Replay, monthly
-from millpond.sources.segments import rate_limited
-from millpond.streaming import sinks
+from millpond.sources.paced import PacedFeed
+from millpond.streaming import service, sinks
 from millpond.streaming.form_case_match import FormCaseMatch
 from millpond.streaming.kinds import Documents, Steps
 from millpond.streaming.orderings import CheckedIngestion, FeedOrderIngestion, verdicts
@@ -26,9 +26,11 @@ def ingest_in_feed_order(spark: SparkSession, data_dir: str, messages_per_batch:
     steps = Steps([adding(*(f"notice.{column}" for column in position))])
 
     def ingest(job: FeedOrderIngestion) -> None:
-        messages = work.inputs.messages(job.kind.topic)
-        unlimited = messages_per_batch is None
-        job.run(monthly(messages) if unlimited else rate_limited(messages, messages_per_batch, work.scratch))
+        if messages_per_batch is None:
+            return work.ingest_monthly(job)
+        feed = PacedFeed(partial(work.inputs.messages, job.kind.topic), messages_per_batch)
+        with service.running({job: feed}) as (query,):
+            service.catch_up(query, feed)
 
     kinds = (Documents(work.inputs, topic, steps=steps) for topic in DOCUMENT_TOPICS)
     in_parallel(spark, (partial(ingest, work.ingestion(kind, FeedOrderIngestion)) for kind in kinds))

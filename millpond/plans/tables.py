@@ -29,10 +29,10 @@ _RETENTION_HOURS = 7 * 24
 
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a named table, partitioned by owner, from each case's highest revision, and read it by its name."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, named=True)
     table = work.new_table("latest_case_revisions")
     table.create(latest_per_key(_revisions(work), ["_id"], "revision_no"), OWNER_PARTITIONS)
-    return spark.table(table.name).selectExpr(
+    return spark.table(str(table.name)).selectExpr(
         "_id",
         "revision_no",
         "tenant",

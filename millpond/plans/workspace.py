@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millpond.lake.catalog import Lake
+from millpond.lake.publishing import CatalogName, Database
 from millpond.lake.table import Table
 from millpond.lake.writer import Step
 from millpond.operators import enrichment, notices
@@ -20,11 +22,15 @@ from millpond.streaming.kinds import RecordKind
 
 
 class Workspace:
-    """The input tables of a folder, with an empty lake and fresh checkpoints in scratch space."""
+    """The input tables of a folder, with an empty lake and fresh checkpoints in scratch space.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    The lake's tables are read by path, or if it is ``named`` also by name, in a new database of their own.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, *, named: bool = False):
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
+        self.database = f"scratch_{uuid4().hex}" if named else None
 
     @cached_property
     def scratch(self) -> Scratch:
@@ -32,8 +38,7 @@ class Workspace:
 
     @cached_property
     def lake(self) -> Lake:
-        """These jobs read their tables by path, so two types that want the same name need not stop them."""
-        return Lake(self.spark, self.scratch.path("lake"), require_names=False)
+        return Lake(self.spark, self.scratch.path("lake"), self.database)
 
     @cached_property
     def checkpoints(self) -> Checkpoints:
@@ -52,8 +57,9 @@ class Workspace:
         return self.inputs.derived(["field_users", tree], enrichment.author_levels).current()
 
     def new_table(self, name: str | None = None) -> Table:
-        """A table outside the lake, not yet created."""
-        return Table(self.spark, self.scratch.path("table"), name)
+        """A table outside the lake, not yet created. Only a named workspace can give it a ``name``."""
+        catalog_name = CatalogName(Database(self.spark, self.database), name) if name else None
+        return Table(self.spark, self.scratch.path("table"), catalog_name)
 
     def ingestion(self, kind: RecordKind, job_type: type[Ingestion] = Ingestion, **options) -> Ingestion:
         """A job that writes to this lake, by default whatever the allow lists admit."""

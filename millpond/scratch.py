@@ -2,15 +2,17 @@
 
 import atexit
 import tempfile
+from collections import Counter
 from collections.abc import Sequence
 from contextlib import suppress
 from typing import Self
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 
 from millpond.files import Files
+from millpond.functions.sql import exprs
 from millpond.session import is_local
 
 _WRITE_OPTIONS = {
@@ -45,6 +47,13 @@ class Scratch:
         parquet_writer(rows).partitionBy(*partition_by).save(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def save_measured(
+        self, rows: DataFrame, counts: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> tuple[DataFrame, Counter[str]]:
+        """Save the rows, and take the named SQL ``counts`` of them in the same pass."""
+        observation = Observation()
+        return self.save(rows.observe(observation, *exprs(*counts)), partition_by), Counter(observation.get)
+
     def split(self, rows: DataFrame, label: str) -> dict[str, DataFrame]:
         """Save the rows in one pass as a table per value of the SQL ``label``, a plain text, in order of the labels."""
         path = self.path("parts")

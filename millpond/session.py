@@ -50,7 +50,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def namespace_prefix(spark: SparkSession) -> str:

@@ -1,6 +1,5 @@
 """Feeds: what a streaming job reads, and how it is cut into batches."""
 
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -33,21 +32,12 @@ class LiveFeed(Feed):
     def stream(self) -> DataFrame:
         """The messages as a streaming DataFrame."""
 
-    def start(self, sink: Sink, checkpoint: str) -> list[StreamingQuery]:
-        """Stream into the sink in the background. Returns the queries that this takes, from source to sink."""
-        return [start_stream(sink(self.stream()), checkpoint)]
+    def start(self, sink: Sink, checkpoint: str) -> StreamingQuery:
+        """Stream into the sink in the background."""
+        return start_stream(sink(self.stream()), checkpoint)
 
     def run(self, sink: Sink, checkpoint: str) -> None:
-        queries = self.start(sink, checkpoint)
-        try:
-            while all(query.isActive for query in queries):
-                time.sleep(1)
-        finally:
-            for query in queries:
-                query.stop()
-        for query in queries:
-            if failure := query.exception():
-                raise failure
+        keep_running(self.start(sink, checkpoint))
 
 
 @dataclass(frozen=True)
@@ -143,6 +133,15 @@ def monthly(messages: DataFrame) -> Replay:
     return Replay(messages, MESSAGE_KEY, month_label("msg_time"))
 
 
+def keep_running(query: StreamingQuery) -> None:
+    """Wait until a query fails or is stopped. An interrupt stops it."""
+    try:
+        while not query.awaitTermination(1):
+            pass
+    finally:
+        query.stop()
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait until a running query has processed everything that reached its source before this call."""
     # The first wait can be ended by a look at the source that was already under way. The second cannot.

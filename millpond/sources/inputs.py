@@ -35,6 +35,8 @@ SCHEMAS = {
     "locations_before": _LOCATION_SCHEMA,
     "allowed_tenants": "tenant string",
     "allowed_types": "raw_type string, topic string",
+    "record_states": """
+        state_no bigint, topic string, record_id string, tenant string, valid_from timestamp_ntz, doc string""",
 }
 
 # Each topic's record store: its table, its id column and the column that says when a record was saved.
@@ -70,9 +72,14 @@ class Inputs:
             stores.append(self.table(name).selectExpr(*columns))
         return stores[0] if len(stores) == 1 else stores[0].union(stores[1])
 
+    def states(self, topic: str) -> DataFrame:
+        """What a topic's store has held over time: the columns of :meth:`records`, and ``state_no``."""
+        states = self.table("record_states").where(one_of("topic", [topic]))
+        return states.selectExpr("topic", "tenant", "record_id AS _id", "valid_from AS saved_at", "doc", "state_no")
+
     def allow_list(self) -> AllowList:
         """The allow lists as they are now. A running stream keeps those it started with."""
-        return AllowList.load(self.table("allowed_tenants"), self.table("allowed_types"))
+        return AllowList(self.table("allowed_tenants"), self.table("allowed_types"))
 
     def derived[T](self, tables: Sequence[str], build: Callable[..., T]) -> "Derived[T]":
         """What ``build`` makes of the tables and a scratch folder, shared by all jobs on these inputs."""

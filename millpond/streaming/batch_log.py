@@ -14,7 +14,7 @@ _log = logging.getLogger(__name__)
 
 _SCHEMA = """
     stream string, generation int, batch_id bigint, topic string, messages bigint, rejected bigint,
-    last_time timestamp_ntz, pulls bigint, largest_pull bigint,
+    last_time timestamp_ntz,
     tables array<struct<tenant string, record_type string, upsert_ids bigint, delete_ids bigint, rows_written bigint>>
 """
 
@@ -32,10 +32,7 @@ class TableCounts:
 
 @dataclass(frozen=True)
 class BatchReport:
-    """One batch. ``generation`` counts the resets of its checkpoint; ``last_time`` is that of its latest message.
-
-    A batch is one pull from the feed, unless a buffer has let several gather.
-    """
+    """One batch. ``generation`` counts the resets of its checkpoint; ``last_time`` is that of its latest message."""
 
     stream: str
     generation: int
@@ -44,8 +41,6 @@ class BatchReport:
     messages: int
     rejected: int
     last_time: str | None
-    pulls: int
-    largest_pull: int
     tables: list[TableCounts]
 
 
@@ -59,8 +54,8 @@ class BatchLog:
 
     def add(self, report: BatchReport) -> None:
         """Store a finished batch's report and log its totals."""
-        entry = f"{self._folder}/{quote(report.stream, safe='')}-{report.generation}/{report.batch_id}/report.json"
-        self._files.publish(entry, json.dumps(asdict(report)))
+        entry = f"{self._folder}/{quote(report.stream, safe='')}-{report.generation}/{report.batch_id}.json"
+        self._files.create(entry, json.dumps(asdict(report)))
         _log.info(
             "%s batch %d: %d messages, %d rejected, %d records written to %d tables",
             report.stream,

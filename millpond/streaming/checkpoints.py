@@ -10,16 +10,20 @@ class Checkpoints:
 
     def __init__(self, spark: SparkSession, base: str):
         self._base = base.rstrip("/")
-        self._files = Files(spark, self._base)
+        self.files = Files(spark, self._base)
+
+    def folder(self, name: str) -> str:
+        """The folder of all that is remembered under a name."""
+        return f"{self._base}/{name}"
 
     def generation(self, name: str) -> int:
         """How often the checkpoint has been reset."""
-        return max((int(entry) for entry in self._files.names(f"{self._base}/{name}") if entry.isdigit()), default=0)
+        return max((int(entry) for entry in self.files.names(self.folder(name)) if entry.isdigit()), default=0)
 
     def location(self, name: str) -> str:
         """The folder of the stream's current checkpoint."""
-        return f"{self._base}/{name}/{self.generation(name)}"
+        return f"{self.folder(name)}/{self.generation(name)}"
 
     def reset(self, name: str) -> None:
         """Make the stream's next run read its feed from the start. The old checkpoint is left as it is."""
-        self._files.make_folder(f"{self._base}/{name}/{self.generation(name) + 1}")
+        self.files.make_folder(f"{self.folder(name)}/{self.generation(name) + 1}")

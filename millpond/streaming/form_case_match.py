@@ -9,7 +9,7 @@ from millpond.functions.json_fields import Field, with_fields
 from millpond.functions.times import epoch_micros
 from millpond.lake.table import Table
 from millpond.model import CASE_TOPIC, FORM_TOPIC, MESSAGE_KEY
-from millpond.operators import notices
+from millpond.operators import narrowing, notices
 from millpond.operators.allow_list import AllowList
 from millpond.operators.ordered import earliest_nearby
 from millpond.scratch import Scratch
@@ -50,7 +50,7 @@ class FormCaseMatch:
         announced = batch.where(f"topic = '{CASE_TOPIC}'").selectExpr("tenant", "_id AS case_id", "micros")
         self._case_notices.append(_with_week(announced), ["week"])
 
-        forms = self._new_forms(batch)
+        forms = self.announced_forms(batch)
         if self.forms.exists():
             forms = forms.union(_between(self.forms, first - self._reach, last + self._reach).select(*_FORM))
         forms = scratch.save(forms.dropDuplicates(["_id"]))
@@ -61,8 +61,11 @@ class FormCaseMatch:
         )
         self.forms.upsert(scratch.save(_with_week(judged)), ["week"])
 
-    def _new_forms(self, batch: DataFrame) -> DataFrame:
-        found = batch.join(self._inputs.records(FORM_TOPIC), ["topic", "tenant", "_id"])
+    def announced_forms(self, batch: DataFrame) -> DataFrame:
+        """The form notices of a batch whose form names a case. Only their documents leave the scan of the store."""
+        requests = batch.where(f"topic = '{FORM_TOPIC}'")
+        narrow = narrowing.to_ids(requests, requests.count())
+        found = requests.join(narrow(self._inputs.records(FORM_TOPIC)), ["topic", "tenant", "_id"])
         return (
             with_fields(found.withColumnRenamed("_id", "form_id"), "doc", {"case_id": Field("form.case.case_id")})
             .where("case_id IS NOT NULL")

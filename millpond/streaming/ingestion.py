@@ -1,6 +1,7 @@
 """The ingestion job: from one topic's messages to the tables of a lake."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation
@@ -9,22 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from millpond.concurrency import in_parallel
 from millpond.functions.sql import exprs, literal
 from millpond.lake.catalog import Lake
-from millpond.lake.writer import Step, TableWrite, run_steps
+from millpond.lake.writer import Scope, Step, TableWrite, run_steps
 from millpond.model import ROUTE_KEY, Route
-from millpond.operators import notices
-from millpond.operators.frames import cached
-from millpond.scratch import Scratch
-from millpond.sources.feeds import Feed, LiveFeed
+from millpond.operators import narrowing, notices
+from millpond.operators.frames import cached, in_session, together_if_few
+from millpond.sources.feeds import Feed, LiveFeed, keep_running
+from millpond.sources.paced import PacedFeed
 from millpond.streaming.batch_log import BatchLog, BatchReport, TableCounts
 from millpond.streaming.checkpoints import Checkpoints
 from millpond.streaming.kinds import RecordKind
 
-_BATCH_TOTALS = (
-    "count(*) AS messages",
-    "count(reason) AS rejected",
-    "string(max(msg_time)) AS last_time",
-    "coalesce(max(batch_no) - min(batch_no) + 1, 0) AS pulls",
-)
+_BATCH_TOTALS = ("count(*) AS messages", "count(reason) AS rejected", "string(max(msg_time)) AS last_time")
 
 
 class Admission(Protocol):
@@ -74,14 +70,19 @@ class Ingestion:
         self._routing = routing
         self._on_batch = on_batch
 
-    def run(self, feed: Feed) -> None:
+    def run(self, feed: Feed | PacedFeed) -> None:
         """Ingest the feed until it ends, which a live one does not."""
+        if isinstance(feed, PacedFeed):
+            return keep_running(self.start(feed))
         checkpoint = self._checkpoints.location(self.name)
         in_parallel(self.lake.spark, [lambda: feed.run(self._sink, checkpoint), self.kind.prepare])
 
-    def start(self, feed: LiveFeed) -> list[StreamingQuery]:
-        """Ingest a live feed in the background, until the returned queries are stopped."""
-        return feed.start(self._sink, self._checkpoints.location(self.name))
+    def start(self, feed: LiveFeed | PacedFeed) -> StreamingQuery:
+        """Ingest a live feed in the background, until the returned query is stopped."""
+        checkpoint = self._checkpoints.location(self.name)
+        if isinstance(feed, PacedFeed):
+            return feed.start(lambda messages, batch_id: self._process(self.decode(messages), batch_id), checkpoint)
+        return feed.start(self._sink, checkpoint)
 
     def reset_checkpoint(self) -> None:
         """Make the next run read the feed from its start. The tables stay, and are merged into again."""
@@ -89,59 +90,54 @@ class Ingestion:
 
     def decode(self, messages: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself, and so may keep state between batches."""
-        batch_no = "batch_no" if "batch_no" in messages.columns else "0L AS batch_no"
-        return notices.decode(messages.where(f"topic = {literal(self.kind.topic)}"), batch_no).selectExpr(
+        return notices.decode(messages.where(f"topic = {literal(self.kind.topic)}")).selectExpr(
             *ROUTE_KEY,
             "_id",
             *notices.FEED_ORDER,
-            "batch_no",
             "is_deletion",
             f"{self._accepted} AS is_accepted",
             "reason",
             "IF(reason IS NULL, NULL, msg_value) AS msg_value",
         )
 
-    def apply(self, accepted: DataFrame, actions: DataFrame) -> list[TableWrite]:
+    def apply(self, accepted: DataFrame, actions: DataFrame, scope: Scope) -> list[TableWrite]:
         """Change the tables as one batch's ``accepted`` notices ask; ``actions`` sums them up by record."""
-        return self.kind.apply(self.lake, actions)
+        return self.kind.apply(self.lake, actions, scope)
 
     def _sink(self, messages: DataFrame) -> DataStreamWriter:
         return self.decode(messages).writeStream.outputMode("update").foreachBatch(self._process)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.lake.spark) as scratch:
+        with cached(in_session(batch, self.lake.spark)) as decoded:
             observation = Observation()
-            decoded = scratch.save(batch.observe(observation, *exprs(*_BATCH_TOTALS)))
+            decoded.observe(observation, *exprs(*_BATCH_TOTALS)).write.save(format="noop", mode="append")
             totals = observation.get
+
+            def quarantine() -> None:
+                if totals["rejected"]:
+                    self.lake.rejected_messages.add(notices.malformed(decoded), totals["messages"])
+
             if self._strict and totals["rejected"]:
-                self._quarantine(decoded, totals["rejected"])
+                quarantine()
                 raise MalformedNotices(f"batch {batch_id} of {self.name} has {totals['rejected']} malformed notices")
-            work = [
-                lambda: self._apply_and_count(run_steps(decoded.where("is_accepted"), self._routing)),
-                lambda: _largest_pull(decoded) if totals["pulls"] > 1 else totals["messages"],
-                lambda: self._quarantine(decoded, totals["rejected"]),
-            ]
-            tables, largest_pull, _ = in_parallel(self.lake.spark, work)
+            accepted = run_steps(decoded.where("is_accepted"), self._routing)
+            apply = partial(self._apply_and_count, accepted, totals["messages"])
+            tables, _ = in_parallel(self.lake.spark, [apply, quarantine])
         position = self.name, self._checkpoints.generation(self.name), batch_id
-        report = BatchReport(*position, self.kind.topic, **totals, largest_pull=largest_pull, tables=tables)
+        report = BatchReport(*position, self.kind.topic, **totals, tables=tables)
         self.batch_log.add(report)
         if self._on_batch is not None:
             self._on_batch(report)
 
-    def _quarantine(self, decoded: DataFrame, rejected: int) -> None:
-        if rejected:
-            self.lake.rejected_messages.add(notices.malformed(decoded))
-
-    def _apply_and_count(self, accepted: DataFrame) -> list[TableCounts]:
-        with cached(notices.net_actions(accepted, batch_no="batch_no")) as actions:
-            per_table = actions.groupBy(*ROUTE_KEY).sum("upsert_count", "delete_count")
-            writes, requested = in_parallel(self.lake.spark, [lambda: self.apply(accepted, actions), per_table.collect])
-        written = {write.route: write.upserts for write in writes}
+    def _apply_and_count(self, accepted: DataFrame, messages: int) -> list[TableCounts]:
+        with cached(notices.net_actions(together_if_few(accepted, messages))) as actions:
+            sums = exprs("sum(upsert_count)", "sum(delete_count)", "count(*)")
+            per_table = together_if_few(actions, messages).groupBy(*ROUTE_KEY).agg(*sums).collect()
+            if not (requested := {Route(*row[:3]): row[3:] for row in sorted(per_table)}):
+                return []
+            scope = Scope(requested, narrowing.to_ids(actions, sum(records for *_, records in requested.values())))
+            written = {write.route: write.upserts for write in self.apply(accepted, actions, scope)}
         return [
-            TableCounts(tenant, record_type, upserts, deletes, written.get(Route(tenant, topic, record_type), 0))
-            for tenant, topic, record_type, upserts, deletes in sorted(requested)
+            TableCounts(route.tenant, route.record_type, upserts, deletes, written.get(route, 0))
+            for route, (upserts, deletes, _) in requested.items()
         ]
-
-
-def _largest_pull(decoded: DataFrame) -> int:
-    return decoded.groupBy("batch_no").count().selectExpr("max(count)").first()[0]

@@ -7,32 +7,32 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from millpond.concurrency import in_parallel
-from millpond.functions.sql import exprs, named
+from millpond.functions.json_fields import Field, with_fields
+from millpond.functions.leaves import SEPARATOR
+from millpond.functions.sql import named
 from millpond.lake.catalog import Lake
-from millpond.lake.writer import Step, TableWrite, run_steps, write_batch
+from millpond.lake.writer import Scope, Step, TableWrite, run_steps, write_batch
 from millpond.model import (
     DOCUMENT_PARTITIONS,
     FORM_TOPIC,
     LEVELS,
     LOCATION_PARTITIONS,
     LOCATION_TOPIC,
+    OWNER_PARTITIONS,
     RECORD_KEY,
     ROUTE_KEY,
 )
 from millpond.operators import enrichment, evolution, hierarchy, records
 from millpond.operators.allow_list import AllowList
-from millpond.operators.frames import cached
+from millpond.operators.narrowing import Filter
 from millpond.operators.notices import IS_DELETED, IS_UPSERTED
 from millpond.scratch import Scratch
-from millpond.session import namespace_prefix
 from millpond.sources.inputs import Inputs
 
 # What a document brings along on its way to the table, which steps may use but which is not stored.
 _WORKING_COLUMNS = (
     "upsert_count",
     "delete_count",
-    "upserted_in",
-    "deleted_in",
     "notice",
     "saved_at",
     "doc_type",
@@ -69,14 +69,18 @@ class RecordKind(Protocol):
     def prepare(self) -> object:
         """Bring the lookup tables up to date. Calling this early lets that overlap with other work."""
 
-    def apply(self, lake: Lake, actions: DataFrame) -> list[TableWrite]:
+    def apply(self, lake: Lake, actions: DataFrame, scope: Scope) -> list[TableWrite]:
         """Carry out a batch's net actions: all its upserts, then all its deletes."""
 
 
 class Documents:
     """Cases or forms: fetched from their store, placed in the location tree, dated and flattened.
 
-    ``tree`` names the input table of locations. Without one, records get no level ids and are partitioned by month.
+    :param tree: names the input table of locations. Without one, records get no level ids and are partitioned by month.
+    :param partition_by: by default month and supervisor. A column that neither enrichment nor a step before flattening
+        adds is the document's text field of that name.
+    :param as_of: SQL for a time, over a request's last ``notice``. Records are then fetched as they were at that time.
+    :param replace_rows: clear the columns that a batch lacks in the rows that it updates, rather than keep them.
     """
 
     def __init__(
@@ -87,6 +91,8 @@ class Documents:
         tree: str | None = "locations",
         steps: Steps = Steps(),
         partition_by: Sequence[str] | None = None,
+        as_of: str | None = None,
+        replace_rows: bool = False,
     ):
         self.topic = topic
         self._inputs = inputs
@@ -94,37 +100,50 @@ class Documents:
         self._authors = inputs.derived(["field_users", tree], enrichment.author_levels) if tree else None
         usual_partitions = DOCUMENT_PARTITIONS if tree else ("month",)
         self._partition_by = usual_partitions if partition_by is None else partition_by
+        self._as_of = as_of
+        self._replace_rows = replace_rows
 
     def prepare(self) -> DataFrame | None:
         return self._authors.current() if self._authors else None
 
-    def apply(self, lake: Lake, actions: DataFrame) -> list[TableWrite]:
-        return self.store(lake, self.fetch(actions.where(IS_UPSERTED)), actions.where(IS_DELETED))
+    def apply(self, lake: Lake, actions: DataFrame, scope: Scope) -> list[TableWrite]:
+        return self.store(lake, self.fetch(actions.where(IS_UPSERTED), scope.narrow), actions.where(IS_DELETED), scope)
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """The current documents of the requested records."""
-        return records.fetch(requests, self._inputs.records(self.topic))
+    def fetch(self, requests: DataFrame, narrow: Filter) -> DataFrame:
+        """The documents of the requested records."""
+        store = self._inputs.records(self.topic)
+        if self._as_of is None:
+            return records.fetch(requests, store, narrow)
+        return records.fetch_as_of(requests, store, self._inputs.states(self.topic), self._as_of, narrow)
 
     def backfill(self, lake: Lake, allowed: AllowList) -> list[TableWrite]:
         """Store every allowed record that is not marked as deleted, whether or not it was ever announced."""
         return self.load(lake, self._live_records(allowed))
 
     def resync(self, lake: Lake, allowed: AllowList) -> list[TableWrite]:
-        """Backfill, and also remove the rows whose record is gone, marked as deleted or of another type.
+        """Make the tables hold what a backfill into an empty lake would.
 
+        Rows are replaced whole, and removed if their record is gone, incomplete, marked as deleted or of another type.
         Rows that are right already are not rewritten. Tables of tenants and types that are not listed are left alone.
         """
-        prefix = namespace_prefix(lake.spark)
-        stored = lake.read_fields({}, self.topic).where(allowed.routes(self.topic, prefix).condition)
-        live = self._live_records(allowed)
+        stored = lake.read_fields({}, self.topic).where(allowed.route_condition)
+        live = self._live_records(allowed).selectExpr("*", "record_type AS own_type")
         with Scratch(lake.spark) as scratch:
-            return self.load(lake, live, scratch.save(stored.join(live, list(RECORD_KEY), "left_anti")))
+            surplus = scratch.save(stored.join(live.where(records.COMPLETE), list(RECORD_KEY), "left_anti"))
+            return self.store(lake, live, surplus, replace_rows=True)
 
-    def load(self, lake: Lake, described: DataFrame, deletes: DataFrame | None = None) -> list[TableWrite]:
+    def load(self, lake: Lake, described: DataFrame) -> list[TableWrite]:
         """Store described documents under their own tenant and type."""
-        return self.store(lake, described.selectExpr("*", "record_type AS own_type"), deletes)
+        return self.store(lake, described.selectExpr("*", "record_type AS own_type"))
 
-    def store(self, lake: Lake, fetched: DataFrame, deletes: DataFrame | None = None) -> list[TableWrite]:
+    def store(
+        self,
+        lake: Lake,
+        fetched: DataFrame,
+        deletes: DataFrame | None = None,
+        scope: Scope | None = None,
+        replace_rows: bool = False,
+    ) -> list[TableWrite]:
         """Write the complete ones of the fetched documents and quarantine the others."""
         rows, documents = fetched, ["doc"]
         if self.topic == FORM_TOPIC:
@@ -134,13 +153,16 @@ class Documents:
             rows = enrichment.with_levels(rows, authors).selectExpr("*", f"{enrichment.UNUSUAL_LEVEL_IDS} AS _unusual")
             documents.append("_unusual")
         rows = run_steps(rows, self._steps.after_enrichment).drop(*_WORKING_COLUMNS)
+        lacking = {name: Field(name.replace(SEPARATOR, ".")) for name in self._partition_by if name not in rows.columns}
         return write_batch(
             lake,
-            rows,
+            with_fields(rows, "doc", lacking) if lacking else rows,
             deletes,
+            scope=scope or Scope(lake.tables(self.topic)),
             partition_by=self._partition_by,
             documents=documents,
             steps=self._steps.after_flattening,
+            replace_rows=replace_rows or self._replace_rows,
         )
 
     def _live_records(self, allowed: AllowList) -> DataFrame:
@@ -169,18 +191,18 @@ class Centres:
         """The row of every centre, for filling a table before its feed begins."""
         return run_steps(self._rows.current(), self._steps)
 
-    def apply(self, lake: Lake, actions: DataFrame) -> list[TableWrite]:
+    def apply(self, lake: Lake, actions: DataFrame, scope: Scope) -> list[TableWrite]:
         rows, closure = self.prepare()
-        changed = actions.where(IS_UPSERTED).selectExpr(*ROUTE_KEY, "_id AS ancestor_id", "upserted_in")
-        below = (
-            changed.join(closure, "ancestor_id")
-            .groupBy(*exprs(*ROUTE_KEY, "location_id AS _id"))
-            .agg(*exprs("max(upserted_in) AS upserted_in"))
+        changed = actions.where(IS_UPSERTED).selectExpr(*ROUTE_KEY, "_id AS ancestor_id")
+        below = changed.join(closure, "ancestor_id").selectExpr(*ROUTE_KEY, "location_id AS _id").distinct()
+        return write_batch(
+            lake,
+            below.join(run_steps(rows, self._steps), "_id"),
+            actions.where(IS_DELETED),
+            scope=Scope(scope.routes),
+            partition_by=LOCATION_PARTITIONS,
+            replace_rows=True,
         )
-        with cached(below):
-            upserts = below.drop("upserted_in").join(run_steps(rows, self._steps), "_id")
-            deletes = actions.drop("upserted_in").join(below, list(RECORD_KEY), "left").where(IS_DELETED)
-            return write_batch(lake, upserts, deletes, partition_by=LOCATION_PARTITIONS, replace_rows=True)
 
 
 def kind_of(inputs: Inputs, topic: str) -> RecordKind:
@@ -188,6 +210,11 @@ def kind_of(inputs: Inputs, topic: str) -> RecordKind:
     return Centres(inputs) if topic == LOCATION_TOPIC else Documents(inputs, topic)
 
 
+def own_kind(inputs: Inputs, topic: str, partition_by: Sequence[str] | None = None, **options) -> Documents:
+    """A caller's own kind of :class:`Documents`. Unless it names its partition columns, it is partitioned by owner."""
+    return Documents(inputs, topic, partition_by=OWNER_PARTITIONS if partition_by is None else partition_by, **options)
+
+
 def _centre_rows(locations: DataFrame, scratch: Scratch) -> DataFrame:
     unusual = sorted({level for (level,) in locations.select("location_type").distinct().collect()} - set(LEVELS))
     values = hierarchy.level_columns([*LEVELS, *unusual], hierarchy.LEVEL_DETAILS)

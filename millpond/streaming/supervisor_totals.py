@@ -7,7 +7,7 @@ from millpond.functions.json_fields import Field
 from millpond.functions.sql import exprs
 from millpond.lake.table import Table
 from millpond.model import CASE_TOPIC, RECORD_KEY
-from millpond.operators import enrichment, notices, records
+from millpond.operators import enrichment, narrowing, notices, records
 from millpond.operators.allow_list import AllowList
 from millpond.scratch import Scratch
 from millpond.sources.inputs import Inputs
@@ -37,8 +37,9 @@ class SupervisorTotals:
         return for_each_saved_batch(self._inputs.spark, notices.last_notices(accepted), self._process)
 
     def _process(self, last_notices: DataFrame, scratch: Scratch) -> None:
-        store = self._inputs.records(CASE_TOPIC)
-        cases = records.fetch(last_notices.where("NOT is_deletion"), store, {"closed": Field("closed", "boolean")})
+        requests, store = last_notices.where("NOT is_deletion"), self._inputs.records(CASE_TOPIC)
+        narrow = narrowing.to_ids(requests, requests.count())
+        cases = records.fetch(requests, store, narrow, {"closed": Field("closed", "boolean")})
         placed = enrichment.with_levels(cases.where(records.COMPLETE), self._authors.current())
         counted = placed.selectExpr(*RECORD_KEY, "supervisor_id", "closed IS NOT TRUE AS is_open")
         changes = last_notices.join(counted, list(RECORD_KEY), "left").selectExpr(
@@ -48,7 +49,7 @@ class SupervisorTotals:
 
     def _update_totals(self, counted_version: int) -> None:
         reflected = self.totals.version().notes["counted_version"] if self.totals.exists() else 0
-        gone, come = self._counted.read_changed_files(reflected, counted_version)
+        gone, come = self._counted.read_changes(reflected, counted_version)
         terms = _weighted(gone, -1).union(_weighted(come, 1))
         if reflected:
             terms = terms.unionByName(self.totals.read())

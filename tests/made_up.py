@@ -53,6 +53,13 @@ def form(record_id: str, received: str = "01-10 12:00", answers: dict | None = N
     return dict(form_id=record_id, tenant=TENANT, received_at=at(received), doc=json.dumps(doc))
 
 
+def state(number: int, since: str, record: dict, **changes) -> dict:
+    """A record from :func:`case` or :func:`form` as its store held it from some time on."""
+    topic, record_id = (CASE_TOPIC, record["case_id"]) if "case_id" in record else (FORM_TOPIC, record["form_id"])
+    key = dict(state_no=number, topic=topic, record_id=record_id, tenant=record["tenant"])
+    return key | dict(valid_from=at(since), doc=record["doc"]) | changes
+
+
 def location(location_id: str, parent_id: str | None, level: str, **fields) -> dict:
     details = dict(tenant=TENANT, location_name=location_id.title(), site_code=f"c-{location_id}", is_archived=False)
     return dict(location_id=location_id, parent_id=parent_id, location_type=level) | details | fields
@@ -130,6 +137,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "form_docs": _awkward_forms(),
         "case_dump": _awkward_dump(),
         "case_revisions": _awkward_revisions(),
+        "record_states": _awkward_states(),
         "field_users": [*_USUAL_TABLES["field_users"], *others],
         "locations": [*TREE, *irregular],
         "locations_before": [*earlier, location("closed", "east", "flwc"), *irregular[2:]],
@@ -222,6 +230,21 @@ def _awkward_dump() -> list[dict]:
     return [dict(line_no=3 * number, line_text=text) for number, text in enumerate(lines)]
 
 
+def _awkward_states() -> list[dict]:
+    return [
+        state(1, "01-01", case("plain", owner_id="red", properties={"phone": "555 0100"})),
+        state(3, "02-29 23:59:59.999999", case("plain", owner_id="a/b", modified_on="soon")),
+        state(2, "02-29 23:59:59.999999", case("plain", owner_id="lost the tie")),
+        state(4, "03-01", case("plain", owner_id="too late")),
+        state(5, "01-02", case("o'hara, J/1", owner_id="", properties={"phone": "555 0199"})),
+        state(6, "01-02", case("odd-fields", owner_id=7, properties={"phone": 5550123})),
+        state(7, "01-02", case("flagged")),
+        state(8, "01-20", case("flagged"), doc=None),
+        state(9, "01-02", case("undated", opened_on="soon")),
+        state(10, "03-05", form("visit")),
+    ]
+
+
 def _awkward_revisions() -> list[dict]:
     details = {"age": 4, "contact": {"phone": "1", "address": {"village": "Up", "ward": None}}}
     return [

@@ -58,7 +58,7 @@ def test_cells_are_the_leaves_of_each_document(spark):
 
 
 def test_documents_make_the_round_trip_through_a_growing_table(spark, tmp_path):
-    generator, lake = random.Random(2), Lake(spark, str(tmp_path))
+    generator, lake = random.Random(2), Lake(spark, str(tmp_path), database=None)
     batches = [{f"{batch}-{number}": random_document(generator) for number in range(12)} for batch in range(2)]
     store(lake, batches[0])
     table = store(lake, batches[1])
@@ -79,7 +79,7 @@ def test_documents_make_the_round_trip_through_a_growing_table(spark, tmp_path):
 
 
 def test_an_always_empty_list_fixes_no_type(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path))
+    lake = Lake(spark, str(tmp_path), database=None)
     assert "items" not in store(lake, {"a": {"items": [], "unset": None}}).columns
     table = store(lake, {"b": {"items": [{"count": 1}], "unset": 4}, "c": {"items": []}})
     assert dict(table.dtypes) == {"_id": "string", "unset": "bigint", "items": "array<struct<count:bigint>>"}

@@ -1,18 +1,17 @@
 """What a running ingestion does besides filling tables: quarantine, restarts, steps, orderings and live feeds."""
 
 from datetime import datetime
-from pathlib import Path
-from threading import Event
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from millpond.model import CASE_TOPIC, MESSAGE_KEY, Route
+from millpond.operators import allow_list
 from millpond.plans.operating import CrashingIngestion
 from millpond.plans.workspace import Workspace, adding
 from millpond.sources import feeds
-from millpond.sources.buffer import BufferedFeed
-from millpond.sources.segments import SegmentFolders
+from millpond.sources.paced import PacedFeed
 from millpond.streaming import service
 from millpond.streaming.kinds import Centres, Documents, Steps
 from millpond.streaming.orderings import FeedOrderIngestion
@@ -33,6 +32,10 @@ def homes(work: Workspace, *columns: str) -> list[tuple]:
     return rows_of(work.lake.table(HOMES).read(), "_id", *columns)
 
 
+def paced(work: Workspace, messages_per_batch: int) -> PacedFeed:
+    return PacedFeed(partial(work.inputs.messages, CASE_TOPIC), messages_per_batch, idle_seconds=0.1)
+
+
 def test_what_cannot_be_stored_is_quarantined_and_counted(workspace):
     undated = case("undated", opened_on="soon")
     feed = [message(1, "01-02", "good"), message(2, "01-02", "undated"), BROKEN, BROKEN]
@@ -41,7 +44,7 @@ def test_what_cannot_be_stored_is_quarantined_and_counted(workspace):
     work.ingest_monthly(work.ingestion(Documents(work.inputs, CASE_TOPIC), on_batch=reports.append))
 
     assert homes(work, "month", "supervisor_id") == [("good", "2023-12-1", "east")]
-    (file,) = work.lake.table(HOMES).version().files
+    (file,) = work.lake.table(HOMES).read().inputFiles()
     assert "/month=2023-12-1/supervisor_id=east/" in file
     assert rows_of(work.lake.rejected_messages.read(), "reason", "msg_value") == [("not_object", BROKEN["msg_value"])]
     assert rows_of(work.lake.rejected_records.read(), "reason", "doc") == [("invalid_time", undated["doc"])]
@@ -51,11 +54,11 @@ def test_what_cannot_be_stored_is_quarantined_and_counted(workspace):
 
 def test_strict_ingestion_stops_before_it_writes(workspace):
     work = workspace(change_feed=[message(1, "01-02", "good"), BROKEN], case_docs=[case("good")])
-    live = SegmentFolders(work.scratch, [CASE_TOPIC])
-    live.publish(work.inputs.messages())
+    live = feeds.FolderFeed(work.spark, work.scratch.path("feed"))
+    work.inputs.messages().write.parquet(live.folder)
     job = work.ingestion(Documents(work.inputs, CASE_TOPIC, tree=None), strict=True)
     with pytest.raises(StreamingQueryException, match="1 malformed notices"):
-        job.run(BufferedFeed(live.feeds[CASE_TOPIC]))
+        job.run(live)
     assert work.spark.streams.active == []
     assert (work.lake.tables(), work.lake.rejected_messages.read().count()) == ({}, 1)
 
@@ -108,55 +111,56 @@ def test_unusual_levels_get_columns_too(workspace):
 
 def test_a_live_service_keeps_its_limit_and_sees_changed_inputs(workspace):
     feed = [message(offset, "01-01", name) for offset, name in enumerate("abba")]
-    work = workspace(change_feed=feed[:3], case_docs=[case("a", name="Old"), case("b", name="Other")])
-    live, reports = SegmentFolders(work.scratch, [CASE_TOPIC], messages_per_batch=2), []
+    work = workspace(change_feed=feed, case_docs=[case("a", name="Old"), case("b", name="Other")])
+    growing, reports = work.scratch.path("feed"), []
+    work.inputs.messages().where("msg_offset < 3").write.parquet(growing)
+    live = PacedFeed(lambda: work.spark.read.parquet(growing), messages_per_batch=2, idle_seconds=0.1)
     job = work.ingestion(Documents(work.inputs, CASE_TOPIC), on_batch=reports.append)
-    with service.running({job: live.feeds[CASE_TOPIC]}) as (query,):
-        live.publish(work.inputs.messages())
-        feeds.drain(query)
-        workspace(change_feed=feed[3:], case_docs=[case("a", name="New")], field_users=[user("ana", "ford")])
-        live.publish(work.inputs.messages())
-        feeds.drain(query)
+    with service.running({job: live}) as (query,):
+        service.catch_up(query, live)
+        workspace(change_feed=feed[2:], case_docs=[case("a", name="New")], field_users=[user("ana", "ford")])
+        work.inputs.messages().write.parquet(growing, mode="append")
+        service.catch_up(query, live)
     assert ([report.messages for report in reports], query.isActive) == ([2, 1, 1], False)
     assert homes(work, "name", "supervisor_id") == [("a", "New", "west"), ("b", "Other", "east")]
 
 
-def test_buffered_pulls_are_merged_together_in_their_order(workspace):
-    pairs = [("a", False), ("a", True), ("b", True), ("c", False), ("b", False), ("d", False), ("c", True)]
-    feed = [message(offset, "01-01", name, delete=delete) for offset, (name, delete) in enumerate(pairs)]
-    work = workspace(change_feed=feed, case_docs=[case(name) for name in "abcd"])
-    live, reports, may_go_on = SegmentFolders(work.scratch, [CASE_TOPIC], messages_per_batch=2), [], Event()
-
-    def report_and_wait(report) -> None:
-        reports.append(report)
-        may_go_on.wait(timeout=120)
-
-    job = work.ingestion(Documents(work.inputs, CASE_TOPIC, tree=None), on_batch=report_and_wait)
-    with service.running({job: BufferedFeed(live.feeds[CASE_TOPIC])}) as (pulling, merging):
-        live.publish(work.inputs.messages())
-        feeds.drain(pulling)
-        may_go_on.set()
-        feeds.drain(merging)
-        assert len(reports) <= 2
-        assert (sum(report.pulls for report in reports), max(report.largest_pull for report in reports)) == (4, 2)
-        assert homes(work) == [("b",), ("d",)]
-
-        live.publish(work.inputs.messages().where("msg_offset = 0"))
-        feeds.drain(pulling)
-        feeds.drain(merging)
-    assert homes(work) == [("a",), ("b",), ("d",)]
-    assert len(list(Path(work.checkpoints.location(job.name)).rglob("*.parquet"))) == 1
-
-
-def test_a_later_pull_brings_back_a_centre_through_its_ancestor(workspace):
-    changes = [("mill", True), ("top", False), ("ford", True)]
-    feed = [message(1 + at, "01-01", name, "location", delete=delete) for at, (name, delete) in enumerate(changes)]
+def test_a_paced_stream_resumes_and_a_recreated_record_has_no_old_value(workspace):
+    feed = [message(offset, "01-01", "a", delete=offset == 1) for offset in range(3)]
+    work, reports = workspace(change_feed=feed, case_docs=[case("a", name="Old")]), []
+    cases = Documents(work.inputs, CASE_TOPIC, tree=None)
+    with pytest.raises(StreamingQueryException, match="recovery drill"):
+        work.ingestion(cases, CrashingIngestion, healthy_batches=1).run(paced(work, 1))
+    assert homes(work, "name") == [("a", "Old")]
+
+    workspace(change_feed=feed, case_docs=[case("a")])
+    with service.running({work.ingestion(cases, on_batch=reports.append): (live := paced(work, 1))}) as (query,):
+        service.catch_up(query, live)
+    assert [(report.batch_id, report.messages) for report in reports] == [(1, 1), (2, 1)]
+    assert homes(work, "name") == [("a", None)]
+
+
+def test_a_later_batch_brings_back_a_centre_through_its_ancestor(workspace):
+    changes = [("01-01", "mill", True), ("02-01", "top", False), ("02-01", "ford", True)]
+    feed = [message(at, day, name, "location", delete=delete) for at, (day, name, delete) in enumerate(changes)]
     work = workspace(change_feed=feed)
-    pulls = work.inputs.messages().selectExpr("*", "msg_offset DIV 2 AS batch_no")
-    work.ingestion(Centres(work.inputs)).run(feeds.monthly(pulls))
+    work.ingest_monthly(work.ingestion(Centres(work.inputs)))
     assert rows_of(work.lake.read_fields({}), "_id") == [("mill",)]
 
 
+def test_long_allow_lists_admit_the_same_notices(workspace):
+    unused = range(2 * allow_list.MAX_WRITTEN_ENTRIES)
+    feed = [message(1, "01-01", "a"), message(2, "01-01", "b", document_subtype="barn"), BROKEN]
+    work = workspace(
+        change_feed=[*feed, message(3, "01-01", "c", domain="south")],
+        case_docs=[case("a"), case("b"), case("c", "south")],
+        allowed_tenants=[{"tenant": name} for name in (*map(str, unused), made_up.TENANT, made_up.TENANT)],
+        allowed_types=[{"topic": CASE_TOPIC, "raw_type": name} for name in (*map(str, unused), "home", "home")],
+    )
+    work.ingest_monthly(work.ingestion(Documents(work.inputs, CASE_TOPIC, tree=None)))
+    assert rows_of(work.lake.read_fields({}), "record_type", "_id") == [("home", "a")]
+
+
 def test_kafka_rows_become_messages(spark):
     rows = spark.sql(
         """SELECT binary('k') AS key, binary('é') AS value, 'case-sql' AS topic, 2 AS partition, 7L AS offset,

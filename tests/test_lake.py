@@ -1,19 +1,27 @@
 """Many tables: routing a batch, naming tables, and offering them to other tools."""
 
+import json
 from pathlib import Path
 
 import pytest
 
-from millpond.lake import publishing, writer
-from millpond.lake.catalog import Lake, TableNameClash
+from millpond.lake import writer
+from millpond.lake.catalog import Lake
+from millpond.lake.publishing import TableNameClash
 from millpond.lake.writer import delete_batch, write_batch
 from millpond.model import Route
+from millpond.operators import flatten
 from tests.made_up import frame, rows_of
 
 
 @pytest.fixture
-def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, f"{tmp_path}/lake")
+def database(tmp_path) -> str:
+    return tmp_path.name
+
+
+@pytest.fixture
+def lake(spark, tmp_path, database) -> Lake:
+    return Lake(spark, f"{tmp_path}/lake", database)
 
 
 def records(spark, *rows: tuple[str, str, str]):
@@ -25,11 +33,11 @@ def contents(lake: Lake) -> list[tuple]:
     return rows_of(lake.read_fields({"owner": "string"}), "record_type", "_id", "owner")
 
 
-def test_a_batch_reaches_each_table_and_deletes_come_last(spark, lake):
+def test_a_batch_reaches_each_table_and_deletes_come_last(spark, lake, database):
     write_batch(lake, records(spark, ("home", "a", "red"), ("well", "a", "red")), partition_by=["owner"])
     upserts = records(spark, ("home", "a", "blue"), ("home", "b", "blue"), ("barn", "c", "red"))
     deletes = records(spark, ("home", "b", None), ("well", "a", None), ("barn", "c", None))
-    writes = write_batch(Lake(spark, lake.base), upserts, deletes, partition_by=["owner"])
+    writes = write_batch(Lake(spark, lake.base, database), upserts, deletes, partition_by=["owner"])
     assert [(write.route.record_type, write.version.operation, write.matched) for write in writes] == [
         ("barn", "create", 0),
         ("home", "merge", 1),
@@ -37,22 +45,21 @@ def test_a_batch_reaches_each_table_and_deletes_come_last(spark, lake):
     ]
     assert contents(lake) == [("home", "a", "blue")]
     reader = spark.newSession()
-    Lake(reader, lake.base).register_tables()
-    assert [rows_of(session.table("north_case_sql_home")) for session in (spark, reader)] == [[("a", "blue")]] * 2
+    by_name = [rows_of(reader.table(f"{database}.north_case_sql_{name}")) for name in ("barn", "home", "well")]
+    assert by_name == [[], [("a", "blue")], []]
 
 
 def test_a_table_that_changes_after_the_lookup_is_looked_up_again(spark, lake, monkeypatch):
     (write,) = write_batch(lake, records(spark, ("home", "a", "red"), ("home", "b", "red")))
-    look_up = writer.look_up
+    with_effects = writer.with_effects
 
-    def look_up_then_compact(*arguments):
-        found = look_up(*arguments)
-        lake.table(write.route).compact(partition_by=["owner"])
-        return found
+    def look_up_then_delete(*arguments):
+        lake.table(write.route).delete(frame(spark, [("a",)], "_id string"))
+        return with_effects(*arguments)
 
-    monkeypatch.setattr(writer, "look_up", look_up_then_compact)
-    write_batch(lake, records(spark, ("home", "a", "blue")))
-    assert contents(lake) == [("home", "a", "blue"), ("home", "b", "red")]
+    monkeypatch.setattr(writer, "with_effects", look_up_then_delete)
+    write_batch(lake, records(spark, ("home", "a", "red"), ("home", "b", "blue")))
+    assert contents(lake) == [("home", "a", "red"), ("home", "b", "blue")]
 
 
 def test_a_column_that_comes_back_in_another_case_is_kept_apart(spark, lake):
@@ -74,7 +81,7 @@ def test_two_types_never_share_a_table_name(spark, lake):
         write_batch(lake, clashing)
     assert lake.tables() == {}
 
-    by_path = Lake(spark, lake.base, require_names=False)
+    by_path = Lake(spark, lake.base, database=None)
     write_batch(by_path, clashing)
     assert contents(by_path) == [("A_b", "2", "red"), ("a-b", "1", "red")]
 
@@ -83,24 +90,39 @@ def test_no_type_leads_out_of_its_folder(spark, lake, tmp_path):
     types = ["../../../out", "..", "_hidden", "http://x/y", ""]
     write_batch(lake, records(spark, *((name, "a", "red") for name in types)))
     assert list(Lake(spark, lake.base).tables()) == sorted(Route("north", "case-sql", name) for name in types)
-    assert {file.parents[2] for file in tmp_path.rglob("*.parquet")} == {Path(lake.base, "north", "case-sql")}
+    assert {file.parents[4] for file in tmp_path.rglob("*.parquet")} == {Path(lake.base, "north", "case-sql")}
 
 
-def test_a_published_table_is_read_without_the_library(spark, lake):
-    (write,) = write_batch(lake, records(spark, ("shown", "a", "007"), ("shown", "b", None)), partition_by=["owner"])
-    table = lake.table(write.route)
-    name = publishing.publish(table, "default")
-    assert rows_of(spark.newSession().table(name)) == [("a", "007"), ("b", None)]
+def test_a_name_follows_merges_deletes_and_new_columns_without_a_copy(spark, lake, database):
+    others = [("shown", f"x{number:02}", "grey") for number in range(20)]
+    rows = records(spark, ("shown", "a", "007"), ("shown", "b", None), *others)
+    (write,) = write_batch(lake, rows, partition_by=["owner"])
+    reader, query = spark.newSession(), f"SELECT * FROM {database}.north_case_sql_shown WHERE _id < 'x'"
+    assert rows_of(reader.sql(query)) == [("a", "007"), ("b", None)]
 
-    write_batch(lake, records(spark, ("shown", "a", "red")))
-    publishing.publish(table, "default")
-    publishing.publish(table, "default")
-    assert rows_of(spark.newSession().table(name)) == [("a", "red"), ("b", None)]
-    assert len(list(Path(table.path, "_published").iterdir())) == 2
+    noted = records(spark, ("shown", "a", "red")).selectExpr("*", "array(struct(1 AS `a b`)) AS `odd. name`")
+    write_batch(lake, noted, records(spark, ("shown", "b", None)))
+    assert rows_of(reader.sql(query)) == rows_of(spark.newSession().sql(query)) == [("a", "red", [(1,)])]
+    assert sorted(reader.sql(query).inputFiles()) == sorted(lake.table(write.route).read().inputFiles())
 
 
-def test_publishing_replaces_no_other_table(spark, lake):
-    (write,) = write_batch(lake, records(spark, ("taken", "a", "red")))
+def test_publishing_replaces_no_other_table(spark, tmp_path):
     spark.sql("CREATE TABLE default.north_case_sql_taken (id int) USING parquet")
-    with pytest.raises(ValueError, match="is not a copy"):
-        publishing.publish(lake.table(write.route), "default")
+    write_batch(Lake(spark, f"{tmp_path}/first"), records(spark, ("shared", "a", "red")))
+    second = Lake(spark, f"{tmp_path}/second")
+    for record_type in ("taken", "shared"):
+        with pytest.raises(TableNameClash, match="does not stand for"):
+            write_batch(second, records(spark, (record_type, "a", "red")))
+    assert second.tables() == {}
+
+
+def test_documents_with_data_for_keys_lose_nothing_and_stop_no_other_table(spark, lake, monkeypatch):
+    monkeypatch.setattr(flatten, "MAX_COLUMNS", 8)
+    docs = {str(number): {"name": "wide", f"key{number}": [number]} for number in range(40)}
+    for ids in (list(docs)[:20], list(docs)[20:]):
+        rows = [*(("wide", name, json.dumps(docs[name])) for name in ids), ("plain", "a", '{"name": "plain"}')]
+        write_batch(lake, records(spark, *rows).withColumnRenamed("owner", "doc"), documents=["doc"])
+    plain, wide = (table.read() for table in lake.tables().values())
+    assert (plain.columns, rows_of(wide.select("name").distinct())) == (["_id", "name"], [("wide",)])
+    assert len(wide.columns) <= 10
+    assert {name: json.loads(fields) for name, fields in rows_of(wide, "_id", "_all_fields")} == docs

@@ -1,13 +1,43 @@
 """The entry point and its command line."""
 
+import json
+import time
+
 import pytest
 
 from millpond import operations
 from millpond.__main__ import main
+from millpond.functions.times import month_end
 from millpond.lake.catalog import Lake
+from millpond.model import CASE_TOPIC
+from millpond.plans.workspace import adding
 from millpond.sources.inputs import Inputs
+from millpond.streaming.kinds import Steps
+from millpond.streaming.retries import waiting_list
 from tests import made_up
-from tests.made_up import case, message, rows_of, user
+from tests.made_up import case, message, rows_of, state, user
+
+
+@pytest.fixture
+def operate(spark, tmp_path):
+    """Run an operation on the lake ``tmp_path/lake`` or another, with the given input tables."""
+
+    def run(operation: str, tables: dict[str, list[dict]], lake: str = "lake", **options):
+        inputs = Inputs(spark, made_up.write_inputs(tmp_path / "inputs", **tables))
+        bases = f"{tmp_path}/{lake}", f"{tmp_path}/checkpoints"
+        return operations.run(inputs, operation, CASE_TOPIC, *bases, database=None, **options)
+
+    return run
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake(spark, f"{tmp_path}/lake", database=None)
+
+
+def filled_cells(lake: Lake) -> dict:
+    rows = ((route, row) for route, table in lake.tables().items() for row in table.read().toJSON().collect())
+    return {(route, json.loads(row)["_id"]): json.loads(row) for route, row in rows}
 
 
 @pytest.mark.parametrize(
@@ -25,13 +55,12 @@ def test_a_mistaken_request_is_explained(spark, awkward_dir, arguments, options,
         operations.run(Inputs(spark, awkward_dir), *arguments, **options)
 
 
-def test_a_lake_is_run_from_the_command_line(spark, tmp_path, capsys):
+def test_a_lake_is_run_from_the_command_line(spark, lake, tmp_path, capsys):
     def run(*arguments: str, **tables: list[dict]) -> list[tuple]:
         folder = made_up.write_inputs(tmp_path / "inputs", **tables)
         main([*arguments, f"--inputs={folder}", f"--lake={tmp_path}/lake", f"--checkpoints={tmp_path}/checkpoints"])
         return rows_of(lake.read_fields({"supervisor_id": "string"}), "_id", "supervisor_id")
 
-    lake = Lake(spark, f"{tmp_path}/lake")
     feed = [message(1, "01-01", "a")]
     assert run("ingestion", "case-sql", change_feed=feed) == []
     assert run("ingestion", "case-sql", change_feed=feed, case_docs=[case("a")]) == []
@@ -46,3 +75,68 @@ def test_a_lake_is_run_from_the_command_line(spark, tmp_path, capsys):
     run("publication")
     assert "`default`.`north_side_case_sql_home`" in capsys.readouterr().out
     assert rows_of(spark.table("default.north_side_case_sql_home"), "_id") == [("b",)]
+
+
+def test_the_command_line_delivers_a_long_report_whole(spark, tmp_path, capsys):
+    cases = [case(str(year), opened_on=f"{year}-01-01T00:00:00.0Z") for year in range(1700, 2000)]
+    arguments = ["aggregation", f"--inputs={made_up.write_inputs(tmp_path, case_docs=cases)}"]
+    main(arguments)
+    main([*arguments, f"--report={tmp_path}/report"])
+    assert len(capsys.readouterr().out.splitlines()) - 1 == spark.read.parquet(f"{tmp_path}/report").count() == 1200
+
+
+def test_a_resync_leaves_what_a_fresh_backfill_would(spark, operate, lake, tmp_path):
+    same = [case(f"same-{number}", name="Same") for number in range(20)]
+    operate("backfill", {"case_docs": [*same, case("lost", properties={"card": "red"}), case("undated"), case("gone")]})
+    today = {"case_docs": [*same, case("lost"), case("undated", opened_on="soon"), case("new")]}
+    report = operate("resync", today)
+    assert rows_of(report, "records", "added", "updated", "removed") == [(22, 1, 1, 2)]
+    operate("backfill", today, lake="fresh")
+    assert filled_cells(lake) == filled_cells(Lake(spark, f"{tmp_path}/fresh"))
+
+
+def test_a_new_type_moves_no_other_to_an_instance_that_has_read_further(operate, lake):
+    def tables(types: str, months: int) -> dict[str, list[dict]]:
+        notices = [(f"0{month}-01", f"{name}{month}", name) for month in range(1, months + 1) for name in "bc"]
+        return {
+            "allowed_types": [{"topic": CASE_TOPIC, "raw_type": name} for name in types],
+            "change_feed": [message(at, *notice[:2], document_subtype=notice[2]) for at, notice in enumerate(notices)],
+            "case_docs": [case(record_id) for _, record_id, _ in notices],
+        }
+
+    operate("ingestion", tables("bc", 1), instances=2, instance=0)
+    for instance in range(2):
+        operate("ingestion", tables("abc", 2), instances=2, instance=instance)
+    assert rows_of(lake.read_fields({}), "_id") == [("b1",), ("b2",), ("c1",), ("c2",)]
+
+
+def test_an_instance_looks_after_its_own_tables_only(operate, lake):
+    for name in ("first", "second"):
+        operate("backfill", {"case_docs": [case(f"{name}-{kind}", type=kind) for kind in ("home", "Baby-Check")]})
+    slow = Steps([lambda rows: time.sleep(1) or rows])
+    tables = {"change_feed": [message(1, "01-01", "unknown")]}
+    operate("ingestion", tables, instances=2, instance=1, steps=slow, maintain_every=0.1, retention_hours=0)
+    assert [len(table.version_numbers()) for table in lake.tables().values()] == [2, 1]
+
+
+def test_a_kind_of_ones_own_follows_reassignments_between_owners(operate, lake):
+    states = [state(1, "01-05", case("a", owner_id="red")), state(2, "02-05", case("a", owner_id="blue"))]
+    feed = [message(1, "01-10", "a"), message(2, "02-10", "a")]
+    options = {"steps": Steps(after_flattening=[adding("upper(owner_id) AS team")]), "as_of": "notice.msg_time"}
+    operate("ingestion", {"change_feed": feed, "record_states": states}, **options)
+    (table,) = lake.tables().values()
+    assert [rows_of(table.read(number), "owner_id", "team") for number in (1, 2)] == [[("red", "RED")], [("blue", "BLUE")]]
+    assert table.version().partition_by == ("owner_id",)
+
+
+def test_a_retry_loads_sound_records_once_and_revives_no_deleted_one(operate, lake):
+    names = ["late", "deleted", "announced-again", "never", "undated"]
+    feed = [message(offset, "01-10", name) for offset, name in enumerate(names)]
+    feed += [message(10, "02-01", "deleted", delete=True), message(11, "03-02", "announced-again")]
+    tables = {"change_feed": feed, "case_docs": [*map(case, names[:3]), case("undated", opened_on="soon")]}
+    operate("ingestion", tables, retryable=True, as_of=month_end("notice.msg_time"))
+
+    assert [rows_of(operate("retry", tables), "added") for _ in range(2)] == [[(1,)], []]
+    assert rows_of(lake.read_fields({}), "_id") == [("announced-again",), ("late",)]
+    outcomes = dict(rows_of(waiting_list(lake, CASE_TOPIC).read(), "record_id", "outcome"))
+    assert outcomes == dict(zip(names, ["loaded", "superseded", "superseded", "gone", "incomplete"]))

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from millpond.files import Files
+from millpond.lake import relocation
 from millpond.lake.table import Table
-from millpond.operators import compaction, enrichment, narrowing, notices
+from millpond.operators import compaction, enrichment, links, narrowing, notices
 from millpond.plans import feed
 from millpond.scratch import Scratch
 from millpond.sources.inputs import Inputs
+from millpond.streaming.form_case_match import FormCaseMatch
 from tests.made_up import frame, rows_of
 
 ROWS = 120_000
@@ -38,9 +40,19 @@ def test_a_busy_author_is_enriched_by_several_tasks(unbroadcast):
     assert max(tasks["task"].value_counts().field("counts").to_pylist()) < ROWS / 8
 
 
+def test_a_busy_parent_is_followed_by_several_tasks(unbroadcast):
+    nodes = many_rows(unbroadcast, f"IF(id < 500, NULL, {HOT}) AS link", "array(id) AS trail")
+    with Scratch(unbroadcast) as scratch:
+        saved = scratch.save(nodes.withColumnRenamed("_id", "node"))
+        walked = links.follow_links(saved, "concat(trail, next_trail)", "size(trail)", scratch)
+        tasks = walked.selectExpr("spark_partition_id() AS task", "steps").toArrow()["task"]
+    assert len(tasks) == ROWS
+    assert max(tasks.value_counts().field("counts").to_pylist()) < ROWS / 8
+
+
 def test_a_busy_partition_is_written_by_several_tasks(unbroadcast, tmp_path):
-    version = Table(unbroadcast, str(tmp_path)).create(many_rows(unbroadcast, f"left({HOT}, 1) AS owner"), ["owner"])
-    sizes = [pq.read_metadata(tmp_path / file).num_rows for file in version.files]
+    Table(unbroadcast, str(tmp_path)).create(many_rows(unbroadcast, f"left({HOT}, 1) AS owner"), ["owner"])
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
     assert sum(sizes) == ROWS
     assert max(sizes) < ROWS / 8
 
@@ -49,7 +61,8 @@ def test_a_busy_partition_is_compacted_into_several_files(unbroadcast, tmp_path,
     monkeypatch.setattr(compaction, "ROWS_PER_FILE", ROWS // 10)
     table = Table(unbroadcast, str(tmp_path))
     table.create(many_rows(unbroadcast, "'red' AS owner"), ["owner"])
-    assert 1 < len(table.compact(max_files=3).files) <= 3
+    table.compact(max_files=3)
+    assert 1 < len(table.read().inputFiles()) <= 3
     assert rows_of(table.read(), "count(*)", "count(DISTINCT _id)") == [(ROWS, ROWS)]
 
 
@@ -71,11 +84,28 @@ def test_a_filter_on_a_table_prunes_its_partitions(spark, tmp_path, capsys):
 )
 def test_a_store_is_narrowed_as_far_as_the_batch_size_allows(spark, scratch, capsys, count, sign, kept):
     store = scratch.save(spark.range(100, numPartitions=1).selectExpr("string(id) AS _id"))
-    narrowed = narrowing.by_listed_ids(store, frame(spark, [("7",), ("42",), ("it's",)], "_id string"), count)
+    narrowed = narrowing.to_ids(frame(spark, [("7",), ("42",), ("it's",)], "_id string"), count)(store)
     assert sign in plan_of(narrowed, capsys)
     assert len(rows_of(narrowed)) == kept
 
 
+def test_unrequested_documents_are_dropped_by_the_scan(unbroadcast, awkward_dir, tmp_path, capsys):
+    assert plan_of(feed.current_records(unbroadcast, awkward_dir), capsys).count("PushedFilters: [In(") == 2
+
+    inputs = Inputs(unbroadcast, awkward_dir)
+    batch = notices.well_formed(inputs.messages()).selectExpr("*", "0L AS micros")
+    forms = FormCaseMatch(inputs, inputs.allow_list(), str(tmp_path)).announced_forms(batch)
+    assert "PushedFilters: [In(form_id" in plan_of(forms, capsys)
+
+
+def test_a_few_locations_are_pushed_into_the_scan(unbroadcast, tmp_path, capsys):
+    table = Table(unbroadcast, str(tmp_path))
+    table.create(frame(unbroadcast, [("a", "east"), ("b", "west")], "_id string, block_id string"))
+    rows = relocation.read_under(table, "block", frame(unbroadcast, [("east",), ("north",)], "location_id string"))
+    assert "PushedFilters: [In(block_id" in plan_of(rows, capsys)
+    assert rows_of(rows) == [("a", "east")]
+
+
 def test_a_notice_is_parsed_once_and_only_on_its_topic(spark, awkward_dir, capsys):
     inputs = Inputs(spark, awkward_dir)
     plan = plan_of(notices.accepted(inputs.messages("case-sql"), inputs.allow_list()), capsys)

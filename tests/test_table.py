@@ -1,5 +1,6 @@
 """One table: merging by id, schema growth, versions, upkeep, and writers that race or fail."""
 
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -7,15 +8,17 @@ import pytest
 from pyspark.errors import PySparkException
 
 from millpond.concurrency import in_parallel
-from millpond.lake import lookup
+from millpond.files import Files
 from millpond.lake.diff import diff
-from millpond.lake.history import VersionUnavailable
+from millpond.lake.history import ConcurrentWrite, History, VersionUnavailable
+from millpond.lake.publishing import CatalogName, Database
 from millpond.lake.table import Table
 from millpond.operators.evolution import field_value
 from tests.made_up import frame, rows_of
 
 COLUMNS = "_id string, owner string, size bigint"
 START = [("a", "red", 1), ("b", "red", 2), ("c", "blue", 3)]
+FILLER = [(f"x{number:03}", "grey", 0) for number in range(300)]
 
 
 @pytest.fixture
@@ -25,24 +28,50 @@ def table(spark, tmp_path) -> Table:
     return made
 
 
-def files_on_disk(table: Table) -> set[str]:
-    return {str(file.relative_to(table.path)) for file in Path(table.path).rglob("*.parquet")}
+@pytest.fixture
+def large(spark, tmp_path) -> Table:
+    """Large enough that a few changes become an increment."""
+    made = Table(spark, f"{tmp_path}/large", CatalogName(Database(spark), tmp_path.name.lower()))
+    made.create(frame(spark, [*START, *FILLER], COLUMNS), ["owner"])
+    return made
 
 
-def test_a_merge_moves_rows_and_rewrites_only_the_files_it_changes(spark, table):
-    version = table.upsert(frame(spark, [("a", "green", None), ("c", "blue", 3), ("d", "red", 4)], COLUMNS))
-    assert rows_of(table.read()) == [("a", "green", None), ("b", "red", 2), ("c", "blue", 3), ("d", "red", 4)]
-    assert (version.notes["updated"], version.notes["unchanged"]) == (1, 1)
-    assert [file.split("/")[1] for file in version.files & table.version(1).files] == ["owner=blue"]
-    assert rows_of(table.read(1)) == START
-    assert rows_of(diff(table, 1, 2, ["owner"]), "_id", "change") == [("a", "update"), ("d", "insert")]
+def folders_on_disk(table: Table) -> set[str]:
+    return {folder.name for folder in Path(table.path, "_data").iterdir()}
+
+
+def folders_of(table: Table, *versions: int) -> set[str]:
+    return {write.folder for number in versions for write in table.version(number).writes}
 
 
-def test_a_merge_too_large_to_broadcast_gives_the_same_rows(unbroadcast, table, monkeypatch):
-    monkeypatch.setattr(lookup, "_BROADCAST_BYTES", 0)
+def test_a_merge_moves_rows_and_writes_only_those_it_changes(spark, large):
+    version = large.upsert(frame(spark, [("a", "green", None), ("c", "blue", 3), ("d", "red", 4)], COLUMNS))
+    assert rows_of(large.read()) == [("a", "green", None), ("b", "red", 2), ("c", "blue", 3), ("d", "red", 4), *FILLER]
+    assert (version.notes["updated"], version.notes["unchanged"]) == (1, 1)
+    snapshot, increment = version.writes
+    assert ((snapshot,), increment.rows, increment.outdates) == (large.version(1).writes, 2, 1)
+    assert rows_of(large.read(1)) == [*START, *FILLER]
+    assert rows_of(diff(large, 1, 2, ["owner"]), "_id", "change") == [("a", "update"), ("d", "insert")]
+
+
+def test_many_small_merges_keep_few_folders_and_the_right_rows(spark, large):
+    chance, states = random.Random(1), [{row[0]: row for row in [*START, *FILLER]}]
+    for step in range(15):
+        owner = chance.choice(["red", "007", None])
+        changes = [(name, owner, step, chance.random() < 0.3) for name in chance.sample("abcde", 2)]
+        large.merge(frame(spark, changes, f"{COLUMNS}, _delete boolean"))
+        merged = states[-1] | {row[0]: row[:3] for row in changes}
+        states.append({name: row for name, row in merged.items() if (*row, True) not in changes})
+    assert large.version().writes[0] == large.version(1).writes[0] and len(large.version().writes) < 8
+    assert rows_of(large.read()) == rows_of(spark.newSession().table(str(large.name))) == sorted(states[-1].values())
+    for older, newer in [(1, 16), (4, 12), (12, 13), (10, 15)]:
+        before, after = set(states[older - 1].values()), set(states[newer - 1].values())
+        assert [*map(rows_of, large.read_changes(older, newer))] == [sorted(before - after), sorted(after - before)]
+
+
+def test_a_merge_too_large_to_broadcast_gives_the_same_rows(unbroadcast, table):
     changes = [("a", "green", 5, False), ("b", None, None, True), ("c", "blue", 3, False)]
-    large = Table(unbroadcast, table.path)
-    large.merge(frame(unbroadcast, changes, f"{COLUMNS}, _delete boolean"), ["owner"], arranged=True)
+    Table(unbroadcast, table.path).merge(frame(unbroadcast, changes, f"{COLUMNS}, _delete boolean"), ["owner"])
     assert rows_of(table.read()) == [("a", "green", 5), ("c", "blue", 3)]
 
 
@@ -64,12 +93,13 @@ def test_a_wide_table_can_be_merged_whole_in_part_and_retyped(spark, scratch, tm
     assert rows_of(table.read(), "c149", "c150") == [("2", 1)]
 
 
-def test_widening_keeps_the_values_of_files_that_are_not_rewritten(spark, table):
-    version = table.upsert(frame(spark, [("a", "red", "7")], "_id string, owner string, size string"))
-    assert version.notes["type_changes"] == {"size": ["bigint", "string", "string"]}
-    rows = table.read()
-    as_sent = (field_value("size", sql_type, rows.schema) for sql_type in ("string", "bigint"))
-    assert rows_of(rows, "_id", "size", *as_sent) == [("a", "7", "7", None), ("b", "2", None, 2), ("c", "3", None, 3)]
+def test_widening_keeps_the_values_of_files_that_are_not_rewritten(spark, large):
+    version = large.upsert(frame(spark, [("a", "red", "7")], "_id string, owner string, size string"))
+    assert (version.notes["type_changes"], len(version.writes)) == ({"size": ["bigint", "string", "string"]}, 2)
+    for rows in (large.read(), spark.newSession().table(str(large.name))):
+        as_sent = (field_value("size", sql_type, rows.schema) for sql_type in ("string", "bigint"))
+        first = rows_of(rows, "_id", "size", *as_sent)[:3]
+        assert first == [("a", "7", "7", None), ("b", "2", None, 2), ("c", "3", None, 3)]
 
 
 def test_an_older_row_does_not_replace_a_newer_one(spark, table):
@@ -96,12 +126,12 @@ def test_any_text_can_be_a_partition_value(spark, tmp_path):
 
 
 def test_creating_again_replaces_rows_schema_and_view(spark, table):
-    Table(spark, table.path, "recreated").create(frame(spark, [("z", True)], "_id string, flag boolean"))
+    recreated = Table(spark, table.path, CatalogName(Database(spark), "recreated"))
+    recreated.create(frame(spark, [("z", True)], "_id string, flag boolean"))
     assert rows_of(table.read()) == rows_of(spark.table("recreated")) == [("z", True)]
 
 
 def test_a_failed_merge_changes_nothing(spark, table):
-    # With a digest of its own, the row gets through the lookup and fails only while it is being written.
     failing = frame(spark, START[:1], COLUMNS).selectExpr("*", "raise_error('lost') = 0 AS x", "0L AS _digest")
     with pytest.raises(PySparkException, match="lost"):
         table.upsert(failing)
@@ -116,20 +146,29 @@ def test_racing_writers_lose_no_update(spark, table):
     assert rows_of(table.read()) == [("a", "red", 0), ("b", "red", 0), ("c", "blue", 3)]
 
 
-def test_compaction_rewrites_only_fragmented_partitions(spark, table):
-    table.append(frame(spark, [("d", "red", 4)], COLUMNS))
-    compacted = table.compact()
-    assert sorted(file.split("/")[1] for file in compacted.files) == ["owner=blue", "owner=red"]
-    assert len(compacted.files & table.version(1).files) == 1
-    assert rows_of(table.read()) == [*START, ("d", "red", 4)]
-    assert table.compact().number == compacted.number
+def test_a_version_that_another_application_has_taken_is_refused(spark, table):
+    with pytest.raises(ConcurrentWrite):
+        History(Files(spark, table.path), table.path).add(table.version())
+
+
+def test_compaction_spares_a_large_snapshot_unless_files_are_limited(spark, large):
+    large.append(frame(spark, [("d", "red", 4)], COLUMNS))
+    large.delete(frame(spark, [("a",)], "_id string"))
+    expected = [*START[1:], ("d", "red", 4), *FILLER]
+    compacted = large.compact()
+    assert (compacted.writes[:-1], rows_of(large.read())) == (large.version(1).writes, expected)
+    assert large.compact().number == compacted.number
+
+    whole = large.compact(max_files=1)
+    assert (len(whole.writes), len(large.read().inputFiles()), rows_of(large.read())) == (1, 3, expected)
+    assert large.compact(max_files=1).number == whole.number
 
 
 def test_retention_counts_from_when_a_version_was_replaced(spark, table):
     for day in (2, 9):
         table.upsert(frame(spark, [("a", "red", day)], COLUMNS), committed_at=datetime(2024, 1, day))
     assert table.drop_old_versions(7 * 24, now=datetime(2024, 1, 9)).dropped_versions == [1]
-    assert files_on_disk(table) == table.version(2).files | table.version(3).files
+    assert folders_on_disk(table) == folders_of(table, 2, 3)
     assert rows_of(table.read(2)) == [("a", "red", 2), *START[1:]]
     with pytest.raises(VersionUnavailable, match="dropped"):
         table.read(1)
@@ -137,20 +176,21 @@ def test_retention_counts_from_when_a_version_was_replaced(spark, table):
     assert table.drop_old_versions().dropped_versions == []
 
 
-def test_a_version_that_is_being_read_is_not_dropped(spark, table):
-    with table.pinned() as number:
-        table.create(frame(spark, [], COLUMNS))
-        assert table.drop_old_versions().dropped_versions == []
-        assert rows_of(table.read(number)) == START
-    assert table.drop_old_versions().dropped_versions == [number]
+def test_a_retention_spares_readers_that_the_writer_does_not_know(spark, large):
+    readers = [Table(spark, large.path).read(), spark.newSession().table(str(large.name))]
+    large.create(frame(spark, [], COLUMNS))
+    assert large.drop_old_versions(retention_hours=1).dropped_versions == []
+    assert [*map(rows_of, readers)] == [[*START, *FILLER]] * 2
+    assert (large.drop_old_versions().removed_folders, rows_of(spark.newSession().table(str(large.name)))) == (1, [])
 
 
-def test_files_of_an_earlier_run_are_reported_and_not_removed(spark, table, monkeypatch):
-    monkeypatch.setattr("millpond.files._own_folders", set())
-    earlier = files_on_disk(table)
+def test_folders_of_an_earlier_run_are_reported_and_not_removed(spark, table, monkeypatch):
+    monkeypatch.setattr("millpond.files._own_paths", set())
+    (earlier,) = folders_on_disk(table)
+    Path(table.path, "_data", "foreign").touch()
     table.create(frame(spark, START, COLUMNS))
-    assert table.drop_old_versions().left_behind == sorted(f"{table.path}/{file}" for file in earlier)
-    assert files_on_disk(table) > earlier
+    assert [table.drop_old_versions().left_behind for _ in range(2)] == [[f"{table.path}/_data/{earlier}"]] * 2
+    assert folders_on_disk(table) == {earlier, "foreign", *folders_of(table, 2)}
 
 
 def test_a_missing_table_or_version_is_an_error(spark, table, tmp_path):
