@@ -38,7 +38,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has. A document that is cut gets its new length, or goes if no word is left."""
+    """Cut passages that an earlier document has. A cut document gets its new length, or goes if no word is left."""
     cleaned = passages.remove_passages(_identified(spark, docs), Staging(spark))
     left = cleaned.where(r"n_removed = 0 OR text RLIKE r'\S'")
     return left.withColumn("n_chars", F.expr("IF(n_removed = 0, n_chars, length(text))")).select(*COLUMNS)

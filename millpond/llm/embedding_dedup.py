@@ -72,7 +72,7 @@ def near_duplicate_vectors(embeddings: DataFrame, staging: Staging, search: Vect
     copies = rows.where(_IS_USABLE).groupBy("embedding").agg(F.expr("min(vec_id) AS first_id"), F.expr("count(*) AS n"))
     vectors = staging.save(copies.selectExpr("monotonically_increasing_id() AS node", _DIGEST, "*"))
 
-    quantiser = _Quantiser(search, *search.tables(vectors.count()))
+    quantiser = Quantiser(search, *search.tables(vectors.count()))
     codes = staging.save(vectors.select("node", "embedding").mapInArrow(partial(_encode_batches, quantiser), _CODES))
     tiles = _tiles(codes, 2 * search.cell_vectors, staging)
 
@@ -110,7 +110,7 @@ def _tiles(codes: DataFrame, slice_vectors: int, staging: Staging) -> DataFrame:
     ).drop("cells", "n_slices", "other")
 
 
-class _Quantiser:
+class Quantiser:
     """The random rotations and hyperplanes, which every task draws alike from the seed."""
 
     def __init__(self, search: VectorSearch, n_tables: int, n_planes: int):
@@ -175,7 +175,7 @@ class _Quantiser:
         return self._drawn[dimension]
 
 
-def _encode_batches(quantiser: _Quantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_batches(quantiser: Quantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         dimensions = pc.list_value_length(batch["embedding"])
         for dimension in dimensions.unique():

@@ -36,7 +36,7 @@ class Staging(Scratch):
         return joined.withColumn("slice", F.pmod(F.xxhash64(spread_by), "n_slices").cast("int"))
 
     def spread(self, rows: DataFrame, *keys: str, finer: int = 1) -> DataFrame:
-        """Deal small rows that each cause much work to ``finer`` times the shuffle partitions, which then stay apart."""
+        """Deal small rows that each cause much work to ``finer`` times the usual partitions, which stay apart."""
         return rows.repartition(finer * _shuffle_partitions(self.spark), *keys)
 
     def _configure(self, settings: dict[str, str]) -> None:

@@ -53,7 +53,8 @@ def remove_repeats(docs: DataFrame, staging: Staging, *, window: int = 200, grou
 
     @F.arrow_udf("struct<spans array<struct<start int, end int>>, kept binary>")
     def cut(data: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array([_cut(text.as_py(), own.values) if own.is_valid else None for text, own in zip(data, found)], _CUT)
+        rows = zip(data, found)
+        return pa.array([_cut(text.as_py(), own.values) if own.is_valid else None for text, own in rows], _CUT)
 
     joined = texts.join(staging.save(per_text), _TEXT_KEY, "left")
     return joined.withColumn("cut", cut(F.expr("IF(spans IS NULL, NULL, data)"), "spans")).selectExpr(
@@ -92,7 +93,8 @@ def _repeated_spans(texts: DataFrame, window: int, places: int, group_size: int,
     spans = staging.save(spans.applyInArrow(sort_group, "id bigint, digest bigint, start int, end int"))
     if not n_crowded:
         return spans
-    return spans.union(_crowded_spans(segments.where("crowded"), window, ceil(places / _NARROWING), group_size, staging))
+    crowded = segments.where("crowded")
+    return spans.union(_crowded_spans(crowded, window, ceil(places / _NARROWING), group_size, staging))
 
 
 def _crowded_spans(segments: DataFrame, window: int, places: int, group_size: int, staging: Staging) -> DataFrame:

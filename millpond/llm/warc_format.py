@@ -78,7 +78,7 @@ def open_file(uri: str) -> pa.NativeFile:
 
 @contextmanager
 def new_file(uri: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name, and give it its own when it is whole. A task that is tried again replaces it."""
+    """Write a file under a hidden name, and give it its own when it is whole. A repeated task replaces it."""
     files, path = _locate(uri)
     hidden = posixpath.join(posixpath.dirname(path), f".{uuid4().hex}.partial")
     with files.open_output_stream(hidden, compression=None, buffer_size=1 << 20) as stream:

@@ -40,7 +40,8 @@ def test_word_order_is_learnt_from_odd_rows_and_labels(spark, staging):
 def test_the_sample_is_bounded(spark, staging):
     docs = table(spark, [(doc_id, f"word{doc_id}") for doc_id in range(50)])
     labels = table(spark, [(doc_id, doc_id % 2) for doc_id in range(500)], **LABELS)
-    assert len(classifier.fit(docs, labels, staging, classifier.Training(max_examples=20, min_documents=1)).ngrams) == 20
+    model = classifier.fit(docs, labels, staging, classifier.Training(max_examples=20, min_documents=1))
+    assert len(model.ngrams) == 20
 
 
 def test_without_examples_everything_scores_a_half(spark, staging):

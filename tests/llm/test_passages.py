@@ -42,7 +42,8 @@ def test_removed_words_equal_those_of_a_search_of_all_windows(spark, staging):
     for doc_id in range(90):
         texts[doc_id] = words(doc_id, 25)
         for part, source in enumerate(chance.sample(shared, 2)):
-            texts[doc_id] += source[: chance.choice([0, 30, 50, 51, 140, 300])] + words(10_000 * part + 100 + doc_id, 25)
+            texts[doc_id] += source[: chance.choice([0, 30, 50, 51, 140, 300])]
+            texts[doc_id] += words(10_000 * part + 100 + doc_id, 25)
     seen, expected = set(), {}
     for doc_id, text in texts.items():
         windows = [tuple(text[start : start + 50]) for start in range(len(text) - 49)]
@@ -60,7 +61,8 @@ def test_a_passage_is_found_although_earlier_documents_have_scraps_of_it(spark,
 
 def test_odd_rows_have_defined_results(spark, staging):
     long, short = prose(1, 30_000), prose(2, 60)
-    unchanged = [*enumerate(AWKWARD, 100), (1, long), (1, long), (None, long), (None, short), (3, short), (5, "no " * 900)]
+    unchanged = [*enumerate(AWKWARD, 100), (1, long), (1, long), (None, long), (None, short)]
+    unchanged += [(3, short), (5, "no " * 900)]
     cut = {(2, f"Before.\n{long}\tAfter."): "Before.\n\tAfter.", (4, short): "", (6, "no " * 900): " "}
     rows = [*unchanged, (4, "same id, other text"), (4, None), *cut]
     result = remove_passages(table(spark, rows), staging)
@@ -79,8 +81,8 @@ def test_an_empty_table_stays_empty(spark, staging):
 def test_the_first_chain_has_the_best_score_of_all(matches):
     best = {}
     for match in sorted(matches):
-        before = (best[other] + sum(other) - sum(match) for other in best if other[0] < match[0] and other[1] < match[1])
-        best[match] = 60 + max([0, *before])
+        before = (other for other in best if other[0] < match[0] and other[1] < match[1])
+        best[match] = 60 + max([0, *(best[other] + sum(other) - sum(match) for other in before)])
 
     chains = chaining.chain(list(matches), max_gap=30)
 

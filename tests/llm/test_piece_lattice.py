@@ -47,8 +47,10 @@ def test_bpe_ids_and_decoded_texts_equal_those_of_sentencepiece(spark, staging,
     chance, pieces = random.Random(1), model.pieces["piece"].to_pylist()
     glued = ["".join(chance.choices(pieces, k=300)) for _ in range(40)]
     unspaced = [" ".join("".join(chance.choices(pieces[:3000], k=4)).replace(" ", "") for _ in range(3000))]
-    runs = ["\n".join(unit * length for length in range(1, 70)) for unit in (" ", "a", "=", "-", "ab", "\r", "*/", ". ")]
-    rows = with_odd_ids([*AWKWARD, "a▁mark", *runs, *glued, *unspaced, "\n".join(pieces), "z" * 50_000, prose(1, 9000)])
+    units = (" ", "a", "=", "-", "ab", "\r", "*/", ". ")
+    runs = ["\n".join(unit * length for length in range(1, 70)) for unit in units]
+    long = ["\n".join(pieces), "z" * 50_000, prose(1, 9000)]
+    rows = with_odd_ids([*AWKWARD, "a▁mark", *runs, *glued, *unspaced, *long])
     assert_encodes_like_sentencepiece(spark, staging, model, rows, block_bytes=30_000)
 
 

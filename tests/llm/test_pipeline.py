@@ -44,7 +44,8 @@ def test_odd_rows_have_defined_results(spark, sample_dir, name, expected):
 
 def test_the_classifier_treats_null_as_empty_and_repeated_rows_alike(spark, sample_dir):
     rows = [(None, prose(1, 60)), (1, None), (2, ""), *[(3, prose(3, 60))] * 2]
-    kept = [row.doc_id for row in STAGES["quality_classifier"](spark, table(spark, rows, **COLUMNS), sample_dir).collect()]
+    result = STAGES["quality_classifier"](spark, table(spark, rows, **COLUMNS), sample_dir)
+    kept = [row.doc_id for row in result.collect()]
     assert None not in kept and (1 in kept) == (2 in kept) and kept.count(3) in (0, 2)
 
 

@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 from millpond.llm.suffix_dedup import remove_repeats, sort_suffixes
 from tests.llm.texts import AWKWARD, prose, table, with_odd_ids
 
+PARTS = st.sampled_from([b"\x00", b"\xff", b"abcdefghi", b"abcdefghijklmnopq"])
+
 
 def by_counting_windows(rows: list[tuple], window: int) -> Counter:
     texts = [(text or "").encode() for _, text in rows]
@@ -29,7 +31,8 @@ def by_counting_windows(rows: list[tuple], window: int) -> Counter:
 def test_removed_bytes_equal_those_of_counting_all_windows(spark, staging, window, group_segments):
     chance, shared = random.Random(1), prose(0, 150)
     ascii_text = prose(1, 200).encode("ascii", "ignore").decode()
-    excerpts = [f"{prose(10 + n, 20)}{shared[chance.randrange(200) :][: chance.randrange(150, 600)]}{n}" for n in range(60)]
+    stretches = (shared[chance.randrange(200) :][: chance.randrange(150, 600)] for _ in range(60))
+    excerpts = [f"{prose(10 + number, 20)}{stretch}{number}" for number, stretch in enumerate(stretches)]
     borderline = [f"{edge}{part}{edge}" for part in (ascii_text[:199], ascii_text[300:500]) for edge in "[]"]
     periodic = ["a" * 200, "b" * 201, "c" * 3000, "de" * 700, "x" + "fgh" * 67, prose(2, 30) * 3]
     across = [ascii_text[600:750], ascii_text[750:900], ascii_text[600:900]]
@@ -46,7 +49,7 @@ def test_an_empty_table_stays_empty(spark, staging):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"\x00", b"\xff", b"abcdefghi", b"abcdefghijklmnopq"]), max_size=40), st.integers(1, 30))
+@given(st.lists(PARTS, max_size=40), st.integers(1, 30))
 def test_suffixes_are_sorted_and_grouped_to_the_depth(parts, depth):
     data = b"".join(parts)
     starts = np.arange(max(0, len(data) - depth + 1))

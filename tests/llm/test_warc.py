@@ -40,8 +40,8 @@ def test_pages_read_back_with_repeated_payloads_as_revisits(spark, staging):
         (9, "http://example.org/", "\r\n\r\nWARC/1.1\r\n\r\n"),
         (10, "http://example.org/", huge),
     ]
-    folder = staging.path("members")
-    captures = warc.write_archives(table(spark, rows, **PAGES).coalesce(2), staging.path("a"), staging, archive_bytes=900)
+    pages, folder = table(spark, rows, **PAGES).coalesce(2), staging.path("members")
+    captures = warc.write_archives(pages, staging.path("streams"), staging, archive_bytes=900)
     written = warc.normalise(captures, folder, staging, revisits=warc.find_revisits(captures, staging)).collect()
     records = warc.read_indexed(warc.read_index(spark, folder), folder, staging).collect()
 
@@ -66,7 +66,8 @@ def test_each_record_becomes_a_member_with_its_own_bytes(spark, staging, tmp_pat
     assert [gzip.decompress(content[entry.offset :][: entry.length]) for entry in entries] == FOREIGN_RECORDS
     assert gzip.decompress(content) == b"".join(FOREIGN_RECORDS)
     chosen = warc.read_indexed(index.where("type = 'resource'"), folder, staging)
-    assert counted(chosen.select("record_id", "page_id", "payload")) == {("<urn:x:2>", None, b"\r\n\r\nWARC/1.0\r\n\xff"): 1}
+    expected = ("<urn:x:2>", None, b"\r\n\r\nWARC/1.0\r\n\xff")
+    assert counted(chosen.select("record_id", "page_id", "payload")) == {expected: 1}
 
 
 @pytest.mark.parametrize("damage", ["stream cut short", "record cut short", "no archive"])
