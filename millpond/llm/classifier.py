@@ -24,6 +24,7 @@ from millpond.llm.staging import Staging
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\s\w\x80-\xff]+")
 _FEATURE_BITS = 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_REPETITION_STEPS = np.arange(1, 33, dtype=np.uint64) * _MIXER
 _PASSES_PER_ROUND = 3
 _BROADCAST_LABELS = 1_000_000
 
@@ -100,10 +101,15 @@ def classify(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def _ngrams(text: bytes) -> np.ndarray:
-    """The distinct hashes of the tokens and of the pairs of neighbouring tokens."""
+    """The distinct hashes of the tokens and of the pairs of neighbouring tokens.
+
+    An indicator cannot tell that its n-gram comes again and again, so some more stand for the share of triples that do.
+    """
     tokens = np.fromiter(map(xxh3_64_intdigest, _TOKEN.findall(text)), np.uint64)
-    hashes = np.concatenate([tokens, tokens[:-1] * _MIXER + tokens[1:]])
-    ordered = np.sort((hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32))
+    pairs = tokens[:-1] * _MIXER + tokens[1:]
+    is_new = starts_run(np.sort(pairs[:-1] * _MIXER + tokens[2:]))
+    repetition = _REPETITION_STEPS[: len(_REPETITION_STEPS) * np.count_nonzero(~is_new) // max(1, len(is_new))]
+    ordered = np.sort((np.concatenate([tokens, pairs, repetition]) >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32))
     return ordered[starts_run(ordered)]
 
 
