@@ -1,7 +1,6 @@
 """The entry point and its command line."""
 
 import json
-import time
 
 import pytest
 
@@ -113,9 +112,7 @@ def test_a_new_type_moves_no_other_to_an_instance_that_has_read_further(operate,
 def test_an_instance_looks_after_its_own_tables_only(operate, lake):
     for name in ("first", "second"):
         operate("backfill", {"case_docs": [case(f"{name}-{kind}", type=kind) for kind in ("home", "Baby-Check")]})
-    slow = Steps([lambda rows: time.sleep(1) or rows])
-    tables = {"change_feed": [message(1, "01-01", "unknown")]}
-    operate("ingestion", tables, instances=2, instance=1, steps=slow, maintain_every=0.1, retention_hours=0)
+    operate("ingestion", {}, instances=2, instance=1, maintain_every=0.01, retention_hours=0)
     assert [len(table.version_numbers()) for table in lake.tables().values()] == [2, 1]
 
 
@@ -125,7 +122,8 @@ def test_a_kind_of_ones_own_follows_reassignments_between_owners(operate, lake):
     options = {"steps": Steps(after_flattening=[adding("upper(owner_id) AS team")]), "as_of": "notice.msg_time"}
     operate("ingestion", {"change_feed": feed, "record_states": states}, **options)
     (table,) = lake.tables().values()
-    assert [rows_of(table.read(number), "owner_id", "team") for number in (1, 2)] == [[("red", "RED")], [("blue", "BLUE")]]
+    owners = [rows_of(table.read(number), "owner_id", "team") for number in (1, 2)]
+    assert owners == [[("red", "RED")], [("blue", "BLUE")]]
     assert table.version().partition_by == ("owner_id",)
 
 
