@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from hashlib import sha256
-from itertools import batched, chain, count, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
@@ -65,7 +65,7 @@ def write_archives(pages: DataFrame, folder: str, staging: Staging, *, archive_b
     Null html is an empty payload, a null or empty url becomes ``about:blank``, and white space in one is escaped. Rows
     with a null or repeated id each get a record. Other columns are ignored, and an empty table writes no archive.
     """
-    _make_new_folder(staging.spark, folder)
+    folder = _make_new_folder(staging.spark, folder)
     rows = pages.selectExpr("bigint(page_id) AS page_id", "binary(url) AS url", "binary(coalesce(html, '')) AS html")
     write = partial(_write_partition, folder, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"), archive_bytes)
     return staging.save(rows.mapInArrow(write, from_arrow_schema(_CAPTURES)))
@@ -86,14 +86,14 @@ def find_revisits(captures: DataFrame, staging: Staging, *, min_bytes: int = 100
 def normalise(
     archives: DataFrame, folder: str, staging: Staging, *, revisits: DataFrame | None = None, level: int = 6
 ) -> DataFrame:
-    """Rewrite each distinct ``archive`` path into a new folder with a gzip member per record, beside its index.
+    """Rewrite each distinct ``archive`` URI into a new folder with a gzip member per record, beside its index.
 
     Records keep their bytes, except that the ``revisits`` of :func:`find_revisits` lose their payload. An archive is
     streamed by one task, a record at a time, and may have any number of members. One that is damaged fails the job and
-    leaves no file of its name. Null paths are skipped. The result has each ``source``, new ``archive`` and its
+    leaves no file of its name. Null URIs are skipped. The result has each ``source``, new ``archive`` and its
     ``n_records``.
     """
-    _make_new_folder(staging.spark, folder)
+    folder = _make_new_folder(staging.spark, folder)
     sources = staging.save(archives.select("archive").dropna().distinct())
     n_tasks = max(1, sources.count())
     if revisits is not None:
@@ -119,22 +119,24 @@ def read_indexed(index: DataFrame, folder: str, staging: Staging) -> DataFrame:
     """
     members = index.selectExpr("file", f"offset DIV {_READ_AT_ONCE} AS stretch", "offset", "length")
     ordered = staging.spread(members, "file", "stretch").sortWithinPartitions("file", "offset")
-    records = ordered.mapInArrow(partial(_read_members, folder), from_arrow_schema(_RECORDS))
+    read = partial(_read_members, Files(staging.spark, folder).qualified(folder))
+    records = ordered.mapInArrow(read, from_arrow_schema(_RECORDS))
     return records.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 
-def _make_new_folder(spark: SparkSession, folder: str) -> None:
+def _make_new_folder(spark: SparkSession, folder: str) -> str:
     files = Files(spark, folder)
     if files.names(folder):
         raise FileExistsError(f"{folder} is not empty")
     files.make_folder(folder)
+    return files.qualified(folder)
 
 
 def _write_partition(
     folder: str, date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     pages = (page for batch in batches for rows in small_slices(batch, "html") for page in rows.to_pylist())
-    for number, first in zip(count(), pages):
+    for number, first in enumerate(pages):
         archive = f"{folder}/part-{TaskContext.get().partitionId():05}-{number:03}{_SUFFIX}"
         for captures in batched(_write_archive(archive, chain([first], pages), date, archive_bytes), 4096):
             yield pa.record_batch([*map(list, zip(*captures))], _CAPTURES)
