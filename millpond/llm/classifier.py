@@ -13,6 +13,7 @@ from math import ceil, tanh
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -134,7 +135,7 @@ def _log_count_ratios(examples: DataFrame, min_documents: int) -> QualityModel:
     table = counts.where(F.col("good") + F.col("bad") >= min_documents).toArrow().sort_by("ngram")
     good, bad = (table[name].to_numpy() + 1.0 for name in ("good", "bad"))
     ratios = np.log(good / good.sum()) - np.log(bad / bad.sum())
-    return QualityModel(table["ngram"].to_numpy(), ratios.astype(np.float32), np.zeros(len(ratios) + 1))
+    return QualityModel(table["ngram"].to_numpy(), ratios.astype(np.float32), np.zeros(len(ratios) + 1, np.float32))
 
 
 def _descend(examples: DataFrame, model: QualityModel, training: Training, staging: Staging) -> QualityModel:
@@ -143,24 +144,29 @@ def _descend(examples: DataFrame, model: QualityModel, training: Training, stagi
         return model
     grouped = examples.groupBy(F.pmod(F.hash("doc_id"), n_blocks).alias("block"))
     blocks = staging.save(grouped.agg(F.expr("sort_array(collect_list(struct(doc_id, sign, ngrams))) AS examples")))
-    duals: dict[int, np.ndarray] = {}
+    # Both broadcasts have at most 2^20 entries. Only the weights are sent anew in each round.
+    broadcast = staging.spark.sparkContext.broadcast
+    features, weights, duals = broadcast(model), model.weights, {}
     for round_number in range(training.max_rounds):
-        step = partial(_descend_on_blocks, model, duals, training.cost, n_blocks, round_number)
+        sent = broadcast(weights)
+        step = partial(_descend_on_blocks, features, sent, duals, training.cost, n_blocks, round_number)
         steps = blocks.mapInArrow(step, "block int, loss double, duals array<double>, change array<float>")
         steps = steps.toArrow().sort_by("block")
-        penalty = model.weights @ model.weights / 2
+        sent.destroy()
+        penalty = weights @ weights / 2
         primal = penalty + training.cost * steps["loss"].to_numpy().sum()
         dual = sum(values.sum() for values in duals.values()) - penalty
         if primal - dual <= training.tolerance * primal:
             break
         duals = {block.as_py(): values.values.to_numpy() for block, values in zip(steps["block"], steps["duals"])}
-        weights = sum((change.values.to_numpy() for change in steps["change"]), model.weights)
-        model = QualityModel(model.ngrams, model.ratios, weights)
-    return model
+        weights = sum((change.values.to_numpy() for change in steps["change"]), weights)
+    features.destroy()
+    return QualityModel(model.ngrams, model.ratios, weights)
 
 
 def _descend_on_blocks(
-    model: QualityModel,
+    features: Broadcast[QualityModel],
+    start: Broadcast[np.ndarray],
     all_duals: dict[int, np.ndarray],
     cost: float,
     n_blocks: int,
@@ -171,13 +177,13 @@ def _descend_on_blocks(
 
     A block acts as if all blocks took the same steps as it does, which makes it safe to add their changes.
     """
-    vector = _Vectoriser(model)
+    vector = _Vectoriser(features.value)
     for batch in batches:
         for block, examples in zip(batch["block"].to_pylist(), batch["examples"]):
             signs = examples.values.field("sign").to_pylist()
             rows = [vector(ngrams.values.to_numpy()) for ngrams in examples.values.field("ngrams")]
             rows = [(places, sign * values) for sign, (places, values) in zip(signs, rows)]
-            weights, duals = model.weights.copy(), all_duals.get(block, np.zeros(len(rows))).copy()
+            weights, duals = start.value.astype(np.float64), all_duals.get(block, np.zeros(len(rows))).copy()
             loss = sum(max(0.0, 1 - weights[places] @ values) for places, values in rows)
             shuffler = np.random.default_rng([seed, block])
             for _ in range(_PASSES_PER_ROUND):
@@ -187,5 +193,5 @@ def _descend_on_blocks(
                     if step := min(max(free, 0.0), cost) - duals[index]:
                         duals[index] += step
                         weights[places] += n_blocks * step * values
-            change = ((weights - model.weights) / n_blocks).astype(np.float32)
+            change = ((weights - start.value) / n_blocks).astype(np.float32)
             yield pa.record_batch({"block": np.int32([block]), "loss": [loss], "duals": [duals], "change": [change]})
