@@ -62,7 +62,7 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vector = _Vectoriser(self)
+            vector = _Vectoriser(self.ngrams, self.ratios)
             for texts in batches:
                 vectors = (vector(_ngrams(data.as_py() or b"")) for data in texts)
                 margins = (self.weights[places] @ values for places, values in vectors)
@@ -117,10 +117,10 @@ def _ngrams(text: bytes) -> np.ndarray:
 class _Vectoriser:
     """Turns n-grams into places among the weights and their values: ratios of unit length, and 1 for the intercept."""
 
-    def __init__(self, model: QualityModel):
-        self._ratios = model.ratios
+    def __init__(self, ngrams: np.ndarray, ratios: np.ndarray):
+        self._ratios = ratios
         self._places = np.full(1 << _FEATURE_BITS, -1, np.int32)
-        self._places[model.ngrams] = np.arange(len(model.ngrams))
+        self._places[ngrams] = np.arange(len(ngrams))
 
     def __call__(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places = self._places[ngrams]
@@ -146,7 +146,7 @@ def _descend(examples: DataFrame, model: QualityModel, training: Training, stagi
     blocks = staging.save(grouped.agg(F.expr("sort_array(collect_list(struct(doc_id, sign, ngrams))) AS examples")))
     # Both broadcasts have at most 2^20 entries. Only the weights are sent anew in each round.
     broadcast = staging.spark.sparkContext.broadcast
-    features, weights, duals = broadcast(model), model.weights, {}
+    features, weights, duals = broadcast((model.ngrams, model.ratios)), model.weights, {}
     for round_number in range(training.max_rounds):
         sent = broadcast(weights)
         step = partial(_descend_on_blocks, features, sent, duals, training.cost, n_blocks, round_number)
@@ -165,7 +165,7 @@ def _descend(examples: DataFrame, model: QualityModel, training: Training, stagi
 
 
 def _descend_on_blocks(
-    features: Broadcast[QualityModel],
+    features: Broadcast[tuple[np.ndarray, np.ndarray]],
     start: Broadcast[np.ndarray],
     all_duals: dict[int, np.ndarray],
     cost: float,
@@ -177,7 +177,7 @@ def _descend_on_blocks(
 
     A block acts as if all blocks took the same steps as it does, which makes it safe to add their changes.
     """
-    vector = _Vectoriser(features.value)
+    vector = _Vectoriser(*features.value)
     for batch in batches:
         for block, examples in zip(batch["block"].to_pylist(), batch["examples"]):
             signs = examples.values.field("sign").to_pylist()
