@@ -21,13 +21,16 @@ _STRONGEST_PRIOR = 10_000.0
 
 @dataclass(frozen=True)
 class Rules:
-    """The limits. The first two reject a document by themselves; breaking any of the four counts against its host."""
+    """The limits. The first two reject a document by themselves; breaking any of the four counts against its host.
+
+    A host is rejected if the share of its documents that pass is under ``min_pass_ratio`` times a typical host's.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_symbols_per_100_words: int = 10
     max_dup_line_percent: int = 30
-    max_host_rate: float = 0.5
+    min_pass_ratio: float = 0.6
 
 
 def measure(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -62,7 +65,7 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
 def judge(docs: DataFrame, staging: Staging, rules: Rules = Rules(), host: str = "source") -> DataFrame:
     """The counts of :func:`measure` with ``base_failed``, ``rule_failed``, the shrunk ``host_rate`` and ``kept``.
 
-    A document is kept unless it is too short or too repetitive (``base_failed``) or its host's rate is above the limit.
+    A document is kept unless it is too short or too repetitive (``base_failed``) or its host is rejected.
     ``host`` is SQL, such as ``try_parse_url(url, 'HOST')``. Only counts are stored and joined, never texts.
 
     Every row is judged and counted by itself, also if its id is null or repeated. A null text is empty and so too
@@ -75,17 +78,19 @@ def judge(docs: DataFrame, staging: Staging, rules: Rules = Rules(), host: str =
     checked = staging.save(measure(docs, host)).selectExpr(
         "*", f"{too_little} AS base_failed", f"{too_little} OR {too_untidy} AS rule_failed"
     )
-    rates = staging.save(host_rates(checked, staging).selectExpr("host AS rated_host", "host_rate"))
-    joined = checked.join(rates, F.expr("host <=> rated_host")).drop("rated_host")
-    return joined.withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= rules.max_host_rate))
+    accepted = f"1 - host_rate >= {rules.min_pass_ratio}D * (1 - typical_rate) AS kept"
+    verdicts = staging.save(host_rates(checked, staging).selectExpr("host AS rated_host", "host_rate", accepted))
+    joined = checked.join(verdicts, F.expr("host <=> rated_host")).drop("rated_host")
+    return joined.withColumn("kept", F.expr("kept AND NOT base_failed"))
 
 
 def host_rates(checked: DataFrame, staging: Staging) -> DataFrame:
-    """Per ``host`` of rows with ``rule_failed``: ``n_docs``, ``n_failed`` and the posterior mean ``host_rate``."""
+    """Per ``host`` of rows with ``rule_failed``: its counts, the prior ``typical_rate`` and the ``host_rate``."""
     counts = checked.groupBy("host").agg(F.count("*").alias("n_docs"), F.count_if("rule_failed").alias("n_failed"))
     hosts = staging.save(counts)
     mean, strength = _beta_prior(hosts)
-    return hosts.withColumn("host_rate", (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength))
+    posterior_mean = (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength)
+    return hosts.withColumns({"typical_rate": F.lit(mean), "host_rate": posterior_mean})
 
 
 def _beta_prior(hosts: DataFrame) -> tuple[float, float]:

@@ -29,12 +29,12 @@ moments AS (
            coalesce(var_samp(n_failed / n_docs) OVER (), 0) AS variance
     FROM hosts),
 rates AS (
-    SELECT host, variance - mean * (1 - mean) * chance AS excess,
+    SELECT host, mean, variance - mean * (1 - mean) * chance AS excess,
            IF(excess <= 0, 10000, least(greatest(mean * (1 - mean) * (1 - chance) / excess - 1, 2), 10000)) AS strength,
            (n_failed + mean * strength) / (n_docs + strength) AS rate
     FROM moments)
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-       NOT base_failed AND rate <= 0.5 AS kept, rule_failed, round(rate, 6) AS host_rate
+       NOT base_failed AND 1 - rate >= 0.6 * (1 - mean) AS kept, rule_failed, round(rate, 6) AS host_rate
 FROM checked JOIN rates ON source IS NOT DISTINCT FROM host
 """
 

@@ -44,13 +44,13 @@ def test_a_host_needs_evidence_to_be_rejected(spark, staging):
     assert rates["usual-0"] < rates["unlucky"] < 0.5 < rates["spam"] < 0.9
 
 
-def test_values_at_their_limits_pass(spark, staging):
+def test_values_at_their_limits_pass_and_an_only_host_is_typical(spark, staging):
     half_repeated = f"{prose(1, 25)} {prose(1, 25)} {prose(2, 50)}"
     texts = [prose(3, 50), prose(3, 49), half_repeated, half_repeated.rpartition(" ")[0], None]
-    rows = [(doc_id, text, "host") for doc_id, text in enumerate([*texts, *[prose(4, 60)] * 5])]
+    rows = [(doc_id, text, "host") for doc_id, text in enumerate(texts)]
     verdicts = host_rules.judge(table(spark, rows, **COLUMNS), staging).orderBy("doc_id").collect()
-    assert [row.kept for row in verdicts[:5]] == [True, False, True, False, False]
-    assert verdicts[0].host_rate == pytest.approx(0.3)
+    assert [row.kept for row in verdicts] == [True, False, True, False, False]
+    assert verdicts[0].host_rate == pytest.approx(0.6)
 
 
 def test_no_python_runs_and_no_text_is_shuffled(spark, sample_dir, capsys):
