@@ -1,18 +1,17 @@
 """Running DuckDB SQL over a folder of input tables, and comparing its result with a job's."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from millpond.sources.inputs import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
         return database.sql(sql).to_arrow_table()
 
 

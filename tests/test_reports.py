@@ -5,7 +5,7 @@ import pytest
 from millpond.model import CASE_TOPIC, LOCATION_TOPIC
 from millpond.plans import feed, ingestion, locations, operating, reports
 from tests import made_up
-from tests.made_up import TENANT, at, case, form, location, message, raw_message, rows_of, user
+from tests.made_up import at, case, form, location, message, raw_message, rows_of, user
 
 DECEMBER, JANUARY = "2023-12-1", "2024-01-1"
 
