@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millpond.session import apply_defaults
 
-TABLES = ("documents", "labels", "embeddings", "pages")
-
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the :data:`TABLES`, from the file or folder ``<data_dir>/<name>.parquet``.
+    """``documents``, ``labels``, ``embeddings`` or ``pages``, from ``<data_dir>/<name>.parquet``.
 
     Reading gives the session the library's default settings, such as those that split hot join keys.
     """

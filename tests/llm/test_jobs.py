@@ -1,9 +1,8 @@
-import duckdb
 import pytest
 
 from millpond.llm import jobs, jobs_sql
-from millpond.llm.corpus import TABLES, read_table
-from tests.comparing import assert_same_table
+from millpond.llm.corpus import read_table
+from tests.comparing import assert_same_table, run_sql
 
 
 @pytest.mark.parametrize(
@@ -12,10 +11,7 @@ from tests.comparing import assert_same_table
     ids=["rule verdicts", "archive round trip"],
 )
 def test_a_job_equals_its_sql(spark, medium_dir, job, statement):
-    with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{medium_dir}/{name}.parquet'")
-        assert_same_table(job(spark, medium_dir).toArrow(), database.sql(statement).to_arrow_table())
+    assert_same_table(job(spark, medium_dir).toArrow(), run_sql(statement, medium_dir))
 
 
 @pytest.mark.parametrize(
