@@ -39,13 +39,20 @@ _EDGE_GROWTH = 4
 _DECODED_AT_ONCE = 256
 _IDS = pa.list_(pa.int32())
 
-# The fields of an edge, in the order they are sorted by, and the fold's step. ``best`` lists the edges that have taken
-# over, the latest first. The right half of a merge is the latest, and the left one ends at its joint by its rank.
+# The fields of an edge, in the order they are sorted by, and the fold that lists the edges which take over, the latest
+# first. Single characters always do, so they are added afterwards. A merge's right half is the latest edge with its
+# end, and its left half the latest with its joint for an end and no higher rank.
 _BPE_FOLD = (
     "stop, coalesce(rank, -1) AS rank, stop - start AS width, start, start + joint AS joint, id",
-    """IF(edge.rank < 0 OR (best[0].start = edge.joint AND edge.start =
-              filter(best, before -> before.stop = edge.joint AND before.rank <= edge.rank)[0].start),
-          concat(array(edge), best), best)""",
+    """aggregate(edges, slice(edges, 1, 0),
+           (best, edge) -> IF(
+               edge.width > 1
+               AND edge.joint = IF(get(best, 0).stop = edge.stop, best[0].start, edge.stop - 1)
+               AND edge.start = coalesce(
+                   get(filter(best, half -> half.stop = edge.joint AND half.rank <= edge.rank), 0).start,
+                   edge.joint - 1),
+               concat(array(edge), best), best),
+           best -> sort_array(concat(best, reverse(filter(edges, edge -> edge.width = 1))), false))""",
 )
 
 
@@ -72,9 +79,10 @@ def encode(
     words = staging.spread(listed.withColumn("fold", fold), "word", "fold", finer=_EDGE_GROWTH).groupBy("word", "fold")
     encoded = best_paths(words.agg(F.expr("collect_list(struct(block, entry)) AS uses")), model)
     entries = encoded.selectExpr("inline(uses)", "ids").groupBy("block")
-    lexicons = staging.save(entries.agg(F.expr("collect_list(struct(entry, ids)) AS lexicon")))
+    lexicons = entries.agg(F.expr("collect_list(struct(entry, ids)) AS lexicon"))
 
-    # Blocks travel compressed, at well under half the size that a shuffle would give their rows.
+    # Blocks and lexicons travel compressed, at under half the size that a shuffle would give their rows.
+    lexicons = staging.save(lexicons.mapInArrow(_pack_lexicons, "block bigint, lexicon binary"))
     packed = texts.mapInArrow(partial(_pack_blocks, blocks), "block bigint, rows binary")
     schema = StructType(list(carried.schema)).add("ids", ArrayType(IntegerType()))
     return packed.join(lexicons.hint("merge"), "block", "left").mapInArrow(partial(_spell, model.spelling), schema)
@@ -116,7 +124,7 @@ def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
     edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR stop = start + 1")
 
-    fields, step = _BPE_FOLD if model.is_bpe else _unigram_fold(model.unknown_score)
+    fields, forwards = _BPE_FOLD if model.is_bpe else _unigram_fold(model.unknown_score)
     lattices = edges.groupBy("word", "fold").agg(
         F.expr(f"sort_array(collect_list(struct({fields}))) AS edges"),
         F.expr("first(IF(stop = 1, uses, NULL), true) AS uses"),
@@ -124,7 +132,6 @@ def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
     character = "binary(substring(word, edge.stop, 1))"
     edge_ids = f"""IF(edge.id IS NOT NULL, array(edge.id), transform(sequence(1, length({character})),
                       at -> {model.first_byte_id} + int(conv(hex(substring({character}, at, 1)), 16, 10))))"""
-    forwards = f"aggregate(edges, slice(edges, 1, 0), (best, edge) -> {step})"
     backwards = f"""aggregate({forwards}, struct(length(word) AS stop, CAST(array() AS array<int>) AS ids),
                         (path, edge) -> IF(edge.stop = path.stop,
                                            struct(edge.start AS stop, concat({edge_ids}, path.ids) AS ids), path))"""
@@ -137,7 +144,8 @@ def _unigram_fold(unknown_score: float) -> tuple[str, str]:
     reached = f"struct(edge.stop AS stop, edge.start AS start, edge.id AS id, {total} AS score)"
     is_no_better = f"get(best, 0).stop = edge.stop AND get(best, 0).score >= {total}"
     fields = f"stop, start, id, coalesce(score, {unknown_score}D) AS score"
-    return fields, f"IF({is_no_better}, best, concat(array({reached}), best))"
+    step = f"IF({is_no_better}, best, concat(array({reached}), best))"
+    return fields, f"aggregate(edges, slice(edges, 1, 0), (best, edge) -> {step})"
 
 
 def _blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.RecordBatch]]]:
@@ -162,9 +170,9 @@ def _split(spelling: Spelling, parts: list[pa.RecordBatch]) -> tuple[pa.BinaryAr
         normalise = partial(add, spelling.prefix)
     else:
         normalise = SentencePieceProcessor(model_proto=spelling.model).normalize
-    coded, offsets = [], []
+    coded, offsets, mark = [], [], SPACE_MARK.encode()
     for rows in parts:
-        texts = [normalise(text).replace(SPACE_MARK.encode(), b" ") if text else text for text in rows["text"].to_pylist()]
+        texts = [normalise(text).replace(mark, b" ") if text else text for text in rows["text"].to_pylist()]
         words = cut_words(*joined_bytes(texts), spelling.cuts)
         coded.append(words.values.dictionary_encode())
         offsets.append(words.offsets.to_numpy())
@@ -183,32 +191,50 @@ def _list_words(
 
 
 def _pack_blocks(blocks: partial, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for block, parts in blocks(batches):
-        packed = pa.BufferOutputStream()
-        with pa.ipc.new_stream(packed, parts[0].schema, options=options) as writer:
-            for rows in parts:
-                writer.write_batch(rows)
-        yield pa.record_batch({"block": [block], "rows": [packed.getvalue().to_pybytes()]})
+        yield pa.record_batch({"block": [block], "rows": [_pack(parts)]})
+
+
+def _pack_lexicons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A packed lexicon has the ids in the order of their entries, and null for a word that was not listed."""
+    for batch in batches:
+        for block, lexicon in zip(batch["block"].to_pylist(), batch["lexicon"]):
+            entries, ids = lexicon.values.flatten()
+            ordered = pa.record_batch({"ids": ids.take(pc.index_in(np.arange(pc.max(entries).as_py() + 1), entries))})
+            yield pa.record_batch({"block": [block], "lexicon": [_pack([ordered])]})
+
+
+def _pack(batches: list[pa.RecordBatch]) -> bytes:
+    packed, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, batches[0].schema, options=options) as writer:
+        for batch in batches:
+            writer.write_batch(batch)
+    return packed.getvalue().to_pybytes()
+
+
+def _unpack(packed: pa.BinaryScalar) -> list[pa.RecordBatch]:
+    return list(pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)))
 
 
 def _spell(spelling: Spelling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for packed, found in zip(batch["rows"], batch["lexicon"]):
-            parts = list(pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)))
+            parts = _unpack(packed)
             words, texts = _split(spelling, parts)
-            lexicon = _lexicon(spelling, words, found)
+            lexicon = _completed(spelling, words, _unpack(found)[0]["ids"] if found.is_valid else pa.nulls(0, _IDS))
             for rows, entries in zip(parts, texts):
                 ids = spell_out(lexicon, entries.values, entries.offsets)
                 yield rows.drop_columns("text").append_column("ids", ids)
+            pa.default_memory_pool().release_unused()
 
 
-def _lexicon(spelling: Spelling, words: pa.BinaryArray, found: pa.ListScalar) -> pa.ListArray:
+def _completed(spelling: Spelling, words: pa.BinaryArray, found: pa.ListArray) -> pa.ListArray:
     """The ids of each of a block's words: those from the lattice, and SentencePiece's for any others."""
-    entries, ids = found.values.flatten() if found.is_valid else (pa.array([], pa.int32()), pa.array([], _IDS))
-    others = np.setdiff1d(np.arange(len(words)), entries.to_numpy(), assume_unique=True)
-    if len(others):
-        processor = SentencePieceProcessor(model_proto=spelling.verbatim_model)
-        asked = processor.encode(words.take(others).to_pylist(), num_threads=1)
-        ids = pa.concat_arrays([ids.cast(_IDS), pa.array(asked, _IDS)])
-    return ids.take(np.argsort(np.append(entries.to_numpy(), others)))
+    lexicon = pa.concat_arrays([found.cast(_IDS), pa.nulls(len(words) - len(found), _IDS)])
+    if not lexicon.null_count:
+        return lexicon
+    processor, is_missing = SentencePieceProcessor(model_proto=spelling.verbatim_model), lexicon.is_null()
+    asked = pa.array(processor.encode(words.filter(is_missing).to_pylist(), num_threads=1), _IDS)
+    places = np.arange(len(words))
+    places[is_missing.to_numpy(False)] = len(words) + np.arange(len(asked))
+    return pa.concat_arrays([lexicon, asked]).take(places)
