@@ -71,6 +71,12 @@ def lists_of(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def python_lists(lists: pa.ListArray) -> list[list]:
+    """Lists of numbers as Python lists, many times faster than ``to_pylist``."""
+    values = lists.flatten().to_numpy().tolist()
+    return [values[start:end] for start, end in pairwise(offsets_of(lists.value_lengths().to_numpy()).tolist())]
+
+
 def spell_out(lexicon: pa.ListArray, entries: pa.Array | np.ndarray, offsets: pa.Array) -> pa.ListArray:
     """For each run of ``entries`` between consecutive offsets, their lists in ``lexicon`` joined into one."""
     chosen = lexicon.take(entries)

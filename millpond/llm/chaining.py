@@ -50,6 +50,8 @@ def chain(matches: Sequence[Match], max_gap: int) -> list[list[Match]]:
     A match gains as much as a gap of ``max_gap`` words in both texts costs. That cost is a difference of two sums of
     positions, so a match's best predecessor is a prefix maximum over source positions. Chains are cut at wider gaps.
     """
+    if len(matches) == 1:
+        return [list(matches)]
     matches = sorted(matches, key=lambda match: (match[0], -match[1]))
     columns = sorted({theirs for _, theirs in matches})
     tree = _PrefixMaxima(len(columns), (0, -1))
@@ -76,9 +78,9 @@ def chain(matches: Sequence[Match], max_gap: int) -> list[list[Match]]:
 
 
 def aligned_passages(
-    ours: list[bytes], theirs: list[bytes], links: Sequence[Match], min_identity: float
+    ours: list[bytes], theirs: list[bytes], links: Sequence[Match], min_words: int, min_identity: float
 ) -> Iterator[tuple[int, int, float]]:
-    """The start and end in ``ours``, and the identity, of each stretch along a chain that reaches ``min_identity``.
+    """The start and end in ``ours``, and the identity, of each stretch along a chain that is long and alike enough.
 
     The texts are aligned between the chain's matches, and beyond its ends for as long as they keep falling in step.
     Identity is one minus the edits per word.
@@ -90,10 +92,13 @@ def aligned_passages(
         steps += _bridge(ours[start:end], theirs[start_theirs:end_theirs])
     steps += _follow(ours[last : last + 2 * (len(theirs) - last_theirs)], theirs[last_theirs:])
 
-    positions = list(accumulate((step.ours for step in steps), initial=first - sum(step.ours for step in before)))
+    lengths = [step.ours for step in steps]
+    if sum(lengths) < min_words:
+        return
+    positions = list(accumulate(lengths, initial=first - sum(lengths[: len(before)])))
     gains = [step.ours * (1 - min_identity) - step.edits + 1e-9 for step in steps]
     for start, end in _gaining_runs(gains):
-        if n_words := positions[end] - positions[start]:
+        if (n_words := positions[end] - positions[start]) >= min_words:
             yield positions[start], positions[end], 1 - sum(step.edits for step in steps[start:end]) / n_words
 
 

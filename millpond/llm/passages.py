@@ -8,9 +8,10 @@
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,13 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from millpond.functions.sql import quoted
-from millpond.llm.arrays import lists_of, small_slices, starts_run, window_minima
+from millpond.llm.arrays import lists_of, python_lists, small_slices, starts_run, window_minima
 from millpond.llm.chaining import aligned_passages, chain
 from millpond.llm.staging import Staging
 
 _WORD = re.compile(rb"(\S+)")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_EXCERPT_BYTES_AT_ONCE = 1 << 20
 
 _POSITIONS = pa.list_(pa.int32())
 _CHAIN = pa.struct({"ours": _POSITIONS, "theirs": _POSITIONS})
@@ -78,8 +80,10 @@ def remove_passages(docs: DataFrame, staging: Staging, search: PassageSearch = P
 
     @F.arrow_udf(from_arrow_type(_CLEANED))
     def clean(data: pa.Array, found: pa.Array) -> pa.Array:
-        rows = zip(data, found)
-        return pa.array([_clean(text.as_py(), own.values, search) if text.is_valid else None for text, own in rows], _CLEANED)
+        source_ids, ours, theirs, words = found.flatten().flatten()
+        excerpts = zip(source_ids.to_numpy().tolist(), python_lists(ours), python_lists(theirs), words.to_numpy(False))
+        rows = zip(data.to_numpy(False), found.value_lengths().fill_null(0).to_numpy())
+        return pa.array([_clean(text or b"", islice(excerpts, count), search) for text, count in rows], _CLEANED)
 
     joined = texts.join(per_doc, "doc_id", "left")
     return joined.withColumn("cleaned", clean(F.expr("IF(excerpts IS NULL, NULL, data)"), "excerpts")).selectExpr(
@@ -111,8 +115,9 @@ def _matches(seeds: DataFrame, search: PassageSearch, staging: Staging) -> DataF
     group = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_docs") / search.group_rows))
     recent = F.lag(F.expr("struct(doc_id AS source_id, positions AS found_at)"))
     sources = "inline(IF(recent.source_id > first.source_id, array(first, recent), array(first)))"
+    needed = F.expr("slice(first.found_at, 1, size(positions))")
     return (
-        shared.withColumn("first", F.col("first").withField("found_at", F.expr("slice(first.found_at, 1, size(positions))")))
+        shared.withColumn("first", F.col("first").withField("found_at", needed))
         .withColumn("recent", recent.over(Window.partitionBy("seed", group).orderBy("doc_id")))
         .selectExpr("doc_id", "positions", sources)
         .where("source_id < doc_id")
@@ -124,11 +129,9 @@ def _matches(seeds: DataFrame, search: PassageSearch, staging: Staging) -> DataF
 def _chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
     @F.arrow_udf(from_arrow_type(pa.list_(_CHAIN)))
     def chains(pairs: pa.Array) -> pa.Array:
-        found = []
-        for pair in pairs:
-            points = zip(*(positions.to_numpy().tolist() for positions in pair.values.flatten()))
-            found.append([tuple(zip(*links)) for links in chain(list(points), search.max_gap)])
-        return pa.array(found, pa.list_(_CHAIN))
+        points = zip(*(positions.to_numpy().tolist() for positions in pairs.flatten().flatten()))
+        found = (chain([*islice(points, count)], search.max_gap) for count in pairs.value_lengths().to_numpy())
+        return pa.array([[tuple(zip(*links)) for links in pair] for pair in found], pa.list_(_CHAIN))
 
     paired = matches.groupBy("doc_id", "source_id").agg(F.expr("collect_set(struct(ours, theirs)) AS matches"))
     return paired.select("doc_id", "source_id", F.inline_outer(chains("matches")))
@@ -170,31 +173,31 @@ def _seeds(data: bytes, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut_excerpts(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    excerpts, size = [], 0
     for batch in batches:
-        excerpts = []
-        for source_id, data, chains in zip(batch["source_id"].to_pylist(), batch["data"], batch["chains"]):
-            words = data.as_py().split()
-            for request in chains.as_py():
-                start = max(0, request["theirs"][0] - search.max_gap)
-                excerpt = b" ".join(words[start : request["theirs"][-1] + search.seed_words + search.max_gap])
-                theirs = [position - start for position in request["theirs"]]
-                excerpts.append(request | {"source_id": source_id, "theirs": theirs, "words": excerpt})
-                if len(excerpts) >= search.group_rows or len(excerpt) > 1 << 16:
-                    yield pa.RecordBatch.from_pylist(excerpts, _EXCERPTS)
-                    excerpts = []
-        yield pa.RecordBatch.from_pylist(excerpts, _EXCERPTS)
-
-
-def _clean(data: bytes, excerpts: pa.StructArray, search: PassageSearch) -> dict | None:
+        doc_ids, ours, theirs = batch["chains"].flatten().flatten()
+        chains = zip(doc_ids.to_numpy().tolist(), python_lists(ours), python_lists(theirs))
+        counts = batch["chains"].value_lengths().to_numpy()
+        for source_id, data, count in zip(batch["source_id"].to_pylist(), batch["data"].to_numpy(False), counts):
+            words = data.split()
+            for doc_id, positions, found_at in islice(chains, count):
+                start = max(0, found_at[0] - search.max_gap)
+                excerpt = b" ".join(words[start : found_at[-1] + search.seed_words + search.max_gap])
+                excerpts.append((doc_id, source_id, positions, [position - start for position in found_at], excerpt))
+                if (size := size + len(excerpt)) >= _EXCERPT_BYTES_AT_ONCE:
+                    yield pa.record_batch([*map(list, zip(*excerpts))], _EXCERPTS)
+                    excerpts, size = [], 0
+    if excerpts:
+        yield pa.record_batch([*map(list, zip(*excerpts))], _EXCERPTS)
+
+
+def _clean(data: bytes, excerpts: Iterable[tuple], search: PassageSearch) -> dict | None:
     """The text without the passages that its excerpts confirm, or None if they confirm none."""
-    words = data.split()
+    words, limits = data.split(), (search.min_words, search.min_identity)
     found = [
-        (start, end, excerpt["source_id"], identity)
-        for excerpt in excerpts.to_pylist()
-        for start, end, identity in aligned_passages(
-            words, excerpt["words"].split(), list(zip(excerpt["ours"], excerpt["theirs"])), search.min_identity
-        )
-        if end - start >= search.min_words
+        (start, end, source_id, identity)
+        for source_id, ours, theirs, excerpt in excerpts
+        for start, end, identity in aligned_passages(words, excerpt.split(), list(zip(ours, theirs)), *limits)
     ]
     if not found:
         return None
