@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise, product
+from itertools import accumulate, groupby, pairwise, product
 from typing import NamedTuple
 
 # A seed's position in this text and in the source text, in words.
@@ -82,9 +82,31 @@ def aligned_passages(
 ) -> Iterator[tuple[int, int, float]]:
     """The start and end in ``ours``, and the identity, of each stretch along a chain that is long and alike enough.
 
-    The texts are aligned between the chain's matches, and beyond its ends for as long as they keep falling in step.
-    Identity is one minus the edits per word.
+    Identity is one minus the edits per word. Stretches may overlap: in repetitive text a chain can leave a diagonal
+    before the match on it ends, so each of its straight parts is also aligned by itself.
     """
+    yield from _align(ours, theirs, links, min_words, min_identity)
+    straight_parts = [list(part) for _, part in groupby(links, lambda match: match[0] - match[1])]
+    for part in straight_parts if len(straight_parts) > 1 else ():
+        origin = max(0, part[0][1] - min_words)
+        nearby, shifted = theirs[origin : part[-1][1] + min_words], [(here, there - origin) for here, there in part]
+        yield from _align(ours, nearby, shifted, min_words, min_identity)
+
+
+def edit_distance(ours: Sequence, theirs: Sequence) -> int:
+    """The fewest insertions, deletions and replacements that turn one sequence into the other."""
+    row = list(range(len(theirs) + 1))
+    for word in ours:
+        above, row = row, [row[0] + 1]
+        for column, other in enumerate(theirs):
+            row.append(min(above[column] + (word != other), above[column + 1] + 1, row[column] + 1))
+    return row[-1]
+
+
+def _align(
+    ours: list[bytes], theirs: list[bytes], links: Sequence[Match], min_words: int, min_identity: float
+) -> Iterator[tuple[int, int, float]]:
+    """Align the texts between the matches, and beyond the outer ones for as long as they keep falling in step."""
     (first, first_theirs), (last, last_theirs) = links[0], links[-1]
     before = _follow(ours[max(0, first - 2 * first_theirs) : first][::-1], theirs[:first_theirs][::-1])
     steps = before[::-1]
@@ -102,16 +124,6 @@ def aligned_passages(
             yield positions[start], positions[end], 1 - sum(step.edits for step in steps[start:end]) / n_words
 
 
-def edit_distance(ours: Sequence, theirs: Sequence) -> int:
-    """The fewest insertions, deletions and replacements that turn one sequence into the other."""
-    row = list(range(len(theirs) + 1))
-    for word in ours:
-        above, row = row, [row[0] + 1]
-        for column, other in enumerate(theirs):
-            row.append(min(above[column] + (word != other), above[column + 1] + 1, row[column] + 1))
-    return row[-1]
-
-
 def _follow(ours: list[bytes], theirs: list[bytes]) -> list[Step]:
     """Align the beginnings of two texts, up to a difference after which they do not fall in step again."""
     steps, here, there = [], 0, 0

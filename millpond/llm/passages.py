@@ -163,13 +163,29 @@ def _list_seeds(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Ite
 
 
 def _seeds(data: bytes, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and positions of a text's seeds."""
     words = np.fromiter(map(xxh3_64_intdigest, data.split()), np.uint64)
-    seeds = np.zeros(max(0, len(words) - search.seed_words + 1), np.uint64)
-    for skip in range(search.seed_words):
-        seeds = seeds * _MIXER + words[skip : skip + len(seeds)]
-    chosen = window_minima(seeds, search.seed_spacing)
-    chosen = chosen[starts_run(chosen)]
-    return seeds[chosen], chosen
+    shingles = _shingles(words, search.seed_words)
+    positions = window_minima(shingles, search.seed_spacing)
+    positions = positions[starts_run(positions)]
+    seeds = shingles[positions]
+    if starts_run(seeds).all():
+        return seeds, positions
+    # A few words of periodic text match any scrap of it, so there a seed stands for a whole passage from its start.
+    is_periodic = np.append(seeds[:-1] == seeds[1:], False) & (positions + search.min_words <= len(words))
+    seeds[is_periodic] = _shingles(words, search.min_words)[positions[is_periodic]]
+    # A run of equal seeds needs its two ends, and between them no more than the usual spacing.
+    is_first = starts_run(seeds)
+    into_run = positions - np.maximum.accumulate(positions * is_first)
+    is_needed = is_first | np.append(is_first[1:], True) | starts_run(into_run // search.seed_spacing)
+    return seeds[is_needed], positions[is_needed]
+
+
+def _shingles(words: np.ndarray, length: int) -> np.ndarray:
+    hashes = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for skip in range(length):
+        hashes = hashes * _MIXER + words[skip : skip + len(hashes)]
+    return hashes
 
 
 def _cut_excerpts(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,16 @@ def cleaned_words(spark, staging, texts: dict[int, list[str]], **options) -> dic
     return {row.doc_id: row.text.split() for row in result}
 
 
+def without_earlier_windows(texts: dict[int, list[str]]) -> dict[int, list[str]]:
+    seen, kept = set(), {}
+    for doc_id, text in texts.items():
+        windows = [tuple(text[start : start + 50]) for start in range(len(text) - 49)]
+        gone = {start + step for start, window in enumerate(windows) if window in seen for step in range(50)}
+        kept[doc_id] = [word for place, word in enumerate(text) if place not in gone]
+        seen.update(windows)
+    return kept
+
+
 def test_exact_and_fuzzy_passages_go_and_everything_else_stays(spark, staging):
     passage, own = words(0, 120), {doc_id: words(doc_id, 80) for doc_id in range(1, 9)}
     fuzzy = [*passage[:20], "swapped", *passage[21:50], "two", "more", *passage[50:85], *passage[87:]]
@@ -44,13 +54,15 @@ def test_removed_words_equal_those_of_a_search_of_all_windows(spark, staging):
         for part, source in enumerate(chance.sample(shared, 2)):
             texts[doc_id] += source[: chance.choice([0, 30, 50, 51, 140, 300])]
             texts[doc_id] += words(10_000 * part + 100 + doc_id, 25)
-    seen, expected = set(), {}
-    for doc_id, text in texts.items():
-        windows = [tuple(text[start : start + 50]) for start in range(len(text) - 49)]
-        gone = {start + step for start, window in enumerate(windows) if window in seen for step in range(50)}
-        expected[doc_id] = [word for place, word in enumerate(text) if place not in gone]
-        seen.update(windows)
-    assert cleaned_words(spark, staging, texts, group_rows=8) == expected
+    assert cleaned_words(spark, staging, texts, group_rows=8) == without_earlier_windows(texts)
+
+
+def test_runs_of_one_word_lose_at_least_their_repeated_windows(spark, staging):
+    chance = random.Random(2)
+    runs = {doc_id: chance.sample(["to", "the", "and", "de", "for"], 4) for doc_id in range(40)}
+    texts = {doc_id: [word for word in runs[doc_id] for _ in range(chance.randint(20, 110))] for doc_id in runs}
+    cleaned, expected = cleaned_words(spark, staging, texts), without_earlier_windows(texts)
+    assert all(Counter(cleaned[doc_id]) <= Counter(expected[doc_id]) for doc_id in texts)
 
 
 def test_a_passage_is_found_although_earlier_documents_have_scraps_of_it(spark, staging):
