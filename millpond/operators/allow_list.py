@@ -12,6 +12,7 @@ from millpond.functions import naming
 from millpond.functions.sql import literal, one_of
 from millpond.model import LOCATION_TOPIC, ROUTE_KEY
 from millpond.operators.frames import shared_view
+from millpond.scratch import Scratch
 
 MAX_WRITTEN_ENTRIES = 1_000
 
@@ -26,7 +27,7 @@ class Admitted:
     def routes(cls, routes: DataFrame) -> Self:
         """Admit exactly the routes in a saved table."""
         route = f"array({', '.join(ROUTE_KEY)})"
-        return cls(f"{route} IN (SELECT {route} FROM {shared_view(routes)})")
+        return cls(_is_among(route, f"SELECT {route} FROM {shared_view(routes)}"))
 
 
 class AllowList:
@@ -43,7 +44,7 @@ class AllowList:
         self._entries = entries.selectExpr("*", "trim(lower(exact)) AS loose", f"{naming.folded('stored')} AS named")
         self._first_entries = self._entries.coalesce(1).take(MAX_WRITTEN_ENTRIES + 1)
         is_long = len(self._first_entries) > MAX_WRITTEN_ENTRIES
-        self._view = shared_view(self._entries.distinct()) if is_long else None
+        self._view = shared_view(Scratch(types.sparkSession).save(self._entries.distinct())) if is_long else None
 
     @property
     def tenant_condition(self) -> str:
@@ -75,7 +76,7 @@ class AllowList:
 
     def _admits(self, tenant: str, type_name: str, spelling: str) -> str:
         if self._view:
-            listed = [f"(topic, {type_name}) IN (SELECT topic, {spelling} FROM {self._view} WHERE topic IS NOT NULL)"]
+            listed = [_is_among(f"(topic, {type_name})", f"SELECT topic, {spelling} FROM {self._view}")]
         else:
             by_topic: dict[str, list[str]] = {}
             for entry in (entry for entry in self._first_entries if entry.topic is not None):
@@ -86,5 +87,10 @@ class AllowList:
 
     def _has_tenant(self, tenant: str, spelling: str) -> str:
         if self._view:
-            return f"{tenant} IN (SELECT {spelling} FROM {self._view} WHERE topic IS NULL)"
+            return _is_among(tenant, f"SELECT {spelling} FROM {self._view} WHERE topic IS NULL")
         return one_of(tenant, (entry[spelling] for entry in self._first_entries if entry.topic is None))
+
+
+def _is_among(value: str, query: str) -> str:
+    # A plain IN would be null for a null value, and Spark can negate that only with a nested loop.
+    return f"coalesce({value} IN ({query}), false)"

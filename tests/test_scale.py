@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from millpond.files import Files
 from millpond.lake import relocation
 from millpond.lake.table import Table
-from millpond.operators import compaction, enrichment, links, narrowing, notices
-from millpond.plans import feed
+from millpond.operators import allow_list, compaction, enrichment, links, narrowing, notices
+from millpond.plans import feed, feed_sql, operating, operating_sql, streams, streams_sql
 from millpond.scratch import Scratch
 from millpond.sources.inputs import Inputs
 from millpond.streaming.form_case_match import FormCaseMatch
+from tests.comparing import assert_same_table, run_sql
 from tests.made_up import frame, rows_of
 
 ROWS = 120_000
@@ -106,6 +107,29 @@ def test_a_few_locations_are_pushed_into_the_scan(unbroadcast, tmp_path, capsys)
     assert rows_of(rows) == [("a", "east")]
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (feed.dropped_types, feed_sql.DROPPED_TYPES),
+        (feed.table_routes, feed_sql.TABLE_ROUTES),
+        (feed.rate_limited_batches, feed_sql.RATE_LIMITED_BATCHES),
+        (feed.reconciliation, feed_sql.RECONCILIATION),
+        (operating.catch_up_new_types, operating_sql.CATCH_UP_NEW_TYPES),
+        (streams.supervisor_totals, streams_sql.SUPERVISOR_TOTALS),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_allow_lists_that_are_joined_give_the_same_rows(spark, awkward_dir, monkeypatch, job, statement):
+    monkeypatch.setattr(allow_list, "MAX_WRITTEN_ENTRIES", 0)
+    assert_same_table(job(spark, awkward_dir).toArrow(), run_sql(statement, awkward_dir))
+
+
+@pytest.mark.parametrize("job", [feed.accepted_notices, feed.dropped_types, feed.table_routes, feed.reconciliation])
+def test_long_allow_lists_are_joined_by_key(unbroadcast, awkward_dir, monkeypatch, capsys, job):
+    monkeypatch.setattr(allow_list, "MAX_WRITTEN_ENTRIES", 0)
+    assert "Broadcast" not in plan_of(job(unbroadcast, awkward_dir), capsys)
+
+
 def test_a_notice_is_parsed_once_and_only_on_its_topic(spark, awkward_dir, capsys):
     inputs = Inputs(spark, awkward_dir)
     plan = plan_of(notices.accepted(inputs.messages("case-sql"), inputs.allow_list()), capsys)
