@@ -33,27 +33,36 @@ from millpond.llm.piece_model import SPACE_MARK, PieceModel, Spelling
 from millpond.llm.staging import Staging
 
 # A frequent word is folded once for the blocks of this many input files, so that no row lists all blocks.
-_FILES_PER_FOLD = 256
+_FILES_PER_SHARE = 256
 # A word's edges take several times the room of its rows in the shuffle, so the lattices need that many more tasks.
 _EDGE_GROWTH = 4
+# A lattice takes a kilobyte or two, so a task can hold many before it falls back to sorting their edges.
+_MANY_SMALL_GROUPS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768"}
 _DECODED_AT_ONCE = 256
 _IDS = pa.list_(pa.int32())
 
-# The fields of an edge, in the order they are sorted by, and the fold that lists the edges which take over, the latest
-# first. Single characters always do, so they are added afterwards. A merge's right half is the latest edge with its
-# end, and its left half the latest with its joint for an end and no higher rank.
+# How edges are kept, with fields in the order they are sorted by, and the step that adds one to ``best`` if it takes
+# over. Single characters always do and need no step. ``best`` has the latest edge first, so a merge's right half is the
+# first with its end, and its left half the first that ends at its joint and has no higher rank.
 _BPE_FOLD = (
-    "stop, coalesce(rank, -1) AS rank, stop - start AS width, start, start + joint AS joint, id",
-    """aggregate(edges, slice(edges, 1, 0),
-           (best, edge) -> IF(
-               edge.width > 1
-               AND edge.joint = IF(get(best, 0).stop = edge.stop, best[0].start, edge.stop - 1)
-               AND edge.start = coalesce(
-                   get(filter(best, half -> half.stop = edge.joint AND half.rank <= edge.rank), 0).start,
-                   edge.joint - 1),
-               concat(array(edge), best), best),
-           best -> sort_array(concat(best, reverse(filter(edges, edge -> edge.width = 1))), false))""",
+    "IF(stop > start + 1, struct(stop, rank, stop - start AS width, start, start + joint AS joint, token), NULL)",
+    """IF(edge.joint = IF(get(best, 0).stop = edge.stop, best[0].start, edge.stop - 1)
+          AND edge.start = coalesce(
+              get(filter(best, half -> half.stop = edge.joint AND half.rank <= edge.rank), 0).start, edge.joint - 1),
+          concat(array(edge), best), best)""",
 )
+# The tokens of the best path, read from the word's end. Single ``characters`` fill the gaps between its edges.
+_BACKWARDS = """
+    aggregate({best}, struct(size(characters) AS stop, CAST(array() AS array<bigint>) AS tokens),
+        (path, edge) -> IF(edge.stop > path.stop, path, struct(
+            edge.start AS stop,
+            IF(edge.stop = path.stop, concat(array(edge.token), path.tokens),
+               concat(array(edge.token), slice(characters, edge.stop + 1, path.stop - edge.stop), path.tokens)
+            ) AS tokens)),
+        path -> IF(path.stop = 0, path.tokens, concat(slice(characters, 1, path.stop), path.tokens)))"""
+# A token is one number, since those are cheap to gather: where it ends in the word times this, plus its id.
+_TOKEN_BASE = 2**31
+_NO_ID = _TOKEN_BASE - 1
 
 
 def encode(
@@ -62,7 +71,8 @@ def encode(
     """Replace the ``text`` of every row by its ``ids``, as SentencePiece gives them without begin and end tokens.
 
     The fold takes time quadratic in a word's length, so the rare words above ``max_word_bytes`` are encoded by
-    SentencePiece itself. ``docs`` is read twice. If a block comes out differently the second time, so are its words.
+    SentencePiece itself. ``docs`` is read twice and should be a stored table: a block that comes out differently the
+    second time finds no lexicon, and is left to SentencePiece too.
 
     A null or empty text has no ids. Characters without a piece become byte tokens. Of unigram paths with equal scores,
     that with the longest last piece wins. Other columns are carried along as they are, null or repeated, unless one is
@@ -75,14 +85,16 @@ def encode(
     listed = texts.mapInArrow(
         partial(_list_words, model.spelling, blocks, max_word_bytes), "block bigint, entry int, word string"
     )
-    fold = F.pmod("block", max(1, ceil(len(docs.inputFiles()) / _FILES_PER_FOLD))).cast("int")
-    words = staging.spread(listed.withColumn("fold", fold), "word", "fold", finer=_EDGE_GROWTH).groupBy("word", "fold")
+    n_shares = max(1, ceil(len(docs.inputFiles()) / _FILES_PER_SHARE))
+    listed = listed.withColumn("share", F.pmod("block", n_shares).cast("int"))
+    words = staging.spread(listed, "word", "share", finer=_EDGE_GROWTH).groupBy("word", "share")
     encoded = best_paths(words.agg(F.expr("collect_list(struct(block, entry)) AS uses")), model)
     entries = encoded.selectExpr("inline(uses)", "ids").groupBy("block")
     lexicons = entries.agg(F.expr("collect_list(struct(entry, ids)) AS lexicon"))
 
     # Blocks and lexicons travel compressed, at under half the size that a shuffle would give their rows.
-    lexicons = staging.save(lexicons.mapInArrow(_pack_lexicons, "block bigint, lexicon binary"))
+    with staging.configured(_MANY_SMALL_GROUPS):
+        lexicons = staging.save(lexicons.mapInArrow(_pack_lexicons, "block bigint, lexicon binary"))
     packed = texts.mapInArrow(partial(_pack_blocks, blocks), "block bigint, rows binary")
     schema = StructType(list(carried.schema)).add("ids", ArrayType(IntegerType()))
     return packed.join(lexicons.hint("merge"), "block", "left").mapInArrow(partial(_spell, model.spelling), schema)
@@ -111,7 +123,7 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
 
 def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The ``uses`` and the ``ids`` of each distinct ``word`` and ``fold``.
+    """The ``uses`` and the ``ids`` of each distinct ``word`` and ``share``.
 
     If the rows are partitioned by those two, the lattice is built and folded without a shuffle. The table of pieces is
     broadcast; its size is that of the vocabulary.
@@ -123,29 +135,29 @@ def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
     )
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
     edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR stop = start + 1")
+    edges = edges.selectExpr("*", f"stop * {_TOKEN_BASE} + coalesce(id, {_NO_ID}) AS token")
 
-    fields, forwards = _BPE_FOLD if model.is_bpe else _unigram_fold(model.unknown_score)
-    lattices = edges.groupBy("word", "fold").agg(
-        F.expr(f"sort_array(collect_list(struct({fields}))) AS edges"),
+    edge, step = _BPE_FOLD if model.is_bpe else _unigram_fold(model.unknown_score)
+    lattices = edges.groupBy("word", "share").agg(
+        F.expr(f"sort_array(collect_list({edge})) AS edges"),
+        F.expr("sort_array(collect_list(IF(stop = start + 1, token, NULL))) AS characters"),
         F.expr("first(IF(stop = 1, uses, NULL), true) AS uses"),
     )
-    character = "binary(substring(word, edge.stop, 1))"
-    edge_ids = f"""IF(edge.id IS NOT NULL, array(edge.id), transform(sequence(1, length({character})),
-                      at -> {model.first_byte_id} + int(conv(hex(substring({character}, at, 1)), 16, 10))))"""
-    backwards = f"""aggregate({forwards}, struct(length(word) AS stop, CAST(array() AS array<int>) AS ids),
-                        (path, edge) -> IF(edge.stop = path.stop,
-                                           struct(edge.start AS stop, concat({edge_ids}, path.ids) AS ids), path))"""
-    return lattices.selectExpr("uses", f"{backwards}.ids AS ids")
+    path = _BACKWARDS.format(best=f"aggregate(edges, slice(edges, 1, 0), (best, edge) -> {step})")
+    character = f"binary(substring(word, token DIV {_TOKEN_BASE}, 1))"
+    byte_ids = f"""transform(sequence(1, length({character})),
+                       at -> {model.first_byte_id} + int(conv(hex(substring({character}, at, 1)), 16, 10)))"""
+    token_ids = f"IF(token % {_TOKEN_BASE} = {_NO_ID}, {byte_ids}, array(int(token % {_TOKEN_BASE})))"
+    return lattices.selectExpr("uses", f"flatten(transform({path}, token -> {token_ids})) AS ids")
 
 
 def _unigram_fold(unknown_score: float) -> tuple[str, str]:
-    """As :data:`_BPE_FOLD`. An edge in ``best`` has the score of its whole path."""
+    """As :data:`_BPE_FOLD`. Every edge competes, and one in ``best`` has the score of its whole path."""
     total = "edge.score + coalesce(get(filter(best, before -> before.stop = edge.start), 0).score, 0)"
-    reached = f"struct(edge.stop AS stop, edge.start AS start, edge.id AS id, {total} AS score)"
+    reached = f"struct(edge.stop AS stop, edge.start AS start, edge.token AS token, {total} AS score)"
     is_no_better = f"get(best, 0).stop = edge.stop AND get(best, 0).score >= {total}"
-    fields = f"stop, start, id, coalesce(score, {unknown_score}D) AS score"
-    step = f"IF({is_no_better}, best, concat(array({reached}), best))"
-    return fields, f"aggregate(edges, slice(edges, 1, 0), (best, edge) -> {step})"
+    edge = f"struct(stop, start, token, coalesce(score, {unknown_score}D) AS score)"
+    return edge, f"IF({is_no_better}, best, concat(array({reached}), best))"
 
 
 def _blocks(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.RecordBatch]]]:

@@ -1,6 +1,7 @@
 """Intermediate tables of the corpus operators, kept on shared storage so that a lost executor costs only one step."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,16 @@ class Staging(Scratch):
 
     def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the rows and read them back, and free the shuffle files that computing them took."""
-        before = {key: self.spark.conf.get(key) for key in _WHILE_SAVING}
-        self._configure(_WHILE_SAVING)
-        try:
+        with self.configured(_WHILE_SAVING):
             return super().save(rows, partition_by)
+
+    @contextmanager
+    def configured(self, settings: Mapping[str, str]) -> Iterator[None]:
+        """Give the session these settings until the block ends."""
+        before = {key: self.spark.conf.get(key) for key in settings}
+        self._configure(settings)
+        try:
+            yield
         finally:
             self._configure(before)
 
@@ -39,7 +46,7 @@ class Staging(Scratch):
         """Deal small rows that each cause much work to ``finer`` times the usual partitions, which stay apart."""
         return rows.repartition(finer * _shuffle_partitions(self.spark), *keys)
 
-    def _configure(self, settings: dict[str, str]) -> None:
+    def _configure(self, settings: Mapping[str, str]) -> None:
         for key, value in settings.items():
             self.spark.conf.set(key, value)
 

@@ -57,7 +57,7 @@ def test_bpe_ids_and_decoded_texts_equal_those_of_sentencepiece(spark, staging,
 def test_the_fold_itself_gives_the_ids(spark, model):
     processor = SentencePieceProcessor(model_proto=model.spelling.verbatim_model)
     words = [" internationalisation", "aaaaaaa", " " * 33 + "x", "𐍈", "\n"]
-    rows = spark.createDataFrame(pa.table({"word": words, "fold": [0] * len(words), "uses": words}))
+    rows = spark.createDataFrame(pa.table({"word": words, "share": [0] * len(words), "uses": words}))
     assert dict(piece_lattice.best_paths(rows, model).collect()) == {word: processor.encode(word) for word in words}
 
 
