@@ -44,9 +44,9 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = 4096, en
 def pack(pieces: DataFrame, staging: Staging, *, capacity: int = 4096, ranked_at_once: int = 100_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``.
 
-    Sequences are numbered from 0 and filled without gaps. A frequent length is ranked in slices of ``ranked_at_once``.
+    Sequences are numbered from 0 and filled without gaps. A length is ranked in slices of up to ``ranked_at_once``.
 
-    Pieces of equal length are placed in the order of their ids, and repeated rows each get a place. Other columns are
+    The ids decide among pieces of equal length, and repeated rows each get a place. Other columns are
     carried along, unless they have the name of an added one. An empty table gives an empty result.
     """
     carried = [quoted(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
@@ -57,7 +57,7 @@ def pack(pieces: DataFrame, staging: Staging, *, capacity: int = 4096, ranked_at
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
     slots = staging.save(staging.spark.createDataFrame(_slots(plan_bins(counts, capacity))).coalesce(1))
 
-    ranked = _rank_within_length(rows, ranked_at_once, staging)
+    ranked = _rank_within_length(rows, staging.group_size(sum(counts.values()), ranked_at_once), staging)
     return (
         ranked.join(slots, "length")
         .where("rank >= first_rank AND rank < end_rank")

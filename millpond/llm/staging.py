@@ -13,6 +13,7 @@ _WHILE_SAVING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_SMALLEST_GROUP = 128
 
 
 class Staging(Scratch):
@@ -42,6 +43,10 @@ class Staging(Scratch):
         joined = rows.join(self.save(counts.where("n_slices > 1")), list(keys), "left").fillna({"n_slices": 1})
         return joined.withColumn("slice", F.pmod(F.xxhash64(spread_by), "n_slices").cast("int"))
 
+    def group_size(self, total: int, most: int) -> int:
+        """How many of ``total`` rows a group may have: ``most``, or fewer if that would be much of a task's share."""
+        return min(most, max(_SMALLEST_GROUP, total // (2 * _shuffle_partitions(self.spark))))
+
     def spread(self, rows: DataFrame, *keys: str, finer: int = 1) -> DataFrame:
         """Deal small rows that each cause much work to ``finer`` times the usual partitions, which stay apart."""
         return rows.repartition(finer * _shuffle_partitions(self.spark), *keys)
