@@ -1,6 +1,7 @@
 """NumPy and Arrow steps that the tasks of several operators share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +12,18 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 _SLICE_BYTES = 2 << 20
 
 
+def releasing_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a task hand its memory back when it ends. Its worker lives on, and would keep the most that it ever used."""
+
+    @wraps(task)
+    def run(*arguments) -> Iterator:
+        yield from task(*arguments)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all the ranges, one range after the other."""
     return np.arange(lengths.sum()) + np.repeat(starts - offsets_of(lengths)[:-1], lengths)

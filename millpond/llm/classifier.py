@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from millpond.llm.arrays import starts_run
+from millpond.llm.arrays import releasing_memory, starts_run
 from millpond.llm.staging import Staging
 
 # Runs of letters and digits, and runs of punctuation. Case is kept, since shouting says something about quality.
@@ -164,6 +164,7 @@ def _descend(examples: DataFrame, model: QualityModel, training: Training, stagi
     return QualityModel(model.ngrams, model.ratios, weights)
 
 
+@releasing_memory
 def _descend_on_blocks(
     features: Broadcast[tuple[np.ndarray, np.ndarray]],
     start: Broadcast[np.ndarray],
@@ -181,8 +182,8 @@ def _descend_on_blocks(
     for batch in batches:
         for block, examples in zip(batch["block"].to_pylist(), batch["examples"]):
             signs = examples.values.field("sign").to_pylist()
-            rows = [vector(ngrams.values.to_numpy()) for ngrams in examples.values.field("ngrams")]
-            rows = [(places, sign * values) for sign, (places, values) in zip(signs, rows)]
+            vectors = (vector(ngrams.values.to_numpy()) for ngrams in examples.values.field("ngrams"))
+            rows = [(np.int32(places), np.float32(sign * values)) for sign, (places, values) in zip(signs, vectors)]
             weights, duals = start.value.astype(np.float64), all_duals.get(block, np.zeros(len(rows))).copy()
             loss = sum(max(0.0, 1 - weights[places] @ values) for places, values in rows)
             shuffler = np.random.default_rng([seed, block])

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millpond.functions.sql import quoted
-from millpond.llm.arrays import byte_strings, offsets_of, ranges, small_slices
+from millpond.llm.arrays import byte_strings, offsets_of, ranges, releasing_memory, small_slices
 from millpond.llm.bin_plan import Bins, plan_bins
 from millpond.llm.staging import Staging
 from millpond.llm.word_encoder import WordEncoder
 
 _ID_TYPE = np.dtype("<u4")
-_ENCODED_AT_ONCE = 4 << 20
+_ENCODED_AT_ONCE = 1 << 20
 _SLOTS = pa.schema(dict.fromkeys(("length", "first_rank", "end_rank", "each", "first_sequence", "base"), pa.int64()))
 
 
@@ -109,6 +109,7 @@ def _slots(plan: list[Bins]) -> pa.Table:
     return pa.Table.from_pylist(slots, _SLOTS)
 
 
+@releasing_memory
 def _cut_batches(
     definition: bytes, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

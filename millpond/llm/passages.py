@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from millpond.functions.sql import quoted
-from millpond.llm.arrays import lists_of, python_lists, small_slices, starts_run, window_minima
+from millpond.llm.arrays import lists_of, python_lists, releasing_memory, small_slices, starts_run, window_minima
 from millpond.llm.chaining import aligned_passages, chain
 from millpond.llm.staging import Staging
 
@@ -188,6 +188,7 @@ def _shingles(words: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+@releasing_memory
 def _cut_excerpts(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     excerpts, size = [], 0
     for batch in batches:
