@@ -54,7 +54,7 @@ def test_pages_read_back_with_repeated_payloads_as_revisits(spark, staging):
     assert len(written) > 2 and sum(archive.n_records for archive in written) == len(rows)
     for archive in written:
         inflater = zlib.decompressobj(31)
-        inflater.decompress(Path(archive.source).read_bytes())
+        inflater.decompress(Path.from_uri(archive.source).read_bytes())
         assert inflater.eof and not inflater.unused_data
 
 
