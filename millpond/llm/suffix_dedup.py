@@ -38,7 +38,7 @@ def remove_repeats(docs: DataFrame, staging: Staging, *, window: int = 200, grou
     """Each row's ``doc_id``, its ``n_bytes`` of UTF-8, the maximal removed ``spans`` and the ``kept`` bytes.
 
     A byte is removed if it lies in ``window`` bytes that also start anywhere else, in any row; all occurrences go. A
-    cut may fall inside a character. One sort takes about ``group_segments`` segments, each of under two windows.
+    cut may fall inside a character. One sort takes up to about ``group_segments`` segments, each of under two windows.
 
     A null text is empty. Every row is a document of its own, also if its id is null or repeated, so repeated rows
     remove each other. Other columns are ignored, and an empty table gives an empty result.
@@ -65,7 +65,7 @@ def remove_repeats(docs: DataFrame, staging: Staging, *, window: int = 200, grou
     )
 
 
-def _repeated_spans(texts: DataFrame, window: int, places: int, group_size: int, staging: Staging) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, places: int, most: int, staging: Staging) -> DataFrame:
     """Spans that together cover the repeated windows of the texts that are not ``copied``, that is, repeated whole."""
     anchored = staging.save(
         texts.where(F.length("data") >= window).mapInArrow(
@@ -74,7 +74,9 @@ def _repeated_spans(texts: DataFrame, window: int, places: int, group_size: int,
         )
     )
     sizes = anchored.groupBy("anchor").agg(F.count("*").alias("size"))
-    shared = staging.save(sizes.where("size > 1").withColumn("crowded", F.col("size") > group_size))
+    shared, counts = staging.save_measured(sizes.where("size > 1"), ["coalesce(sum(size), 0) AS segments"])
+    group_size = staging.group_size(counts["segments"], most)
+    shared = shared.withColumn("crowded", F.col("size") > group_size)
     n_sorted, n_crowded = shared.selectExpr("sum(IF(crowded, 0, size))", "count_if(crowded)").first()
 
     wanted = anchored.join(shared, "anchor").groupBy(*_TEXT_KEY)
@@ -94,16 +96,16 @@ def _repeated_spans(texts: DataFrame, window: int, places: int, group_size: int,
     if not n_crowded:
         return spans
     crowded = segments.where("crowded")
-    return spans.union(_crowded_spans(crowded, window, ceil(places / _NARROWING), group_size, staging))
+    return spans.union(_crowded_spans(crowded, window, ceil(places / _NARROWING), most, staging))
 
 
-def _crowded_spans(segments: DataFrame, window: int, places: int, group_size: int, staging: Staging) -> DataFrame:
+def _crowded_spans(segments: DataFrame, window: int, places: int, most: int, staging: Staging) -> DataFrame:
     """Treat the distinct segments as a corpus of their own, and carry its spans back to where they came from."""
     key = ("xxhash64(length(data), data)", "xxhash64(data)")
     distinct = segments.groupBy("data").agg(F.expr("count(*) > 1 OR any(copied) AS copied"))
     distinct = staging.save(distinct.selectExpr(f"{key[0]} AS id", f"{key[1]} AS digest", "data", "copied"))
     whole = distinct.where("copied").selectExpr(*_TEXT_KEY, "0 AS start", "length(data) AS end")
-    inner = whole.union(_repeated_spans(distinct, window, places, group_size, staging))
+    inner = whole.union(_repeated_spans(distinct, window, places, most, staging))
     inner = staging.save(inner.toDF("inner_id", "inner_digest", "inner_start", "inner_end"))
     origins = segments.selectExpr(*_TEXT_KEY, "start", f"{key[0]} AS inner_id", f"{key[1]} AS inner_digest")
     return origins.join(inner, ["inner_id", "inner_digest"]).selectExpr(
