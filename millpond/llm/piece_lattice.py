@@ -28,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 from xxhash import xxh3_64
 
 from millpond.functions.sql import quoted
-from millpond.llm.arrays import cut_words, joined_bytes, lists_of, small_slices, spell_out
+from millpond.llm.arrays import cut_words, joined_bytes, lists_of, releasing_memory, small_slices, spell_out
 from millpond.llm.piece_model import SPACE_MARK, PieceModel, Spelling
 from millpond.llm.staging import Staging
 
@@ -38,7 +38,7 @@ _FILES_PER_SHARE = 256
 _EDGE_GROWTH = 4
 # A lattice takes a kilobyte or two, so a task can hold many before it falls back to sorting their edges.
 _MANY_SMALL_GROUPS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768"}
-_DECODED_AT_ONCE = 256
+_DECODED_AT_ONCE = 64
 _IDS = pa.list_(pa.int32())
 
 # How edges are kept, with fields in the order they are sorted by, and the step that adds one to ``best`` if it takes
@@ -192,6 +192,7 @@ def _split(spelling: Spelling, parts: list[pa.RecordBatch]) -> tuple[pa.BinaryAr
     return coded[0].dictionary, [lists_of(words.indices, starts) for words, starts in zip(coded, offsets)]
 
 
+@releasing_memory
 def _list_words(
     spelling: Spelling, blocks: partial, max_word_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -202,11 +203,13 @@ def _list_words(
         yield pa.record_batch({"block": np.full(len(entries), block), "entry": entries, "word": listed})
 
 
+@releasing_memory
 def _pack_blocks(blocks: partial, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, parts in blocks(batches):
         yield pa.record_batch({"block": [block], "rows": [_pack(parts)]})
 
 
+@releasing_memory
 def _pack_lexicons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A packed lexicon has the ids in the order of their entries, and null for a word that was not listed."""
     for batch in batches:
@@ -228,6 +231,7 @@ def _unpack(packed: pa.BinaryScalar) -> list[pa.RecordBatch]:
     return list(pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)))
 
 
+@releasing_memory
 def _spell(spelling: Spelling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for packed, found in zip(batch["rows"], batch["lexicon"]):
