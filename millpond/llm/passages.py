@@ -86,7 +86,9 @@ def remove_passages(docs: DataFrame, staging: Staging, search: PassageSearch = P
         return pa.array([_clean(text or b"", islice(excerpts, count), search) for text, count in rows], _CLEANED)
 
     joined = texts.join(per_doc, "doc_id", "left")
-    return joined.withColumn("cleaned", clean(F.expr("IF(excerpts IS NULL, NULL, data)"), "excerpts")).selectExpr(
+    # Spark would copy the alignment into a later filter on its result, but it never does so through a generator.
+    cleaned = F.explode_outer(F.array(clean(F.expr("IF(excerpts IS NULL, NULL, data)"), "excerpts"))).alias("cleaned")
+    return joined.select("doc_id", "data", "others", cleaned).selectExpr(
         "doc_id",
         "string(coalesce(cleaned.text, data)) AS text",
         "others.*",

@@ -84,6 +84,11 @@ def test_odd_rows_have_defined_results(spark, staging):
     assert result.where("doc_id = 2").first().passages == [(1, 30_001, 1, 1.0)]
 
 
+def test_a_filter_on_the_result_does_not_repeat_the_alignment(spark, staging, capsys):
+    remove_passages(table(spark, [(1, prose(1, 60)), (2, prose(1, 60))]), staging).where("n_removed > 0").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table_stays_empty(spark, staging):
     assert remove_passages(table(spark, []), staging).count() == 0
 
