@@ -28,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 from xxhash import xxh3_64
 
 from millpond.functions.sql import quoted
-from millpond.llm.arrays import cut_words, joined_bytes, lists_of, releasing_memory, small_slices, spell_out
+from millpond.llm.arrays import cut_words, joined_bytes, lists_of, offsets_of, releasing_memory, small_slices, spell_out
 from millpond.llm.piece_model import SPACE_MARK, PieceModel, Spelling
 from millpond.llm.staging import Staging
 
@@ -89,12 +89,14 @@ def encode(
     listed = listed.withColumn("share", F.pmod("block", n_shares).cast("int"))
     words = staging.spread(listed, "word", "share", finer=_EDGE_GROWTH).groupBy("word", "share")
     encoded = best_paths(words.agg(F.expr("collect_list(struct(block, entry)) AS uses")), model)
-    entries = encoded.selectExpr("inline(uses)", "ids").groupBy("block")
+    id_type = np.dtype(">u2" if len(model.spelling.surfaces) <= 1 << 16 else ">u4")
+    id_bytes = f"unhex(array_join(transform(ids, id -> lpad(hex(id), {2 * id_type.itemsize}, '0')), '')) AS ids"
+    entries = encoded.selectExpr("uses", id_bytes).selectExpr("inline(uses)", "ids").groupBy("block")
     lexicons = entries.agg(F.expr("collect_list(struct(entry, ids)) AS lexicon"))
 
     # Blocks and lexicons travel compressed, at under half the size that a shuffle would give their rows.
     with staging.configured(_MANY_SMALL_GROUPS):
-        lexicons = staging.save(lexicons.mapInArrow(_pack_lexicons, "block bigint, lexicon binary"))
+        lexicons = staging.save(lexicons.mapInArrow(partial(_pack_lexicons, id_type), "block bigint, lexicon binary"))
     packed = texts.mapInArrow(partial(_pack_blocks, blocks), "block bigint, rows binary")
     schema = StructType(list(carried.schema)).add("ids", ArrayType(IntegerType()))
     return packed.join(lexicons.hint("merge"), "block", "left").mapInArrow(partial(_spell, model.spelling), schema)
@@ -210,11 +212,14 @@ def _pack_blocks(blocks: partial, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 @releasing_memory
-def _pack_lexicons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_lexicons(id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A packed lexicon has the ids in the order of their entries, and null for a word that was not listed."""
     for batch in batches:
         for block, lexicon in zip(batch["block"].to_pylist(), batch["lexicon"]):
-            entries, ids = lexicon.values.flatten()
+            entries, id_bytes = lexicon.values.flatten()
+            data = pc.binary_join(lists_of(id_bytes, np.array([0, len(id_bytes)])), b"")[0].as_buffer()
+            offsets = offsets_of(pc.binary_length(id_bytes).to_numpy()) // id_type.itemsize
+            ids = lists_of(np.frombuffer(data, id_type).astype(np.int32), offsets)
             ordered = pa.record_batch({"ids": ids.take(pc.index_in(np.arange(pc.max(entries).as_py() + 1), entries))})
             yield pa.record_batch({"block": [block], "lexicon": [_pack([ordered])]})
 
