@@ -6,7 +6,8 @@ Two neighbouring chunks are spliced at a token that both encodings have at the s
   the spliced sequence comes from one of the chunks, so any common token is a stable boundary.
 - Other models encode word by word and scan from left to right, so a common token that starts a word is one.
 
-A document with a seam that has no such token is encoded again with wider overlaps, at worst as a single chunk.
+Where a seam has no such token, only the two chunks beside it are encoded again, with a wider overlap. Once that would
+exceed half a chunk, the seam is given up and the two become one.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,6 +17,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
@@ -28,9 +30,12 @@ _GUARD_CHARS = 8
 _WIDENING = 8
 _ENCODED_AT_ONCE = 256 << 10
 
-_CHUNKS = pa.schema({"digest": pa.binary(), "start": pa.int64(), "is_last": pa.bool_(), "text": pa.string()})
+# A chunk's own characters, and how many more it has before and after them: none at the ends of its text.
+_EXTENT = dict.fromkeys(("start", "end", "before", "after"), pa.int64())
+_CHUNKS = pa.schema({"digest": pa.binary(), **_EXTENT, "text": pa.string()})
 _BOUNDARIES = pa.map_(pa.int64(), pa.int64())
-_ENCODED = pa.schema({"n_tokens": pa.int64(), "head": _BOUNDARIES, "tail": _BOUNDARIES})
+_DESCRIBED = {"n_tokens": pa.int64(), "head": _BOUNDARIES, "tail": _BOUNDARIES}
+_ENCODED = pa.schema({"digest": pa.binary(), **_EXTENT, **_DESCRIBED})
 
 
 class _PieceEncoder:
@@ -106,35 +111,50 @@ def _opener(tokenizer_file: str) -> _Opener:
 
 
 def _count_in_chunks(texts: DataFrame, open_encoder: _Opener, size: int, overlap: int, staging: Staging) -> DataFrame:
-    attempts, pending = [], texts
+    def encode(wanted: DataFrame) -> DataFrame:
+        chunks = wanted.mapInArrow(partial(_cut_chunks, size, overlap), from_arrow_schema(_CHUNKS))
+        return chunks.distinct().mapInArrow(partial(_encode_chunks, open_encoder), from_arrow_schema(_ENCODED))
+
+    settled, encoded = [], encode(texts)
     while True:
-        chunks = pending.mapInArrow(
-            partial(_cut_chunks, size, overlap), "digest binary, start bigint, is_last boolean, text string"
-        )
-        encoded = chunks.distinct().mapInArrow(
-            partial(_encode_chunks, open_encoder, size, overlap),
-            """digest binary, start bigint, is_last boolean,
-               n_tokens bigint, head map<bigint, bigint>, tail map<bigint, bigint>""",
-        )
-        totals = staging.save(_splice(encoded))
-        attempts.append(totals.where("aligned").drop("aligned"))
-        failed = totals.where("NOT aligned")
-        if not failed.count():
-            return reduce(DataFrame.union, attempts)
-        pending = texts.join(staging.save(failed.select("digest")), "digest", "left_semi")
-        overlap *= _WIDENING
-        size = max(size, 4 * overlap)
+        spliced = staging.save(_splice(encoded))
+        settled.append(spliced.where("aligned"))
+        if (unsettled := spliced.where("NOT aligned")).isEmpty():
+            break
+        is_redone = F.col("fails_before") | F.col("fails_after")
+        wanted = texts.join(staging.save(_widened(unsettled.where(is_redone), size // 2)), "digest")
+        encoded = encode(wanted).union(unsettled.where(~is_redone).select(_ENCODED.names))
+    totals = F.sum("share").alias("n_tokens"), F.count("*").alias("n_chunks")
+    return staging.save(reduce(DataFrame.union, settled).groupBy("digest").agg(*totals))
 
 
 def _splice(encoded: DataFrame) -> DataFrame:
-    """A chunk counts its tokens up to the seam, less those that the next chunk has before the seam."""
-    paired = encoded.withColumn("next_head", F.lead("head").over(Window.partitionBy("digest").orderBy("start")))
-    seams = paired.withColumn("seam", F.expr("array_min(array_intersect(map_keys(tail), map_keys(next_head)))"))
-    return seams.groupBy("digest").agg(
-        F.expr("sum(IF(is_last, n_tokens, tail[seam] - next_head[seam])) AS n_tokens"),
-        F.expr("count(*) AS n_chunks"),
-        F.expr("every(is_last OR seam IS NOT NULL) AS aligned"),
+    """Add each chunk's ``share``: its tokens up to the seam, less those that the next chunk has before the seam.
+
+    A text is ``aligned`` if none of its seams fails, and then needs its boundaries no longer.
+    """
+    in_order = Window.partitionBy("digest").orderBy("start")
+    return (
+        encoded.withColumn("next_head", F.lead("head").over(in_order))
+        .withColumn("seam", F.expr("array_min(array_intersect(map_keys(tail), map_keys(next_head)))"))
+        .withColumn("share", F.expr("IF(after = 0, n_tokens, tail[seam] - next_head[seam])"))
+        .withColumn("fails_after", F.isnull("share"))
+        .withColumn("fails_before", F.lag("fails_after", default=False).over(in_order))
+        .withColumn("aligned", ~F.bool_or("fails_after").over(Window.partitionBy("digest")))
+        .withColumns({side: F.expr(f"IF(aligned, NULL, {side})") for side in ("head", "tail")})
+        .drop("next_head", "seam")
+    )
+
+
+def _widened(chunks: DataFrame, widest: int) -> DataFrame:
+    """For each ``digest``, the ``extents`` that replace its chunks beside failed seams."""
+    wider = chunks.withColumns(
+        {side: F.expr(f"IF(fails_{side}, {side} * {_WIDENING}, {side})") for side in ("before", "after")}
     )
+    merged = F.count_if(F.col("before") <= widest).over(Window.partitionBy("digest").orderBy("start"))
+    extent = "struct(min(start) start, max(end) end, min_by(before, start) before, max_by(after, start) after) extent"
+    extents = wider.withColumn("merged", merged).groupBy("digest", "merged").agg(F.expr(extent))
+    return extents.groupBy("digest").agg(F.collect_list("extent").alias("extents"))
 
 
 def _count_whole(open_encoder: _Opener, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,40 +167,48 @@ def _count_whole(open_encoder: _Opener, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _cut_chunks(size: int, overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut out the ``extents`` of each text, or without that column all its chunks."""
     for batch in batches:
         for rows in small_slices(batch, "data"):
             chunks = []
-            for digest, data in zip(rows["digest"].to_pylist(), rows["data"].to_pylist()):
-                text = data.decode(errors="replace")
+            for row in rows.to_pylist():
+                text = row["data"].decode(errors="replace")
+                extents = map(dict.values, row["extents"]) if "extents" in row else _extents(len(text), size, overlap)
                 chunks += [
-                    (digest, start, start + size >= len(text), text[max(start - overlap, 0) : start + size + overlap])
-                    for start in range(0, len(text), size)
+                    (row["digest"], start, end, before, after, text[start - before : end + after])
+                    for start, end, before, after in extents
                 ]
             yield pa.record_batch([*map(list, zip(*chunks))], _CHUNKS)
 
 
-def _encode_chunks(
-    open_encoder: _Opener, size: int, overlap: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _extents(length: int, size: int, overlap: int) -> Iterator[tuple[int, int, int, int]]:
+    for start in range(0, length, size):
+        yield start, start + size, overlap if start else 0, overlap if start + size < length else 0
+
+
+def _encode_chunks(open_encoder: _Opener, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = open_encoder()
     for batch in batches:
-        chunks = zip(batch["start"].to_pylist(), batch["text"])
-        described = [_describe_chunk(encoder, text.as_py(), start, size, overlap) for start, text in chunks]
-        found = pa.RecordBatch.from_pylist(described, _ENCODED)
-        yield pa.record_batch([*batch.columns[:3], *found.columns], [*batch.column_names[:3], *found.column_names])
+        chunks = zip(batch["text"], *(batch[name].to_pylist() for name in _EXTENT))
+        described = [_describe_chunk(encoder, text.as_py(), *extent) for text, *extent in chunks]
+        found = pa.RecordBatch.from_pylist(described, pa.schema(_DESCRIBED))
+        yield pa.record_batch([*batch.drop_columns("text").columns, *found.columns], _ENCODED.names)
 
 
-def _describe_chunk(encoder: _PieceEncoder | _JsonEncoder, text: str, start: int, size: int, overlap: int) -> dict:
+def _describe_chunk(
+    encoder: _PieceEncoder | _JsonEncoder, text: str, start: int, end: int, before: int, after: int
+) -> dict:
     """The number of tokens, and at either seam the index of each stable token by its offset in the document and id."""
     ids, spans, is_stable = encoder.tokens(text)
-    origin, reach = max(start - overlap, 0), overlap - encoder.guard
+    origin = start - before
 
-    def boundaries(seam: int) -> dict[int, int]:
+    def boundaries(seam: int, overlap: int) -> dict[int, int]:
+        reach = overlap - encoder.guard
         low, high = seam - origin - reach, seam - origin + reach
         return {
             (origin + begin) << 32 | ids[index]: index
-            for index, (begin, end) in enumerate(spans)
-            if low <= begin and end <= high and index and spans[index - 1][0] < begin and is_stable(index)
+            for index, (begin, stop) in enumerate(spans)
+            if low <= begin and stop <= high and index and spans[index - 1][0] < begin and is_stable(index)
         }
 
-    return {"n_tokens": len(ids), "head": boundaries(start), "tail": boundaries(start + size)}
+    return {"n_tokens": len(ids), "head": boundaries(start, before), "tail": boundaries(end, after)}

@@ -39,5 +39,17 @@ def test_overlaps_widen_only_for_texts_that_do_not_align(spark, staging):
     assert dict(result.select("doc_id", "n_chunks").collect()) == {1: 10, 2: 1}
 
 
+def test_a_failed_seam_is_widened_or_given_up_while_the_others_stay(spark, staging):
+    text = prose(5, 3000)[:10_000]
+    # The short word covers the seam at 3,000 and ends within the wider overlap. The long one swallows two seams.
+    texts = {1: text[:2900] + "x" * 200 + text[3100:], 2: text[:2500] + "x" * 2000 + text[4500:]}
+    docs = table(spark, list(texts.items()))
+
+    result = count_tokens(docs, tokenizer_file(WORD_TOKENIZER), staging, chunk_chars=1000, overlap_chars=60)
+
+    count = whole_text_counter(WORD_TOKENIZER)
+    assert sorted(result.drop("n_bytes").collect()) == [(1, count(texts[1]), 10), (2, count(texts[2]), 8)]
+
+
 def test_an_empty_table_has_no_counts(spark, staging):
     assert count_tokens(table(spark, []), tokenizer_file(PIECE_MODEL), staging).count() == 0
