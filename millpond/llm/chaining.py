@@ -124,13 +124,18 @@ def _align(
             yield positions[start], positions[end], 1 - sum(step.edits for step in steps[start:end]) / n_words
 
 
+def _equal_words(ours: list[bytes], theirs: list[bytes], here: int = 0, there: int = 0) -> int:
+    run, room = 0, min(len(ours) - here, len(theirs) - there)
+    while run < room and ours[here + run] == theirs[there + run]:
+        run += 1
+    return run
+
+
 def _follow(ours: list[bytes], theirs: list[bytes]) -> list[Step]:
     """Align the beginnings of two texts, up to a difference after which they do not fall in step again."""
     steps, here, there = [], 0, 0
     while True:
-        run, room = 0, min(len(ours) - here, len(theirs) - there)
-        while run < room and ours[here + run] == theirs[there + run]:
-            run += 1
+        run = _equal_words(ours, theirs, here, there)
         steps.append(Step(run, run, 0))
         here, there = here + run, there + run
         if set(ours[here : here + _MAX_SKIP + 1]).isdisjoint(theirs[there : there + _MAX_SKIP + 1]):
@@ -149,12 +154,14 @@ def _bridge(ours: list[bytes], theirs: list[bytes]) -> list[Step]:
     """Align the words between two matches: inwards from both, and by edit distance where that leaves a rest."""
     if ours == theirs:
         return [Step(len(ours), len(ours), 0)]
-    sides = []
+    # The equal words before the second match are set aside, lest a detour from the first one take some of them.
+    lead = _equal_words(ours[::-1], theirs[::-1])
+    sides, ours, theirs = [], ours[: len(ours) - lead], theirs[: len(theirs) - lead]
     for _ in ("start", "end"):
         sides.append(_follow(ours, theirs))
         ours = ours[sum(step.ours for step in sides[-1]) :][::-1]
         theirs = theirs[sum(step.theirs for step in sides[-1]) :][::-1]
-    return [*sides[0], Step(len(ours), len(theirs), edit_distance(ours, theirs)), *sides[1][::-1]]
+    return [*sides[0], Step(len(ours), len(theirs), edit_distance(ours, theirs)), *sides[1][::-1], Step(lead, lead, 0)]
 
 
 def _gaining_runs(gains: list[float]) -> Iterator[tuple[int, int]]:

@@ -1,32 +1,27 @@
 """Removing passages that an earlier document already has, word for word or with small edits.
 
-1. *Seeds* are hashes of a few consecutive words, winnowed so that equal stretches of text choose equal seeds.
-2. An occurrence of a shared seed is joined to two earlier documents at most: the first that has it, and a recent one.
-   A passage in a million documents so gives two million matches, not all pairs.
-3. The matches of each pair of documents are chained.
-4. Each chain takes its excerpt of the source to the later document, where the two are aligned word by word.
+1. Shared seeds match each document with earlier ones, as :mod:`millpond.llm.seeding` tells.
+2. The matches of each pair of documents are chained.
+3. Each chain takes its excerpt of the source to the later document, where the two are aligned word by word.
 """
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
-from xxhash import xxh3_64_intdigest
 
 from millpond.functions.sql import quoted
-from millpond.llm.arrays import lists_of, python_lists, releasing_memory, small_slices, starts_run, window_minima
+from millpond.llm.arrays import python_lists, releasing_memory
 from millpond.llm.chaining import aligned_passages, chain
+from millpond.llm.seeding import PassageSearch, find_matches
 from millpond.llm.staging import Staging
 
 _WORD = re.compile(rb"(\S+)")
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _EXCERPT_BYTES_AT_ONCE = 1 << 20
 
 _POSITIONS = pa.list_(pa.int32())
@@ -38,25 +33,6 @@ _PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.in
 _CLEANED = pa.struct({"text": pa.binary(), "n_removed": pa.int64(), "passages": pa.list_(_PASSAGE)})
 
 
-@dataclass(frozen=True)
-class PassageSearch:
-    """What counts as a repeated passage, and how it is looked for.
-
-    - A passage has at least ``min_words`` words, and ``min_identity`` with its source: one minus the edits per word.
-    - A seed has ``seed_words`` words, and one of any ``seed_spacing`` consecutive seeds is used. Texts are therefore
-      sure to share a seed if they share ``seed_words + seed_spacing - 1`` words.
-    - Chains bridge gaps of up to ``max_gap`` words, and alignments reach that far beyond their ends.
-    - The occurrences of one seed, and the chains to one source, are handled in groups of about ``group_rows``.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 5
-    seed_spacing: int = 16
-    max_gap: int = 64
-    group_rows: int = 1024
-
-
 def remove_passages(docs: DataFrame, staging: Staging, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Every row, its ``text`` without the passages that a document with a smaller ``doc_id`` has too.
 
@@ -64,6 +40,9 @@ def remove_passages(docs: DataFrame, staging: Staging, search: PassageSearch = P
     ``identity``. Words are runs without ASCII white space. The white space around a passage stays, and so do repeats
     within one document.
 
+    Every run of ``min_words`` words that an earlier document has word for word is removed. A passage with no such run
+    between its edits is found if it shares a seed with a source that is the seed's first or a recent holder.
+
     A null text stays null. A row with a null id neither loses text nor is a source. Rows that share an id are never
     each other's source, and each is aligned by its own text. Other columns are carried along, unless they have the name
     of an added one. An empty table gives an empty result.
@@ -73,8 +52,7 @@ def remove_passages(docs: DataFrame, staging: Staging, search: PassageSearch = P
         F.expr("bigint(doc_id) AS doc_id"), F.expr("binary(text) AS data"), F.struct(*others).alias("others")
     )
     known = texts.where("doc_id IS NOT NULL AND data IS NOT NULL").drop("others")
-    seeds = known.mapInArrow(partial(_list_seeds, search), "doc_id bigint, seed bigint, positions array<int>")
-    chains = staging.save(_chains(_matches(staging.save(seeds), search, staging), search))
+    chains = staging.save(_chains(find_matches(known, search, staging), search))
     excerpts = staging.save(_excerpts(chains, known, search, staging))
     per_doc = excerpts.groupBy("doc_id").agg(F.expr("collect_list(struct(source_id, ours, theirs, words)) AS excerpts"))
 
@@ -97,37 +75,6 @@ def remove_passages(docs: DataFrame, staging: Staging, search: PassageSearch = P
     )
 
 
-def _matches(seeds: DataFrame, search: PassageSearch, staging: Staging) -> DataFrame:
-    """Rows of ``doc_id``, an earlier ``source_id``, and a seed's positions in them, ``ours`` and ``theirs``.
-
-    A seed that recurs within the documents is paired up in order, so that a copy of repetitive text is one chain.
-    Occurrences beyond the source's last go with its first.
-    """
-    holders = seeds.groupBy("seed").agg(
-        F.count("*").alias("n_docs"),
-        F.min("doc_id").alias("first_id"),
-        F.expr("min_by(positions[0], doc_id) AS position"),
-    )
-    recurring = seeds.where("size(positions) > 1").withColumnRenamed("doc_id", "first_id")
-    firsts = holders.where("n_docs > 1").join(recurring, ["seed", "first_id"], "left")
-    first = "struct(first_id AS source_id, coalesce(positions, array(position)) AS found_at) AS first"
-    shared = seeds.join(staging.save(firsts.selectExpr("seed", "n_docs", first)), "seed")
-
-    # The first holder of a seed may have no more than a scrap of the passage, hence the second source.
-    group = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_docs") / search.group_rows))
-    recent = F.lag(F.expr("struct(doc_id AS source_id, positions AS found_at)"))
-    sources = "inline(IF(recent.source_id > first.source_id, array(first, recent), array(first)))"
-    needed = F.expr("slice(first.found_at, 1, size(positions))")
-    return (
-        shared.withColumn("first", F.col("first").withField("found_at", needed))
-        .withColumn("recent", recent.over(Window.partitionBy("seed", group).orderBy("doc_id")))
-        .selectExpr("doc_id", "positions", sources)
-        .where("source_id < doc_id")
-        .selectExpr("doc_id", "source_id", "found_at", "posexplode(positions) AS (nth, ours)")
-        .selectExpr("doc_id", "source_id", "ours", "coalesce(get(found_at, nth), found_at[0]) AS theirs")
-    )
-
-
 def _chains(matches: DataFrame, search: PassageSearch) -> DataFrame:
     @F.arrow_udf(from_arrow_type(pa.list_(_CHAIN)))
     def chains(pairs: pa.Array) -> pa.Array:
@@ -147,49 +94,6 @@ def _excerpts(chains: DataFrame, texts: DataFrame, search: PassageSearch, stagin
     return sources.mapInArrow(partial(_cut_excerpts, search), from_arrow_schema(_EXCERPTS))
 
 
-def _list_seeds(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in small_slices(batch, "data"):
-            seeds, positions = zip(*(_seeds(data, search) for data in rows["data"].to_pylist()))
-            owners = np.repeat(np.arange(len(rows)), [*map(len, seeds)])
-            seeds, positions = np.concatenate(seeds).view(np.int64), np.concatenate(positions, dtype=np.int32)
-            order = np.lexsort((seeds, owners))
-            firsts = np.flatnonzero(starts_run(owners) | starts_run(seeds[order]))
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"].take(owners[firsts]),
-                    "seed": seeds[order[firsts]],
-                    "positions": lists_of(positions[order], np.append(firsts, len(order))),
-                }
-            )
-
-
-def _seeds(data: bytes, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and positions of a text's seeds."""
-    words = np.fromiter(map(xxh3_64_intdigest, data.split()), np.uint64)
-    shingles = _shingles(words, search.seed_words)
-    positions = window_minima(shingles, search.seed_spacing)
-    positions = positions[starts_run(positions)]
-    seeds = shingles[positions]
-    if starts_run(seeds).all():
-        return seeds, positions
-    # A few words of periodic text match any scrap of it, so there a seed stands for a whole passage from its start.
-    is_periodic = np.append(seeds[:-1] == seeds[1:], False) & (positions + search.min_words <= len(words))
-    seeds[is_periodic] = _shingles(words, search.min_words)[positions[is_periodic]]
-    # A run of equal seeds needs its two ends, and between them no more than the usual spacing.
-    is_first = starts_run(seeds)
-    into_run = positions - np.maximum.accumulate(positions * is_first)
-    is_needed = is_first | np.append(is_first[1:], True) | starts_run(into_run // search.seed_spacing)
-    return seeds[is_needed], positions[is_needed]
-
-
-def _shingles(words: np.ndarray, length: int) -> np.ndarray:
-    hashes = np.zeros(max(0, len(words) - length + 1), np.uint64)
-    for skip in range(length):
-        hashes = hashes * _MIXER + words[skip : skip + len(hashes)]
-    return hashes
-
-
 @releasing_memory
 def _cut_excerpts(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     excerpts, size = [], 0
@@ -200,8 +104,8 @@ def _cut_excerpts(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> I
         for source_id, data, count in zip(batch["source_id"].to_pylist(), batch["data"].to_numpy(False), counts):
             words = data.split()
             for doc_id, positions, found_at in islice(chains, count):
-                start = max(0, found_at[0] - search.max_gap)
-                excerpt = b" ".join(words[start : found_at[-1] + search.seed_words + search.max_gap])
+                start = max(0, found_at[0] - search.reach)
+                excerpt = b" ".join(words[start : found_at[-1] + search.seed_words + search.reach])
                 excerpts.append((doc_id, source_id, positions, [position - start for position in found_at], excerpt))
                 if (size := size + len(excerpt)) >= _EXCERPT_BYTES_AT_ONCE:
                     yield pa.record_batch([*map(list, zip(*excerpts))], _EXCERPTS)

@@ -2,11 +2,13 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millpond.llm import chaining
-from millpond.llm.passages import PassageSearch, remove_passages
+from millpond.llm.passages import remove_passages
+from millpond.llm.seeding import PassageSearch
 from tests.llm.texts import AWKWARD, counted, prose, table, words
 
 
@@ -110,3 +112,46 @@ def test_the_first_chain_has_the_best_score_of_all(matches):
 
 def test_edit_distance_counts_all_three_kinds_of_edit():
     assert [chaining.edit_distance(*pair) for pair in [("kitten", "sitting"), ("", "ab"), ("abc", "ac")]] == [3, 2, 1]
+
+
+def words_in_earlier_windows(rows: list[tuple[int, str]], width: int) -> set[tuple[int, int]]:
+    """By brute force, the id and position of each word in ``width`` words that an earlier document has."""
+    seen, repeated = set(), set()
+    for doc_id, text in sorted(rows):
+        words = text.split()
+        windows = [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
+        starts = [start for start, window in enumerate(windows) if window in seen]
+        repeated.update((doc_id, start + skip) for start in starts for skip in range(width))
+        seen.update(windows)
+    return repeated
+
+
+def removed_words(spark, staging, rows: list[tuple[int, str]], search: PassageSearch) -> set[tuple[int, int]]:
+    found = remove_passages(table(spark, rows), staging, search).selectExpr("doc_id", "inline(passages)").collect()
+    return {(passage.doc_id, position) for passage in found for position in range(passage.start, passage.end)}
+
+
+def test_a_passage_is_found_although_its_seeds_lead_to_mere_scraps(spark, staging):
+    passage = [f"word{number}" for number in range(60)]
+
+    def scraps(mark: str) -> str:
+        fillers = ([f"{mark}{start}-{number}" for number in range(70)] for start in range(0, 40, 5))
+        return " ".join(" ".join(passage[start : start + 25] + next(fillers)) for start in range(0, 40, 5))
+
+    rows = [(1, scraps("a")), (2, " ".join(["b", *passage[3:]])), (3, scraps("c")), (4, " ".join([*passage[:53], "d"]))]
+    assert removed_words(spark, staging, rows, PassageSearch()) == {(4, position) for position in range(3, 53)}
+
+
+@pytest.mark.parametrize("min_identity", [0.8, 1.0])
+def test_every_window_that_an_earlier_document_has_is_removed(spark, staging, min_identity):
+    chance = random.Random(7)
+    pools = [chance.choices("abcdefgh", k=150), chance.choices("aaab", k=150), ["z"] * 150, [*"xyw"] * 50]
+
+    def cutting() -> str:
+        start = chance.randrange(110)
+        return " ".join(chance.choice(pools)[start : start + chance.randint(3, 40)])
+
+    rows = [(doc_id, " ".join(cutting() for _ in range(6))) for doc_id in range(150)]
+    search = PassageSearch(min_words=20, min_identity=min_identity, seed_words=3, seed_spacing=6, max_gap=12)
+    removed, repeated = removed_words(spark, staging, rows, search), words_in_earlier_windows(rows, 20)
+    assert removed == repeated if min_identity == 1 else removed >= repeated
