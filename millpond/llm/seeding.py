@@ -4,9 +4,10 @@
 with the first document that has its seed, and with a recent one. Chains of these lead through passages with edits.
 
 Those two documents may hold mere scraps of a passage, so every *window* of ``min_words`` words is also matched with an
-earlier document that has all of it, if there is any. A window's *anchor* is its smallest seed, and consecutive windows
-with one anchor form a *stretch*. A stretch that an earlier document has is matched as a whole. Only where different
-stretches have the same anchor are their windows listed one by one, and only in the first document of each.
+earlier document that has all of it, if there is any. A window's *anchor* is the half of it that starts or ends with its
+smallest seed, and consecutive windows with one anchor form a *stretch*. A stretch that an earlier document has is
+matched as a whole. Only where different stretches have equal anchors are their windows listed one by one, and only in
+the first document of each.
 """
 
 from collections.abc import Iterator
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from millpond.llm.arrays import lists_of, ranges, releasing_memory, small_slices, starts_run, window_minima
+from millpond.llm.arrays import lists_of, offsets_of, ranges, releasing_memory, small_slices, starts_run, window_minima
 from millpond.llm.staging import Staging
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _UNMIXER = np.uint64(pow(int(_MIXER), -1, 1 << 64))
-# Stretches and windows are listed like seeds, at the positions of their anchors. Only a stretch has an ``anchor``.
+_HASHED_AT_ONCE = 256 << 10
+# Stretches and windows are listed like seeds, at the places of their smallest. Only a stretch has an ``anchor``.
 _LISTED = "doc_id bigint, seed bigint, positions array<int>, anchor bigint"
 
 
@@ -112,91 +114,96 @@ def _paired(sourced: DataFrame) -> DataFrame:
     )
 
 
-class _HashedText:
-    """One text. Each method gives hashes and their positions, in words."""
+class _HashedTexts:
+    """The words of some rows, laid end to end. Positions count from the first row's start until they are listed."""
 
-    def __init__(self, data: bytes, search: PassageSearch):
+    def __init__(self, rows: pa.RecordBatch, search: PassageSearch):
+        texts = [np.fromiter(map(xxh3_64_intdigest, data.split()), np.uint64) for data in rows["data"].to_pylist()]
+        words = np.concatenate(texts)
         self._search = search
-        words = np.fromiter(map(xxh3_64_intdigest, data.split()), np.uint64)
+        self._doc_ids = rows["doc_id"]
+        self._offsets = offsets_of([*map(len, texts)])
         self._sums = np.append(np.uint64(0), (words * np.full(len(words), _MIXER).cumprod()).cumsum())
         self._scales = np.full(len(words), _UNMIXER).cumprod()
         self._shingles = self._hashes(np.arange(len(words) - search.seed_words + 1), search.seed_words)
 
-    def seeds(self) -> tuple[np.ndarray, np.ndarray]:
+    def seeds(self) -> pa.RecordBatch:
         min_words, spacing = self._search.min_words, self._search.seed_spacing
-        positions = window_minima(self._shingles, spacing)
+        _, positions = self._smallest_seeds(self._search.seed_words + spacing - 1)
         positions = positions[starts_run(positions)]
-        seeds = self._shingles[positions]
-        if starts_run(seeds).all():
-            return seeds, positions
+        seeds, text_ends = self._shingles[positions], self._offsets[self._owners(positions) + 1]
         # A few words of periodic text match any scrap of it, so there a seed stands for a whole passage from its start.
-        is_periodic = np.append(seeds[:-1] == seeds[1:], False) & (positions + min_words < len(self._sums))
+        comes_again = np.roll(~(starts_run(seeds) | starts_run(text_ends)), -1)
+        is_periodic = comes_again & (positions + min_words <= text_ends)
         seeds[is_periodic] = self._hashes(positions[is_periodic], min_words)
-        needed = _thinned(seeds, positions, spacing)
-        return seeds[needed], positions[needed]
-
-    def stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The third array has the hashes of their anchors."""
-        hashes, anchors, _, _ = self._runs_of_windows()
-        return hashes, anchors, self._shingles[anchors]
-
-    def windows(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Only those in the stretches with the given hashes."""
-        hashes, anchors, starts, n_windows = self._runs_of_windows()
-        n_windows *= np.isin(hashes, stretches)
-        return self._hashes(ranges(starts, n_windows), self._search.min_words), np.repeat(anchors, n_windows)
-
-    def _runs_of_windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each stretch's hash, the positions of its anchor and of its start, and its number of windows."""
-        min_words = self._search.min_words
-        anchors = window_minima(self._shingles, min_words - self._search.seed_words + 1)
-        anchors, starts, n_windows = np.unique(anchors, return_index=True, return_counts=True)
+        needed = self._thinned(seeds, positions, spacing)
+        return self._listed(seeds[needed], positions[needed])
+
+    def stretches(self) -> pa.RecordBatch:
+        hashes, positions, anchors, _, _ = self._runs_of_windows()
+        return self._listed(hashes, positions, anchors)
+
+    def windows(self, stretches: pa.ListArray) -> pa.RecordBatch:
+        """The windows of the stretches whose hashes are in any of the lists."""
+        hashes, positions, _, starts, n_windows = self._runs_of_windows()
+        n_windows *= np.isin(hashes.view(np.int64), stretches.flatten().to_numpy())
+        windows = self._hashes(ranges(starts, n_windows), self._search.min_words)
+        return self._listed(windows, np.repeat(positions, n_windows))
+
+    def _runs_of_windows(self) -> list[np.ndarray]:
+        """Each stretch's hash, its smallest seed's position, its anchor's hash, its start and its number of windows."""
+        min_words, seed_words = self._search.min_words, self._search.seed_words
+        starts, positions = self._smallest_seeds(min_words)
+        half = (min_words + seed_words) // 2
+        anchors = np.where(positions + half <= starts + min_words, positions, positions + (seed_words - half))
+        firsts = np.flatnonzero(starts_run(positions) | starts_run(anchors))
+        starts, positions, n_windows = starts[firsts], positions[firsts], np.diff(firsts, append=len(starts))
         hashes = self._hashes(starts, n_windows + (min_words - 1))
-        needed = _thinned(hashes, anchors, min_words)
-        return hashes[needed], anchors[needed], starts[needed], n_windows[needed]
+        needed, anchors = self._thinned(hashes, positions, min_words), self._hashes(anchors[firsts], half)
+        return [values[needed] for values in (hashes, positions, anchors, starts, n_windows)]
+
+    def _smallest_seeds(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start of every ``length`` words within a text, and the position of the smallest seed in them."""
+        starts = ranges(self._offsets[:-1], np.maximum(0, np.diff(self._offsets) - length + 1))
+        return starts, window_minima(self._shingles, length - self._search.seed_words + 1)[starts]
 
     def _hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         return (self._sums[starts + lengths] - self._sums[starts]) * self._scales[starts]
 
-
-def _thinned(hashes: np.ndarray, positions: np.ndarray, spacing: int) -> np.ndarray:
-    """Which hashes are needed: of a run of equal ones its two ends, and between them one every ``spacing`` words."""
-    is_first = starts_run(hashes)
-    if is_first.all():
-        return is_first
-    into_run = positions - np.maximum.accumulate(positions * is_first)
-    return is_first | np.append(is_first[1:], True) | starts_run(into_run // spacing)
+    def _owners(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._offsets, positions, "right") - 1
+
+    def _thinned(self, hashes: np.ndarray, positions: np.ndarray, spacing: int) -> np.ndarray:
+        """Which hashes are needed: of a text's run of equal ones both ends, and one every ``spacing`` words."""
+        is_first = starts_run(hashes) | starts_run(self._owners(positions))
+        into_run = positions - np.maximum.accumulate(positions * is_first)
+        return is_first | np.roll(is_first, -1) | starts_run(into_run // spacing)
+
+    def _listed(self, hashes: np.ndarray, positions: np.ndarray, anchors: np.ndarray | None = None) -> pa.RecordBatch:
+        """One row per text and distinct hash."""
+        owners, seeds = self._owners(positions), hashes.view(np.int64)
+        order = np.lexsort((seeds, owners))
+        firsts = np.flatnonzero(starts_run(owners) | starts_run(seeds[order]))
+        chosen, places = order[firsts], (positions[order] - self._offsets[owners]).astype(np.int32)
+        return pa.record_batch(
+            {
+                "doc_id": self._doc_ids.take(owners[firsts]),
+                "seed": seeds[chosen],
+                "positions": lists_of(places, np.append(firsts, len(order))),
+                "anchor": pa.nulls(len(chosen), pa.int64()) if anchors is None else anchors.view(np.int64)[chosen],
+            }
+        )
 
 
 def _list_seeds_and_stretches(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in small_slices(batch, "data"):
-            texts = [_HashedText(data, search) for data in rows["data"].to_pylist()]
-            yield _listed(rows["doc_id"], *zip(*(text.seeds() for text in texts)))
-            yield _listed(rows["doc_id"], *zip(*(text.stretches() for text in texts)))
+        for rows in small_slices(batch, "data", _HASHED_AT_ONCE):
+            texts = _HashedTexts(rows, search)
+            yield from (texts.seeds(), texts.stretches())
 
 
 @releasing_memory
 def _list_windows(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in small_slices(batch, "data"):
-            texts = (_HashedText(data, search) for data in rows["data"].to_pylist())
-            wanted = (stretches.values.to_numpy().view(np.uint64) for stretches in rows["stretches"])
-            yield _listed(rows["doc_id"], *zip(*map(_HashedText.windows, texts, wanted)))
-
-
-def _listed(doc_ids: pa.Array, hashes: tuple, positions: tuple, anchors: tuple = ()) -> pa.RecordBatch:
-    """One row per document and distinct hash, from arrays for each of the documents."""
-    owners = np.repeat(np.arange(len(doc_ids)), [*map(len, hashes)])
-    seeds = np.concatenate(hashes).view(np.int64)
-    order = np.lexsort((seeds, owners))
-    firsts = np.flatnonzero(starts_run(owners) | starts_run(seeds[order]))
-    chosen = order[firsts]
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(owners[firsts]),
-            "seed": seeds[chosen],
-            "positions": lists_of(np.concatenate(positions, dtype=np.int32)[order], np.append(firsts, len(order))),
-            "anchor": np.concatenate(anchors).view(np.int64)[chosen] if anchors else pa.nulls(len(chosen), pa.int64()),
-        }
-    )
+        for rows in small_slices(batch, "data", _HASHED_AT_ONCE):
+            yield _HashedTexts(rows, search).windows(rows["stretches"])
