@@ -92,9 +92,10 @@ class FolderFeed(LiveFeed):
 class Replay(Feed):
     """Stored rows played as a stream, with one batch for each value of the SQL ``batch_by``, in text order.
 
-    One job, without a shuffle, sorts the rows into a folder per batch. The folders are then moved, one at a time,
-    into an inbox that the stream watches. The inbox lives with the checkpoint, so a later run finishes an interrupted
-    batch and then plays only the rows whose ``key`` it has not delivered yet.
+    One job sorts the rows into a folder per batch, and shuffles them only if they lie in fewer files than there are
+    cores. The folders are then moved, one at a time, into an inbox that the stream watches. The inbox lives with the
+    checkpoint, so a later run finishes an interrupted batch and then plays only the rows whose ``key`` it has not
+    delivered yet.
     """
 
     rows: DataFrame
@@ -125,6 +126,9 @@ class Replay(Feed):
         if delivered is not None:
             reader = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True)
             rows = rows.join(reader.parquet(delivered), list(self.key), "left_anti")
+        # A batch has a file per task that writes it, and is then decoded by no more tasks than that.
+        if len(self.rows.inputFiles()) < (cores := rows.sparkSession.sparkContext.defaultParallelism):
+            rows = rows.repartition(cores)
         parquet_writer(rows.selectExpr("*", f"{self.batch_by} AS batch")).partitionBy("batch").save(folder)
 
 
