@@ -9,11 +9,13 @@ from typing import NamedTuple
 Match = tuple[int, int]
 
 # After a difference, the texts are back in step if this many words agree, having skipped a few on either side.
-_WORDS_IN_STEP = 3
+WORDS_IN_STEP = 3
 _MAX_SKIP = 4
 _SKIPS = sorted(product(range(_MAX_SKIP + 1), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))[1:]
 # A passage ends where about this many edits pile up, so that a long copy does not swallow a new paragraph.
-_MAX_DROP = 12
+MAX_DROP = 12
+# Keeps an identity that is just at its limit from being rounded to below it.
+ROUNDING = 1e-6
 
 
 class Step(NamedTuple):
@@ -93,6 +95,39 @@ def aligned_passages(
         yield from _align(ours, nearby, shifted, min_words, min_identity)
 
 
+def passages_from(
+    ours: list[bytes], theirs: list[bytes], starts: Sequence[Match], min_words: int, min_identity: float, edge: int
+) -> Iterator[tuple[int, int, float]]:
+    """The start, end and identity of the longest passage from each of the starts that ends with ``edge`` equal words.
+
+    For one number of edits after the other, each diagonal is followed as far as so many edits lead on it. A start is
+    skipped if an alignment from further back has come through it at its best.
+    """
+    slack, peaks = 1 - min_identity, {}
+    for start, start_theirs in sorted(starts):
+        diagonal, run = start_theirs - start, _equal_words(ours, theirs, start, start_theirs)
+        if run < edge or peaks.get((diagonal, start + run), -1) >= run * slack:
+            continue
+        wave, edits, best, longest = {diagonal: start + run}, 0, 0.0, (0, 0)
+        while wave:
+            reached = {}
+            for diagonal, here in wave.items():
+                here += _equal_words(ours, theirs, here, here + diagonal)
+                there, gain = here + diagonal, (here - start) * slack - edits + ROUNDING
+                if gain >= best:
+                    best = peaks[diagonal, here] = gain
+                elif gain < best - MAX_DROP - ROUNDING:
+                    continue
+                if gain >= 0 and here > longest[0] and ours[here - edge : here] == theirs[there - edge : there]:
+                    longest = here, edits
+                for turned, ahead in ((diagonal, here + 1), (diagonal - 1, here + 1), (diagonal + 1, here)):
+                    if reached.get(turned, -1) < ahead <= len(ours) and ahead + turned <= len(theirs):
+                        reached[turned] = ahead
+            wave, edits = reached, edits + 1
+        if (n_words := longest[0] - start) >= min_words:
+            yield start, longest[0], 1 - longest[1] / n_words
+
+
 def edit_distance(ours: Sequence, theirs: Sequence) -> int:
     """The fewest insertions, deletions and replacements that turn one sequence into the other."""
     row = list(range(len(theirs) + 1))
@@ -141,8 +176,8 @@ def _follow(ours: list[bytes], theirs: list[bytes]) -> list[Step]:
         if set(ours[here : here + _MAX_SKIP + 1]).isdisjoint(theirs[there : there + _MAX_SKIP + 1]):
             return steps
         for skip_ours, skip_theirs in _SKIPS:
-            ahead = ours[here + skip_ours : here + skip_ours + _WORDS_IN_STEP]
-            if len(ahead) == _WORDS_IN_STEP and ahead == theirs[there + skip_theirs : there + skip_theirs + len(ahead)]:
+            ahead = ours[here + skip_ours : here + skip_ours + WORDS_IN_STEP]
+            if len(ahead) == WORDS_IN_STEP and ahead == theirs[there + skip_theirs : there + skip_theirs + len(ahead)]:
                 steps.append(Step(skip_ours, skip_theirs, max(skip_ours, skip_theirs)))
                 here, there = here + skip_ours, there + skip_theirs
                 break
@@ -173,7 +208,7 @@ def _gaining_runs(gains: list[float]) -> Iterator[tuple[int, int]]:
             total += gains[index]
             if total >= best:
                 best, end = total, index + 1
-            elif total < max(0.0, best - _MAX_DROP):
+            elif total < max(0.0, best - MAX_DROP):
                 break
         if end > start:
             yield start, end

@@ -3,6 +3,7 @@
 1. Shared seeds match each document with earlier ones, as :mod:`millpond.llm.seeding` tells.
 2. The matches of each pair of documents are chained.
 3. Each chain takes its excerpt of the source to the later document, where the two are aligned word by word.
+4. What that leaves is searched exhaustively, as :mod:`millpond.llm.sweeping` tells.
 """
 
 import re
@@ -20,6 +21,7 @@ from millpond.llm.arrays import python_lists, releasing_memory
 from millpond.llm.chaining import aligned_passages, chain
 from millpond.llm.seeding import PassageSearch, find_matches
 from millpond.llm.staging import Staging
+from millpond.llm.sweeping import remaining_passages
 
 _WORD = re.compile(rb"(\S+)")
 _EXCERPT_BYTES_AT_ONCE = 1 << 20
@@ -40,8 +42,9 @@ def remove_passages(docs: DataFrame, staging: Staging, search: PassageSearch = P
     ``identity``. Words are runs without ASCII white space. The white space around a passage stays, and so do repeats
     within one document.
 
-    Every run of ``min_words`` words that an earlier document has word for word is removed. A passage with no such run
-    between its edits is found if it shares a seed with a source that is the seed's first or a recent holder.
+    Every run of ``min_words`` words that an earlier document has word for word is removed. So is every edited passage,
+    whichever earlier document is its source. Such a passage begins and ends with ``edge_words`` intact words, has
+    ``min_identity`` as a whole and in its first and last ``min_words`` words, and ends where a dozen edits pile up.
 
     A null text stays null. A row with a null id neither loses text nor is a source. Rows that share an id are never
     each other's source, and each is aligned by its own text. Other columns are carried along, unless they have the name
@@ -56,16 +59,30 @@ def remove_passages(docs: DataFrame, staging: Staging, search: PassageSearch = P
     excerpts = staging.save(_excerpts(chains, known, search, staging))
     per_doc = excerpts.groupBy("doc_id").agg(F.expr("collect_list(struct(source_id, ours, theirs, words)) AS excerpts"))
 
-    @F.arrow_udf(from_arrow_type(_CLEANED))
-    def clean(data: pa.Array, found: pa.Array) -> pa.Array:
+    @F.arrow_udf(from_arrow_type(pa.list_(_PASSAGE)))
+    def confirm(data: pa.Array, found: pa.Array) -> pa.Array:
         source_ids, ours, theirs, words = found.flatten().flatten()
         excerpts = zip(source_ids.to_numpy().tolist(), python_lists(ours), python_lists(theirs), words.to_numpy(False))
-        rows = zip(data.to_numpy(False), found.value_lengths().fill_null(0).to_numpy())
-        return pa.array([_clean(text or b"", islice(excerpts, count), search) for text, count in rows], _CLEANED)
+        rows = zip(data.to_numpy(False), found.value_lengths().to_numpy())
+        passages = [_confirmed(text, islice(excerpts, count), search) for text, count in rows]
+        return pa.array(passages, pa.list_(_PASSAGE))
 
-    joined = texts.join(per_doc, "doc_id", "left")
-    # Spark would copy the alignment into a later filter on its result, but it never does so through a generator.
-    cleaned = F.explode_outer(F.array(clean(F.expr("IF(excerpts IS NULL, NULL, data)"), "excerpts"))).alias("cleaned")
+    @F.arrow_udf(from_arrow_type(_CLEANED))
+    def clean(data: pa.Array, found: pa.Array) -> pa.Array:
+        passages = zip(*(values.to_numpy().tolist() for values in found.flatten().flatten()))
+        rows = zip(data.to_numpy(False), found.value_lengths().fill_null(0).to_numpy())
+        return pa.array([_clean(text, islice(passages, count)) if count else None for text, count in rows], _CLEANED)
+
+    keys, digest = ["doc_id", "digest"], F.xxhash64("data")
+    known = known.withColumn("digest", digest)
+    chained = known.join(per_doc, "doc_id").select(*keys, F.inline_outer(confirm("data", "excerpts")))
+    chained = staging.save(chained.where("start IS NOT NULL"))
+    found = chained.unionByName(staging.save(remaining_passages(known, chained, search, staging)))
+    per_text = found.groupBy(*keys).agg(F.collect_list(F.struct(*_PASSAGE.names)).alias("found"))
+
+    joined = texts.withColumn("digest", digest).join(per_text, keys, "left")
+    # Spark would copy the cutting into a later filter on its result, but it never does so through a generator.
+    cleaned = F.explode_outer(F.array(clean(F.expr("IF(found IS NULL, NULL, data)"), "found"))).alias("cleaned")
     return joined.select("doc_id", "data", "others", cleaned).selectExpr(
         "doc_id",
         "string(coalesce(cleaned.text, data)) AS text",
@@ -114,23 +131,31 @@ def _cut_excerpts(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> I
         yield pa.record_batch([*map(list, zip(*excerpts))], _EXCERPTS)
 
 
-def _clean(data: bytes, excerpts: Iterable[tuple], search: PassageSearch) -> dict | None:
-    """The text without the passages that its excerpts confirm, or None if they confirm none."""
+def _confirmed(data: bytes, excerpts: Iterable[tuple], search: PassageSearch) -> list[tuple]:
+    """The passages of a text that its excerpts confirm."""
     words, limits = data.split(), (search.min_words, search.min_identity)
-    found = [
+    return _outermost(
         (start, end, source_id, identity)
         for source_id, ours, theirs, excerpt in excerpts
         for start, end, identity in aligned_passages(words, excerpt.split(), list(zip(ours, theirs)), *limits)
-    ]
-    if not found:
-        return None
-    # Word i is part 2i + 1, between the white space before and after it.
-    parts = _WORD.split(data)
-    passages, n_removed, reach = [], 0, 0
+    )
+
+
+def _outermost(found: Iterable[tuple]) -> list[tuple]:
+    """The passages in order, without those that lie within another."""
+    passages = []
     for passage in sorted(found, key=lambda passage: (passage[0], -passage[1], *passage[2:])):
-        start, end = passage[:2]
-        if end > reach:
-            parts[2 * start + 1 : 2 * end] = [b""] * (2 * (end - start) - 1)
+        if not passages or passage[1] > passages[-1][1]:
             passages.append(passage)
-            n_removed, reach = n_removed + end - max(start, reach), end
+    return passages
+
+
+def _clean(data: bytes, found: Iterable[tuple]) -> dict:
+    """The text without the passages."""
+    # Word i is part 2i + 1, between the white space before and after it.
+    parts = _WORD.split(data)
+    passages, n_removed, reach = _outermost(found), 0, 0
+    for start, end, *_ in passages:
+        parts[2 * start + 1 : 2 * end] = [b""] * (2 * (end - start) - 1)
+        n_removed, reach = n_removed + end - max(start, reach), end
     return {"text": b"".join(parts), "n_removed": n_removed, "passages": passages}

@@ -1,7 +1,8 @@
 """The places where a document may repeat an earlier one, found by joining shared hashes and never by listing all pairs.
 
 *Seeds* are hashes of a few consecutive words, winnowed so that equal text chooses equal seeds. An occurrence is matched
-with the first document that has its seed, and with a recent one. Chains of these lead through passages with edits.
+with the first document that has its seed, and with a recent one. Chains of these lead through most passages with edits,
+and :mod:`millpond.llm.sweeping` finds the others.
 
 Those two documents may hold mere scraps of a passage, so every *window* of ``min_words`` words is also matched with an
 earlier document that has all of it, if there is any. A window's *anchor* is the half of it that starts or ends with its
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from millpond.llm.arrays import lists_of, offsets_of, ranges, releasing_memory, small_slices, starts_run, window_minima
+from millpond.llm.chaining import ROUNDING, WORDS_IN_STEP
 from millpond.llm.staging import Staging
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -35,8 +37,8 @@ class PassageSearch:
     """What counts as a repeated passage, and how it is looked for.
 
     - A passage has at least ``min_words`` words, and ``min_identity`` with its source: one minus the edits per word.
-    - A seed has ``seed_words`` words, and one of any ``seed_spacing`` consecutive seeds is used. Texts are therefore
-      sure to share a seed if they share ``seed_words + seed_spacing - 1`` words.
+    - In the quick first search a seed has ``seed_words`` words, and one of any ``seed_spacing`` consecutive seeds is
+      used. The exhaustive search for what that leaves uses every run of :attr:`edge_words` words.
     - Chains bridge gaps of up to ``max_gap`` words.
     - The occurrences of one seed, and the chains to one source, are handled in groups of about ``group_rows``.
     """
@@ -57,6 +59,21 @@ class PassageSearch:
         """How many words an alignment looks beyond the ends of its chain."""
         return max(self.max_gap, self.min_words)
 
+    @property
+    def max_edits(self) -> int:
+        """How many edits ``min_words`` words may have."""
+        return int(self.min_words * (1 - self.min_identity) + ROUNDING)
+
+    @property
+    def edge_words(self) -> int:
+        """How many intact words a passage begins and ends with: no more than its edits are sure to leave in a row."""
+        return max(1, min(WORDS_IN_STEP, self.min_words // (self.max_edits + 1)))
+
+    @property
+    def min_intact_seeds(self) -> int:
+        """How many runs of :attr:`edge_words` the edits are sure to leave in ``min_words`` words."""
+        return self.min_words + 1 - self.edge_words * (self.max_edits + 1)
+
 
 def find_matches(texts: DataFrame, search: PassageSearch, staging: Staging) -> DataFrame:
     """Rows of ``doc_id``, an earlier ``source_id``, and a seed's positions in them, ``ours`` and ``theirs``.

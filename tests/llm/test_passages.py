@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import given, settings
@@ -155,3 +155,42 @@ def test_every_window_that_an_earlier_document_has_is_removed(spark, staging, mi
     search = PassageSearch(min_words=20, min_identity=min_identity, seed_words=3, seed_spacing=6, max_gap=12)
     removed, repeated = removed_words(spark, staging, rows, search), words_in_earlier_windows(rows, 20)
     assert removed == repeated if min_identity == 1 else removed >= repeated
+
+
+def edited(passage: list[str], every: int, kind: str) -> list[str]:
+    """The passage with one edit in ``every`` words, except near its end. The damage is made up for the test."""
+    result = []
+    for place, word in enumerate(passage, 1):
+        edits = {"replace": [f"{word}!"], "insert": [word, f"{word}!"], "delete": []}
+        result += [word] if place % every or place > len(passage) - 3 else edits[kind]
+    return result
+
+
+def words_in_near_copies(ours: list[str], theirs: list[str]) -> set[int]:
+    """By a full table of edit distances from every three equal words, the positions in passages of identity 0.8."""
+    found = set()
+    for start, origin in product(range(len(ours) - 49), range(len(theirs))):
+        if ours[start : start + 3] != theirs[origin : origin + 3]:
+            continue
+        rest = theirs[origin:]
+        row = list(range(len(rest) + 1))
+        for count, word in enumerate(ours[start:], 1):
+            above, row = row, [count]
+            for column, other in enumerate(rest):
+                row.append(min(above[column] + (word != other), above[column + 1] + 1, row[column] + 1))
+            ends = (end for end in range(3, len(row)) if count >= 50 and 5 * row[end] <= count)
+            if any(rest[end - 3 : end] == ours[start + count - 3 : start + count] for end in ends):
+                found.update(range(start, start + count))
+    return found
+
+
+def test_densely_edited_passages_go_as_in_a_full_table_of_edit_distances(spark, staging):
+    rows, expected = [], set()
+    for case, (every, kind, size) in enumerate(product(range(4, 16), ["replace", "insert", "delete"], [50, 60])):
+        passage, own = words(case, size), words(1000 + case, 40)
+        source, copy = [*own[:10], *passage, *own[10:20]], [*own[20:30], *edited(passage, every, kind), *own[30:]]
+        rows += [(2 * case, " ".join(source)), (2 * case + 1, " ".join(copy))]
+        expected |= {(2 * case + 1, position) for position in words_in_near_copies(copy, source)}
+    removed = removed_words(spark, staging, rows, PassageSearch())
+    assert len(dict(removed)) == len(dict(expected)) > 40
+    assert removed == expected
