@@ -24,6 +24,7 @@ _CELLS = pa.list_(
 _PATHS = pa.list_(
     pa.struct({"folded_name": pa.string(), "name": pa.string(), "path": pa.string(), "occurrence": pa.int32()})
 )
+_ENTRIES = pa.list_(pa.struct(dict.fromkeys(("column_name", "kind", "text", "entry"), pa.string())))
 _FLAT = pa.struct({"fields": pa.string(), "kinds": pa.string(), "lists": pa.string()})
 
 # Ship these few functions with the job, so that executors need not have the package installed.
@@ -56,6 +57,14 @@ def flat_document(*docs: str) -> Column:
     return _per_document(_flat, _FLAT, *docs)
 
 
+def leaf_entries(doc: str) -> Column:
+    """An array with each leaf's ``column_name``, its ``text`` if it is a string, and its ``entry`` in a JSON object.
+
+    Its ``kind`` is as in :func:`flat_document`.
+    """
+    return _per_document(_entries, _ENTRIES, doc)
+
+
 def _per_document(convert: Callable, result_type: pa.DataType, *docs: str) -> Column:
     def convert_batch(*columns: pa.Array) -> pa.Array:
         rows = zip(*(column.to_pylist() for column in columns))
@@ -117,6 +126,14 @@ def _flat(*documents: dict) -> dict:
     return {"fields": json.dumps(leaves), "kinds": json.dumps(kinds), "lists": json.dumps(lists) if lists else None}
 
 
+def _entries(*documents: dict) -> list[tuple]:
+    return [
+        (name, _storage_kind(value), value if type(value) is str else None, json.dumps({name: value})[1:-1])
+        for document in documents
+        for name, value in _collect(document, "", {}).items()
+    ]
+
+
 def _storage_kind(value) -> str:
     kind = _KINDS[type(value)]
     if kind == "list" and not value:

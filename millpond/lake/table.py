@@ -16,7 +16,7 @@ from millpond.lake.history import History, Version, VersionUnavailable, Write
 from millpond.lake.lookup import EFFECT_COUNTS, EFFECTS, Matches, with_effects
 from millpond.lake.publishing import CatalogName
 from millpond.operators import compaction, evolution, merge, narrowing
-from millpond.operators.evolution import DIGEST, ORIGINAL_KINDS
+from millpond.operators.evolution import ALL_FIELDS, DIGEST, ORIGINAL_KINDS
 from millpond.operators.frames import union_all
 from millpond.scratch import Scratch
 
@@ -277,6 +277,9 @@ class Table:
         if effects["updated"] and not replace_rows and (lacking := _lacking_columns(draft.schema, upserts.schema)):
             stored = narrowing.to_hashed_ids(outdated, n_outdated)(self.folders.rows(draft.writes, schema))
             rows, arranged = merge.keep_old_values(rows, stored, lacking), False
+        if effects["updated"] and not replace_rows and ALL_FIELDS in {*draft.schema.names} & {*upserts.columns}:
+            stored = narrowing.to_hashed_ids(outdated, n_outdated)(self.folders.rows(draft.writes, schema))
+            rows, arranged = merge.keep_old_fields(rows, stored.join(outdated, "_id", "left_semi"), changes), False
         return self._with_rows(merged, rows, outdated if n_outdated else None, n_outdated, arranged)
 
     def _with_rows(

@@ -118,12 +118,16 @@ def write_batch(
             if not target.upserts and not table.exists():
                 _log.warning("ignored %d deletes for the unknown table %r", target.deletes, target.route.table_path)
                 return TableWrite(target.route, 0, target.deletes, None)
-            changes = _changes(staged, target, table, shapes.get(label), steps)
+            shape = shapes.get(label)
+            if shape is not None and len(shape.kinds) > flatten.MAX_COLUMNS and table.exists():
+                own = staged.where(f"_table = '{label}' AND {_IS_RECORD}")
+                shape = flatten.shapes(own, "_table", count, table.version().schema.names)[label]
+            changes = _changes(staged, target, table, shape, steps)
             options = {"replace_rows": replace_rows, "newer_by": newer_by} if target.upserts else {}
             if is_arranged:
                 options["matches"] = Matches(stored[label][1].number if label in stored else 0, target.effects)
             version = table.merge(changes, partition_by, **options)
-            return TableWrite(target.route, target.upserts, target.deletes, version, shapes.get(label))
+            return TableWrite(target.route, target.upserts, target.deletes, version, shape)
 
         def quarantine() -> None:
             if any(target.rejected for target in targets):

@@ -11,7 +11,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from millpond.functions.sql import literal, named, quoted
+from millpond.functions.sql import literal, named, one_of, quoted
 
 # Maps each text column whose value in this row was no string at the source to the kind it was.
 ORIGINAL_KINDS = "_original_kinds"
@@ -25,6 +25,7 @@ JSON_OPTIONS = """map('timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                       'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
 
 _INTEGERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), WIDE_INTEGER]
+_VARIANT_TYPES = {"integer": "BIGINT", "fraction": "DOUBLE|DECIMAL", "list": "ARRAY"}
 # No field may take the name of a column that tables use for themselves, or in passing while they are rewritten.
 _TABLE_COLUMNS = {ORIGINAL_KINDS, DIGEST, "_file", "_metadata", "_tmp_metadata_row_index", ALL_FIELDS}
 _FOLDER_COLUMNS = {"_before", "_part", "_version", "_write"}
@@ -118,9 +119,20 @@ def column_of(field: str, schema: T.StructType) -> str | None:
     return next((name for name in (_suffixed(field), field) if name in schema.names), None)
 
 
+def has_column(field: str, columns: Iterable[str]) -> str:
+    """SQL for whether one of the columns keeps the field whose name the SQL ``field`` gives."""
+    columns = set(columns) - _RESERVED
+    suffixed = f"format_string('%s_%08x', replace({field}, {literal('${')}, '{{'), crc32(binary({field})))"
+    return f"({one_of(field, columns)} OR {one_of(suffixed, columns)})"
+
+
 def field_value(field: str, sql_type: str, schema: T.StructType) -> str:
     """SQL for a field of a table: its value where that had the given type at the source, else null."""
     column = column_of(field, schema)
+    if column is None and ALL_FIELDS in schema.names:
+        value, kind = f"from_json({ALL_FIELDS}, 'map<string, variant>')[{literal(field)}]", _kind_of(sql_type)
+        has_type = f"schema_of_variant({value}) RLIKE '^({_VARIANT_TYPES.get(kind, kind.upper())})'"
+        return f"IF({has_type}, try_variant_get({value}, '$', {literal(sql_type)}), NULL)"
     stored = schema[column].dataType.simpleString() if column is not None else None
     if stored == "string" and ORIGINAL_KINDS in schema.names:
         kind = f"coalesce({ORIGINAL_KINDS}[{literal(column)}], 'string')"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millpond.functions.leaves import SEPARATOR, flat_document, leaf_cells
+from millpond.functions.leaves import SEPARATOR, flat_document, leaf_cells, leaf_entries
 from millpond.functions.sql import exprs, literal, quoted
 from millpond.operators import evolution
 from millpond.operators.evolution import ALL_FIELDS, ORIGINAL_KINDS, WIDE_INTEGER
@@ -35,7 +35,8 @@ _TYPE_OF_KIND = {
 class Shape:
     """What a group of documents holds: the kinds of value in each field, and the types of the lists among them.
 
-    If there are more than :data:`MAX_COLUMNS` fields, it has the most frequent ones and one more.
+    If there are more than :data:`MAX_COLUMNS` fields, it has the most frequent ones, one more, and those that have a
+    column already. The fields without a column are listed by :func:`surplus_cells`.
     """
 
     kinds: dict[str, set[str]] = field(default_factory=dict)
@@ -70,13 +71,39 @@ def cells(records: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
     return records.select(*keep, (F.inline_outer if outer else F.inline)(leaf_cells("doc")))
 
 
+def surplus_cells(rows: DataFrame, columns: Collection[str], *keep: str, doc: str = ALL_FIELDS) -> DataFrame:
+    """One row per leaf of each ``doc`` that is in none of the ``columns``: those to ``keep``, then its entry.
+
+    See :func:`leaf_entries`. Rows without a ``doc`` give none.
+    """
+    if doc not in rows.columns:
+        rows = rows.limit(0).withColumn(doc, F.lit(""))
+    return rows.select(*keep, F.inline(leaf_entries(doc))).where(f"NOT {evolution.has_column('column_name', columns)}")
+
+
+def type_name(kinds: str) -> str:
+    """SQL for the type that holds an array of kinds, or null if they are all null. Lists may hold anything."""
+    holds = {
+        "boolean": "'boolean'",
+        "bigint": "'integer'",
+        WIDE_INTEGER.simpleString(): "'integer', 'decimal'",
+        "double": "'integer', 'decimal', 'fraction'",
+        "array<variant>": "'list', 'empty_list'",
+    }
+    cases = (f"WHEN forall({kinds}, kind -> kind IN ('null', {held})) THEN '{name}'" for name, held in holds.items())
+    return f"CASE WHEN forall({kinds}, kind -> kind = 'null') THEN NULL {' '.join(cases)} ELSE 'string' END"
+
+
 def with_flat(records: DataFrame, docs: Sequence[str]) -> DataFrame:
     """Replace the JSON columns ``docs`` by ``_flat``: their leaves, in a form that suits any schema."""
     return records.withColumn("_flat", flat_document(*docs)).drop(*docs)
 
 
-def shapes(flat: DataFrame, group: str, count: int) -> dict[str, Shape]:
-    """Find the shape of each group of flattened documents, from every one of them. There are ``count`` at most."""
+def shapes(flat: DataFrame, group: str, count: int, table_columns: Collection[str] = ()) -> dict[str, Shape]:
+    """Find the shape of each group of flattened documents, from every one of them. There are ``count`` at most.
+
+    A field in one of the ``table_columns`` is part of the shape however rare it is.
+    """
     flat = together_if_few(flat, count)
     # Most documents of a type have the same fields, so few remain to be taken apart after the first grouping.
     kinds = (
@@ -90,7 +117,8 @@ def shapes(flat: DataFrame, group: str, count: int) -> dict[str, Shape]:
     rank = f"row_number() OVER (PARTITION BY {group} ORDER BY count DESC, name) AS rank"
     ranked = fields.agg(*findings).selectExpr(group, "name", "kinds", "list_type", rank)
     found: dict[str, Shape] = defaultdict(Shape)
-    for key, name, seen, list_type, _ in ranked.where(f"rank <= {MAX_COLUMNS + 1}").collect():
+    needed = f"rank <= {MAX_COLUMNS + 1} OR {evolution.has_column('name', table_columns)}"
+    for key, name, seen, list_type, _ in ranked.where(needed).collect():
         found[key].kinds[name] = set(seen)
         if "list" in seen:
             found[key].list_types[name] = _parse_list_type(list_type)
@@ -102,7 +130,8 @@ def to_columns(flat: DataFrame, shape: Shape, table_columns: Collection[str] = (
 
     The rows' other columns replace fields of the same name. A list that is always empty gets no column unless the
     table has one, since it says nothing about the type of its elements. If not all fields can have a column, the most
-    frequent get one, and every row also has all of its fields in :data:`ALL_FIELDS`.
+    frequent get one, and every row also has all of its fields in :data:`ALL_FIELDS`. From then on no field gets a new
+    column, which would lack the values of the earlier rows.
     """
     own, table_columns = [column for column in flat.columns if column != "_flat"], dict.fromkeys(table_columns)
     chosen = evolution.column_names(shape.kinds, [*table_columns, *own])
@@ -113,7 +142,7 @@ def to_columns(flat: DataFrame, shape: Shape, table_columns: Collection[str] = (
     }
     selected = [quoted(column) for column in own]
     new = [name for name in shape.kinds if name in columns and columns[name] not in table_columns]
-    surplus = set(new[max(0, MAX_COLUMNS - len(table_columns)) :])
+    surplus = set(new if ALL_FIELDS in table_columns else new[max(0, MAX_COLUMNS - len(table_columns)) :])
     if surplus or len(shape.kinds) > MAX_COLUMNS or ALL_FIELDS in table_columns:
         columns = {name: column for name, column in columns.items() if name not in surplus}
         selected.append(f"_flat.fields AS {ALL_FIELDS}")

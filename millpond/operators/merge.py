@@ -6,9 +6,11 @@ Changes have one row per ``_id``, and a flag ``_delete`` that is true to remove
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from millpond.functions.leaves import leaf_entries
 from millpond.functions.sql import named, one_of, quoted
-from millpond.operators.evolution import DIGEST, JSON_OPTIONS, ORIGINAL_KINDS
+from millpond.operators.evolution import ALL_FIELDS, DIGEST, JSON_OPTIONS, ORIGINAL_KINDS
 
 
 def with_digest(rows: DataFrame) -> DataFrame:
@@ -32,3 +34,15 @@ def keep_old_values(upserts: DataFrame, stored: DataFrame, columns: Collection[s
     values[DIGEST] = f"IF(_old._filled, NULL, {DIGEST})"
     old_values = f"struct({', '.join(map(quoted, taken))}, array_contains(array({filled}), true) AS _filled)"
     return upserts.join(stored.selectExpr("_id", f"{old_values} AS _old"), "_id", "left").selectExpr(*named(values))
+
+
+def keep_old_fields(upserts: DataFrame, replaced: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add to the upserts' :data:`ALL_FIELDS` the fields of the ``replaced`` rows that none of the ``changes`` has."""
+    supplied = changes.select(F.inline(leaf_entries(ALL_FIELDS))).select("column_name").distinct()
+    lacking = replaced.select("_id", F.inline(leaf_entries(ALL_FIELDS))).join(supplied, "column_name", "left_anti")
+    kept = lacking.groupBy("_id").agg(F.expr("sort_array(collect_list(entry)) AS _old"))
+    entries = f"concat_ws(', ', nullif(substr({ALL_FIELDS}, 2, length({ALL_FIELDS}) - 2), ''), _old)"
+    values = {name: quoted(name) for name in upserts.columns}
+    values[ALL_FIELDS] = f"IF(_old IS NULL, {ALL_FIELDS}, concat('{{', {entries}, '}}'))"
+    values[DIGEST] = f"IF(_old IS NULL, {DIGEST}, NULL)"
+    return upserts.join(kept, "_id", "left").selectExpr(*named(values))

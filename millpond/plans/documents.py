@@ -9,6 +9,7 @@ from millpond.lake.table import Table
 from millpond.lake.writer import write_batch
 from millpond.model import FORM_TOPIC, RECORD_KEY, Route
 from millpond.operators import flatten, profiling, records
+from millpond.operators.evolution import ALL_FIELDS
 from millpond.plans.workspace import Workspace, strings
 from millpond.sources import dump
 
@@ -42,7 +43,10 @@ def form_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each tenant's and type's documents as one wide table, and list its columns and how filled they are."""
+    """Write each tenant's and type's documents as one wide table, and list its columns and how filled they are.
+
+    The fields for which a table has no more room are listed like columns.
+    """
     work = Workspace(spark, data_dir)
     write_batch(work.lake, _typed(work).select(*RECORD_KEY, "doc"), documents=["doc"])
 
@@ -50,14 +54,16 @@ def wide_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = table.read()
         names = ", ".join(literal(column.name) for column in rows.schema)
         types = ", ".join(literal(column.dataType.simpleString()) for column in rows.schema)
-        filled = ", ".join(f"{quoted(column.name)} IS NOT NULL" for column in rows.schema)
+        filled = ", ".join(f"bigint({quoted(column.name)} IS NOT NULL)" for column in rows.schema)
         cells = f"arrays_zip(array({names}), array({types}), array({filled}))"
-        return rows.selectExpr(f"inline({cells}) AS (column_name, data_type, is_filled)")
+        listed = rows.selectExpr(f"inline({cells}) AS (column_name, data_type, n_filled)", "1L AS n_rows")
+        return listed.unionByName(_surplus_fields(rows)) if ALL_FIELDS in rows.columns else listed
 
+    columns = {**strings("column_name", "data_type"), "n_rows": "bigint", "n_filled": "bigint"}
     return (
-        work.lake.read_each(filled_cells, {**strings("column_name", "data_type"), "is_filled": "boolean"})
+        work.lake.read_each(filled_cells, columns)
         .groupBy(*_TABLE, "column_name", "data_type")
-        .agg(*exprs("count(*) AS row_count", "count_if(is_filled) AS filled_rows"))
+        .agg(*exprs("sum(n_rows) AS row_count", "sum(n_filled) AS filled_rows"))
     )
 
 
@@ -115,6 +121,17 @@ def load_case_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def _surplus_fields(rows: DataFrame) -> DataFrame:
+    """The type and the filled rows of each field that lacks a column, except for lists that are always empty."""
+    findings = exprs("collect_set(kind) AS kinds", "count_if(kind != 'null') AS n_filled")
+    fields = flatten.surplus_cells(rows, rows.columns).groupBy("column_name").agg(*findings)
+    return (
+        fields.where("array_remove(kinds, 'null') != array('empty_list')")
+        .selectExpr("column_name", f"coalesce({flatten.type_name('kinds')}, 'string') AS data_type", "n_filled")
+        .withColumn("n_rows", *exprs(f"{rows.count()}L"))
+    )
+
+
 def _typed(work: Workspace, *topics: str) -> DataFrame:
     """The stored records that say what type they are."""
     return records.with_own_type(work.inputs.records(*topics)).where("raw_type IS NOT NULL")

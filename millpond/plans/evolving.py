@@ -8,30 +8,54 @@ from pyspark.sql import DataFrame, SparkSession
 from millpond.functions.sql import exprs, literal, one_of, quoted
 from millpond.lake.table import Table
 from millpond.lake.writer import TableWrite, write_batch
-from millpond.model import CASE_TOPIC, RECORD_KEY, Route
-from millpond.operators import records
-from millpond.operators.evolution import column_of
+from millpond.model import CASE_TOPIC, RECORD_KEY, ROUTE_KEY, Route
+from millpond.operators import flatten, records
+from millpond.operators.evolution import ALL_FIELDS, column_of
 from millpond.plans.workspace import Workspace, strings
 from millpond.sources.dump import dumped_records
 
 _TABLE = ("tenant", "record_type")
 _LISTS = {"list", "empty_list"}
+_IS_PROPERTY = "startswith(column_name, 'properties__')"
+_HAS_NO_LIST = f"NOT exists(kinds, kind -> {one_of('kind', _LISTS)})"
 
 
 @dataclass(frozen=True)
 class _Merge:
-    """One table's two writes. Either is None if that side had no records for it."""
+    """One table's two writes, and the ``docs`` of both. A write is None if that side had no records for it."""
 
     table: Table
     base: TableWrite | None
     update: TableWrite | None
+    docs: DataFrame
+
+    @property
+    def has_surplus(self) -> bool:
+        """Whether the table has too many fields for a column each."""
+        return ALL_FIELDS in self.table.version().schema.names
 
     def kinds(self, prefix: str = "") -> dict[str, set[str]]:
-        """The kinds of value on either side, for each field whose name has the prefix."""
+        """The kinds of value on either side, for each field whose name has the prefix and that is not surplus."""
         sides = [write.shape.kinds for write in (self.base, self.update) if write is not None]
         names = sorted({name for side in sides for name in side if name.startswith(prefix)})
+        if self.has_surplus:
+            schema = self.table.version().schema
+            names = [name for name in names if column_of(name, schema) is not None]
         return {name: {kind for side in sides for kind in side.get(name, ())} for name in names}
 
+    def surplus_kinds(self) -> DataFrame:
+        """For each field without a column, its ``kinds`` on either side, its ``base_kinds`` and ``update_kinds``."""
+        kinds = exprs(
+            "collect_set(kind) AS kinds",
+            "collect_set(IF(_updated, NULL, kind)) AS base_kinds",
+            "collect_set(IF(_updated, kind, NULL)) AS update_kinds",
+        )
+        return self.surplus_cells(self.docs, "doc").groupBy("column_name").agg(*kinds)
+
+    def surplus_cells(self, rows: DataFrame, doc: str = ALL_FIELDS) -> DataFrame:
+        """The rows' cells of the fields without a column."""
+        return flatten.surplus_cells(rows, self.table.version().schema.names, "_id", "_updated", doc=doc)
+
 
 def merge_keeping_old_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge so that columns the updates lack keep their values. Returns each text property and where it came from."""
@@ -41,7 +65,13 @@ def merge_keeping_old_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = [name for name, kinds in merge.kinds("properties__").items() if kinds <= {"string", "null"}]
         cells = _unpivot(rows, {name: _column(rows, name) for name in texts}, "text_value", "string", "_updated")
         supplied = one_of("column_name", merge.update.shape.kinds if merge.update else ())
-        return cells.selectExpr("*", f"IF(_updated AND {supplied}, 'update', 'base') AS origin")
+        cells = cells.selectExpr("*", f"{supplied} AS is_supplied")
+        if merge.has_surplus:
+            fields = merge.surplus_kinds().where("forall(kinds, kind -> kind IN ('string', 'null'))")
+            surplus = merge.surplus_cells(rows).where(_IS_PROPERTY).join(fields, "column_name")
+            surplus = surplus.selectExpr("*", "text AS text_value", "size(update_kinds) > 0 AS is_supplied")
+            cells = cells.union(surplus.select(*cells.columns))
+        return cells.selectExpr("*", "IF(_updated AND is_supplied, 'update', 'base') AS origin")
 
     columns = strings("_id", "column_name", "text_value", "origin")
     return _merge_and_read(Workspace(spark, data_dir), text_cells, columns).where("text_value IS NOT NULL")
@@ -56,7 +86,15 @@ def merge_replacing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         before = merge.table.read(merge.base.version.number) if merge.base else after.limit(0)
         both = _filled(after, names, "new").join(_filled(before, names, "old"), "_id", "left")
         flags = {name: f"struct(old[{at}] IS TRUE, new[{at}])" for at, name in enumerate(names)}
-        return _unpivot(both, flags, "cell", "struct<was_filled boolean, is_filled boolean>").selectExpr("*", "cell.*")
+        cells = _unpivot(both, flags, "cell", "struct<was_filled boolean, is_filled boolean>")
+        if merge.has_surplus:
+            keys, fields = ["_id", "column_name"], merge.surplus_kinds().where(f"{_IS_PROPERTY} AND {_HAS_NO_LIST}")
+            old = merge.surplus_cells(before).selectExpr(*keys, "kind != 'null' AS old")
+            new = merge.surplus_cells(after).selectExpr(*keys, "kind != 'null' AS new")
+            surplus = old.join(new, keys, "full").join(fields, "column_name", "left_semi")
+            cell = "struct(old IS TRUE AS was_filled, new IS TRUE AS is_filled) AS cell"
+            cells = cells.unionByName(surplus.selectExpr(*keys, cell))
+        return cells.selectExpr("*", "cell.*")
 
     columns = {"column_name": "string", "was_filled": "boolean", "is_filled": "boolean"}
     effect = exprs(
@@ -82,28 +120,42 @@ def merge_widening_types(spark: SparkSession, data_dir: str) -> DataFrame:
             if types and types[0] != types[1] and not kinds & _LISTS:
                 cells[name] = f"struct({', '.join(map(literal, types))}, {_column(rows, name)} IS NOT NULL)"
         cell_type = "struct<base_type string, update_type string, merged_type string, is_filled boolean>"
-        return _unpivot(rows, cells, "cell", cell_type).selectExpr("*", "cell.*")
+        widened = _unpivot(rows, cells, "cell", cell_type).selectExpr("column_name", "cell.*")
+        return widened.unionByName(_widened_surplus(merge, rows)) if merge.has_surplus else widened
 
     change = strings("column_name", "base_type", "update_type", "merged_type")
     cells = _merge_and_read(Workspace(spark, data_dir), widened_cells, {**change, "is_filled": "boolean"})
     return cells.groupBy(*_TABLE, *change).agg(*exprs("count_if(is_filled) AS filled_rows"))
 
 
+def _widened_surplus(merge: _Merge, rows: DataFrame) -> DataFrame:
+    """The cells of the fields without a column on whose type the two sides disagree."""
+    sides = {"base_type": "base_kinds", "update_type": "update_kinds", "merged_type": "kinds"}
+    types = (f"replace({flatten.type_name(sides[name])}, 'decimal(38,0)', 'double') AS {name}" for name in sides)
+    fields = merge.surplus_kinds().where(_HAS_NO_LIST).selectExpr("column_name", *types)
+    cells = merge.surplus_cells(rows).selectExpr("column_name", "kind != 'null' AS is_filled")
+    return cells.join(fields.where("base_type != update_type"), "column_name")
+
+
 def _merge_and_read(
     work: Workspace, query: Callable[[_Merge], DataFrame], columns: Mapping[str, str], **merge_options
 ) -> DataFrame:
     """Write the export, merge the current cases into it, and stack what the query gives for each table."""
 
-    def write(stored: DataFrame, is_update: bool) -> dict[Route, TableWrite]:
+    def side(stored: DataFrame, is_update: bool) -> DataFrame:
         cases = records.with_own_type(stored).where(work.allowed.condition)
-        rows = cases.selectExpr(*RECORD_KEY, "doc", f"{is_update} AS _updated")
+        return cases.selectExpr(*RECORD_KEY, "doc", f"{is_update} AS _updated")
+
+    def write(rows: DataFrame) -> dict[Route, TableWrite]:
         return {done.route: done for done in write_batch(work.lake, rows, documents=["doc"], **merge_options)}
 
     def read(route: Route, table: Table) -> DataFrame:
-        return query(_Merge(table, bases.get(route), updates.get(route)))
+        is_own = " AND ".join(f"{column} = {literal(text)}" for column, text in zip(ROUTE_KEY, route.parts))
+        return query(_Merge(table, bases.get(route), updates.get(route), exported.union(current).where(is_own)))
 
-    bases = write(dumped_records(work.inputs.table("case_dump")), is_update=False)
-    updates = write(work.inputs.records(CASE_TOPIC), is_update=True)
+    exported = side(dumped_records(work.inputs.table("case_dump")), is_update=False)
+    current = side(work.inputs.records(CASE_TOPIC), is_update=True)
+    bases, updates = write(exported), write(current)
     return work.lake.read_each(read, columns).drop("topic")
 
 
