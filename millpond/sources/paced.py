@@ -23,8 +23,9 @@ class PacedFeed:
 
     Spark's ``rate-micro-batch`` source sets the pace, and the stream's checkpoint holds the number of the next batch.
     When a batch finds that nothing is planned for it, one Spark job numbers all the messages that have arrived since,
-    which are those beyond the highest offset of their partition so far. The numbering is stored with the checkpoint, so
-    a batch that is redone gets the same messages. ``caught_up`` is set while there are no new ones.
+    which are those whose partition and offset have no number yet, in whatever order their files landed. The numbering
+    is stored with the checkpoint, so a batch that is redone gets the same messages. ``caught_up`` is set while there
+    are no new ones.
     """
 
     messages: Callable[[], DataFrame]
@@ -69,13 +70,12 @@ class _Plan:
     def _open(self) -> None:
         reader = self._spark.read.schema(f"{MESSAGE_SCHEMA}, batch_no bigint")
         self._planned = reader.parquet(self._folder, recursiveFileLookup=True)
-        reached = self._planned.groupBy("msg_partition").agg(*exprs("max(msg_offset)", "max(batch_no)")).collect()
-        self._last = max((batch_no for *_, batch_no in reached), default=-1)
-        beyond = (f"(msg_partition != {partition} OR msg_offset > {offset})" for partition, offset, _ in reached)
-        self._is_new = " AND ".join(["true", *beyond])
+        (self._last,) = self._planned.agg(*exprs("coalesce(max(batch_no), -1)")).first()
 
     def _extend(self, first: int) -> None:
-        arrived = self._feed.messages().where(self._is_new)
+        known = self._planned.selectExpr("msg_partition AS known_partition", "msg_offset AS known_offset")
+        is_known = exprs("msg_partition <=> known_partition", "msg_offset <=> known_offset")
+        arrived = self._feed.messages().join(known, is_known, "left_anti")
         if arrived.isEmpty():
             return
         draft = self._files.new_folder(self._folder, ".draft-")

@@ -125,6 +125,21 @@ def test_a_live_service_keeps_its_limit_and_sees_changed_inputs(workspace):
     assert homes(work, "name", "supervisor_id") == [("a", "New", "west"), ("b", "Other", "east")]
 
 
+def test_a_paced_feed_takes_late_files_with_lower_offsets_once(workspace):
+    work = workspace(change_feed=[message(offset, "01-01", "a") for offset in range(4)])
+    growing, batches = work.scratch.path("feed"), []
+    work.inputs.messages().where("msg_offset >= 2").write.parquet(growing)
+    live = PacedFeed(lambda: work.spark.read.parquet(growing), messages_per_batch=2, idle_seconds=0.1)
+    query = live.start(lambda batch, _: batches.append(rows_of(batch, "msg_offset")), work.scratch.path("checkpoint"))
+    try:
+        service.catch_up(query, live)
+        work.inputs.messages().where("msg_offset <= 2").write.parquet(growing, mode="append")
+        service.catch_up(query, live)
+    finally:
+        query.stop()
+    assert batches == [[(2,), (3,)], [(0,), (1,)]]
+
+
 def test_a_paced_stream_resumes_and_a_recreated_record_has_no_old_value(workspace):
     feed = [message(offset, "01-01", "a", delete=offset == 1) for offset in range(3)]
     work, reports = workspace(change_feed=feed, case_docs=[case("a", name="Old")]), []
