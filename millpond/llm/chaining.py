@@ -96,24 +96,29 @@ def aligned_passages(
 
 
 def passages_from(
-    ours: list[bytes], theirs: list[bytes], starts: Sequence[Match], min_words: int, min_identity: float, edge: int
+    ours: tuple, theirs: tuple, starts: Sequence[Match], tried: dict, min_words: int, min_identity: float, edge: int
 ) -> Iterator[tuple[int, int, float]]:
     """The start, end and identity of the longest passage from each of the starts that ends with ``edge`` equal words.
 
     For one number of edits after the other, each diagonal is followed as far as so many edits lead on it. A start is
-    skipped if an alignment from further back has come through it at its best.
+    skipped if an alignment from further back has come through it at its best, or if one from the same word of ours has
+    seen the same source words. ``tried`` keeps those by start and length, for the next source of the same text.
     """
     slack, peaks = 1 - min_identity, {}
     for start, start_theirs in sorted(starts):
+        contexts = tried.setdefault(start, {})
+        if any(theirs[start_theirs : start_theirs + length] in seen for length, seen in contexts.items()):
+            continue
         diagonal, run = start_theirs - start, _equal_words(ours, theirs, start, start_theirs)
         if run < edge or peaks.get((diagonal, start + run), -1) >= run * slack:
             continue
-        wave, edits, best, longest = {diagonal: start + run}, 0, 0.0, (0, 0)
+        wave, edits, best, longest, furthest = {diagonal: start + run}, 0, 0.0, (0, 0), 0
         while wave:
             reached = {}
             for diagonal, here in wave.items():
                 here += _equal_words(ours, theirs, here, here + diagonal)
                 there, gain = here + diagonal, (here - start) * slack - edits + ROUNDING
+                furthest = max(furthest, there)
                 if gain >= best:
                     best = peaks[diagonal, here] = gain
                 elif gain < best - MAX_DROP - ROUNDING:
@@ -124,6 +129,7 @@ def passages_from(
                     if reached.get(turned, -1) < ahead <= len(ours) and ahead + turned <= len(theirs):
                         reached[turned] = ahead
             wave, edits = reached, edits + 1
+        contexts.setdefault(furthest + 1 - start_theirs, set()).add(theirs[start_theirs : furthest + 1])
         if (n_words := longest[0] - start) >= min_words:
             yield start, longest[0], 1 - longest[1] / n_words
 

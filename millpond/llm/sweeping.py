@@ -6,13 +6,14 @@ A passage begins and ends with a seed that its source has too, so looking up eit
 2. Wherever earlier documents hold enough seeds for a passage with a word not yet found, one end becomes a *probe*.
 3. A probe meets every earlier occurrence of its seed. Sketches of the words inwards of the two rule out those that
    differ by too many edits, and never another.
-4. From each meeting that is left, the two texts are aligned with the fewest edits.
+4. From each meeting that is left, the two texts are aligned with the fewest edits, once per distinct context.
 
 Nothing is sampled or capped, so the time is quadratic in the holders of a seed that all of them have to probe.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from millpond.llm.staging import Staging
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The seeds take several times the room of their texts, so they are shuffled one share after the other.
 _SHARES = 3
+_SKETCHED_AT_ONCE = 4096
 _SKETCH = [f"bits{lane}" for lane in range(4)]
 _SEEDS = pa.schema({"doc_id": pa.int64(), "seed": pa.int64(), "position": pa.int32()})
 # An end's ``position`` counts from the last word of its text if it looks ``backward``.
@@ -62,7 +64,8 @@ def remaining_passages(texts: DataFrame, found: DataFrame, search: PassageSearch
 
     sources = texts.selectExpr("doc_id AS source_id", "digest AS source_digest", "data AS source")
     both = staging.spread(pairs.join(sources, ["source_id", "source_digest"]), "doc_id", "digest")
-    return both.join(texts, ["doc_id", "digest"]).mapInArrow(partial(_align, search), from_arrow_schema(_FOUND))
+    both = both.join(texts, ["doc_id", "digest"]).sortWithinPartitions("doc_id", "digest", "source_id", "source_digest")
+    return both.mapInArrow(partial(_align, search), from_arrow_schema(_FOUND))
 
 
 def _shared_seeds(texts: DataFrame, search: PassageSearch, share: int) -> DataFrame:
@@ -195,33 +198,45 @@ def _sketched(
     mirrored = np.diff(offsets)[owners] - search.edge_words - positions
     owners, positions, backward, mirrored = (part[mirrored >= 0] for part in (owners, positions, backward, mirrored))
     starts = offsets[owners] + positions
-    # The texts are laid out with ``width`` blanks around each, so that no sketch has a neighbour's words.
-    places = ranges(offsets[:-1] + width * np.arange(1, len(offsets)), np.diff(offsets))
-    firsts = starts + width * (owners + 1) - backward * (width - search.edge_words)
-    lanes, sketches = (words >> 6) % len(_SKETCH), []
-    for lane in range(len(_SKETCH)):
-        bits, covered = np.zeros(len(words) + width * len(offsets), np.uint64), 1
-        bits[places] = (lanes == lane).astype(np.uint64) << (words & 63)
-        while step := min(covered, width - covered):
-            bits, covered = bits[:-step] | bits[step:], covered + step
-        sketches.append(bits[firsts].view(np.int64))
+    firsts, steps = starts + backward * (search.edge_words - 1), np.where(backward, -1, 1)
+    room = np.where(backward, positions, mirrored) + search.edge_words
+    chunks = (np.array_split(part[:, None], len(starts) // _SKETCHED_AT_ONCE + 1) for part in (firsts, steps, room))
+    sketches = np.hstack([_sketches(words, *chunk, width) for chunk in zip(*chunks)])
     keys = rows["doc_id"].take(owners), rows["digest"].take(owners), _seeds_at(words, starts, search)
     return pa.record_batch([*keys, backward, np.where(backward, mirrored, positions), *sketches], _ENDS)
 
 
+def _sketches(words: np.ndarray, firsts: np.ndarray, steps: np.ndarray, room: np.ndarray, width: int) -> np.ndarray:
+    """The bits of each window, by lane. A word sets another bit each time it recurs, so that repeats count."""
+    skips = np.arange(width)
+    windows = np.sort(words.take(firsts + steps * skips, mode="clip") * (skips < room))
+    is_first = np.diff(windows, prepend=np.uint64(0)) != 0
+    repeats = (skips - np.maximum.accumulate(skips * is_first, axis=1)).astype(np.uint64)
+    hashes = (windows + repeats) * _MIXER // np.uint64((1 << 58) // len(_SKETCH))
+    bits = (windows != 0).astype(np.uint64) << (hashes & 63)
+    lanes = [np.bitwise_or.reduce(bits * (hashes >> 6 == lane), axis=1) for lane in range(len(_SKETCH))]
+    return np.array(lanes).view(np.int64)
+
+
 @releasing_memory
 def _align(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    limits = search.min_words, search.min_identity, search.edge_words
-    for batch in batches:
-        for rows in small_slices(batch, "data"):
-            found = []
-            columns = (rows[name].to_pylist() for name in ("doc_id", "digest", "source_id", "data", "source"))
-            for doc_id, digest, source_id, data, source, ends in zip(*columns, python_lists(rows["ends"])):
-                ours, theirs = data.split(), source.split()
-                for backward, step in enumerate((1, -1)):
-                    starts = [(ends[at + 1], ends[at + 2]) for at in range(0, len(ends), 3) if ends[at] == backward]
-                    for start, end, identity in passages_from(ours[::step], theirs[::step], starts, *limits):
-                        span = (len(ours) - end, len(ours) - start) if backward else (start, end)
-                        found.append((doc_id, digest, *span, source_id, identity))
-            if found:
-                yield pa.record_batch([*map(list, zip(*found))], _FOUND)
+    limits, names = (search.min_words, search.min_identity, search.edge_words), ("doc_id", "digest", "data")
+    pairs = (
+        pair
+        for batch in batches
+        for rows in small_slices(batch, "source")
+        for pair in zip(*(rows[name].to_pylist() for name in (*names, "source_id", "source")), rows["ends"])
+    )
+    for (doc_id, digest, data), sources in groupby(pairs, lambda pair: pair[: len(names)]):
+        numbers, tried, found = {}, ({}, {}), []
+        ours = tuple(numbers.setdefault(word, len(numbers)) for word in data.split())
+        for *_, source_id, source, ends in sources:
+            # Words that our text lacks are all alike, so sources that differ only in those are aligned once.
+            theirs, ends = tuple(map(numbers.get, source.split())), ends.values.to_numpy().reshape(-1, 3)
+            for backward, step in enumerate((1, -1)):
+                starts = ends[ends[:, 0] == backward, 1:].tolist()
+                for *span, identity in passages_from(ours[::step], theirs[::step], starts, tried[backward], *limits):
+                    start, end = (len(ours) - span[1], len(ours) - span[0]) if backward else span
+                    found.append((doc_id, digest, start, end, source_id, identity))
+        if found:
+            yield pa.record_batch([*map(list, zip(*found))], _FOUND)

@@ -194,3 +194,17 @@ def test_densely_edited_passages_go_as_in_a_full_table_of_edit_distances(spark,
     removed = removed_words(spark, staging, rows, PassageSearch())
     assert len(dict(removed)) == len(dict(expected)) > 40
     assert removed == expected
+
+
+def test_an_edited_passage_is_found_although_most_holders_have_mere_scraps(spark, staging):
+    passage = [f"word{number}" for number in range(60)]
+
+    def scraps(doc_id: int) -> str:
+        return " ".join(" ".join([*passage[at : at + 25], prose(100 * doc_id + at, 70)]) for at in range(0, 40, 5))
+
+    rows = [(doc_id, " ".join(passage) if doc_id == 6 else scraps(doc_id)) for doc_id in range(12)]
+    # The changed word is made up for the test.
+    rows.append((12, " ".join([*passage[:30], "changed", *passage[31:]])))
+    removed = removed_words(spark, staging, rows, PassageSearch())
+    assert removed == {(12, position) for position in range(60)}
+    assert removed_words(spark, staging, rows, PassageSearch(group_rows=8)) == removed
