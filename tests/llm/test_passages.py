@@ -1,12 +1,14 @@
 import random
 from collections import Counter
 from itertools import pairwise, product
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millpond.llm import chaining
+from millpond.llm import chaining, sweeping
 from millpond.llm.passages import remove_passages
 from millpond.llm.seeding import PassageSearch
 from tests.llm.texts import AWKWARD, counted, prose, table, words
@@ -208,3 +210,40 @@ def test_an_edited_passage_is_found_although_most_holders_have_mere_scraps(spark
     removed = removed_words(spark, staging, rows, PassageSearch())
     assert removed == {(12, position) for position in range(60)}
     assert removed_words(spark, staging, rows, PassageSearch(group_rows=8)) == removed
+
+
+def test_many_turns_find_the_same_words_and_leave_only_passages_on_disk(spark, staging, monkeypatch):
+    monkeypatch.setattr(sweeping, "_SMALLEST_TURN_BYTES", 1, raising=False)
+    sources = {2 * case: words(case, 60) for case in range(6)}
+    copies = {doc_id + 1: edited(source, 6, "replace") for doc_id, source in sources.items()}
+    others = {100 + case: words(100 + case, 200) for case in range(6)}
+    texts = sources | copies | others
+    assert cleaned_words(spark, staging, texts, group_rows=1) == texts | dict.fromkeys(copies, [])
+    kept = {frozenset(pq.read_schema(file).names) for file in Path(staging.path("any")).parent.rglob("*.parquet")}
+    assert kept == {frozenset(["doc_id", "digest", "start", "end", "source_id", "identity"])}
+
+
+def swept(spark, staging, texts: dict[int, list[str]]) -> list:
+    """What the exhaustive search finds by itself."""
+    docs = table(spark, [(doc_id, " ".join(text)) for doc_id, text in texts.items()])
+    known = docs.selectExpr("doc_id", "binary(text) AS data", "xxhash64(text) AS digest")
+    nothing = known.limit(0).selectExpr("doc_id", "digest", "0 start", "0 end", "0L source_id", "0D identity")
+    return sweeping.remaining_passages(known, nothing, PassageSearch(), staging).collect()
+
+
+def test_near_copies_are_not_aligned_with_all_earlier_ones(spark, staging):
+    passage = [f"word{number}" for number in range(60)]
+    # The changed words are made up for the test.
+    found = swept(spark, staging, {doc_id: [*passage[:30], f"own{doc_id}", *passage[31:]] for doc_id in range(200)})
+    covered = {(row.doc_id, position) for row in found for position in range(row.start, row.end)}
+    assert covered == set(product(range(1, 200), range(60)))
+    assert len(found) < 3 * 200
+
+
+def test_a_source_is_found_although_it_is_neither_the_first_nor_the_closest(spark, staging):
+    passage = [f"word{number}" for number in range(50)]
+    # The damage is made up for the test: decoys have both ends and all words of the passage, but in another order.
+    texts = dict.fromkeys(range(40), [*passage[:3], *passage[46:2:-1], *passage[47:]])
+    texts |= {20: edited(passage, 6, "replace"), 40: passage}
+    found = [(row.start, row.end, row.source_id) for row in swept(spark, staging, texts) if row.doc_id == 40]
+    assert found == [(0, 50, 20)]
