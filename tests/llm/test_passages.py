@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import pairwise, product
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -247,3 +248,40 @@ def test_a_source_is_found_although_it_is_neither_the_first_nor_the_closest(spar
     texts |= {20: edited(passage, 6, "replace"), 40: passage}
     found = [(row.start, row.end, row.source_id) for row in swept(spark, staging, texts) if row.doc_id == 40]
     assert found == [(0, 50, 20)]
+
+
+def aligned_from_every_word(ours: list[str], sources: list[list[str]], search: PassageSearch) -> list[tuple]:
+    n_seeds = len(ours) - search.edge_words + 1
+    probes, backward = np.tile(np.arange(n_seeds), 2), np.repeat([False, True], n_seeds)
+    text = sweeping._Text(" ".join(ours).encode(), probes, backward, [], search)
+    return [passage for source in sources for passage in text.passages(" ".join(source).encode())]
+
+
+def covered_by(passages: list[tuple]) -> set[int]:
+    return {position for start, end, _ in passages for position in range(start, end)}
+
+
+def test_a_run_of_one_word_is_not_aligned_again_once_it_is_covered():
+    ours = ["the"] * 120 + ["rare"] * 70 + ["of"] * 120
+    sources = [["the"] * length + ["other"] * 70 + ["of"] * length for length in range(100, 104)]
+    found = aligned_from_every_word(ours, sources, PassageSearch())
+    assert covered_by(found) == {*range(120), *range(190, 310)}
+    assert len(found) < 150
+
+
+def test_skipped_alignments_lose_no_word(monkeypatch):
+    chance, search = random.Random(3), PassageSearch(min_words=20, seed_words=3)
+    for _ in range(40):
+        ours = [f"word{chance.randrange(60)}" for _ in range(110)]
+
+        def damaged(text: list[str]) -> list[str]:
+            # The damage is made up for the test: a gap about as wide as a passage can bridge, and scattered edits.
+            start, width = chance.randrange(90), chance.randint(8, 26)
+            gapped = [*text[:start], *["gap"] * chance.randint(0, width), *text[start + width :]]
+            return [word if chance.random() > 0.12 else "edit" for word in gapped]
+
+        sources, results = [damaged(ours) for _ in range(2)], []
+        for few in (0, 10**9):
+            monkeypatch.setattr(sweeping, "_FEW_STARTS", few)
+            results.append(covered_by(aligned_from_every_word(ours, sources, search)))
+        assert results[0] == results[1]
