@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from millpond import session
 from millpond.files import Files
 from millpond.lake import relocation
+from millpond.lake.publishing import CatalogName, Database
 from millpond.lake.table import Table
 from millpond.operators import allow_list, compaction, enrichment, links, narrowing, notices
 from millpond.plans import feed, feed_sql, operating, operating_sql, streams, streams_sql
@@ -157,3 +159,43 @@ def test_a_path_that_the_library_did_not_make_is_never_removed(spark, tmp_path):
     files.make_folder(own)
     assert [files.remove_own(path) for path in (str(tmp_path), f"{own}/..", own)] == [False, False, True]
     assert list(tmp_path.iterdir()) == []
+
+
+def test_readers_do_not_broadcast_many_outdated_ids(spark, tmp_path, capsys):
+    table = Table(spark, str(tmp_path), CatalogName(Database(spark, "many_outdated"), "rows"))
+    table.create(many_rows(spark))
+    table.delete(many_rows(spark).where("_id LIKE '%0'"))
+    for rows in (table.read(), spark.newSession().table(str(table.name))):
+        assert "SortMergeJoin LeftAnti" in plan_of(rows, capsys)
+        assert rows.count() == ROWS - ROWS // 10
+
+
+def test_a_compact_version_is_examined_only_once(spark, tmp_path, monkeypatch):
+    table, examined = Table(spark, str(tmp_path)), []
+    monkeypatch.setattr(compaction, "is_fragmented", lambda *_: examined.append(table.version().number))
+    for _ in range(2):
+        table.create(frame(spark, [("a",)], "_id string"))
+        table.compact()
+        table.compact()
+    assert examined == [1, 2]
+
+
+def test_a_cluster_does_not_start_a_task_for_every_partition_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    context, n_folders = spark.sparkContext, 20 * max(8, spark.sparkContext.defaultParallelism)
+    for owner in range(n_folders):
+        (tmp_path / f"owner={owner}").mkdir()
+    mounted, remote = spark.newSession(), spark.newSession()
+    remote.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "32")
+
+    def listing_tasks(reader, group: str) -> int:
+        context.setLocalProperty("spark.jobGroup.id", group)
+        session.apply_defaults(reader).read.schema("_id string").parquet(str(tmp_path))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        return sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+
+    assert listing_tasks(mounted, "mounted") == 0
+    assert listing_tasks(remote, "remote") == n_folders // 20
