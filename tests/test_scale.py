@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millpond import session
 from millpond.files import Files
@@ -199,3 +199,17 @@ def test_a_cluster_does_not_start_a_task_for_every_partition_folder(spark, tmp_p
 
     assert listing_tasks(mounted, "mounted") == 0
     assert listing_tasks(remote, "remote") == n_folders // 20
+
+
+def test_a_reader_has_the_listing_settings_before_it_resolves_a_name(spark, awkward_dir, monkeypatch):
+    settings, run = [], SparkSession.sql
+
+    def noting(reader: SparkSession, statement: str, *arguments, **options) -> DataFrame:
+        if "count(DISTINCT" in statement:
+            settings.append(reader.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None))
+        return run(reader, statement, *arguments, **options)
+
+    monkeypatch.setattr(SparkSession, "sql", noting)
+    monkeypatch.setattr(operating, "TOPICS", ["location"])
+    operating.read_by_name_after_each_batch(spark, awkward_dir)
+    assert settings and None not in settings
