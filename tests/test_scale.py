@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millpond import session
 from millpond.files import Files
 from millpond.lake import relocation
+from millpond.lake.folders import Folders
 from millpond.lake.publishing import CatalogName, Database
 from millpond.lake.table import Table
 from millpond.operators import allow_list, compaction, enrichment, links, narrowing, notices
@@ -213,3 +214,18 @@ def test_a_reader_has_the_listing_settings_before_it_resolves_a_name(spark, awkw
     monkeypatch.setattr(operating, "TOPICS", ["location"])
     operating.read_by_name_after_each_batch(spark, awkward_dir)
     assert settings and None not in settings
+
+
+def test_a_large_merge_broadcasts_neither_old_values_nor_ids(spark, tmp_path, monkeypatch, capsys):
+    table, plans, write = Table(spark, str(tmp_path)), [], Folders.write
+    table.create(many_rows(spark, "1 AS old"))
+
+    def noting(folders: Folders, version, rows: DataFrame, outdated: DataFrame | None):
+        plans.append(plan_of(rows, capsys))
+        return write(folders, version, rows, outdated)
+
+    monkeypatch.setattr(Folders, "write", noting)
+    table.upsert(many_rows(spark, "1 AS new").where(f"_id < {ROWS // 2}"))
+    (plan,) = plans
+    assert "SortMergeJoin LeftOuter" in plan and "SortMergeJoin LeftAnti" in plan
+    assert rows_of(table.read(), "count(*)", "sum(old)", "sum(new)") == [(ROWS, ROWS, ROWS // 2)]
