@@ -229,3 +229,13 @@ def test_a_large_merge_broadcasts_neither_old_values_nor_ids(spark, tmp_path, mo
     (plan,) = plans
     assert "SortMergeJoin LeftOuter" in plan and "SortMergeJoin LeftAnti" in plan
     assert rows_of(table.read(), "count(*)", "sum(old)", "sum(new)") == [(ROWS, ROWS, ROWS // 2)]
+
+
+def test_narrowing_broadcasts_far_fewer_rows_than_ids_and_keeps_every_wanted_one(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(narrowing.F, "broadcast", lambda rows: sent.append(rows.count()) or rows)
+    narrowed = narrowing.to_ids(many_rows(spark).where("_id LIKE '%0'"), ROWS // 10)(many_rows(spark))
+    ((wanted, others),) = rows_of(narrowed, "count_if(_id LIKE '%0')", "count_if(_id NOT LIKE '%0')")
+    assert wanted == ROWS // 10
+    assert others < ROWS / 20
+    assert 0 < sum(sent) < wanted / 7
