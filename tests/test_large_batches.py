@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from millpond.operators import frames
-from millpond.plans import operating, operating_sql
+from millpond.plans import operating, operating_sql, streams, streams_sql
 from millpond.scratch import Scratch
 from tests.comparing import assert_same_table, run_sql
 
@@ -29,4 +29,10 @@ def broadcast_keys(monkeypatch) -> set[str]:
 def test_retrying_broadcasts_no_table_that_grows(spark, awkward_dir, broadcast_keys):
     retried = operating.retry_quarantined(spark, awkward_dir).toArrow()
     assert_same_table(retried, run_sql(operating_sql.RETRY_QUARANTINED, awkward_dir))
-    assert "author_id" not in broadcast_keys
+    assert not broadcast_keys & {"author_id", "tenant"}
+
+
+def test_a_stream_broadcasts_neither_requests_nor_deletes(spark, awkward_dir, broadcast_keys):
+    ingested = streams.ingest_in_feed_order(spark, awkward_dir).toArrow()
+    assert_same_table(ingested, run_sql(streams_sql.INGEST_IN_FEED_ORDER, awkward_dir))
+    assert "tenant" not in broadcast_keys
