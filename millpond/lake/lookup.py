@@ -11,7 +11,7 @@ from millpond.functions.sql import exprs, literal, quoted
 from millpond.lake.folders import WRITE_FOLDER, Folders
 from millpond.lake.history import Version
 from millpond.operators.evolution import DIGEST
-from millpond.operators.frames import union_all
+from millpond.operators.frames import shuffled_if_many, union_all
 
 # A row is 'unchanged' if it came again as it is, or is not newer than the stored one.
 EFFECTS = ("inserted", "updated", "unchanged", "deleted")
@@ -31,10 +31,12 @@ def with_effects(
     tables: Mapping[str, tuple[Folders, Version]],
     newer_by: str | None,
     narrow: Callable[[DataFrame], DataFrame],
+    count: int | None = None,
 ) -> DataFrame:
     """Add each change's ``_effect`` on the table that its ``_table`` labels; null if it deletes what is not there.
 
-    ``narrow`` drops stored keys that no change names, before they are shuffled.
+    ``narrow`` drops stored keys that no change names, before they are shuffled. Those that are left are broadcast only
+    if the tables are small, or the ``count`` of the changes is.
     """
     compared = newer_by or DIGEST
     entries = _entries(changes.sparkSession, tables, compared)
@@ -42,6 +44,8 @@ def with_effects(
         return changes.selectExpr("*", "IF(_delete, NULL, 'inserted') AS _effect")
     latest = exprs("max_by(compared, _version) AS _stored", "max(_version) >= coalesce(max(_before), 0) AS _is_stored")
     stored = narrow(union_all(entries)).groupBy("_table", "_id").agg(*latest).where("_is_stored")
+    n_stored = sum(write.rows for _, version in tables.values() for write in version.writes)
+    stored = shuffled_if_many(stored, n_stored if count is None else min(count, n_stored))
     effect = f"""CASE WHEN _delete THEN IF(_is_stored, 'deleted', NULL)
                       WHEN _is_stored IS NULL THEN 'inserted'
                       WHEN _stored {">=" if newer_by else "="} {quoted(compared)} THEN 'unchanged'

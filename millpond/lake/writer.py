@@ -106,7 +106,7 @@ def write_batch(
     # Steps may change or drop rows, so after them each table has to look for its matches itself.
     tables = {} if steps else {_label(route): lake.table(route) for route in scope.routes}
     stored = {label: (table.folders, table.version()) for label, table in tables.items() if table.exists()}
-    rows = with_effects(_labelled(_prepared(upserts, documents), deletes), stored, newer_by, scope.narrow)
+    rows = with_effects(_labelled(_prepared(upserts, documents), deletes), stored, newer_by, scope.narrow, scope.size)
     layout = ["_table", *(column for column in partition_by if column in rows.columns)]
     is_arranged = not steps and len(layout) > len(partition_by)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from millpond.operators import frames
-from millpond.plans import operating, operating_sql, streams, streams_sql
+from millpond.plans import ingestion, ingestion_sql, operating, operating_sql, streams, streams_sql
 from millpond.scratch import Scratch
 from tests.comparing import assert_same_table, run_sql
 
@@ -36,3 +36,9 @@ def test_a_stream_broadcasts_neither_requests_nor_deletes(spark, awkward_dir, br
     ingested = streams.ingest_in_feed_order(spark, awkward_dir).toArrow()
     assert_same_table(ingested, run_sql(streams_sql.INGEST_IN_FEED_ORDER, awkward_dir))
     assert "tenant" not in broadcast_keys
+
+
+def test_the_keys_of_existing_tables_are_not_broadcast(spark, awkward_dir, broadcast_keys):
+    ingested = ingestion.ingest_into_existing_tables(spark, awkward_dir).toArrow()
+    assert_same_table(ingested, run_sql(ingestion_sql.INGEST_INTO_EXISTING_TABLES, awkward_dir))
+    assert not broadcast_keys & {"_table", "_id"}
