@@ -2,6 +2,7 @@
 
 ``<table>/_data/_write=<version>-<id>`` has its rows in ``_part=rows``, partitioned like the table, each with the
 ``_version`` that brought it. ``_part=outdated`` lists the ids whose rows from ``_before`` a version no longer count.
+A large table has files in many partitions, so ``_part=keys`` repeats the rows' ids and digests in one file per task.
 """
 
 import re
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import LongType, NullType, StructType
 
 from millpond.files import Files
-from millpond.functions.sql import exprs, quoted
+from millpond.functions.sql import exprs, named, quoted
 from millpond.lake.history import Version, Write
 from millpond.operators import evolution
+from millpond.operators.evolution import DIGEST
 from millpond.operators.frames import shuffled_if_many, union_all
 from millpond.scratch import parquet_writer
 
@@ -21,7 +23,10 @@ from millpond.scratch import parquet_writer
 WRITE_FOLDER = r"_write=(\d+)-[0-9a-f]{32}"
 # Joins ``stored`` rows to the list of ``outdated`` ids.
 IS_OUTDATED = "stored._id = outdated._id AND stored._version < outdated._before"
+# A table with fewer rows than this has so few files that listing its keys apart would save nothing.
+MIN_KEYED_ROWS = 200
 
+_KEY_COLUMNS = ("_id", DIGEST)
 _NO_ROWS = "SELECT 0L AS _version, struct('' AS file_path, 0L AS file_size) AS _metadata LIMIT 0"
 
 
@@ -37,19 +42,31 @@ class Folders:
         """The path of a write's folder, or of its ``rows`` or ``outdated`` part."""
         return f"{self._root}/{folder}" + (f"/_part={part}" if part else "")
 
+    def key_paths(self, write: Write, column: str) -> list[str]:
+        """The fewest files that hold a write's outdated ids, and the ``_id`` and one more column of its rows."""
+        if not write.has_keys:
+            return [self.path(write.folder)]
+        counts = {"keys" if column in _KEY_COLUMNS else "rows": write.rows, "outdated": write.outdates}
+        return [self.path(write.folder, part) for part, count in counts.items() if count]
+
     def write(self, version: Version, rows: DataFrame, outdated: DataFrame | None) -> Write:
         """Write one file for each task and partition, sorted by id so that a search for a few ids skips most of it."""
         layout, counts = ["_part", *version.partition_by], Observation()
         typed = [field for field in version.schema if field.dataType != NullType() or field.name in layout]
         schema = evolution.readable(StructType(typed))
         both = rows.selectExpr(*map(quoted, schema.names), "_version", "'rows' AS _part")
+        if has_keys := _needs_keys(version, schema):
+            others = {name: f"IF(_part = 'rows', {quoted(name)}, NULL)" for name in schema.names}
+            values = others | {name: quoted(name) for name in _KEY_COLUMNS if name in others}
+            twice = both.selectExpr("* EXCEPT (_part)", "explode(array('rows', 'keys')) AS _part")
+            both = twice.selectExpr(*named(values), "_version", "_part")
         if outdated is not None:
             both = both.unionByName(outdated.selectExpr("*", "'outdated' AS _part"), allowMissingColumns=True)
-        counted = both.observe(counts, *exprs("count(_version) AS rows", "count_if(_version IS NULL) AS outdates"))
-        ordered = counted.sortWithinPartitions(*map(quoted, layout), *{"_id"} & set(schema.names))
+        sizes = exprs("count_if(_part = 'rows') AS rows", "count_if(_part = 'outdated') AS outdates")
+        ordered = both.observe(counts, *sizes).sortWithinPartitions(*map(quoted, layout), *{"_id"} & set(schema.names))
         folder = self._files.new_folder(self._root, f"_write={version.number}-")
         parquet_writer(ordered).partitionBy(*layout).save(folder)
-        return Write(folder.rpartition("/")[2], schema, **{"rows": 0, "outdates": 0} | counts.get)
+        return Write(folder.rpartition("/")[2], schema, **{"rows": 0, "outdates": 0} | counts.get, has_keys=has_keys)
 
     def rows(self, writes: Sequence[Write], schema: StructType, *extra: str) -> DataFrame:
         """The rows of these writes that none of them outdates: the schema, ``_version``, then any ``extra`` SQL."""
@@ -88,6 +105,14 @@ class Folders:
         return reader.parquet(*(self.path(write.folder, part) for write in writes))
 
 
+def _needs_keys(version: Version, schema: StructType) -> bool:
+    """Whether a version's new folder may have many partitions, by the changes that it notes and the rows before it."""
+    if not version.partition_by or "_id" not in set(schema.names) - set(version.partition_by):
+        return False
+    n_changed = version.notes.get("inserted", 0) + version.notes.get("updated", 0)
+    return n_changed + sum(write.rows for write in version.writes) >= MIN_KEYED_ROWS
+
+
 def _by_types(writes: Sequence[Write]) -> list[tuple[StructType, list[Write]]]:
     """Runs of writes with rows that differ only in which columns they have, so that one scan can read them."""
     groups: list[tuple[StructType, list[Write]]] = []

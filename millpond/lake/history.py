@@ -21,12 +21,16 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Write:
-    """The ``folder`` that one Spark job wrote: so many ``rows``, and so many earlier ones that it ``outdates``."""
+    """The ``folder`` that one Spark job wrote: so many ``rows``, and so many earlier ones that it ``outdates``.
+
+    If it ``has_keys``, the ids and digests of its rows can be read without opening its partitions.
+    """
 
     folder: str
     schema: StructType
     rows: int
     outdates: int
+    has_keys: bool = False
 
 
 @dataclass(frozen=True)

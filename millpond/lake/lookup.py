@@ -60,7 +60,7 @@ def _entries(spark: SparkSession, tables: Mapping[str, tuple[Folders, Version]],
         for write in version.writes:
             labels[write.folder] = label
             key_columns = tuple(write.schema[name] for name in ("_id", compared) if name in write.schema.names)
-            paths[key_columns].append(folders.path(write.folder))
+            paths[key_columns] += folders.key_paths(write, compared)
     by_folder = ", ".join(f"'{folder}', '{label}'" for folder, label in labels.items())
     scans = []
     for columns, found in paths.items():

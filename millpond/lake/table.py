@@ -166,7 +166,8 @@ class Table:
         def change(draft: Version) -> Version:
             if draft.number == 1:
                 upserts = changes.where("NOT _delete").drop("_delete", "_effect")
-                return self._created(draft, upserts, partition_by, matches is not None)
+                counted = draft if matches is None else replace(draft, notes={"inserted": matches.effects["inserted"]})
+                return self._created(counted, upserts, partition_by, matches is not None)
             if newer_by in draft.partition_by:
                 raise ValueError(f"rows cannot be compared by their partition column {newer_by}")
             if matches is not None and matches.version == draft.number - 1:
@@ -246,7 +247,7 @@ class Table:
             return version
 
     def _created(self, draft: Version, rows: DataFrame, partition_by: Sequence[str], arranged: bool = False) -> Version:
-        empty = replace(_NO_TABLE, number=draft.number, partition_by=tuple(partition_by))
+        empty = replace(_NO_TABLE, number=draft.number, partition_by=tuple(partition_by), notes=draft.notes)
         return replace(self._appended(empty, rows, arranged), operation="create")
 
     def _appended(self, draft: Version, rows: DataFrame, arranged: bool = False) -> Version:

@@ -5,10 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from millpond.operators import frames
+from millpond.lake import lookup
+from millpond.lake.catalog import Lake
+from millpond.lake.writer import write_batch
+from millpond.operators import frames, narrowing
 from millpond.plans import ingestion, ingestion_sql, operating, operating_sql, streams, streams_sql
 from millpond.scratch import Scratch
 from tests.comparing import assert_same_table, run_sql
+from tests.made_up import rows_of
 
 
 @pytest.fixture
@@ -26,6 +30,12 @@ def broadcast_keys(monkeypatch) -> set[str]:
     return keys
 
 
+def homes(spark, first: int, end: int, size: int = 1) -> DataFrame:
+    route = "'north' AS tenant", "'case-sql' AS topic", "'home' AS record_type"
+    fields = "string(id) AS _id", "string(id % 40) AS owner", f"{size} AS size"
+    return spark.range(first, end).selectExpr(*route, *fields)
+
+
 def test_retrying_broadcasts_no_table_that_grows(spark, awkward_dir, broadcast_keys):
     retried = operating.retry_quarantined(spark, awkward_dir).toArrow()
     assert_same_table(retried, run_sql(operating_sql.RETRY_QUARANTINED, awkward_dir))
@@ -42,3 +52,21 @@ def test_the_keys_of_existing_tables_are_not_broadcast(spark, awkward_dir, broad
     ingested = ingestion.ingest_into_existing_tables(spark, awkward_dir).toArrow()
     assert_same_table(ingested, run_sql(ingestion_sql.INGEST_INTO_EXISTING_TABLES, awkward_dir))
     assert not broadcast_keys & {"_table", "_id"}
+
+
+def test_changes_are_matched_without_opening_every_partition(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), None)
+    write_batch(lake, homes(spark, 0, 400), partition_by=["owner"])
+    changes = homes(spark, 380, 390).union(homes(spark, 390, 420, size=2))
+    (write,) = write_batch(lake, changes, homes(spark, 0, 5), partition_by=["owner"])
+    assert [write.version.notes[effect] for effect in lookup.EFFECTS] == [20, 10, 10, 5]
+
+    table = Lake(spark, lake.base, None).table(write.route)
+    deletes = homes(spark, 0, 500).selectExpr("_id", "'this' AS _table", "true AS _delete", "0L AS _digest")
+    matched = lookup.with_effects(deletes, {"this": (table.folders, table.version())}, None, narrowing.keep_all)
+    assert rows_of(matched, "count(_effect)") == [(415,)]
+    assert len(matched.inputFiles()) < 10 < 40 < len(table.read().inputFiles())
+
+    table.upsert(homes(spark, 385, 395, size=2).select("_id", "owner", "size"), newer_by="size")
+    assert [table.version().notes[effect] for effect in lookup.EFFECTS] == [0, 5, 5, 0]
+    assert rows_of(table.read(), "count(*)", "count(owner)", "sum(size)") == [(415, 415, 450)]
