@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from millpond.lake import lookup
+from millpond.lake import folders, lookup
 from millpond.lake.catalog import Lake
 from millpond.lake.writer import write_batch
 from millpond.operators import frames, narrowing
@@ -70,3 +70,17 @@ def test_changes_are_matched_without_opening_every_partition(spark, tmp_path):
     table.upsert(homes(spark, 385, 395, size=2).select("_id", "owner", "size"), newer_by="size")
     assert [table.version().notes[effect] for effect in lookup.EFFECTS] == [0, 5, 5, 0]
     assert rows_of(table.read(), "count(*)", "count(owner)", "sum(size)") == [(415, 415, 450)]
+
+
+def test_a_resync_opens_the_partitions_only_to_read_its_result(spark, awkward_dir, monkeypatch):
+    opened, scan = [], folders.Folders._scan
+
+    def noting(owner: folders.Folders, writes, part: str, schema) -> DataFrame:
+        opened.extend(write.folder for write in writes if part == "rows")
+        return scan(owner, writes, part, schema)
+
+    monkeypatch.setattr(folders, "MIN_KEYED_ROWS", 0)
+    monkeypatch.setattr(folders.Folders, "_scan", noting)
+    counts = ingestion.resync_exported_cases(spark, awkward_dir).toArrow()
+    assert_same_table(counts, run_sql(ingestion_sql.RESYNC_EXPORTED_CASES, awkward_dir))
+    assert 0 < len(opened) == len(set(opened))
