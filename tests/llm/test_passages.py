@@ -285,3 +285,18 @@ def test_skipped_alignments_lose_no_word(monkeypatch):
             monkeypatch.setattr(sweeping, "_FEW_STARTS", few)
             results.append(covered_by(aligned_from_every_word(ours, sources, search)))
         assert results[0] == results[1]
+
+
+def test_holders_of_a_lone_phrase_are_not_sketched(spark, staging, monkeypatch):
+    passage, sketched, meetings = [f"word{number}" for number in range(50)], set(), sweeping._meetings
+
+    def noting(probes, holders, *arguments):
+        sketched.update(row.doc_id for row in holders.collect())
+        return meetings(probes, holders, *arguments)
+
+    monkeypatch.setattr(sweeping, "_meetings", noting)
+    texts = {doc_id: [*passage[:3], *(f"own{doc_id}-{at}" for at in range(60)), *passage[47:]] for doc_id in range(20)}
+    # The ten words that only the source has are made up for the test. They stretch it as far as a source can be.
+    texts |= {20: [*edited(passage[:43], 4, "insert"), *passage[43:]], 21: passage}
+    found = [(row.doc_id, row.start, row.end, row.source_id) for row in swept(spark, staging, texts)]
+    assert (found, sketched) == ([(21, 0, 50, 20)], {20})
