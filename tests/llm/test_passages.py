@@ -300,3 +300,47 @@ def test_holders_of_a_lone_phrase_are_not_sketched(spark, staging, monkeypatch):
     texts |= {20: [*edited(passage[:43], 4, "insert"), *passage[43:]], 21: passage}
     found = [(row.doc_id, row.start, row.end, row.source_id) for row in swept(spark, staging, texts)]
     assert (found, sketched) == ([(21, 0, 50, 20)], {20})
+
+
+def test_longer_runs_of_one_word_take_no_more_meetings(spark, staging, monkeypatch):
+    counts, meetings = Counter(), sweeping._meetings
+
+    def counting(*arguments):
+        counts[length] += meetings(*arguments).count()
+        return meetings(*arguments)
+
+    monkeypatch.setattr(sweeping, "_meetings", counting)
+    for length in (120, 360):
+        found = swept(spark, staging, dict.fromkeys(range(3), ["the"] * length))
+        covered = {(row.doc_id, position) for row in found for position in range(row.start, row.end)}
+        assert covered == set(product((1, 2), range(length)))
+    assert counts[360] == counts[120] > 0
+
+
+def test_texts_that_share_only_half_a_passage_are_not_sketched(spark, staging, monkeypatch):
+    passage, sketched, meetings = [f"word{number}" for number in range(50)], set(), sweeping._meetings
+
+    def noting(probes, holders, *arguments):
+        sketched.update(row.doc_id for ends in (probes, holders) for row in ends.collect())
+        return meetings(probes, holders, *arguments)
+
+    monkeypatch.setattr(sweeping, "_meetings", noting)
+    texts = {doc_id: [*passage[:25], *(f"own{doc_id}-{at}" for at in range(60))] for doc_id in range(20)}
+    found = swept(spark, staging, texts | {20: passage, 21: passage})
+    assert [(row.doc_id, row.start, row.end, row.source_id) for row in found] == [(21, 0, 50, 20)]
+    assert sketched == {20, 21}
+
+
+def test_no_mix_of_allowed_edits_rules_out_the_ends_of_a_passage_or_of_its_source():
+    chance, search, passage = random.Random(5), PassageSearch(), [*range(50)]
+    for _ in range(2000):
+        # The edits are made up for the test: a word is replaced by none, one or two, of which the first may be itself.
+        kinds, parts = chance.choices(range(3), k=2), [[word] for word in passage]
+        for place in chance.sample(range(3, 47, chance.randint(1, 4)), search.max_edits):
+            parts[place] = [[], [-1], [place, -1]][chance.choice(kinds)]
+        source = [word for part in parts for word in part]
+        ours, theirs = ([*zip(text, text[1:], text[2:])] for text in (passage, source))
+        for seeds, others in ((ours, theirs), (theirs, ours)):
+            held = np.flatnonzero([seed in others for seed in seeds])
+            can_start, can_end = sweeping._possible_ends(held, len(seeds), search, of_source=seeds is theirs)
+            assert can_start[0] and can_end[-1]
