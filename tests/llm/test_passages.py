@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from millpond.llm import chaining, sweeping
 from millpond.llm.passages import remove_passages
 from millpond.llm.seeding import PassageSearch
+from millpond.llm.staging import Staging
 from tests.llm.texts import AWKWARD, counted, prose, table, words
 
 
@@ -344,3 +345,27 @@ def test_no_mix_of_allowed_edits_rules_out_the_ends_of_a_passage_or_of_its_sourc
             held = np.flatnonzero([seed in others for seed in seeds])
             can_start, can_end = sweeping._possible_ends(held, len(seeds), search, of_source=seeds is theirs)
             assert can_start[0] and can_end[-1]
+
+
+def test_texts_without_a_shared_passage_stay_out_of_the_joins_of_the_search(unbroadcast, monkeypatch):
+    passage, shuffled, save = [f"word{number}" for number in range(60)], [], Staging.save
+
+    def texts_shuffled(plan) -> int:
+        if plan.nodeName().endswith("QueryStage"):
+            return texts_shuffled(plan.plan())
+        has_texts = plan.nodeName() == "Exchange" and "data" in plan.schema().fieldNames()
+        below = sum(texts_shuffled(plan.children().apply(at)) for at in range(plan.children().size()))
+        return below + (plan.metrics().apply("shuffleRecordsWritten").value() if has_texts else 0)
+
+    def counting(self, rows, *options):
+        rows.collect()
+        if (plan := rows._jdf.queryExecution().executedPlan()).nodeName() == "AdaptiveSparkPlan":
+            shuffled.append(texts_shuffled(plan.executedPlan()))
+        return save(self, rows, *options)
+
+    monkeypatch.setattr(Staging, "save", counting)
+    unbroadcast.conf.set("spark.sql.shuffle.partitions", "4")
+    texts = {doc_id: [f"own{doc_id}-{at}" for at in range(60)] for doc_id in range(300)} | {300: passage, 301: passage}
+    with Staging(unbroadcast) as staging:
+        assert {(row.doc_id, row.start, row.end) for row in swept(unbroadcast, staging, texts)} == {(301, 0, 60)}
+    assert 0 < sum(shuffled) < 30
