@@ -369,3 +369,28 @@ def test_texts_without_a_shared_passage_stay_out_of_the_joins_of_the_search(unbr
     with Staging(unbroadcast) as staging:
         assert {(row.doc_id, row.start, row.end) for row in swept(unbroadcast, staging, texts)} == {(301, 0, 60)}
     assert 0 < sum(shuffled) < 30
+
+
+def rows_shuffled(rows, column: str) -> int:
+    """Compute the rows, and count those with the column that passed through a shuffle on the way."""
+
+    def count(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return count(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return count(plan.plan())
+        has_column = plan.nodeName() == "Exchange" and column in plan.schema().fieldNames()
+        below = sum(count(plan.children().apply(at)) for at in range(plan.children().size()))
+        return below + (plan.metrics().apply("shuffleRecordsWritten").value() if has_column else 0)
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
+def test_texts_that_lose_nothing_are_not_shuffled_to_be_cut(unbroadcast):
+    unbroadcast.conf.set("spark.sql.shuffle.partitions", "4")
+    rows = [(doc_id, " ".join(f"own{doc_id}-{at}" for at in range(60))) for doc_id in [None, *range(300)]]
+    with Staging(unbroadcast) as staging:
+        result = remove_passages(table(unbroadcast, [*rows, (300, rows[1][1])]), staging)
+        assert 0 < rows_shuffled(result, "data") < 30
+        assert counted(result.select("doc_id", "text")) == Counter([*rows, (300, "")])
