@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millpond.llm import chaining, sweeping
+from millpond.llm.bundles import unbundled
 from millpond.llm.passages import remove_passages
 from millpond.llm.seeding import PassageSearch
 from millpond.llm.staging import Staging
@@ -394,3 +395,27 @@ def test_texts_that_lose_nothing_are_not_shuffled_to_be_cut(unbroadcast):
         result = remove_passages(table(unbroadcast, [*rows, (300, rows[1][1])]), staging)
         assert 0 < rows_shuffled(result, "data") < 30
         assert counted(result.select("doc_id", "text")) == Counter([*rows, (300, "")])
+
+
+def test_seeds_are_counted_exactly_without_a_shuffled_row_for_each(spark):
+    chance, search = random.Random(9), PassageSearch()
+    texts = {doc_id: chance.choices("aaaaabcdefghijklmnopqrst", k=9000) for doc_id in (7, -3, 5, 1, 2**62, 4)}
+    texts |= {8: [], 9: ["a", "a"], 10: ["own"] * 90}
+    docs = table(spark, [(doc_id, " ".join(text)) for doc_id, text in texts.items()])
+    known = docs.selectExpr("doc_id", "binary(text) AS data").repartition(2)
+    holders, found = {}, []
+    for doc_id, text in texts.items():
+        for position, seed in enumerate(zip(text, text[1:], text[2:])):
+            holders.setdefault(seed, []).append((doc_id, position))
+    expected = [
+        (doc_id, position, len(held), held[0][0] < doc_id, doc_id < held[-1][0])
+        for held in map(sorted, holders.values())
+        for doc_id, position in held
+        if held[0][0] < held[-1][0]
+    ]
+    for share in range(sweeping._SHARES):
+        shared = sweeping._shared_seeds(known, search, share, 8)
+        assert 0 < rows_shuffled(shared, "seed") <= 32
+        doc_ids, _, *others = unbundled(shared.toArrow().to_batches(), sweeping._SHARED, "doc_id")
+        found += zip(*(column.tolist() for column in (doc_ids, *others)))
+    assert sorted(found) == sorted(expected)
