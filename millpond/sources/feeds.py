@@ -16,6 +16,9 @@ from millpond.sources.inputs import MESSAGE_SCHEMA
 
 type Sink = Callable[[DataFrame], DataStreamWriter]
 
+# Tasks can share a file only by row groups, and a batch of a table that is stored in order lies in just a few files.
+_ROW_GROUP_BYTES = 1 << 20
+
 
 class Feed(ABC):
     """A source of rows in batches."""
@@ -126,10 +129,10 @@ class Replay(Feed):
         if delivered is not None:
             reader = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True)
             rows = rows.join(reader.parquet(delivered), list(self.key), "left_anti")
-        # A batch has a file per task that writes it, and is then decoded by no more tasks than that.
         if len(self.rows.inputFiles()) < (cores := rows.sparkSession.sparkContext.defaultParallelism):
             rows = rows.repartition(cores)
-        parquet_writer(rows.selectExpr("*", f"{self.batch_by} AS batch")).partitionBy("batch").save(folder)
+        writer = parquet_writer(rows.selectExpr("*", f"{self.batch_by} AS batch"))
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("batch").save(folder)
 
 
 def monthly(messages: DataFrame) -> Replay:
