@@ -43,14 +43,14 @@ def with_effects(
     if not entries:
         return changes.selectExpr("*", "IF(_delete, NULL, 'inserted') AS _effect")
     latest = exprs("max_by(compared, _version) AS _stored", "max(_version) >= coalesce(max(_before), 0) AS _is_stored")
-    stored = narrow(union_all(entries)).groupBy("_table", "_id").agg(*latest).where("_is_stored")
+    stored = narrow(union_all(entries)).groupBy("_id", "_table").agg(*latest).where("_is_stored")
     n_stored = sum(write.rows for _, version in tables.values() for write in version.writes)
     stored = shuffled_if_many(stored, n_stored if count is None else min(count, n_stored))
     effect = f"""CASE WHEN _delete THEN IF(_is_stored, 'deleted', NULL)
                       WHEN _is_stored IS NULL THEN 'inserted'
                       WHEN _stored {">=" if newer_by else "="} {quoted(compared)} THEN 'unchanged'
                       ELSE 'updated' END AS _effect"""
-    return changes.join(stored, ["_table", "_id"], "left").selectExpr(*map(quoted, changes.columns), effect)
+    return changes.join(stored, ["_id", "_table"], "left").selectExpr(*map(quoted, changes.columns), effect)
 
 
 def _entries(spark: SparkSession, tables: Mapping[str, tuple[Folders, Version]], compared: str) -> list[DataFrame]:

@@ -106,7 +106,9 @@ def write_batch(
     # Steps may change or drop rows, so after them each table has to look for its matches itself.
     tables = {} if steps else {_label(route): lake.table(route) for route in scope.routes}
     stored = {label: (table.folders, table.version()) for label, table in tables.items() if table.exists()}
-    rows = with_effects(_labelled(_prepared(upserts, documents), deletes), stored, newer_by, scope.narrow, scope.size)
+    rows = with_effects(_labelled(_prepared(upserts), deletes), stored, newer_by, scope.narrow, scope.size)
+    # Documents grow when they are flattened, so that waits until they have been shuffled to the stored keys.
+    rows = flatten.with_flat(rows, documents) if documents else rows
     layout = ["_table", *(column for column in partition_by if column in rows.columns)]
     is_arranged = not steps and len(layout) > len(partition_by)
 
@@ -162,15 +164,13 @@ def _label(route: Route) -> str:
     return md5(",".join(part.encode().hex().upper() for part in route.parts).encode()).hexdigest()
 
 
-def _prepared(upserts: DataFrame, documents: Sequence[str]) -> DataFrame:
+def _prepared(upserts: DataFrame) -> DataFrame:
     rows = merge.with_digest(upserts)
     if "defect" in rows.columns:
         action = "IF(defect IS NULL, 'upsert', 'rejected') AS _action"
         rejected = "IF(defect IS NULL, NULL, struct(defect AS reason, doc)) AS _rejected"
-        rows = rows.selectExpr("* EXCEPT (defect)", action, rejected)
-    else:
-        rows = rows.selectExpr("*", "'upsert' AS _action")
-    return flatten.with_flat(rows, documents) if documents else rows
+        return rows.selectExpr("* EXCEPT (defect)", action, rejected)
+    return rows.selectExpr("*", "'upsert' AS _action")
 
 
 def _labelled(rows: DataFrame, deletes: DataFrame | None) -> DataFrame:
@@ -179,7 +179,7 @@ def _labelled(rows: DataFrame, deletes: DataFrame | None) -> DataFrame:
         return rows.selectExpr("*", *labels)
     both = rows.unionByName(deletes.selectExpr(*RECORD_KEY, "'delete' AS _action"), allowMissingColumns=True)
     # The stored keys are joined by the same two columns, so one shuffle serves both steps.
-    is_deleted = "_id IS NOT NULL AND any(_delete) OVER (PARTITION BY _table, _id)"
+    is_deleted = "_id IS NOT NULL AND any(_delete) OVER (PARTITION BY _id, _table)"
     action = f"IF(_action = 'upsert' AND {is_deleted}, 'overruled', _action) AS _action"
     return both.selectExpr("*", *labels).selectExpr("* EXCEPT (_action)", action)
 

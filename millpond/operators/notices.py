@@ -84,10 +84,11 @@ def net_actions(notices: DataFrame, per: Sequence[str] = RECORD_KEY) -> DataFram
     """Sum up the notices of each record: ``upsert_count``, ``delete_count`` and the last ``notice`` in feed order.
 
     These are plain aggregates, so the notices of a busy record are reduced before they are brought together.
+    Spark sorts for them, which is quick where the first key decides, so ``_id`` comes first.
     """
     return (
         once_each(notices, *per, "msg_time", "is_deletion")
-        .groupBy(*per)
+        .groupBy(*sorted(per, key=lambda column: column != "_id"))
         .agg(
             *exprs(
                 "count_if(NOT is_deletion) AS upsert_count",
@@ -95,6 +96,7 @@ def net_actions(notices: DataFrame, per: Sequence[str] = RECORD_KEY) -> DataFram
                 f"max({_POSITION}) AS notice",
             )
         )
+        .select(*per, "upsert_count", "delete_count", "notice")
     )
 
 

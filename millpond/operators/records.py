@@ -16,7 +16,8 @@ from millpond.session import case_doc_type
 COMPLETE = "defect IS NULL"
 LATE = "saved_at > record_time + INTERVAL 24 HOURS"
 
-_STORE_KEY = ["topic", "tenant", "_id"]
+# A sort is quick where the first key decides, so the id comes first.
+_STORE_KEY = ["_id", "topic", "tenant"]
 _TYPE_FIELDS = {"_case_type": Field("type"), "_xmlns": Field("xmlns")}
 _RAW_TYPE = f"IF(topic = '{FORM_TOPIC}', _xmlns, _case_type) AS raw_type"
 

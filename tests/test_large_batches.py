@@ -84,3 +84,18 @@ def test_a_resync_opens_the_partitions_only_to_read_its_result(spark, awkward_di
     counts = ingestion.resync_exported_cases(spark, awkward_dir).toArrow()
     assert_same_table(counts, run_sql(ingestion_sql.RESYNC_EXPORTED_CASES, awkward_dir))
     assert 0 < len(opened) == len(set(opened))
+
+
+def test_flattened_documents_are_shuffled_only_to_their_partitions(spark, tmp_path, monkeypatch):
+    shuffles, save = [], Scratch.save
+
+    def noting(scratch: Scratch, rows: DataFrame, *arguments) -> DataFrame:
+        after_flattening, _, _ = rows._jdf.queryExecution().executedPlan().toString().rpartition("ArrowEvalPython")
+        shuffles.extend(re.findall("Exchange hashpartitioning", after_flattening))
+        return save(scratch, rows, *arguments)
+
+    monkeypatch.setattr(Scratch, "save", noting)
+    lake, rows = Lake(spark, str(tmp_path), None), homes(spark, 0, 10).selectExpr("*", """'{"a": {"b": 2}}' AS doc""")
+    (write,) = write_batch(lake, rows, homes(spark, 0, 3), partition_by=["owner"], documents=["doc"])
+    assert rows_of(lake.table(write.route).read(), "count(*)", "sum(a__b)") == [(7, 14)]
+    assert len(shuffles) == 1
